@@ -1,0 +1,158 @@
+"""Exact centers of each feature per era that outliers cannot move."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from eralens.functions.vectors import difference
+from eralens.operators.projection import by_feature
+from eralens.plans.columns import by_group_size, map_columns
+from eralens.plans.joins import as_lookup
+from eralens.plans.workspace import settled
+
+_CELL = ["era", "feature_index"]
+
+# Each pass of the median search cuts the range that holds the median into this many bins.
+_BINS = 256
+
+# Slack on the clipping distance, so that rounding never drops a value of a constant feature.
+_CLIP_SLACK = 1e-9
+
+
+def feature_medians(records: DataFrame) -> DataFrame:
+    """The exact ``median_value`` and unscaled ``median_deviation`` per era and feature."""
+    columns = "record_count bigint, median_value double, median_deviation double"
+    return by_group_size(
+        records,
+        "era",
+        bounded=lambda rows: map_columns(rows, ["era"], _median_of_column, columns),
+        unbounded=_medians_by_search,
+    )
+
+
+def clipped_means(records: DataFrame, deviations: float = 3.0, passes: int = 10) -> DataFrame:
+    """Means per era and feature after sigma clipping, with ``kept_count`` and ``dropped_count``.
+
+    A pass drops the values more than ``deviations`` population standard deviations from the mean
+    of those kept so far. Clipping ends when a pass drops nothing, or after ``passes``.
+    """
+    columns = "kept_count bigint, dropped_count bigint, mean double"
+    clip_column = partial(_clip_column, deviations=deviations, passes=passes)
+    return by_group_size(
+        records,
+        "era",
+        bounded=lambda rows: map_columns(rows, ["era"], clip_column, columns),
+        unbounded=partial(_clip_by_scanning, deviations=deviations, passes=passes),
+    )
+
+
+def _median_of_column(values: np.ndarray) -> Iterator[tuple]:
+    median = np.median(values)
+    yield len(values), median, np.median(np.abs(values - median))
+
+
+def _medians_by_search(records: DataFrame) -> DataFrame:
+    records = records.select("era", "features")
+    medians = _search_medians(by_feature(records, "features", "value"))
+    in_order = F.sort_array(F.collect_list(F.struct("feature_index", "median")))
+    centers = as_lookup(medians.groupBy("era").agg(in_order["median"].alias("center")))
+    offsets = records.join(centers, "era").select("era", difference("features", "center").alias("d"))
+    spreads = _search_medians(by_feature(offsets, "d", "value").withColumn("value", F.abs("value")))
+    return medians.withColumnRenamed("median", "median_value").join(
+        spreads.select(*_CELL, F.col("median").alias("median_deviation")), _CELL
+    )
+
+
+def _search_medians(cells: DataFrame) -> DataFrame:
+    """Close in on every median with histograms, so that only counts are shuffled."""
+    brackets = cells.groupBy(*_CELL).agg(
+        F.count("*").alias("record_count"),
+        F.lit(0).cast("long").alias("below"),
+        F.count("*").alias("inside"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    is_open = F.col("low") < F.col("high")
+    scanned = None
+    while True:
+        brackets = settled(brackets)
+        candidates = brackets.where(is_open).agg(F.sum("inside")).first()[0]
+        if not candidates:
+            return brackets.select(*_CELL, "record_count", F.col("low").alias("median"))
+        inside = cells.join(as_lookup(brackets.where(is_open)), _CELL).where(
+            F.col("value").between(F.col("low"), F.col("high"))
+        )
+        scanned = scanned or candidates
+        if candidates * _BINS <= scanned:
+            # So few values are left that keeping them costs less than scanning all of them again.
+            inside, scanned = settled(inside), candidates
+            cells = inside.select(*_CELL, "value")
+        brackets = _narrowed(inside).unionByName(brackets.where(~is_open))
+
+
+def _narrowed(inside: DataFrame) -> DataFrame:
+    """Shrink each bracket to the bin with the middle values, or to their mean if in two bins."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    share = F.when(value == high, 1.0).otherwise(F.nanvl((value - low) / (high - low), F.lit(0.5)))
+    bins = inside.groupBy(*_CELL, "record_count", "below", F.floor(share * _BINS)).agg(
+        F.count("*").alias("inside"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
+    up_to = F.col("below") + F.sum("inside").over(Window.partitionBy(*_CELL).orderBy(low))
+    below = F.col("up_to") - F.col("inside")
+    size = F.col("record_count")
+    between_bins = F.when(F.count("*") == 2, (F.min(high) + F.max(low)) / 2)
+    return (
+        bins.withColumn("up_to", up_to)
+        .where((2 * below <= size) & (2 * F.col("up_to") >= size))
+        .groupBy(*_CELL, size)
+        .agg(
+            F.min(below).alias("below"),
+            F.sum("inside").alias("inside"),
+            F.coalesce(between_bins, F.min(low)).alias("low"),
+            F.coalesce(between_bins, F.max(high)).alias("high"),
+        )
+    )
+
+
+def _clip_column(values: np.ndarray, deviations: float, passes: int) -> Iterator[tuple]:
+    kept = values
+    for _ in range(passes):
+        near = np.abs(kept - kept.mean()) <= deviations * kept.std() + _CLIP_SLACK
+        if near.all():
+            break
+        kept = kept[near]
+    yield len(kept), len(values) - len(kept), kept.mean()
+
+
+def _clip_by_scanning(records: DataFrame, deviations: float, passes: int) -> DataFrame:
+    """The kept values always form one range, so a pass is an aggregate over that range."""
+
+    def describe(rows: DataFrame) -> DataFrame:
+        return settled(
+            rows.groupBy(*_CELL).agg(
+                F.count("*").alias("kept_count"),
+                F.avg("value").alias("mean"),
+                (deviations * F.stddev_pop("value") + _CLIP_SLACK).alias("reach"),
+                F.min("value").alias("low"),
+                F.max("value").alias("high"),
+            )
+        )
+
+    mean, reach, low, high = map(F.col, ("mean", "reach", "low", "high"))
+    will_drop = (low < high) & (F.greatest(mean - low, high - mean) > reach)
+    cells = by_feature(records.select("era", "features"), "features", "value")
+    kept = unclipped = describe(cells)
+    for _ in range(passes):
+        if kept.where(will_drop).isEmpty():
+            break
+        near = cells.join(as_lookup(kept.where(will_drop)), _CELL).where(
+            F.col("value").between(low, high) & (F.abs(F.col("value") - mean) <= reach)
+        )
+        kept = describe(near).unionByName(kept.where(~will_drop))
+    sizes = unclipped.select(*_CELL, F.col("kept_count").alias("size"))
+    return kept.join(sizes, _CELL).select(
+        *_CELL, "kept_count", (F.col("size") - F.col("kept_count")).alias("dropped_count"), mean
+    )
