@@ -12,7 +12,7 @@ from eralens.jobs import archive_means, backfill, era_means, record_load, report
 from eralens.jobs.unpack import run_unpack
 from eralens.schema import FEATURE_COUNT
 from eralens.session import open_session
-from eralens.sources.archives import read_fetched_archives, read_zip_files
+from eralens.sources.archives import read_zip_files
 from eralens.sources.tables import stream_files
 from eralens.sources.text import read_lines, stream_lines
 from eralens.storage.store import TableStore
@@ -78,8 +78,9 @@ def _unpack(spark: SparkSession, options: Options) -> None:
 
 def _archive_means(spark: SparkSession, options: Options) -> None:
     """Write each release's era means straight from its zip files."""
-    archives = read_fetched_archives(options.input, spark.read.parquet(options.fetch_log))
-    parse_errors = archive_means.run_archive_means(archives, options.output, options.features)
+    parse_errors = archive_means.run_archive_means(
+        spark.read.parquet(options.fetch_log), options.input, options.output, options.features
+    )
     print(f"parse errors: {parse_errors}")
 
 
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         if has_width:
             command.add_argument("--features", type=int, default=FEATURE_COUNT, help="per record")
         if name.startswith("stream-"):
-            command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+            command.add_argument("--every", help="keep running at an interval such as '1 minute'")
         return command
 
     text_files = "pattern of text files, such as 'datasets/**/*_data.csv'"
@@ -162,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("era-means", _era_means, text_files)
     command.add_argument("--key", default="era", help="era, data_type, or anything else for id")
     command.add_argument("--rejected", help="folder for dropped lines (default: OUTPUT.rejected)")
-    add("backfill", _backfill, "folder of release_<id> folders").add_argument("--releases", **calendar)
+    command = add("backfill", _backfill, "folder of release_<id> folders")
+    command.add_argument("--releases", **calendar)
     add("load", _load, text_files)
     add("unpack", _unpack, "pattern of zip files", has_width=False)
     add("archive-means", _archive_means, "folder of <archive_id>.zip files").add_argument(

@@ -13,13 +13,14 @@ _NUMBER = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?|NaN|Infinity)"
 _INTEGER = r"[+-]?[0-9]++"
 
 
-def _is_spelled(field: Column, pattern: str) -> Column:
-    return field.rlike(rf"\A[\x00-\x20]*+{pattern}[\x00-\x20]*+\z")
+def _padded(pattern: str) -> str:
+    return rf"[\x00-\x20]*+{pattern}[\x00-\x20]*+"
 
 
 def trimmed(field: Column) -> Column:
     """The field without its padding. Spark's own ``trim`` would leave tabs in place."""
-    return F.btrim(field, F.lit(_PADDING))
+    is_bare = (field >= "!") & (F.substring(field, -1, 1) >= "!")
+    return F.when(is_bare, field).otherwise(F.btrim(field, F.lit(_PADDING)))
 
 
 def without_empty_tail(line: Column) -> Column:
@@ -27,16 +28,15 @@ def without_empty_tail(line: Column) -> Column:
     return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
 
 
-def is_number(field: Column) -> Column:
-    """True if the field, padding aside, is a feature value."""
-    return _is_spelled(field, _NUMBER)
+def are_numbers(fields: Column) -> Column:
+    """True if every field in the array, padding aside, is a feature value."""
+    # One match over the joined fields; a lambda would take the parser out of generated code.
+    joined = F.concat(F.array_join(fields, ","), F.lit(","))
+    return joined.rlike(rf"\A(?:{_padded(_NUMBER)},)*+\z")
 
 
 def as_integer(field: Column) -> Column:
     """The field as a 32-bit integer in ASCII digits, or null if it is anything else."""
-    return F.when(_is_spelled(field, _INTEGER), field.try_cast("int"))
-
-
-def is_plain_line(line: Column, width: int) -> Column:
-    """True for the everyday form of a line, which is sure to parse. Others may still parse."""
-    return line.rlike(rf"\A[^,]*,[^,]*,[^,]*(?:,[0-9]\.[0-9]+){{{width}}}+(?:,[0-9]?)?\z")
+    # The cast alone is too lenient, except on a single character, which is the usual target.
+    is_spelled = (F.octet_length(field) == 1) | field.rlike(rf"\A{_padded(_INTEGER)}\z")
+    return F.when(is_spelled, field.try_cast("int"))

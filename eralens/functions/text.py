@@ -8,21 +8,18 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType
 
 NULL_WORD = "null"
 
+# Outside these magnitudes, a JVM before version 19 sometimes prints surplus digits, such as
+# 1.9999999999999998E23 for 2E23. There the shortest spelling has to be searched for.
+_TINY = 1e-7
+_HUGE = 1e16
 
-def double_text(value: Column) -> Column:
-    """A double in Java's form with the fewest digits that identify it: 0.5, 3.0, 2.5E-4, NaN.
 
-    Before version 19 the JVM prints surplus digits for some very large and very small values
-    (2E23 as 1.9999999999999998E23). For those ranges the shortest spelling is searched for.
-    """
+def double_text(value: Column) -> Column:
+    """A double in Java's form with the fewest digits that identify it: 0.5, 3.0, 2.5E-4, NaN."""
     size = F.abs(value)
-    extreme = ((size >= 1e16) & (size < math.inf)) | ((size > 0) & (size < 1e-7))
-    formats = F.expr("transform(sequence(1, 16), digits -> concat('%.', string(digits), 'E'))")
-    spellings = F.transform(formats, lambda form: F.printf(form, value))
-    shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == value), 0)
-    return F.when(extreme, F.regexp_replace(shortest, r"E\+?(-?)0?", "E$1")).otherwise(
-        value.cast("string")
-    )
+    is_extreme = ((size >= _HUGE) & (size < math.inf)) | ((size > 0) & (size < _TINY))
+    respelled = F.concat(F.when(value < 0, "-").otherwise(""), _shortest_scientific(size))
+    return F.when(is_extreme, respelled).otherwise(value.cast("string"))
 
 
 def value_text(value: Column, data_type: DataType) -> Column:
@@ -30,8 +27,8 @@ def value_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         text = double_text(value)
     elif isinstance(data_type, ArrayType):
-        items = F.transform(value, lambda item: value_text(item, data_type.elementType))
-        text = F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+        items = F.array_join(_item_texts(value, data_type.elementType), ", ", NULL_WORD)
+        text = F.concat(F.lit("["), items, F.lit("]"))
     else:
         text = value.cast("string")
     return F.coalesce(text, F.lit(NULL_WORD))
@@ -39,5 +36,26 @@ def value_text(value: Column, data_type: DataType) -> Column:
 
 def vector_line(key: Column, vector: Column) -> Column:
     """``key,v0,v1,...`` without quoting or rounding. An empty vector gives the key alone."""
-    values = F.transform(vector, lambda value: value_text(value, DoubleType()))
-    return F.concat_ws(",", F.coalesce(key, F.lit(NULL_WORD)), values)
+    values = F.array_join(_item_texts(vector, DoubleType()), ",", NULL_WORD)
+    return F.concat_ws(",", F.coalesce(key, F.lit(NULL_WORD)), F.when(F.size(vector) > 0, values))
+
+
+def _item_texts(items: Column, item_type: DataType) -> Column:
+    one_by_one = F.transform(items, lambda item: value_text(item, item_type))
+    if not isinstance(item_type, DoubleType):
+        return one_by_one
+    is_ordinary = (F.array_min(items) >= _TINY) & (F.array_max(items) < _HUGE)
+    return F.when(is_ordinary, items.cast("array<string>")).otherwise(one_by_one)
+
+
+def _shortest_scientific(size: Column) -> Column:
+    """Try ever longer spellings of a positive double, and take the first that reads back."""
+    formats = F.expr("transform(sequence(1, 15), digits -> concat('%.', string(digits), 'E'))")
+    nearest = F.transform(formats, lambda form: F.printf(form, size))
+    longest = F.format_string("%.16E", size)
+    # A power of two has more room above it than below, so rounding up can fit where nearest fails.
+    mantissa = F.ceil(F.substring(longest, 1, 18).cast("decimal(17, 16)"), 15)
+    upward = F.concat(mantissa.cast("string"), F.substr(longest, F.lit(19)))
+    spellings = F.concat(nearest, F.array(upward, longest))
+    shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == size), 0)
+    return F.regexp_replace(shortest, r"E\+?(-?)0?", "E$1")

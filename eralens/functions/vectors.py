@@ -34,6 +34,11 @@ def feature(index: int, width: int = FEATURE_COUNT) -> Column:
     return F.get("features", index)
 
 
+def positions(width: int = FEATURE_COUNT) -> Column:
+    """The array of all feature positions."""
+    return F.sequence(F.lit(0), F.lit(width - 1))
+
+
 def vector_sum(column: str, width: int = FEATURE_COUNT) -> Column:
     """Aggregate: the element-wise sum of a vector column.
 

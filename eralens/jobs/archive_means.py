@@ -2,32 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eralens.jobs.era_means import (
-    read_release_means,
-    require_new_output,
-    summarize_lines,
-    write_release_means,
-)
-from eralens.operators.fetches import check_archives, damaged_fetches, latest_sound_fetches
+from eralens.jobs.era_means import read_release_means, write_release_means
+from eralens.jobs.summary import summarize_lines
+from eralens.operators.fetches import check_logged_fetches, damaged_fetches, latest_sound_fetches
 from eralens.operators.parsing import parse_lines
 from eralens.plans.joins import as_lookup
 from eralens.plans.workspace import settled
 from eralens.schema import FEATURE_COUNT
-from eralens.sources.archives import archive_lines
+from eralens.sources.archives import archive_lines, read_fetched_files
+from eralens.storage.locations import require_new_output
 
 
-def run_archive_means(archives: DataFrame, output: str, width: int = FEATURE_COUNT) -> int:
+def run_archive_means(
+    fetch_log: DataFrame, folder: str, output: str, width: int = FEATURE_COUNT
+) -> int:
     """Average the latest sound fetch of each archive path; return the number of dropped lines.
 
-    Writes ``means/release_id=<id>`` (era lines), ``rejected`` (the dropped lines) and ``damaged``
-    (the skipped fetches) below ``output``.
+    Each row of ``fetch_log`` describes the file ``<folder>/<archive_id>.zip``. Below ``output`` go
+    ``means/release_id=<id>`` (era lines), ``rejected`` (the dropped lines) and ``damaged`` (the
+    skipped fetches).
     """
-    require_new_output(archives.sparkSession, output)
-    checked = settled(check_archives(archives))
+    require_new_output(fetch_log.sparkSession, output)
+    files = read_fetched_files(fetch_log.sparkSession, folder)
+    checked = settled(check_logged_fetches(fetch_log, files))
     damaged_fetches(checked).write.parquet(f"{output}/damaged")
 
-    chosen = as_lookup(latest_sound_fetches(checked).select("archive_id"))
-    lines = archive_lines(archives.join(chosen, "archive_id", "left_semi"), keep=["release_id"])
+    chosen = as_lookup(latest_sound_fetches(checked).select("archive_id", "release_id"))
+    lines = archive_lines(files.join(chosen, "archive_id"), keep=["release_id"])
     origin = ["archive_id", "member", "line_no"]
     summary = summarize_lines(parse_lines(lines, width), ["release_id", "era"], origin, width)
     write_release_means(summary.means, f"{output}/means")

@@ -1,7 +1,7 @@
 """The main job for every published release, resumable after a stop.
 
 A release's era lines and a ``_FINISHED`` note, which has its error count and points to its rejected
-lines, are put together under ``<output>/_staging`` and then renamed to ``<output>/release_id=<id>``.
+lines, are put together under ``<output>/_staging`` and renamed to ``<output>/release_id=<id>``.
 A release is thus either complete or absent, on file systems that rename folders atomically.
 """
 
@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eralens.jobs.era_means import read_release_means, summarize_lines, write_release_means
+from eralens.jobs.era_means import read_release_means, write_release_means
+from eralens.jobs.summary import summarize_lines
 from eralens.operators.parsing import parse_lines
 from eralens.schema import FEATURE_COUNT, RELEASE_FOLDER_PREFIX
 from eralens.sources.text import data_file_pattern, path_below, read_lines

@@ -1,64 +1,16 @@
 """The main job: data lines in, one text line of feature means per era out."""
 
-import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eralens.functions.records import group_key
+from eralens.jobs.summary import summarize_lines
 from eralens.operators.formatting import parse_vector_lines, vector_lines
-from eralens.operators.means import feature_totals, mean_rows, totals_to_means
+from eralens.operators.means import mean_rows
 from eralens.operators.parsing import parse_lines
-from eralens.plans.workspace import settled
 from eralens.schema import FEATURE_COUNT
 from eralens.sinks.text import read_written_lines, write_lines
 from eralens.sources.text import read_lines
-from eralens.storage.locations import Location
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class LineSummary:
-    """The means of the accepted lines, and the rejected lines with ``cause`` and ``copies``."""
-
-    means: DataFrame
-    rejected: DataFrame
-
-    def report_rejected(self, path: str) -> int:
-        """Write the rejected lines as Parquet, log their number by cause and return the total."""
-        self.rejected.write.parquet(path)
-        by_cause = dict(self.rejected.groupBy("cause").sum("copies").collect())
-        log.info("dropped lines by cause: %s; see %s", by_cause, path)
-        return sum(by_cause.values())
-
-
-def summarize_lines(
-    parsed: DataFrame, keys: Sequence[str], origin: Sequence[str], width: int = FEATURE_COUNT
-) -> LineSummary:
-    """Get both the means per key and the rejected lines from one scan and one shuffle.
-
-    Rejected lines travel through the aggregation as groups of their own, with the ``origin``
-    columns that say where they stood. The input is therefore neither cached nor parsed twice.
-    """
-    reject = F.when(F.col("cause").isNotNull(), F.struct(*origin, "line_text", "cause"))
-    groups = settled(feature_totals(parsed, [*keys, reject.alias("reject")], width))
-    is_rejected = F.col("reject").isNotNull()
-    return LineSummary(
-        means=totals_to_means(groups.where(~is_rejected).drop("reject")),
-        rejected=groups.where(is_rejected).select("reject.*", F.col("record_count").alias("copies")),
-    )
-
-
-def require_new_output(spark: SparkSession, *paths: str) -> None:
-    """Fail before any work is done if an output path is missing or already taken."""
-    for path in paths:
-        if not path:
-            raise ValueError("an output path is required")
-        if Location(spark, path).exists():
-            raise FileExistsError(f"output path {path} already exists")
+from eralens.storage.locations import require_new_output
 
 
 def run_era_means(

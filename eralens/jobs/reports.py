@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eralens.functions.records import has_all_features
-from eralens.jobs.era_means import require_new_output, summarize_lines
+from eralens.jobs.summary import summarize_lines
 from eralens.operators.formatting import era_report_fields, labelled_lines
 from eralens.operators.means import feature_means
 from eralens.operators.parsing import parse_lines
 from eralens.plans.workspace import settled
 from eralens.schema import FEATURE_COUNT
 from eralens.sinks.text import write_labelled, write_lines
+from eralens.storage.locations import require_new_output
 
 
 def run_era_report(records: DataFrame, output: str, width: int = FEATURE_COUNT) -> DataFrame:
@@ -32,8 +33,11 @@ def run_daily_report(feed: DataFrame, output: str, width: int = FEATURE_COUNT) -
     are counted and go to ``<output>.rejected``.
     """
     require_new_output(feed.sparkSession, output)
-    dated = feed.withColumn("window", F.window("event_time", "1 day"))
-    summary = summarize_lines(parse_lines(dated, width), ["window", "era"], ["message_id"], width)
+    # Windowing drops rows without a time, but a malformed line must be reported in any case.
+    time = F.when(F.col("cause").isNull(), F.col("event_time")).otherwise(F.col("arrival_time"))
+    dated = parse_lines(feed, width).withColumn("time", time)
+    dated = dated.withColumn("window", F.window("time", "1 day"))
+    summary = summarize_lines(dated, ["window", "era"], ["message_id"], width)
     write_labelled(summary.means, output, era_report_fields(), windowed=True)
     summary.report_rejected(f"{output.rstrip('/')}.rejected")
     return summary.means

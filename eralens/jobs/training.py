@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eralens.jobs.era_means import require_new_output
 from eralens.models.logistic import LogisticModel, fit_best, fit_linear, probability
-from eralens.operators.projection import finite_records
+from eralens.operators.projection import by_feature, finite_records
 from eralens.schema import FEATURE_COUNT, SCORED_SPLITS, TRAINING_SPLIT
-from eralens.storage.locations import Location
+from eralens.storage.locations import Location, require_new_output
 
 _MODEL_FILE = "model.json"
+_SAVED = "weights array<double>, intercept double, objective double, training_count bigint"
 _WEIGHTS = (
     "feature_index int, weight double, intercept double, objective double, training_count bigint"
 )
@@ -32,9 +33,8 @@ def run_linear_fit(records: DataFrame, output: str, width: int = FEATURE_COUNT)
     if model is None:
         return spark.createDataFrame([], _WEIGHTS)
     save_model(spark, model, output)
-    overall = (model.intercept, model.objective, model.training_count)
-    rows = [(index, weight, *overall) for index, weight in enumerate(model.weights)]
-    return spark.createDataFrame(rows, _WEIGHTS)
+    saved = spark.read.schema(_SAVED).json(f"{output}/{_MODEL_FILE}", multiLine=True)
+    return by_feature(saved, "weights", "weight").to(StructType.fromDDL(_WEIGHTS))
 
 
 def run_predictions(records: DataFrame, output: str, width: int = FEATURE_COUNT) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eralens.operators.neighbors import squared_distances
+from eralens.operators.neighbors import nearest_positions
 from eralens.plans.matrices import as_matrix, repeated_sums
 from eralens.schema import FEATURE_COUNT
 
@@ -34,17 +34,17 @@ def cluster_records(
         with repeated_sums(records, "features", width) as total:
             for step in itertools.count():
                 tally = total(partial(_assign, means, centers if step >= steps else None))
-                sizes, unsettled, offsets = tally[:, :1], tally[:, 1], tally[:, 2:]
+                sizes, unsettled, sums = tally[:, :1], tally[:, 1], tally[:, 2:]
                 if step >= steps and unsettled.sum() <= unsettled_share * sizes.sum():
                     break
-                centers, means = means, means + offsets / np.maximum(sizes, 1)
+                centers, means = means, np.where(sizes > 0, sums / np.maximum(sizes, 1), means)
                 if np.allclose(centers, means, rtol=1e-13, atol=0):
                     break
 
     @F.arrow_udf("cluster_no int, distance double")
     def locate(vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors)
-        labels = squared_distances(points, centers).argmin(axis=1).astype(np.int32)
+        labels = nearest_positions(points, centers).astype(np.int32)
         distances = np.linalg.norm(points - means[labels], axis=1)
         return pa.StructArray.from_arrays([labels, distances], ["cluster_no", "distance"])
 
@@ -66,12 +66,8 @@ def _first_distinct_vectors(records: DataFrame, count: int) -> np.ndarray:
 
 
 def _assign(centers: np.ndarray, earlier: np.ndarray | None, points: np.ndarray) -> np.ndarray:
-    """Per center: its points, those that ``earlier`` placed worse, and their summed offsets."""
-    squares = squared_distances(points, centers)
-    labels = squares.argmin(axis=1)
-    unsettled = np.zeros(len(points))
-    if earlier is not None:
-        before = squared_distances(points, earlier).argmin(axis=1)
-        unsettled = squares.min(axis=1) < squares[np.arange(len(points)), before]
-    membership = np.eye(len(centers))[labels].T
-    return membership @ np.column_stack([np.ones(len(points)), unsettled, points - centers[labels]])
+    """Per center: its number of points, how many ``earlier`` placed elsewhere, and their sum."""
+    labels = nearest_positions(points, centers)
+    moved = labels != (labels if earlier is None else nearest_positions(points, earlier))
+    membership = np.eye(len(centers))[:, labels]
+    return np.column_stack([membership.sum(axis=1), membership @ moved, membership @ points])

@@ -77,7 +77,8 @@ def split_shift(
         "quadratic": list(map(_Gaussian, means, own)),
     }
     areas = _areas_under_curve(sides.where("held_out"), models)
-    return records.sparkSession.createDataFrame(_report(*models["quadratic"], pooled, areas), _REPORT)
+    report = _report(*models["quadratic"], pooled, areas)
+    return records.sparkSession.createDataFrame(report, _REPORT)
 
 
 def _areas_under_curve(sides: DataFrame, models: dict[str, list[_Gaussian]]) -> dict[str, float]:
@@ -86,7 +87,7 @@ def _areas_under_curve(sides: DataFrame, models: dict[str, list[_Gaussian]]) ->
     @F.arrow_udf("array<double>")
     def scores(vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors)
-        columns = [base.surprise(points) - later.surprise(points) for base, later in models.values()]
+        columns = [a.surprise(points) - b.surprise(points) for a, b in models.values()]
         return pa.array(np.column_stack(columns).tolist())
 
     cells = sides.select("is_later", F.posexplode(scores("features")).alias("model_no", "value"))
@@ -96,7 +97,8 @@ def _areas_under_curve(sides: DataFrame, models: dict[str, list[_Gaussian]]) ->
     )
     wins = F.sum(F.col("later") * (F.col("base_so_far") - F.col("base") / 2))
     area = F.try_divide(wins, F.sum("later").cast("double") * F.sum("base"))
-    return {list(models)[no]: value for no, value in tallies.groupBy("model_no").agg(area).collect()}
+    areas = tallies.groupBy("model_no").agg(area).collect()
+    return {list(models)[model_no]: value for model_no, value in areas}
 
 
 def _divergence(a: _Gaussian, b: _Gaussian) -> float:

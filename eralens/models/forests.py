@@ -1,15 +1,18 @@
 """Which features a random forest of the target relies on."""
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.functions.records import has_binary_target
+from eralens.functions.vectors import positions
+from eralens.plans.joins import as_lookup
+from eralens.plans.limits import shuffle_partitions
 from eralens.schema import FEATURE_COUNT
 
 # Features are swapped within groups of one era that hold at most about this many records.
-_SWAP_GROUP_ROWS = 50_000
+_SWAP_GROUP_ROWS = 2000
 
 _LEAST_PROBABILITY = 1e-6
 
@@ -21,12 +24,16 @@ _IMPORTANCE = (
 
 def fit_forest(
     records: DataFrame, trees: int = 24, depth: int = 6, seed: int = 1
-) -> RandomForestClassificationModel | None:
-    """A forest of a target of 0 or 1, or ``None`` unless both occur."""
+) -> RandomForestRegressionModel | None:
+    """A forest that predicts the chance of target 1, or ``None`` unless both targets occur.
+
+    On a target of 0 or 1 a regression forest makes the same splits as a classifier, and it yields
+    the chance as a plain number.
+    """
     labelled = records.where(has_binary_target())
     if labelled.select("target").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(
+    forest = RandomForestRegressor(
         featuresCol="vector",
         labelCol="target",
         numTrees=trees,
@@ -53,7 +60,7 @@ def permutation_importance(
 
     intact = _with_loss(forest, _with_donors(validation.where(has_binary_target())), "intact_loss")
     index = F.col("feature_index")
-    swapped = intact.withColumn("feature_index", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    swapped = intact.withColumn("feature_index", F.explode(positions(width)))
     swapped = swapped.withColumn(
         "features",
         F.concat(
@@ -87,18 +94,21 @@ def permutation_importance(
 
 def _with_donors(records: DataFrame) -> DataFrame:
     """Add ``donor``: the features of the next record in a shuffled ring inside the era."""
-    group_count = records.count() // _SWAP_GROUP_ROWS + 1
-    task_count = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Wrapped in a struct, the null era joins like any other.
+    records = records.withColumn("era_key", F.struct("era"))
+    group_count = F.ceil(F.count("*") / _SWAP_GROUP_ROWS).alias("group_count")
+    sized = records.join(as_lookup(records.groupBy("era_key").agg(group_count)), "era_key")
+    grouped = sized.withColumn("group", F.pmod(F.hash("row_id"), "group_count"))
+
+    # The rows multiply later, so Spark must not merge partitions that look small now.
+    spread = grouped.repartition(shuffle_partitions(records.sparkSession), "era", "group")
     ring = Window.partitionBy("era", "group").orderBy(F.xxhash64("row_id"), "row_id")
     donor = F.coalesce(F.lead("features").over(ring), F.first("features").over(ring))
-    # The rows multiply later, so Spark must not merge partitions that look small now.
-    grouped = records.withColumn("group", F.pmod(F.hash("row_id"), group_count))
-    spread = grouped.repartition(task_count, "era", "group")
     return spread.select("era", "target", "features", donor.alias("donor"))
 
 
-def _with_loss(forest: RandomForestClassificationModel, rows: DataFrame, name: str) -> DataFrame:
+def _with_loss(forest: RandomForestRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     scored = forest.transform(rows.withColumn("vector", array_to_vector("features")))
-    chance = vector_to_array(F.col("probability"))[F.col("target")]
+    chance = 1 - F.abs(F.col("prediction") - F.col("target"))
     loss = -F.log(F.greatest(chance, F.lit(_LEAST_PROBABILITY)))
     return scored.select(*rows.columns, loss.alias(name))

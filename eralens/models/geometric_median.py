@@ -8,21 +8,21 @@ A small draw from each era gives the starting point. All records are then read i
 packed blocks where they lie, and only sums are shuffled.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import zlib
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eralens.plans.joins import as_lookup
-from eralens.plans.matrices import map_summaries, pack, sum_arrays
+from eralens.plans.matrices import map_summaries, pack, reduce_summaries, sum_arrays
 from eralens.plans.workspace import cached, settled
 from eralens.schema import FEATURE_COUNT
 
-# Spark keeps only this many rows per era and partition when it looks for the lowest ranks.
-_DRAW_ROWS = 999
+# About this many records of an era are drawn for its starting point.
+_DRAW_ROWS = 4096
 
 _STEP_LENGTHS = np.array([1.0, 2.0, 8.0, 64.0, 1024.0])
 _LEAST_SMOOTHING = 1e-11
@@ -48,18 +48,8 @@ def geometric_medians(
     records: DataFrame, tolerance: float = 1e-4, width: int = FEATURE_COUNT
 ) -> DataFrame:
     """Per era a ``center`` whose ``mean_distance`` exceeds the least by at most that share."""
-    in_draw = Window.partitionBy("era").orderBy(F.xxhash64("row_id"))
-    draws = (
-        records.select("era", "features", F.row_number().over(in_draw).alias("place"))
-        .where(F.col("place") <= _DRAW_ROWS)
-        .transform(pack, ["era"], "features")
-        .groupBy("era")
-        .agg(F.listagg("block").alias("points"))
-    )
-    start = partial(_start, width=width, tolerance=tolerance)
-    searches = settled(map_summaries(draws, ["era"], start, _SEARCH))
-
     with cached(pack(records, ["era"], "features")) as blocks:
+        searches = settled(_starts(blocks, width, tolerance))
         for _ in range(_MAX_STEPS):
             unproven = searches.where(~F.col("proven"))
             if unproven.isEmpty():
@@ -69,6 +59,26 @@ def geometric_medians(
     raise ArithmeticError(f"a geometric median is still unproven after {_MAX_STEPS} passes")
 
 
+def _starts(blocks: DataFrame, width: int, tolerance: float) -> DataFrame:
+    """Solve for a draw from each era. Where the draw is the whole era, its proof stands."""
+
+    def draw(block: np.ndarray, era_rows: int) -> Iterator[tuple]:
+        points = block.reshape(-1, width)
+        lots = np.random.default_rng(zlib.crc32(block)).random(len(points))
+        yield points[lots * era_rows < _DRAW_ROWS].tobytes(), points[0].tobytes(), era_rows
+
+    def solve(drawn: Sequence, spares: Sequence, era_rows: Sequence) -> Iterator[_Search]:
+        values = np.concatenate(drawn)
+        points = (values if len(values) else spares[0]).reshape(-1, width)
+        search = _solve(points, tolerance)
+        yield search._replace(proven=search.proven and len(points) == era_rows[0])
+
+    era_rows = (F.sum(F.octet_length("block")) / (8 * width)).cast("long").alias("era_rows")
+    sized = blocks.join(as_lookup(blocks.groupBy("era").agg(era_rows)), "era")
+    draws = map_summaries(sized, ["era"], draw, "drawn binary, spare binary, era_rows bigint")
+    return reduce_summaries(draws, ["era"], solve, _SEARCH)
+
+
 def _pass(blocks: DataFrame, searches: DataFrame, tolerance: float) -> DataFrame:
     def measure(block: np.ndarray, center: list, mean_distance: float, step: list) -> Iterator:
         points = block.reshape(-1, len(center))
@@ -84,19 +94,17 @@ def _pass(blocks: DataFrame, searches: DataFrame, tolerance: float) -> DataFrame
     return map_summaries(totals.join(positions, "era"), ["era"], advance, _SEARCH)
 
 
-def _start(draw: np.ndarray, width: int, tolerance: float) -> Iterator[_Search]:
-    """Solve for the draw. A draw that is not full is the whole era, so its proof stands."""
-    points = draw.reshape(-1, width)
+def _solve(points: np.ndarray, tolerance: float) -> _Search:
     center = np.median(points, axis=0)
     mean_distance = np.linalg.norm(points - center, axis=1).mean()
-    search = _Search(len(points), center, mean_distance, np.zeros(width), False)
+    search = _Search(len(points), center, mean_distance, np.zeros_like(center), False)
     for _ in range(_MAX_STEPS):
         trials = _trials(search.center, search.step)
         sums = _measure(points, trials, search.mean_distance, tolerance)
         search = _advance(trials, sums, tolerance)
         if search.proven:
             break
-    yield search._replace(proven=search.proven and len(points) < _DRAW_ROWS)
+    return search
 
 
 def _trials(center: np.ndarray, step: np.ndarray) -> np.ndarray:

@@ -132,13 +132,11 @@ def walk_forward(records: DataFrame, folds: int = 5, width: int = FEATURE_COUNT)
 
     The eras are cut, in order, into ``folds`` runs of about equal length. The first only trains.
     """
-    labelled = records.where(has_binary_target()).select(
-        era_number().alias("era_no"), "features", "target"
-    )
-    eras = labelled.select("era_no").dropna().distinct()
+    labelled = records.where(has_binary_target()).select("era", "features", "target")
+    eras = labelled.select("era").distinct().withColumn("era_no", era_number()).dropna()
     rank = F.row_number().over(Window.orderBy("era_no")) - 1
     fold = F.floor(folds * rank / F.count("*").over(Window.partitionBy())).cast("int")
-    folded = labelled.join(as_lookup(eras.withColumn("fold", fold)), "era_no")
+    folded = labelled.join(as_lookup(eras.withColumn("fold", fold)), "era")
 
     candidates = [Candidate(number) for number in range(1, folds)]
     fitted = fit_candidates(folded, candidates, F.col("fold"), width=width)

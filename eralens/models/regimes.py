@@ -15,7 +15,7 @@ from eralens.schema import FEATURE_COUNT
 
 
 def era_regimes(records: DataFrame, count: int = 5, width: int = FEATURE_COUNT) -> DataFrame:
-    """Each era's ``regime``, named after its first era, and its ``distance`` from the regime's mean.
+    """Each era's ``regime``, named after its first era, and the ``distance`` between their means.
 
     The cheapest pair of groups is merged until ``count`` remain; names break ties. The records
     are read once, for the era totals. While the groups are too many for one task, mutual nearest
@@ -56,7 +56,8 @@ def _safe_merges(groups: DataFrame, count: int) -> DataFrame:
         nearest_centers(points, points.withColumnRenamed("name", "center"), "name", 2)
         .where(name != center)
         .groupBy(name)
-        .agg(F.min_by(center, F.struct("cost", center)).alias("center"), F.min("cost").alias("cost"))
+        .agg(F.min(F.struct("cost", center)).alias("best"))
+        .select(name, "best.*")
         .groupBy(F.least(name, center).alias("new_name"), F.greatest(name, center).alias("name"))
         .agg(F.min("cost").alias("cost"), F.count("*").alias("votes"))
         .where(F.col("votes") == 2)

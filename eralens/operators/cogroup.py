@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eralens.functions.vectors import positions
 from eralens.schema import FEATURE_COUNT
 
 _BAG = ("score_key", "feature_index")
@@ -45,7 +46,7 @@ def score_bags(scores: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     bag is one row; :func:`score_tallies` holds the same content without that limit.
     """
     scores = _usable(scores, width)
-    inputs = F.explode(_positions(width)).alias("feature_index")
+    inputs = F.explode(positions(width)).alias("feature_index")
     empty_bags = scores.select("score_key").distinct().select("score_key", inputs)
     return (
         scores.unionByName(empty_bags, allowMissingColumns=True)
@@ -107,18 +108,14 @@ def _usable(scores: DataFrame, width: int) -> DataFrame:
 
 
 def _cells(scores: DataFrame, value: Column, width: int) -> DataFrame:
-    """Reduce each bag to one value, which leaves at most ``width`` rows for even the hottest key."""
+    """Reduce each bag to one value, so that even the hottest key has at most ``width`` rows."""
     bags = _usable(scores, width).groupBy(*_BAG)
     return bags.agg(value.alias("value"), F.count("*").alias("score_count"))
 
 
-def _positions(width: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(width - 1))
-
-
 def _by_position() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("feature_index", "value")))
 
 
 def _in_order(values: Column, width: int) -> Column:
-    return F.transform(_positions(width), lambda index: values[index])
+    return F.transform(positions(width), lambda index: values[index])

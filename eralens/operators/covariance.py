@@ -6,29 +6,25 @@ QR), and they avoid the cancellation that sums of squares suffer next to large o
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eralens.plans.matrices import map_matrices, map_summaries
+from eralens.plans.matrices import map_matrices, map_summaries, reduce_summaries
+from eralens.plans.merging import BRANCH, with_branch
 
 _SUMMARY = "record_count bigint, mean binary, factor binary"
 
-# Summaries from this many tasks are merged first, so the last merge of a key stays small.
-_TASKS_PER_MERGE = 256
-
 
 def condense(rows: DataFrame, keys: Sequence[str], vector: str = "features") -> DataFrame:
     """Per key: ``record_count``, and ``mean`` and ``factor`` as packed doubles.
 
     A column that is constant for a key is exactly zero in its factor.
     """
-    parts = map_matrices(rows, keys, vector, _summarize, _SUMMARY)
-    parts = parts.withColumn("_branch", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    return _merge(_merge(parts, [*keys, "_branch"]), keys)
+    return _merge(map_matrices(rows, keys, vector, _summarize, _SUMMARY), keys)
 
 
 def correlation_matrix(records: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def as_square(factor: np.ndarray) -> np.ndarray:
 
 
 def _summarize(
-    points: np.ndarray, counts: np.ndarray | None = None, factors: Sequence[np.ndarray] = ()
+    points: np.ndarray, counts: np.ndarray | None = None, factors: Iterable[np.ndarray] = ()
 ) -> Iterator[tuple]:
     """Condense records, or the means of earlier summaries along with their counts and factors."""
     counts = np.ones(len(points)) if counts is None else counts
@@ -85,16 +81,12 @@ def _summarize(
 
 
 def _merge(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def merge_parts(parts: list[dict]) -> Iterator[tuple]:
-        if parts:
-            yield from _summarize(
-                np.array([np.frombuffer(part["mean"]) for part in parts]),
-                np.array([part["record_count"] for part in parts]),
-                [as_square(np.frombuffer(part["factor"])) for part in parts],
-            )
+    def combine(counts: Sequence, means: Sequence, factors: Sequence) -> Iterator[tuple]:
+        return _summarize(np.array(means), np.array(counts), map(as_square, factors))
 
-    parts = F.collect_list(F.struct("record_count", "mean", "factor")).alias("parts")
-    return map_summaries(summaries.groupBy(*keys).agg(parts), keys, merge_parts, _SUMMARY)
+    summaries = with_branch(summaries.select(*keys, "record_count", "mean", "factor"))
+    branches = reduce_summaries(summaries, [*keys, BRANCH], combine, _SUMMARY)
+    return reduce_summaries(branches.drop(BRANCH), keys, combine, _SUMMARY)
 
 
 def _feature_pairs(count: int, overall: np.ndarray, within: np.ndarray) -> Iterator[tuple]:
@@ -109,7 +101,8 @@ def _feature_pairs(count: int, overall: np.ndarray, within: np.ndarray) -> Itera
         return 1.0 if a == b else products[a, b] / scale
 
     for a, b in zip(*np.triu_indices(len(overall))):
-        yield a, b, overall[a, b] / (count - 1), correlation(overall, a, b), correlation(within, a, b)
+        covariance = overall[a, b] / (count - 1)
+        yield a, b, covariance, correlation(overall, a, b), correlation(within, a, b)
 
 
 def _components(wanted: int, count: int, mean: np.ndarray, factor: np.ndarray) -> Iterator[tuple]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eralens.functions.times import elapsed
 from eralens.operators.versions import latest_per_key
-from eralens.sources.archives import archive_damage
+from eralens.sources.archives import NO_CONTENT, archive_damage
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
@@ -15,6 +15,14 @@ def check_archives(archives: DataFrame) -> DataFrame:
     return archives.withColumn("damage", archive_damage("zip_bytes")).drop("zip_bytes")
 
 
+def check_logged_fetches(fetch_log: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``damage`` to a fetch log. A fetch whose file is missing or empty is damaged too."""
+    verdicts = check_archives(files).withColumn("has_file", F.lit(True))
+    damage = F.when(F.col("has_file"), F.col("damage")).otherwise(NO_CONTENT)
+    joined = fetch_log.join(verdicts, "archive_id", "left")
+    return joined.select(*fetch_log.columns, damage.alias("damage"))
+
+
 def damaged_fetches(checked: DataFrame) -> DataFrame:
     """The fetches that failed the check."""
     return checked.where(F.col("damage").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eralens.functions.records import group_key
-from eralens.functions.vectors import divided, vector_sum
+from eralens.functions.vectors import divided, positions, vector_sum
 from eralens.operators.cogroup import cogroup
 from eralens.operators.projection import by_feature, pair_with_feature
 from eralens.schema import FEATURE_COUNT
@@ -18,11 +18,14 @@ from eralens.schema import FEATURE_COUNT
 Keys = Sequence[Column | str]
 
 
+def total_columns(vector: str, width: int = FEATURE_COUNT) -> list[Column]:
+    """Aggregates: ``record_count`` and the vector ``sums``, which are means that can be merged."""
+    return [F.count(vector).alias("record_count"), vector_sum(vector, width).alias("sums")]
+
+
 def feature_totals(records: DataFrame, keys: Keys, width: int = FEATURE_COUNT) -> DataFrame:
-    """``record_count`` and the vector ``sums`` per key: means in a form that can be merged."""
-    return records.groupBy(*keys).agg(
-        F.count("*").alias("record_count"), vector_sum("features", width).alias("sums")
-    )
+    """``record_count`` and the ``sums`` of the features per key."""
+    return records.groupBy(*keys).agg(*total_columns("features", width))
 
 
 def merge_totals(
@@ -135,7 +138,7 @@ def compare_sources(sources: Mapping[str, DataFrame], width: int = FEATURE_COUNT
     bags = cogroup(summaries, "era", "summary")
     found = {name: F.get(name, 0) for name in sources}
     index = F.col("feature_index")
-    return bags.withColumn("feature_index", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).select(
+    return bags.withColumn("feature_index", F.explode(positions(width))).select(
         "era",
         index,
         *(F.zeroifnull(one["record_count"]).alias(f"{name}_count") for name, one in found.items()),

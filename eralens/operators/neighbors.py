@@ -20,11 +20,7 @@ _TILE_POINTS = 10_000
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """A row per point and a column per center.
-
-    Differences are taken directly: expanding the square would be faster, but breaks ties by
-    rounding and can treat equal points differently.
-    """
+    """A row per point and a column per center, from the differences themselves."""
     squares = np.empty((len(points), len(centers)))
     for number, center in enumerate(centers):
         offsets = points - center
@@ -32,8 +28,23 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return squares
 
 
+def nearest_positions(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each point the position of its nearest center, the first on a tie.
+
+    A matrix product settles the clear cases. Near ties are measured directly, because the
+    product's rounding could break them differently for equal points.
+    """
+    lengths = np.einsum("ij,ij->i", centers, centers)
+    scores = lengths[:, None] - 2 * centers @ points.T
+    slack = 1e-12 * (np.einsum("ij,ij->i", points, points) + lengths.max())
+    is_close_call = (scores <= scores.min(axis=0) + slack).sum(axis=0) > 1
+    positions = scores.argmin(axis=0)
+    positions[is_close_call] = squared_distances(points[is_close_call], centers).argmin(axis=1)
+    return positions
+
+
 def nearest_centers(points: DataFrame, centers: DataFrame, key: str, count: int = 1) -> DataFrame:
-    """For each point its ``count`` nearest centers, as ``center`` and the squared distance ``cost``.
+    """Each point's ``count`` nearest centers, as ``center`` and the squared distance ``cost``.
 
     Points have a unique ``key`` and a ``vector``; their other columns pass through. Centers have a
     name, ``center``, and a ``vector``. The smaller name wins a tie. If both sides have a
@@ -108,15 +119,21 @@ def _search(points: pa.Table, centers: pa.Table, count: int, schema: pa.Schema)
     if not points.num_rows or not centers.num_rows:
         return schema.empty_table()
     centers = centers.sort_by("center")
-    costs = squared_distances(as_matrix(points["vector"]), as_matrix(centers["vector"]))
-    if "weight" in centers.column_names:
-        a, b = (side["weight"].to_numpy().astype(float) for side in (points, centers))
-        costs *= np.multiply.outer(a, b) / np.add.outer(a, b)
-    best = costs.argmin(axis=1)[:, None] if count == 1 else costs.argsort(stable=True)[:, :count]
-    point_no, center_no = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-    carried = points.select(schema.names[:-2]).take(point_no).columns
-    found = [centers["center"].take(center_no), costs[point_no, center_no]]
-    return pa.table([*carried, *found], schema=schema)
+    vectors, means = as_matrix(points["vector"]), as_matrix(centers["vector"])
+    is_weighted = "weight" in centers.column_names
+    if count == 1 and not is_weighted:
+        best = nearest_positions(vectors, means)[:, None]
+        costs = np.square(vectors - means[best[:, 0]]).sum(axis=1)
+    else:
+        costs = squared_distances(vectors, means)
+        if is_weighted:
+            a, b = (side["weight"].to_numpy().astype(float) for side in (points, centers))
+            costs *= np.multiply.outer(a, b) / np.add.outer(a, b)
+        best = costs.argsort(stable=True)[:, :count]
+        costs = np.take_along_axis(costs, best, axis=1)
+    carried = points.select(schema.names[:-2]).take(np.arange(len(best)).repeat(best.shape[1]))
+    found = [centers["center"].take(best.ravel()), costs.ravel()]
+    return pa.table([*carried.columns, *found], schema=schema)
 
 
 def _spread(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:

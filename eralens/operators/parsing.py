@@ -11,17 +11,12 @@ With 53 fields, or with 55 and more, the target is null.
 """
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eralens.functions.lines import (
-    as_integer,
-    is_number,
-    is_plain_line,
-    trimmed,
-    without_empty_tail,
-)
+from eralens.functions.lines import are_numbers, as_integer, trimmed, without_empty_tail
 from eralens.functions.vectors import all_finite
 from eralens.schema import (
     BAD_FEATURE,
@@ -45,23 +40,8 @@ def parse_lines(lines: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     Adds ``cause``, which is null for an accepted line, the record's fields, which are null for a
     rejected one, and ``field_count``, which stops at the first field beyond the target.
     """
-    split = _split_and_judge(lines, F.col("line_text"), width)
-    fields = {**_keys(F.col("_fields")), "features": F.col("_values"), "target": F.col("_target")}
-    return _emit_once(split, lines.columns, fields, F.size("_fields").alias("field_count"))
-
-
-def screen_lines(lines: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
-    """Like :func:`parse_lines`, but adds only ``cause``, ``id``, ``era`` and ``data_type``.
-
-    Everyday lines are recognized without converting their numbers, which halves the cost.
-    """
-    line = F.coalesce("line_text", F.lit(""))
-    doubtful = lines.withColumn("_doubtful", F.when(~is_plain_line(line, width), line))
-    split = _split_and_judge(doubtful, F.col("_doubtful"), width).withColumn(
-        "_cause", F.when(F.col("_doubtful").isNotNull(), F.col("_cause"))
-    )
-    heads = split.withColumn("_head", F.split(F.substring_index(line, ",", _FIRST_FEATURE), ","))
-    return _emit_once(heads, lines.columns, _keys(F.col("_head")))
+    *steps, results = _parser(width)
+    return reduce(DataFrame.withColumns, steps, lines).select(*lines.columns, results)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -106,43 +86,34 @@ def count_errors(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _keys(fields: Column) -> dict[str, Column]:
-    return {name: trimmed(F.get(fields, position)) for position, name in enumerate(KEY_FIELDS)}
-
-
-def _split_and_judge(lines: DataFrame, line: Column, width: int) -> DataFrame:
-    """Add the working columns ``_fields``, ``_values``, ``_target`` and ``_cause``."""
+@cache
+def _parser(width: int) -> tuple:
+    """Three steps of working columns, each built on the one before, and then the results."""
     needed = _FIRST_FEATURE + width
+    line = without_empty_tail(F.coalesce("line_text", F.lit("")))
+    split = {"_fields": F.split(line, ",", needed + 2)}
+
     count = F.size("_fields")
     texts = F.slice("_fields", _FIRST_FEATURE + 1, width)
-
-    # Every failed cast costs an exception, so headers and prose are turned away before the cast.
-    promising = (count >= needed) & is_number(F.get("_fields", _FIRST_FEATURE))
-    values = F.when(promising, texts.try_cast("array<double>"))
-    target = F.when(count == needed + 1, as_integer(F.get("_fields", needed)))
+    # Every failed cast costs an exception, so a header is given up at its first feature.
+    starts_well = F.get("_fields", _FIRST_FEATURE).try_cast("double").isNotNull()
+    convert = {
+        "_values": F.when((count >= needed) & starts_well, texts.try_cast("array<double>")),
+        "_target": F.when(count == needed + 1, as_integer(F.get("_fields", needed))),
+    }
 
     # The cast agrees with the grammar on finite values, but also takes words like nan and inf.
-    numeric = F.when(all_finite(F.col("_values")), True).otherwise(F.forall(texts, is_number))
-    cause = (
-        F.when(count < needed, TOO_FEW_FIELDS)
-        .when(~numeric, BAD_FEATURE)
+    is_numeric = F.when(all_finite(F.col("_values")), True).otherwise(are_numbers(texts))
+    check = {
+        "_cause": F.when(count < needed, TOO_FEW_FIELDS)
+        .when(~is_numeric, BAD_FEATURE)
         .when((count == needed + 1) & F.col("_target").isNull(), BAD_TARGET)
-    )
-    fields = F.split(without_empty_tail(F.coalesce(line, F.lit(""))), ",", needed + 2)
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumns({"_values": values, "_target": target})
-        .withColumn("_cause", cause)
-    )
-
-
-def _emit_once(
-    split: DataFrame, kept: list[str], fields: dict[str, Column], *others: Column
-) -> DataFrame:
-    """Emit the results through a generator, which later filters cannot be pushed beneath.
-
-    Through a plain projection Spark would copy the split and the cast into every filter.
-    """
-    cause = F.col("_cause")
-    results = [F.when(cause.isNull(), value).alias(name) for name, value in fields.items()]
-    return split.select(*kept, F.inline(F.array(F.struct(*results, cause.alias("cause"), *others))))
+    }
+
+    keys = [trimmed(F.get("_fields", position)) for position in range(_FIRST_FEATURE)]
+    values = zip(RECORD_FIELDS, [*keys, F.col("_values"), F.col("_target")])
+    record = [F.when(F.col("_cause").isNull(), value).alias(name) for name, value in values]
+    results = F.struct(*record, F.col("_cause").alias("cause"), count.alias("field_count"))
+    # Filters cannot be pushed beneath a generator. Beneath a plain projection, Spark would copy
+    # the split and the cast into each of them.
+    return split, convert, check, F.inline(F.array(results))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.functions.records import era_number
-from eralens.functions.vectors import difference, distance, is_finite
+from eralens.functions.vectors import difference, distance, is_finite, positions
 from eralens.operators.means import feature_means, feature_totals
 from eralens.operators.projection import by_feature
 from eralens.plans.joins import as_lookup
@@ -13,10 +13,11 @@ from eralens.schema import FEATURE_COUNT
 
 def feature_profile(records: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     """Per era and feature of unchecked records: missing and non-finite values, mean and range."""
-    cells = records.select(
-        "era", "features", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("feature_index")
-    ).withColumn("value", F.get("features", F.col("feature_index")))
-    cells = cells.withColumn("finite", F.when(is_finite(F.col("value")), F.col("value")))
+    cells = (
+        records.select("era", "features", F.explode(positions(width)).alias("feature_index"))
+        .withColumn("value", F.get("features", F.col("feature_index")))
+        .withColumn("finite", F.when(is_finite(F.col("value")), F.col("value")))
+    )
     return cells.groupBy("era", "feature_index").agg(
         (F.count("*") - F.count("value")).alias("missing_count"),
         (F.count("value") - F.count("finite")).alias("non_finite_count"),

@@ -21,9 +21,15 @@ def era_records(records: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     return finite_records(records, width).where(F.col("era").isNotNull())
 
 
+def value_range(rows: DataFrame, value: Column) -> tuple[int, int]:
+    """The least and greatest of an integer over all rows; zeros if there are none."""
+    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+    return least or 0, greatest or 0
+
+
 def split_by_range(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` consecutive, equally wide ranges of an integer that all rows have."""
-    first, last = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    """Cut a table into ``count`` equally wide ranges of an integer that every row has."""
+    first, last = value_range(rows, position)
     bounds = [first + (last + 1 - first) * number // count for number in range(count + 1)]
     return [rows.where(position.between(start, end - 1)) for start, end in pairwise(bounds)]
 

@@ -110,7 +110,9 @@ def _correlations_by_tallies(records: DataFrame) -> DataFrame:
     )
 
 
-def _compare_columns(names: Sequence[str], base: np.ndarray, *splits: np.ndarray) -> Iterator[tuple]:
+def _compare_columns(
+    names: Sequence[str], base: np.ndarray, *splits: np.ndarray
+) -> Iterator[tuple]:
     base = np.sort(base)
     for name, split in zip(names, map(np.sort, splits)):
         if len(base) and len(split):

@@ -59,8 +59,9 @@ def _medians_by_search(records: DataFrame) -> DataFrame:
     medians = _search_medians(by_feature(records, "features", "value"))
     in_order = F.sort_array(F.collect_list(F.struct("feature_index", "median")))
     centers = as_lookup(medians.groupBy("era").agg(in_order["median"].alias("center")))
-    offsets = records.join(centers, "era").select("era", difference("features", "center").alias("d"))
-    spreads = _search_medians(by_feature(offsets, "d", "value").withColumn("value", F.abs("value")))
+    offset = difference("features", "center").alias("offset")
+    offsets = by_feature(records.join(centers, "era").select("era", offset), "offset", "value")
+    spreads = _search_medians(offsets.withColumn("value", F.abs("value")))
     return medians.withColumnRenamed("median", "median_value").join(
         spreads.select(*_CELL, F.col("median").alias("median_deviation")), _CELL
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eralens.operators.projection import by_feature
+from eralens.plans.merging import BRANCH, in_long_tasks, with_branch
 from eralens.plans.workspace import settled
 from eralens.schema import FEATURE_COUNT
 
@@ -28,10 +29,12 @@ def feature_quantiles(
         f"kll_sketch_agg_double(if(abs({value}) < double('inf'), {value}, null), {_QUANTILE_ITEMS})"
         for value in values
     )
-    eras = records.groupBy("era").agg(F.expr(f"array({sketches})").alias("sketches"))
+    branches = with_branch(in_long_tasks(records.select("era", "features"))).groupBy("era", BRANCH)
     ranks = F.lit([percent / 100 for percent in percents])
     return (
-        by_feature(eras, "sketches", "sketch")
+        by_feature(branches.agg(F.expr(f"array({sketches})").alias("all")), "all", "sketch")
+        .groupBy("era", "feature_index")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_ITEMS).alias("sketch"))
         .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("value_count") > 0)
         .withColumn("found", F.kll_sketch_get_quantile_double("sketch", ranks))
@@ -47,7 +50,7 @@ def feature_quantiles(
 def distinct_ids(records: DataFrame) -> DataFrame:
     """The exact ``record_count`` and estimated ``distinct_ids`` per era; overall under null."""
     # The sketch would ignore the empty id, so it is given hashes.
-    eras = records.groupBy("era").agg(
+    eras = with_branch(records.select("era", "id")).groupBy("era", BRANCH).agg(
         F.count("*").alias("record_count"),
         F.hll_sketch_agg(F.xxhash64("id"), _DISTINCT_LOG2_SLOTS).alias("sketch"),
     )
@@ -63,9 +66,11 @@ def release_overlaps(records: DataFrame) -> DataFrame:
     Records are never paired. Each release shrinks to one sketch, and a pair looks up its two.
     """
     sketches = settled(
-        records.groupBy("release_id").agg(
-            F.theta_sketch_agg(F.xxhash64("id"), _OVERLAP_LOG2_ENTRIES).alias("sketch")
-        )
+        with_branch(records.select("release_id", "id"))
+        .groupBy("release_id", BRANCH)
+        .agg(F.theta_sketch_agg(F.xxhash64("id"), _OVERLAP_LOG2_ENTRIES).alias("sketch"))
+        .groupBy("release_id")
+        .agg(F.theta_union_agg("sketch", _OVERLAP_LOG2_ENTRIES).alias("sketch"))
     )
     pairs = (
         sketches.agg(F.collect_list("release_id").alias("calendar"))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.functions.times import micros, shifted
-from eralens.functions.vectors import vector_sum
-from eralens.operators.means import merge_totals
+from eralens.operators.means import merge_totals, total_columns
 from eralens.schema import FEATURE_COUNT
 
 _MATCH_SLOT = timedelta(minutes=1)
@@ -27,8 +26,7 @@ def session_fragments(
         .agg(
             F.min(time).alias("session_start"),
             shifted(F.max(time), gap).alias("session_end"),
-            F.count("*").alias("record_count"),
-            vector_sum("features", width).alias("sums"),
+            *total_columns("features", width),
         )
         .drop("_slot")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eralens.functions.records import has_id
 from eralens.functions.vectors import difference, distance, fingerprint
-from eralens.operators.means import feature_means
+from eralens.operators.means import feature_means, feature_totals, merge_totals, totals_to_means
 from eralens.plans.joins import as_lookup
 from eralens.schema import FEATURE_COUNT
 
@@ -125,6 +125,25 @@ def mean_shifts(records: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     )
 
 
+def past_era_means(records: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
+    """Era means as they stood after each release, over every id's newest row up to then.
+
+    A row counts from its own release until the next one that has its id. Rows are summed per era
+    and such span first, so only those totals are repeated for the releases within a span.
+    """
+    records = records.where(has_id()).select("id", "release_id", "row_id", "era", "features")
+    until = F.lead("release_id").over(Window.partitionBy("id").orderBy("release_id"))
+    rows = latest_per_key(records, ["id", "release_id"], ["row_id"]).withColumn("until", until)
+    spans = feature_totals(rows, ["era", F.col("release_id").alias("since"), "until"], width)
+
+    calendar = records.agg(F.collect_set("release_id")).scalar()
+    release = F.col("release_id")
+    in_span = (release >= F.col("since")) & F.coalesce(release < F.col("until"), F.lit(True))
+    spans = spans.withColumn("calendar", calendar)
+    repeated = spans.withColumn("release_id", F.explode("calendar"))
+    return totals_to_means(merge_totals(repeated.where(in_span), [release, "era"], width=width))
+
+
 def _content_per_release(records: DataFrame) -> DataFrame:
     content = F.struct(
         "era", "data_type", fingerprint(F.col("features")).alias("features"), "target"

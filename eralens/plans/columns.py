@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eralens.plans.joins import as_lookup
 from eralens.plans.limits import COLUMN_VALUES
-from eralens.plans.matrices import map_matrices, map_summaries
+from eralens.plans.matrices import map_matrices, reduce_summaries
 from eralens.plans.workspace import settled
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -38,8 +38,8 @@ def map_columns(
 ) -> DataFrame:
     """Call ``statistic`` with the values of each key and ``feature_index``, for bounded groups.
 
-    It gets one array, or one for each of the disjoint conditions in ``classes``, and yields tuples
-    that fit the DDL string ``columns``.
+    It gets one array, or one for each condition in ``classes``, of which every record must meet
+    one. It yields tuples that fit the DDL string ``columns``.
     """
     classes = classes or [F.lit(True)]
     class_no = F.coalesce(*(F.when(test, number) for number, test in enumerate(classes)))
@@ -50,13 +50,15 @@ def map_columns(
         _column_pieces,
         "feature_index int, piece binary",
     )
-    gathered = pieces.groupBy(*keys, "feature_index").agg(
-        *(
-            F.listagg(F.when(F.col("class_no") == number, F.col("piece"))).alias(f"class_{number}")
-            for number in range(len(classes))
-        )
-    )
-    return map_summaries(gathered, [*keys, "feature_index"], statistic, columns)
+    class_count = len(classes)
+
+    def join_pieces(numbers: Sequence[int], arrays: Sequence[np.ndarray]) -> Iterable[tuple]:
+        by_class = [[np.empty(0)] for _ in range(class_count)]
+        for number, array in zip(numbers, arrays):
+            by_class[number].append(array)
+        return statistic(*map(np.concatenate, by_class))
+
+    return reduce_summaries(pieces, [*keys, "feature_index"], join_pieces, columns)
 
 
 def _column_pieces(matrix: np.ndarray) -> Iterator[tuple]:

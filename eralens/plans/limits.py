@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Limit(NamedTuple):
     """A size that can be overridden by a session setting."""
@@ -26,3 +28,8 @@ COLUMN_VALUES = Limit("spark.eralens.columnValues", 4_000_000)
 
 # The most mean vectors that one process compares at a time.
 CENTERS = Limit("spark.eralens.centers", 1024)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

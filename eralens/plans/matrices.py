@@ -1,5 +1,6 @@
 """Feature vectors as NumPy matrices inside tasks, for linear algebra and iterative fits."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ _CHUNK_ROWS = 65_536
 # Rows per packed block: few enough that an iteration over one block stays in the CPU cache.
 _BLOCK_ROWS = 4096
 
+_RESULT_ROWS = 1024
+
 # At most this many partial sums are collected; more are first added up on the cluster.
 _FAN_IN = 256
 
@@ -66,22 +69,41 @@ def map_summaries(
     It gets the other columns as arguments, binary ones as arrays of doubles, and yields tuples
     that fit the DDL string ``columns``.
     """
-    others = [name for name in rows.columns if name not in keys]
     key_count = len(keys)
 
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
         for batch in batches:
-            values = [
-                map(_unpacked, column) if column.type in _BINARY_TYPES else column.to_pylist()
-                for column in batch.columns
-            ]
             yield [
                 (*row[:key_count], *result)
-                for row in zip(*values)
+                for row in _tuples(batch)
                 for result in compute(*row[key_count:])
             ]
 
-    return _map_to_tuples(rows.select(*keys, *others), key_count, results, columns)
+    return _map_to_tuples(_keys_first(rows, keys), key_count, results, columns)
+
+
+def reduce_summaries(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[..., Iterable[tuple]], columns: str
+) -> DataFrame:
+    """Like :func:`map_summaries`, but once per key, with a tuple of values for each column.
+
+    The caller must know that every key's rows are bounded. Spark sorts them into place and can
+    spill while it does, so a task holds one key at a time.
+    """
+    key_count = len(keys)
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence[tuple]]:
+        in_order = (row for batch in batches for row in _tuples(batch))
+        combined = (
+            (*label, *result)
+            for label, group in itertools.groupby(in_order, lambda row: row[:key_count])
+            for result in combine(*list(zip(*group))[key_count:])
+        )
+        return itertools.batched(combined, _RESULT_ROWS)
+
+    rows = _keys_first(rows, keys)
+    gathered = rows.repartition(*keys).sortWithinPartitions(*keys) if keys else rows.repartition(1)
+    return _map_to_tuples(gathered, key_count, results, columns)
 
 
 def pack(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
@@ -129,6 +151,18 @@ def _unpacked(block: pa.Scalar) -> np.ndarray:
     return np.frombuffer(block.as_buffer()) if block.is_valid else np.empty(0)
 
 
+def _keys_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, *(name for name in rows.columns if name not in keys))
+
+
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    columns = [
+        map(_unpacked, column) if column.type in _BINARY_TYPES else column.to_pylist()
+        for column in batch.columns
+    ]
+    return zip(*columns)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join Arrow batches into larger, still bounded tables, so each key has more rows in one."""
     held, row_count = [], 0
@@ -168,7 +202,7 @@ def _sum_per_task(blocks: DataFrame, kernel: Kernel) -> DataFrame:
 def _map_to_tuples(
     rows: DataFrame,
     key_count: int,
-    results: Callable[[Iterable[pa.RecordBatch]], Iterator[list[tuple]]],
+    results: Callable[[Iterable[pa.RecordBatch]], Iterator[Sequence[tuple]]],
     columns: str,
 ) -> DataFrame:
     schema = StructType(rows.schema.fields[:key_count] + StructType.fromDDL(columns).fields)

@@ -7,7 +7,7 @@ from eralens.jobs.unpack import run_unpack, unpacked_files
 from eralens.operators.fetches import audit_releases
 from eralens.plans.workspace import scratch_folder
 from eralens.queries.inputs import new_output
-from eralens.sources.archives import archive_lines, read_fetched_archives
+from eralens.sources.archives import archive_lines
 from eralens.sources.restore import restore_archives
 from eralens.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def archive_era_means_job(spark: SparkSession, tables: str) -> DataFrame:
     archives = read_table(spark, tables, "dataset_archives")
     folder, output = scratch_folder(spark), new_output(spark)
     restore_archives(archives, folder)
-    run_archive_means(read_fetched_archives(folder, archives.drop("zip_bytes")), output)
+    run_archive_means(archives.drop("zip_bytes"), folder, output)
     return read_archive_means(spark, output)
 
 

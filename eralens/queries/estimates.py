@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eralens.functions.records import has_id
-from eralens.operators.parsing import accepted, screen_lines
 from eralens.operators.sampling import estimate_means, sample_eras
 from eralens.operators.sketches import distinct_ids, feature_quantiles, release_overlaps
 from eralens.queries.inputs import line_records, stored_era_records
-from eralens.sources.tables import read_table
 
 
 def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -17,13 +15,12 @@ def approx_feature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_ids(spark: SparkSession, tables: str) -> DataFrame:
     """How many different records stand behind each era's means, and behind all of them."""
-    return distinct_ids(accepted(screen_lines(read_table(spark, tables, "data_lines"))))
+    return distinct_ids(line_records(spark, tables))
 
 
 def approx_release_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How many record ids every two releases share, to see how much is published again."""
-    records = accepted(screen_lines(read_table(spark, tables, "data_lines")))
-    return release_overlaps(records.where(has_id()))
+    return release_overlaps(line_records(spark, tables).where(has_id()))
 
 
 def sampled_era_means(spark: SparkSession, tables: str) -> DataFrame:

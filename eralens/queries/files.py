@@ -42,7 +42,7 @@ RELEASE_MEANS_SQL = f"""
     ), records AS (FROM lines WHERE cause IS NULL)
     SELECT release_id, era, feature_index, mean, parse_errors
     FROM {sql.mean_rows("records", "release_id, era")}
-    JOIN (SELECT release_id, count(cause) AS parse_errors FROM lines GROUP BY ALL) USING (release_id)
+    JOIN (SELECT release_id, count(cause) AS parse_errors FROM lines GROUP BY 1) USING (release_id)
 """
 
 

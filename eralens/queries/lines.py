@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eralens.operators.parsing import accepted, count_errors, parse_lines, rejected, screen_lines
+from eralens.operators.parsing import count_errors, parse_lines, rejected
 from eralens.operators.quality import file_quality, repeated_ids, suspicious_lines
 from eralens.queries import sql_parts as sql
 from eralens.queries.inputs import data_file_records, line_records, restored_releases
@@ -31,8 +31,7 @@ PARSED_RECORDS_SQL = f"""
 
 def drop_malformed(spark: SparkSession, tables: str) -> DataFrame:
     """The lines that parse, still as text, for handing clean files on."""
-    lines = read_table(spark, tables, "data_lines")
-    return accepted(screen_lines(lines)).select("line_id", "file_path", "line_no", "line_text")
+    return line_records(spark, tables).select("line_id", "file_path", "line_no", "line_text")
 
 
 WELL_FORMED_LINES_SQL = f"""
@@ -42,7 +41,7 @@ WELL_FORMED_LINES_SQL = f"""
 
 def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Each line that the parser drops, with where it stands and why."""
-    lines = rejected(screen_lines(read_table(spark, tables, "data_lines")))
+    lines = rejected(parse_lines(read_table(spark, tables, "data_lines")))
     return lines.select("line_id", "file_path", "line_no", "line_text", "cause")
 
 
@@ -54,7 +53,7 @@ REJECTED_LINES_SQL = f"""
 
 def parse_error_count(spark: SparkSession, tables: str) -> DataFrame:
     """One row: how many lines fail to parse, in total and by cause."""
-    return count_errors(screen_lines(read_table(spark, tables, "data_lines")))
+    return count_errors(parse_lines(read_table(spark, tables, "data_lines")))
 
 
 PARSE_ERROR_COUNT_SQL = f"""
@@ -69,7 +68,7 @@ PARSE_ERROR_COUNT_SQL = f"""
 
 def file_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Which files lose lines to the parser, telling harmless headers from real damage."""
-    return file_quality(screen_lines(read_table(spark, tables, "data_lines")))
+    return file_quality(parse_lines(read_table(spark, tables, "data_lines")))
 
 
 FILE_QUALITY_SQL = f"""
@@ -85,7 +84,7 @@ FILE_QUALITY_SQL = f"""
     ), damage AS (
         SELECT file_path, count(*) AS bad_count, min(line_no) AS first_bad_line_no,
                first(cause ORDER BY cause_count DESC, cause) AS main_cause, max(length) AS longest
-        FROM (SELECT *, count(DISTINCT line_no) OVER (PARTITION BY file_path, run) AS length FROM bad)
+        FROM (FROM bad SELECT *, count(DISTINCT line_no) OVER (PARTITION BY file_path, run) length)
         GROUP BY file_path
     ), files AS (
         SELECT file_path, count(*) AS line_count, bool_or(is_header) AS has_header

@@ -100,18 +100,18 @@ def sliding_era_means(spark: SparkSession, tables: str) -> DataFrame:
     """Era means of the feed over 24-hour windows of event time, one every six hours."""
     records = records_of(read_table(spark, tables, "line_feed"))
     means = mean_rows(sliding_means(records, "event_time", "24 hours", "6 hours"))
-    return means.select("window.*", "era", "feature_index", "record_count", "mean").withColumnsRenamed(
-        {"start": "window_start", "end": "window_end"}
-    )
+    rows = means.select("window.*", "era", "feature_index", "record_count", "mean")
+    return rows.withColumnsRenamed({"start": "window_start", "end": "window_end"})
 
 
 SLIDING_MEANS_SQL = f"""
     WITH spread AS (
         SELECT era, features,
-               {sql.window_start("event_time", 6)} - to_hours(unnest([0, 6, 12, 18])) AS window_start
+               {sql.window_start("event_time", 6)} - to_hours(6 * unnest(range(4))) AS window_start
         FROM {sql.accepted("line_feed")} WHERE event_time IS NOT NULL
     )
-    SELECT window_start, {sql.hours_after("window_start", 24)} AS window_end, * EXCLUDE (window_start)
+    SELECT window_start, {sql.hours_after("window_start", 24)} AS window_end,
+           era, feature_index, record_count, mean
     FROM {sql.mean_rows("spread", "window_start, era")}
 """
 

@@ -10,9 +10,9 @@ from eralens.jobs.upserts import (
     stored_era_means,
 )
 from eralens.operators.projection import finite_records, split_by_range
-from eralens.operators.versions import mean_shifts, release_changes
+from eralens.operators.versions import mean_shifts, past_era_means, release_changes
 from eralens.queries import sql_parts as sql
-from eralens.queries.inputs import data_file_records, new_output
+from eralens.queries.inputs import data_file_records, new_output, stored_era_records
 from eralens.sources.tables import read_table
 from eralens.storage.store import TableStore
 
@@ -82,6 +82,21 @@ RECORD_HISTORY_SQL = f"""
 """
 
 
+def era_means_as_of_releases(spark: SparkSession, tables: str) -> DataFrame:
+    """Reproduce the era means as they stood after each release, before later revisions."""
+    return past_era_means(stored_era_records(spark, tables))
+
+
+PAST_ERA_MEANS_SQL = f"""
+    WITH usable AS (FROM {sql.ERA_RECORDS} WHERE id <> ''), known_then AS (
+        SELECT as_of, era, features
+        FROM usable JOIN (SELECT DISTINCT release_id AS as_of FROM usable) ON release_id <= as_of
+        QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY release_id DESC, row_id DESC) = 1
+    )
+    SELECT * RENAME (as_of AS release_id) FROM {sql.mean_vectors("known_then", "as_of, era")}
+"""
+
+
 def release_record_diff(spark: SparkSession, tables: str) -> DataFrame:
     """The records that each release added, removed or changed against the one before."""
     return release_changes(read_table(spark, tables, "feature_records"))

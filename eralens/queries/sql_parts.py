@@ -39,7 +39,7 @@ def parsed(lines: str) -> str:
                       TRY_CAST(fields[54] AS INTEGER), NULL) AS target
             FROM (
                 SELECT *, [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
-                           FOR f IN string_split(rtrim(coalesce(line_text, ''), ','), ',')] AS fields
+                           FOR f IN split(rtrim(coalesce(line_text, ''), ','), ',')] AS fields
                 FROM {lines}
             )
         )
@@ -105,7 +105,7 @@ def double_text(value: str) -> str:
 
 def labelled_line(**fields: str) -> str:
     """``label: value`` pairs, with null as the word null."""
-    pairs = (f"'{label}: ' || coalesce(CAST({x} AS VARCHAR), 'null')" for label, x in fields.items())
+    pairs = (f"'{name}: ' || coalesce(CAST({x} AS VARCHAR), 'null')" for name, x in fields.items())
     return f"concat_ws(', ', {', '.join(pairs)})"
 
 

@@ -125,7 +125,8 @@ def era_variance_share(spark: SparkSession, tables: str) -> DataFrame:
 VARIANCE_SHARES_SQL = f"""
     SELECT feature_index, count(*) * var_pop(value - centered) AS between_ss,
            sum(centered * centered) AS within_ss,
-           if(min(value) < max(value), between_ss / (between_ss + within_ss), NULL) AS between_share,
+           if(min(value) < max(value), between_ss / (between_ss + within_ss), NULL)
+               AS between_share,
            if(count(DISTINCT era) > 1 AND bool_or(varies_in_era),
               between_ss / (count(DISTINCT era) - 1) / within_ss * (count(*) - count(DISTINCT era)),
               NULL) AS f_statistic

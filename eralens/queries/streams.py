@@ -193,7 +193,9 @@ WINDOWED_RECORD_LINES_SQL = f"""
 """
 
 
-def stream_provisional_reports(spark: SparkSession, tables: str, installments: int = 3) -> DataFrame:
+def stream_provisional_reports(
+    spark: SparkSession, tables: str, installments: int = 3
+) -> DataFrame:
     """Replay the feed and report on each day early, then again as more of it arrives.
 
     Returns the lines of every firing, with its number and whether it is the day's latest.

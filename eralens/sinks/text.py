@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from eralens.functions.times import LABEL_ZONE, window_label
 from eralens.operators.formatting import labelled_lines
+from eralens.plans.limits import shuffle_partitions
 
 WINDOW_SHARDS = 3
 
@@ -95,7 +96,7 @@ def _window_files(
     window_id = F.concat(F.unix_micros(window["start"]), F.lit("_"), F.unix_micros(window["end"]))
     shard = F.pmod(F.xxhash64("line"), F.lit(shards)).cast("string")
     # An explicit count keeps Spark from merging small partitions into one task with many files.
-    task_count = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_count = shuffle_partitions(lines.sparkSession)
     return (
         lines.select(window, *apart_by, shard.alias("shard"), "line")
         .repartition(task_count, window, "shard")

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from eralens.plans.joins import as_lookup
 from eralens.schema import DATA_FILE_SUFFIX, EXAMPLE_FILE_PREFIX
 
 log = logging.getLogger(__name__)
 
+NO_CONTENT = "no content"
+
 _READ_SIZE = 1 << 20
 _BATCH_LINES = 10_000
 
@@ -56,19 +57,13 @@ def read_zip_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def read_fetched_archives(folder: str, fetch_log: DataFrame) -> DataFrame:
-    """Add to each row of a fetch log the content of its file, ``<folder>/<archive_id>.zip``.
-
-    A fetch whose file is missing or empty stays, with null content, and so counts as damaged.
-    """
-    reader = fetch_log.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-    files = reader.load(folder).select(
+def read_fetched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files ``<folder>/<archive_id>.zip`` that belong to a fetch log."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return files.select(
         F.regexp_extract("path", r"/(-?[0-9]+)\.zip\z", 1).try_cast("bigint").alias("archive_id"),
         F.col("content").alias("zip_bytes"),
     )
-    missing = fetch_log.join(files, "archive_id", "left_anti")
-    found = files.join(as_lookup(fetch_log), "archive_id")
-    return found.unionByName(missing, allowMissingColumns=True)
 
 
 def is_example(member: str) -> bool:
@@ -83,7 +78,7 @@ def find_damage(content: bytes | None) -> str | None:
     them unpack to their checksums.
     """
     if not content:
-        return "no content"
+        return NO_CONTENT
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             names = archive.namelist()

@@ -1,5 +1,6 @@
 """Put what is kept in tables back into the form in which it arrived, to run its jobs again."""
 
+import codecs
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,17 +11,10 @@ from eralens.operators.projection import split_by_range
 from eralens.schema import RELEASE_FOLDER_PREFIX
 from eralens.sources.text import data_file_pattern, path_below, read_lines
 from eralens.storage.locations import Location
-from eralens.storage.task_files import (
-    open_file_system,
-    original_name_column,
-    stored_name,
-    write_file,
-)
+from eralens.storage.task_files import open_file_system, original_name, stored_name, write_file
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-
-def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 200_000) -> int:
+def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 100_000) -> int:
     """Write stored lines as ``<folder>/release_<id>/<piece>/<file_path>``; return the file count.
 
     A file longer than ``piece_lines`` continues under the same name in the next piece folder, so
@@ -30,13 +24,13 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 200_000
 
     def write_piece(key: tuple, piece: pa.Table) -> pa.Table:
         release_id, piece_no, file_path = (part.as_py() for part in key)
-        text = "\n".join(piece.sort_by("line_no")["line_text"].to_pylist()) + "\n"
-        if text.startswith(_BYTE_ORDER_MARK):
-            # Readers drop one mark at the start of a file, and this one belongs to the line.
-            text = _BYTE_ORDER_MARK + text
+        text = b"\n".join([*piece.sort_by("line_no")["line_text"].to_numpy(), b""])
+        if text.startswith(codecs.BOM_UTF8):
+            # Readers drop one byte-order mark at the start, and this one belongs to the line.
+            text = codecs.BOM_UTF8 + text
         files, root = open_file_system(uri)
         name = f"{RELEASE_FOLDER_PREFIX}{release_id}/{piece_no}/{stored_name(file_path)}"
-        write_file(files, f"{root}/{name}", text.encode())
+        write_file(files, f"{root}/{name}", text)
         return pa.table({"name": [name]})
 
     pieces = lines.select(
@@ -44,16 +38,18 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 200_000
         F.floor((F.col("line_no") - 1) / piece_lines).alias("piece_no"),
         "file_path",
         "line_no",
-        "line_text",
+        F.col("line_text").cast("binary"),
     ).groupBy("release_id", "piece_no", "file_path")
     return pieces.applyInArrow(write_piece, "name string").count()
 
 
 def read_restored_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the restored data files, with ``file_path`` as it was spelled in the table."""
-    stored = F.regexp_replace(path_below(Location(spark, folder)), "^[^/]+/[^/]+/", "")
     lines = read_lines(spark, data_file_pattern(folder))
-    return lines.withColumn("file_path", original_name_column(stored))
+    stored = F.split(path_below(Location(spark, folder)), "/", 3)[2]
+    return lines.withColumn("file_path", stored).withColumn(
+        "file_path", original_name(F.col("file_path"))
+    )
 
 
 def restore_archives(archives: DataFrame, folder: str) -> int:

@@ -4,8 +4,6 @@ A pattern is a case-sensitive Hadoop glob such as ``datasets/release_*/*_data.cs
 ``folder/**/name`` matches the name at any depth below the folder.
 """
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +14,6 @@ from eralens.sources.tables import BATCH_BYTES
 from eralens.storage.locations import Location
 from eralens.storage.task_files import percent_decoded
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
-
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_path`` and ``line_text`` for every line, headers and blank lines included.
@@ -51,8 +47,7 @@ def data_file_pattern(folder: str) -> str:
 
 def path_below(folder: Location) -> Column:
     """``file_path`` relative to a folder that holds the file."""
-    prefix = re.sub(_SCHEME_AND_HOST, "", folder.uri).rstrip("/") + "/"
-    return F.substr(F.regexp_replace("file_path", _SCHEME_AND_HOST, ""), F.lit(len(prefix) + 1))
+    return F.substr("file_path", F.lit(len(folder.uri.rstrip("/")) + 2))
 
 
 def _load(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:

@@ -75,3 +75,12 @@ class Location:
         child.make_folder()
         self._files.deleteOnExit(child._path)
         return child
+
+
+def require_new_output(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work is done if an output path is missing or already taken."""
+    for path in paths:
+        if not path:
+            raise ValueError("an output path is required")
+        if Location(spark, path).exists():
+            raise FileExistsError(f"output path {path} already exists")

@@ -66,6 +66,8 @@ class Snapshot:
         columns must be keys or follow from the keys.
         """
         table = self._table(name)
+        if not table.folders:
+            return self._spark.createDataFrame([], StructType.fromJson(table.schema))
         wanted = None if matching is None else as_lookup(matching.distinct())
 
         def scan(folders: Sequence[str]) -> DataFrame:
@@ -76,6 +78,7 @@ class Snapshot:
         rows = scan(folders)
         if table.keys and changes:
             newest = scan(changes).groupBy(*table.keys).agg(F.max(_COMMIT_NO).alias(_COMMIT_NO))
+            newest = as_lookup(newest) if wanted is None else newest
             outdated = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.keys]
             outdated.append(F.col(f"old.{_COMMIT_NO}") < F.col(f"new.{_COMMIT_NO}"))
             rows = rows.alias("old").join(newest.alias("new"), outdated, "left_anti")
@@ -102,9 +105,13 @@ class Snapshot:
 class Commit(Snapshot):
     """Changes in the making. They show in its own ``read``, and to others once it is complete.
 
-    Each method returns the rows it wrote, read back, so using them again recomputes nothing.
+    The writing methods return their rows read back, so using them again recomputes nothing.
     """
 
+    def declare(self, name: str, schema: StructType, keys: Sequence[str]) -> None:
+        """Start a keyed table, so that it can be read before it has rows."""
+        self._tables[name] = _Table(schema.jsonValue(), list(keys))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
         self._tables.setdefault(name, _Table())

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import Column
@@ -49,16 +49,13 @@ def stored_name(name: str) -> str:
     )
 
 
-def original_name(stored: str) -> str:
-    """Undo :func:`stored_name`."""
-    return unquote("/".join(part.removeprefix(_VISIBLE) for part in stored.split("/")))
-
-
 def percent_decoded(text: Column) -> Column:
     """Undo percent-escapes. Unlike ``url_decode`` alone, this leaves a plus sign as it is."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def original_name_column(stored: Column) -> Column:
+def original_name(stored: Column) -> Column:
     """Undo :func:`stored_name` in a column."""
-    return percent_decoded(F.regexp_replace(stored, f"(^|/){_VISIBLE}", "$1"))
+    unmarked = F.replace(F.concat(F.lit("/"), stored), F.lit(f"/{_VISIBLE}"), F.lit("/"))
+    return percent_decoded(F.substr(unmarked, F.lit(2)))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eralens.functions.times import shifted
-from eralens.functions.vectors import vector_sum
-from eralens.operators.means import feature_means, merge_totals, totals_to_means
+from eralens.operators.means import merge_totals, total_columns, totals_to_means
 from eralens.operators.parsing import accepted, parse_lines, rejected
 from eralens.plans.workspace import cached
 from eralens.schema import FEATURE_COUNT, RECORD_FIELDS
@@ -27,19 +26,19 @@ def follow_era_means(
 ) -> StreamingQuery:
     """The main job as a stream. The state is one row per era, and one per cause of rejection."""
     keys = ["era", "cause"]
-    means = feature_means(parse_lines(lines, width), keys, width)
-    return start_upserts(means, store, _RUNNING_MEANS, keys, every)
+    grouped = parse_lines(lines, width).groupBy(*keys)
+    totals = grouped.agg(*total_columns("features", width), F.count("cause").alias("parse_errors"))
+    return start_upserts(totals_to_means(totals), store, _RUNNING_MEANS, keys, every)
 
 
 def running_era_means(store: TableStore) -> DataFrame:
     """``record_count`` and ``means`` per era, over all files so far."""
-    return accepted(store.read(_RUNNING_MEANS)).drop("cause")
+    return accepted(store.read(_RUNNING_MEANS)).drop("cause", "parse_errors")
 
 
 def running_parse_errors(store: TableStore) -> DataFrame:
     """The number of lines dropped so far for each ``cause``."""
-    causes = rejected(store.read(_RUNNING_MEANS))
-    return causes.select("cause", F.col("record_count").alias("parse_errors"))
+    return rejected(store.read(_RUNNING_MEANS)).select("cause", "parse_errors")
 
 
 def follow_daily_means(
@@ -79,11 +78,7 @@ def follow_daily_means(
             totals = (
                 batch.withColumn("timely", F.when(~is_late, F.col("features")))
                 .groupBy(*keys)
-                .agg(
-                    F.count("timely").alias("record_count"),
-                    vector_sum("timely", width).alias("sums"),
-                    F.count_if(is_late).alias("late_count"),
-                )
+                .agg(*total_columns("timely", width), F.count_if(is_late).alias("late_count"))
             )
             if commit.has(_DAILY_TOTALS):
                 stored = commit.read(_DAILY_TOTALS, matching=batch.select(*keys))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eralens.functions.vectors import vector_sum
 from eralens.operators.means import feature_means
-from eralens.operators.parsing import cause_counts, parse_lines, screen_lines
+from eralens.operators.parsing import cause_counts, parse_lines
 from eralens.operators.projection import by_feature, era_records, finite_records
 from eralens.plans.joins import as_lookup
 from eralens.schema import CAUSES, FEATURE_COUNT
@@ -31,7 +31,7 @@ def monitor_parse_errors(
     """
     errors = sum(F.col(cause) for cause in CAUSES)
     hours = (
-        screen_lines(feed, width)
+        parse_lines(feed, width)
         .groupBy(F.window("arrival_time", "1 hour"))
         .agg(F.count("*").alias("line_count"), *cause_counts())
         .select(

@@ -15,6 +15,7 @@ from eralens.functions.times import elapsed, micros
 from eralens.jobs.upserts import LATEST, upsert_newest
 from eralens.operators.means import totals_to_means
 from eralens.operators.parsing import parse_lines
+from eralens.operators.projection import value_range
 from eralens.operators.timelines import match_next, merge_sessions, session_fragments
 from eralens.plans.workspace import cached
 from eralens.schema import FEATURE_COUNT, RECORD_FIELDS
@@ -110,7 +111,7 @@ def follow_target_arrivals(
         asking = answering = fresh = commit.append(_SIGHTINGS, batch.distinct())
         if not is_first:
             # Only messages of the same ids, and near enough in time, can get another match.
-            first, last = (bound or 0 for bound in fresh.agg(F.min(instant), F.max(instant)).first())
+            first, last = value_range(fresh, instant)
             related = commit.read(_SIGHTINGS, matching=fresh.select("id"))
             asking = related.where(instant.between(first - reach, last)).distinct()
             answering = related.where(instant.between(first - reach, last + reach))

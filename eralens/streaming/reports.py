@@ -3,21 +3,22 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eralens.operators.formatting import era_report_fields, labelled_lines
-from eralens.operators.means import feature_means
+from eralens.operators.means import total_columns, totals_to_means
 from eralens.operators.parsing import parse_lines
 from eralens.schema import FEATURE_COUNT
 from eralens.sinks.text import WINDOW_SHARDS, read_windowed, windowed_stream_writer, write_windowed
 from eralens.storage.store import Commit, TableStore
-from eralens.streaming.runner import drop_and_count_malformed, start, start_into_store
+from eralens.streaming.runner import drop_and_count_malformed, small_state, start, start_into_store
 
 _WINDOW_MEANS = "window_means"
 _FIRINGS = "firings"
 _REPORTS = "reports"
+_PREFIX = "out"
 
 
 def write_windowed_records(
@@ -51,33 +52,59 @@ def write_provisional_reports(
     """Write a window's whole era report whenever a micro-batch adds records to the window.
 
     Firings are numbered from 1 within their window and each has its own files, so a reader can
-    always tell what an earlier report said.
+    always tell what an earlier report said. Every line says how many records it rests on.
     """
-    records = drop_and_count_malformed(parse_lines(feed, width))
-    means = feature_means(records, [F.window("event_time", length), "era"], width)
+    totals = (
+        drop_and_count_malformed(parse_lines(feed, width))
+        .groupBy(F.window("event_time", length), "era")
+        .agg(*total_columns("features", width), F.max("arrival_time").alias("last_arrival"))
+    )
+    fields = {"era": F.col("era"), "record_count": F.col("record_count"), **era_report_fields()}
 
     def fire(batch: DataFrame, commit: Commit) -> None:
-        touched = commit.upsert(_WINDOW_MEANS, batch, ["window", "era"]).select("window")
-        touched = commit.append(_FIRINGS, touched.distinct())
-        firings = (
-            commit.read(_FIRINGS)
-            .join(touched, "window", "left_semi")
-            .groupBy("window")
-            .agg(F.count("*").alias("firing"))
-        )
-        lines = labelled_lines(commit.read(_WINDOW_MEANS).join(firings, "window"), era_report_fields())
-        write_windowed(lines, f"{commit.new_folder(_REPORTS).uri}/out", apart_by=["firing"])
+        changed = commit.upsert(_WINDOW_MEANS, batch, ["window", "era"])
+        firings = commit.append(_FIRINGS, _next_firings(changed, commit))
+        lines = labelled_lines(commit.read(_WINDOW_MEANS).join(firings, "window"), fields)
+        write_windowed(lines, f"{commit.new_folder(_REPORTS).uri}/{_PREFIX}", apart_by=["firing"])
 
-    return start_into_store(means, store, fire, every)
+    with small_state(feed.sparkSession):
+        return start_into_store(totals_to_means(totals), store, fire, every)
 
 
 def read_provisional_reports(store: TableStore) -> DataFrame:
-    """The lines of every firing. ``is_latest`` marks those of each window's newest report."""
+    """The lines of every firing, with the feed's time ``fired_at``.
+
+    ``is_early`` marks firings from before the window closed, ``is_latest`` each window's newest.
+    """
     snapshot = store.snapshot()
-    newest = snapshot.read(_FIRINGS).groupBy(F.col("window.start").alias("window_start")).count()
+    firing = F.col("firing")
+    firings = snapshot.read(_FIRINGS).select(
+        F.col("window.start").alias("window_start"),
+        firing,
+        "fired_at",
+        (F.col("fired_at") < F.col("window.end")).alias("is_early"),
+        (firing == F.max(firing).over(Window.partitionBy("window"))).alias("is_latest"),
+    )
     batches = (
-        read_windowed(newest.sparkSession, f"{folder.pattern}/out", "firing int")
+        read_windowed(firings.sparkSession, f"{folder.pattern}/{_PREFIX}", "firing int")
         for folder in snapshot.folders(_REPORTS)
     )
-    lines = reduce(DataFrame.unionByName, batches).join(newest, "window_start")
-    return lines.withColumn("is_latest", F.col("firing") == F.col("count")).drop("count")
+    return reduce(DataFrame.unionByName, batches).join(firings, ["window_start", "firing"])
+
+
+def _next_firings(changed: DataFrame, commit: Commit) -> DataFrame:
+    """Number a firing for each changed window, and date it by the batch's last arrival."""
+    clock = changed.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+    windows = changed.select("window", F.lit(0).alias("firing"))
+    if commit.has(_FIRINGS):
+        windows = windows.union(commit.read(_FIRINGS).select("window", "firing"))
+    return (
+        windows.groupBy("window")
+        .agg((F.max("firing") + 1).alias("next"), (F.min("firing") == 0).alias("has_changed"))
+        .where("has_changed")
+        .select(
+            "window",
+            F.col("next").alias("firing"),
+            F.timestamp_micros(F.lit(clock).cast("bigint")).alias("fired_at"),
+        )
+    )

@@ -5,19 +5,25 @@ Every job takes ``every``. With an interval such as ``"1 minute"`` it runs until
 """
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eralens.operators.parsing import accepted, cause_counts
+from eralens.plans.limits import SHUFFLE_PARTITIONS, shuffle_partitions
 from eralens.storage.store import Commit, TableStore
 
 log = logging.getLogger(__name__)
 
 PARSE_METRICS = "parsing"
 
+_SMALL_STATE_PARTITIONS = 4
+_SETTINGS_LOCK = threading.Lock()
+
 
 def drop_and_count_malformed(parsed: DataFrame) -> DataFrame:
     """Keep the accepted lines. The others are counted in every progress report of the query."""
@@ -63,10 +69,31 @@ def start_into_store(
 def start_upserts(
     stream: DataFrame, store: TableStore, table: str, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, writing only the groups that changed."""
-    return start_into_store(
-        stream, store, lambda batch, commit: commit.upsert(table, batch, keys), every
-    )
+    """Keep a table equal to a small streaming aggregate, writing only the groups that changed."""
+    if not store.snapshot().has(table):
+        with store.commit() as commit:
+            commit.declare(table, stream.schema, keys)
+    with small_state(stream.sparkSession):
+        return start_into_store(
+            stream, store, lambda batch, commit: commit.upsert(table, batch, keys), every
+        )
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a query that is started in this block only a few state partitions.
+
+    Spark takes their number from the session when a query first starts, and every one of them
+    writes files in every micro-batch. A number that suits the batch jobs is far too many for a
+    state of one row per era or hour.
+    """
+    with _SETTINGS_LOCK:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, _SMALL_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def finish(query: StreamingQuery) -> int:
