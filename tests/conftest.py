@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
 from eralens.session import open_session
 from tests.handmade import write_empty_tables, write_handmade_tables
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # The test tables are so small that the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             # A zone with clock changes of its own shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "Europe/Berlin",
@@ -47,6 +49,32 @@ def tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def _query_runs(request, spark):
+    """Start the module's selected queries side by side; one alone leaves most cores idle."""
+
+    def run(query, folder):
+        return rows_of(query(spark, folder))
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item: pool.submit(
+            run,
+            item.callspec.params["query"],
+            request.getfixturevalue(item.callspec.params["source"]),
+        )
+        for item in request.session.items
+        if item.module is request.module and "query_rows" in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_rows(request, _query_runs):
+    """Call this for the rows of the test's ``query`` over the tables of the fixture ``source``."""
+    return _query_runs.pop(request.node).result
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings inside a ``with`` block."""

@@ -202,7 +202,8 @@ def _archives(chance):
 
 def _records(chance):
     eras = ["era1"] * 8 + [f"era{n}" for n in (2, 3, 5, 9, 10, 11)] * 2
-    eras += ["eraX", "eraX", "", None, "Era1", "era01", " era1", "\U0001f600", "\N{HALFWIDTH WHITE CIRCLE}"]
+    eras += ["eraX", "eraX", "", None, "Era1", "era01", " era1"]
+    eras += ["\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
     splits = ["train"] * 7 + ["validation", "validation", "test", "test", "Train", None]
 
     def vector(era):

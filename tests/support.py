@@ -1,7 +1,10 @@
 """Running SQL definitions in DuckDB, and comparing results."""
 
 import functools
+import importlib
+import inspect
 import math
+import pkgutil
 from datetime import datetime
 
 import duckdb
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eralens import queries
+from eralens.queries.sql_parts import ERA_RECORDS
 from eralens.sources.tables import SCHEMAS
 
 
@@ -81,9 +86,49 @@ def _order(row):
 
 def _agree(got, wanted, tolerance):
     if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(_agree(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_agree(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and isinstance(wanted, float):
         if math.isnan(got) or math.isnan(wanted):
             return math.isnan(got) and math.isnan(wanted)
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
+
+
+def put(path, *lines):
+    """Write a text file, making its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+
+
+def written_lines(folder):
+    """The sorted lines of all shards below a folder."""
+    return sorted(line for path in folder.rglob("part-*") for line in path.read_text().splitlines())
+
+
+def era_matrices(tables):
+    """The finite feature vectors of each era in a folder of tables."""
+    eras = grouped(sql_rows(tables, ERA_RECORDS), "era")
+    return {era: matrix(rows) for era, rows in eras.items()}
+
+
+def records_frame(spark, eras, targets=None):
+    """Records from one matrix of feature vectors per era."""
+    vectors = [(era, point) for era, points in eras.items() for point in points.tolist()]
+    targets = [None] * len(vectors) if targets is None else targets
+    rows = [(n, f"r{n}", *vector, targets[n]) for n, vector in enumerate(vectors)]
+    schema = "row_id bigint, id string, era string, features array<double>, target int"
+    return frame(spark, rows, schema)
+
+
+def all_queries():
+    """The public functions of the query modules."""
+    names = {found.name for found in pkgutil.iter_modules(queries.__path__)}
+    names -= {"inputs", "sql_parts"}
+    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in sorted(names)]
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]

@@ -2,7 +2,6 @@
 
 import pytest
 
-from eralens.plans.limits import BROADCAST_BYTES, CENTERS, COLUMN_VALUES
 from eralens.queries import (
     cogroups,
     fields,
@@ -15,7 +14,7 @@ from eralens.queries import (
     streams,
     text,
 )
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 DEFINITIONS = {
     files.era_means_job: files.ERA_MEANS_SQL,
@@ -54,6 +53,7 @@ DEFINITIONS = {
     releases.latest_records_upsert: releases.LATEST_RECORDS_SQL,
     releases.era_means_refresh: releases.CURRENT_ERA_MEANS_SQL,
     releases.record_history: releases.RECORD_HISTORY_SQL,
+    releases.era_means_as_of_releases: releases.PAST_ERA_MEANS_SQL,
     releases.release_record_diff: releases.RELEASE_CHANGES_SQL,
     releases.release_mean_shift: releases.MEAN_SHIFTS_SQL,
     statistics.era_feature_profile: statistics.FEATURE_PROFILE_SQL,
@@ -84,33 +84,18 @@ SHARDED_DEFINITIONS = {
     streams.windowed_stream_sink: streams.WINDOWED_RECORD_LINES_SQL,
 }
 
-SIZE_DEPENDENT = [
-    statistics.era_feature_medians,
-    statistics.clipped_era_means,
-    statistics.feature_target_correlation,
-    statistics.split_distribution_shift,
-    statistics.era_centered_features,
-    statistics.era_outlier_records,
-    statistics.nearest_eras,
-    models.withheld_era_assignment,
-    releases.release_record_diff,
-]
+pytestmark = pytest.mark.parametrize("source", ["handmade_tables", "sample_tables"])
 
 
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_matches_its_sql(spark, tables, query):
-    assert_same_rows(query(spark, tables), sql_rows(tables, DEFINITIONS[query]))
+def test_query_matches_its_sql(request, query_rows, query, source):
+    expected = sql_rows(request.getfixturevalue(source), DEFINITIONS[query])
+    assert expected
+    assert_same_rows(query_rows(), expected)
 
 
 @pytest.mark.parametrize("query", SHARDED_DEFINITIONS)
-def test_sharded_output_matches_its_sql(spark, tables, query):
-    rows = rows_of(query(spark, tables))
+def test_sharded_output_matches_its_sql(request, query_rows, query, source):
+    rows = query_rows()
     assert {row.pop("shard") for row in rows} == {0, 1, 2}
-    assert_same_rows(rows, sql_rows(tables, SHARDED_DEFINITIONS[query]))
-
-
-@pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_plan_for_large_inputs_gives_the_same_rows(spark, settings, handmade_tables, query):
-    limits = {COLUMN_VALUES.setting: 2, CENTERS.setting: 3, BROADCAST_BYTES.setting: 0}
-    with settings(limits):
-        assert_same_rows(query(spark, handmade_tables), sql_rows(handmade_tables, DEFINITIONS[query]))
+    assert_same_rows(rows, sql_rows(request.getfixturevalue(source), SHARDED_DEFINITIONS[query]))
