@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from eralens.functions.records import is_held_out
 from eralens.operators.covariance import as_square, condense
-from eralens.operators.ranks import running_tallies
+from eralens.operators.ranks import target_correlations
 from eralens.plans.matrices import as_matrix
+from eralens.plans.workspace import settled
 from eralens.schema import TRAINING_SPLIT
 
 CLASSIFIERS = ("marginal", "linear", "quadratic")
@@ -90,15 +91,10 @@ def _areas_under_curve(sides: DataFrame, models: dict[str, list[_Gaussian]]) ->
         columns = [a.surprise(points) - b.surprise(points) for a, b in models.values()]
         return pa.array(np.column_stack(columns).tolist())
 
-    cells = sides.select("is_later", F.posexplode(scores("features")).alias("model_no", "value"))
-    is_later = F.col("is_later")
-    tallies = running_tallies(
-        cells, ["model_no"], {"base": F.count_if(~is_later), "later": F.count_if(is_later)}
-    )
-    wins = F.sum(F.col("later") * (F.col("base_so_far") - F.col("base") / 2))
-    area = F.try_divide(wins, F.sum("later").cast("double") * F.sum("base"))
-    areas = tallies.groupBy("model_no").agg(area).collect()
-    return {list(models)[model_no]: value for model_no, value in areas}
+    target = F.col("is_later").cast("int").alias("target")
+    scored = sides.select("held_out", scores("features").alias("features"), target)
+    areas = target_correlations(settled(scored), "held_out").collect()
+    return {list(models)[row.feature_index]: row.auc for row in areas}
 
 
 def _divergence(a: _Gaussian, b: _Gaussian) -> float:

@@ -9,7 +9,7 @@ packed blocks where they lie, and only sums are shuffled.
 """
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eralens.plans.joins import as_lookup
-from eralens.plans.matrices import map_summaries, pack, reduce_summaries, sum_arrays
+from eralens.plans.matrices import (
+    map_summaries,
+    merge_summaries,
+    pack,
+    packed_length,
+    reduce_summaries,
+)
 from eralens.plans.workspace import cached, settled
 from eralens.schema import FEATURE_COUNT
 
@@ -62,35 +68,40 @@ def geometric_medians(
 def _starts(blocks: DataFrame, width: int, tolerance: float) -> DataFrame:
     """Solve for a draw from each era. Where the draw is the whole era, its proof stands."""
 
-    def draw(block: np.ndarray, era_rows: int) -> Iterator[tuple]:
+    def draw(block: np.ndarray, size: int, seed: int) -> Iterator[tuple]:
         points = block.reshape(-1, width)
-        lots = np.random.default_rng(zlib.crc32(block)).random(len(points))
-        yield points[lots * era_rows < _DRAW_ROWS].tobytes(), points[0].tobytes(), era_rows
+        drawn = points[np.random.default_rng(seed).random(len(points)) * size < _DRAW_ROWS]
+        if len(drawn):
+            yield drawn.tobytes(), size
 
-    def solve(drawn: Sequence, spares: Sequence, era_rows: Sequence) -> Iterator[_Search]:
-        values = np.concatenate(drawn)
-        points = (values if len(values) else spares[0]).reshape(-1, width)
+    def solve(draws: Iterable[tuple]) -> Iterator[_Search]:
+        drawn, sizes = zip(*draws)
+        points = np.concatenate(drawn).reshape(-1, width)
         search = _solve(points, tolerance)
-        yield search._replace(proven=search.proven and len(points) == era_rows[0])
+        yield search._replace(proven=search.proven and len(points) == sizes[0])
 
-    era_rows = (F.sum(F.octet_length("block")) / (8 * width)).cast("long").alias("era_rows")
-    sized = blocks.join(as_lookup(blocks.groupBy("era").agg(era_rows)), "era")
-    draws = map_summaries(sized, ["era"], draw, "drawn binary, spare binary, era_rows bigint")
+    size = (F.sum(packed_length("block")) / width).cast("long").alias("size")
+    sized = blocks.join(as_lookup(blocks.groupBy("era").agg(size)), "era")
+    seeded = sized.withColumn("seed", F.monotonically_increasing_id())
+    draws = map_summaries(seeded, ["era"], draw, "drawn binary, size bigint")
     return reduce_summaries(draws, ["era"], solve, _SEARCH)
 
 
 def _pass(blocks: DataFrame, searches: DataFrame, tolerance: float) -> DataFrame:
     def measure(block: np.ndarray, center: list, mean_distance: float, step: list) -> Iterator:
         points = block.reshape(-1, len(center))
-        yield (_measure(points, _trials(center, step), mean_distance, tolerance).ravel(),)
+        yield (_measure(points, _trials(center, step), mean_distance, tolerance).tobytes(),)
+
+    def add(parts: Iterable[tuple]) -> Iterator[tuple]:
+        yield (sum(sums for (sums,) in parts).tobytes(),)
 
-    def advance(sums: list, center: list, mean_distance: float, step: list) -> Iterator:
+    def advance(sums: np.ndarray, center: list, mean_distance: float, step: list) -> Iterator:
         trials = _trials(center, step)
-        yield _advance(trials, np.reshape(sums, (len(trials), -1)), tolerance)
+        yield _advance(trials, sums.reshape(len(trials), -1), tolerance)
 
     positions = as_lookup(searches.select("era", "center", "mean_distance", "step"))
-    parts = map_summaries(blocks.join(positions, "era"), ["era"], measure, "sums array<double>")
-    totals = sum_arrays(parts, ["era"], "sums")
+    parts = map_summaries(blocks.join(positions, "era"), ["era"], measure, "sums binary")
+    totals = merge_summaries(parts, ["era"], add, "sums binary")
     return map_summaries(totals.join(positions, "era"), ["era"], advance, _SEARCH)
 
 

@@ -13,8 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eralens.plans.matrices import map_matrices, map_summaries, reduce_summaries
-from eralens.plans.merging import BRANCH, with_branch
+from eralens.plans.matrices import map_matrices, map_summaries, merge_summaries
 
 _SUMMARY = "record_count bigint, mean binary, factor binary"
 
@@ -24,7 +23,8 @@ def condense(rows: DataFrame, keys: Sequence[str], vector: str = "features") ->
 
     A column that is constant for a key is exactly zero in its factor.
     """
-    return _merge(map_matrices(rows, keys, vector, _summarize, _SUMMARY), keys)
+    parts = map_matrices(rows, keys, vector, _summarize, _SUMMARY)
+    return merge_summaries(parts, keys, _combine, _SUMMARY)
 
 
 def correlation_matrix(records: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def correlation_matrix(records: DataFrame) -> DataFrame:
     views = eras.withColumn("within", F.explode(F.lit([False, True]))).withColumn(
         "mean", F.when(F.col("within"), no_mean).otherwise(F.col("mean"))
     )
-    both = _merge(views, ["within"]).agg(
+    both = merge_summaries(views.drop("era"), ["within"], _combine, _SUMMARY).agg(
         F.zeroifnull(F.max("record_count")).alias("record_count"),
         F.min_by("factor", "within").alias("overall"),
         F.max_by("factor", "within").alias("within_era"),
@@ -80,13 +80,9 @@ def _summarize(
     yield int(counts.sum()), mean.tobytes(), factor.tobytes()
 
 
-def _merge(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def combine(counts: Sequence, means: Sequence, factors: Sequence) -> Iterator[tuple]:
-        return _summarize(np.array(means), np.array(counts), map(as_square, factors))
-
-    summaries = with_branch(summaries.select(*keys, "record_count", "mean", "factor"))
-    branches = reduce_summaries(summaries, [*keys, BRANCH], combine, _SUMMARY)
-    return reduce_summaries(branches.drop(BRANCH), keys, combine, _SUMMARY)
+def _combine(summaries: Iterable[tuple]) -> Iterator[tuple]:
+    counts, means, factors = zip(*summaries)
+    return _summarize(np.array(means), np.array(counts), map(as_square, factors))
 
 
 def _feature_pairs(count: int, overall: np.ndarray, within: np.ndarray) -> Iterator[tuple]:

@@ -85,8 +85,8 @@ def suspicious_lines(parsed: DataFrame, width: int = FEATURE_COUNT) -> DataFrame
         "empty_key": F.array_contains(F.array(*KEY_FIELDS), ""),
         "quoted_key": F.concat(*KEY_FIELDS).contains('"'),
     }
-    found = F.array_compact(F.array(*(F.when(test, name) for name, test in findings.items())))
-    return accepted(parsed).withColumn("finding", F.explode(found))
+    found = F.array(*(F.when(test, name) for name, test in findings.items()))
+    return accepted(parsed).withColumn("finding", F.explode(found)).dropna(subset="finding")
 
 
 def repeated_ids(records: DataFrame) -> DataFrame:

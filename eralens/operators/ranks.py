@@ -1,6 +1,10 @@
-"""Exact statistics that depend on the order of a feature's values."""
+"""Exact statistics that depend on the order of a feature's values.
 
-from collections.abc import Iterator, Mapping, Sequence
+Each slice of the sorted values is reduced to a few numbers. A window over the slices then supplies
+what came before, so no task needs a whole era or split.
+"""
+
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -8,25 +12,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.functions.records import has_binary_target
-from eralens.operators.projection import by_feature
-from eralens.plans.columns import by_group_size, map_columns
-from eralens.plans.limits import COLUMN_VALUES
-from eralens.plans.workspace import settled
+from eralens.plans.columns import map_slices
 from eralens.schema import SCORED_SPLITS, TRAINING_SPLIT
 
+_SCORES = (
+    "distinct_count bigint, size bigint, ones bigint, mean double, value_spread double, "
+    "value_lean double, rank_spread double, rank_lean double"
+)
+_GAPS = (
+    "data_type string, train_mean double, split_mean double, net double, low double, high double"
+)
+
 
-def target_correlations(records: DataFrame) -> DataFrame:
-    """``pearson`` and ``spearman`` of each feature with a target of 0 or 1, per era.
+def target_correlations(records: DataFrame, key: str = "era") -> DataFrame:
+    """How well each feature separates a target of 0 or 1, per key.
 
-    Equal values share their average rank. Both are null if the feature or target is constant.
+    ``pearson`` and ``spearman`` are null if the feature or the target is constant. ``auc`` is the
+    chance that a record with target 1 has the greater value. Equal values share their average rank.
     """
-    columns = "record_count bigint, pearson double, spearman double"
     classes = [F.col("target") == 0, F.col("target") == 1]
-    return by_group_size(
-        records.where(has_binary_target()),
-        "era",
-        bounded=lambda rows: map_columns(rows, ["era"], _correlate_column, columns, classes),
-        unbounded=_correlations_by_tallies,
+    slices = map_slices(records.where(has_binary_target()), key, classes, _score_slice, _SCORES)
+
+    size, ones = F.col("size"), F.col("ones")
+    whole = Window.partitionBy(key, "feature_index")
+    total = F.sum(size).over(whole)
+    offsets = {
+        "value_offset": F.col("mean") - F.sum(size * F.col("mean")).over(whole) / total,
+        "rank_offset": F.sum(size).over(whole.orderBy("slice_no")) - (size + total) / 2,
+    }
+    mixed_pairs = F.sum(ones).cast("double") * F.sum(size - ones)
+
+    def lean(score: str) -> Column:
+        return F.sum(F.col(f"{score}_lean") + ones * F.col(f"{score}_offset"))
+
+    def correlation(score: str) -> Column:
+        spread = F.sum(F.col(f"{score}_spread") + size * F.col(f"{score}_offset") ** 2)
+        scale = F.sqrt(spread * mixed_pairs / F.sum(size))
+        return F.when(F.sum("distinct_count") > 1, F.try_divide(lean(score), scale))
+
+    return (
+        slices.withColumns(offsets)
+        .groupBy(key, "feature_index")
+        .agg(
+            F.sum(size).alias("record_count"),
+            correlation("value").alias("pearson"),
+            correlation("rank").alias("spearman"),
+            (0.5 + F.try_divide(lean("rank"), mixed_pairs)).alias("auc"),
+        )
     )
 
 
@@ -34,118 +66,41 @@ def distribution_shifts(
     records: DataFrame, base: str = TRAINING_SPLIT, splits: Sequence[str] = SCORED_SPLITS
 ) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each feature between ``base`` and each split."""
-    records = records.where(F.col("data_type").isin(base, *splits))
+    records = records.where(F.col("data_type").isin(base, *splits)).withColumn("base", F.lit(base))
     classes = [F.col("data_type") == name for name in (base, *splits)]
-    if records.count() > COLUMN_VALUES.of(records.sparkSession):
-        shifts = _shifts_by_tallies(records, splits, classes)
-    else:
-        columns = "data_type string, train_mean double, split_mean double, ks_distance double"
-        shifts = map_columns(records, [], partial(_compare_columns, splits), columns, classes)
-    return shifts.select("data_type", "feature_index", "train_mean", "split_mean", "ks_distance")
-
-
-def running_tallies(
-    cells: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]
-) -> DataFrame:
-    """Per key and distinct ``value``: each aggregate, its ``_so_far`` in order and its ``_total``.
-
-    A key's values are spread over range partitions. Each range is summed on its own and adds the
-    totals of the ranges before it, so no task sorts a whole key.
-    """
-    tallies = cells.groupBy(*keys, "value").agg(*(w.alias(name) for name, w in weights.items()))
-    ranges = settled(
-        tallies.repartitionByRange(*keys, "value").withColumn("range_no", F.spark_partition_id())
-    )
-    whole = Window.partitionBy(*keys)
-    earlier = whole.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranges.groupBy(*keys, "range_no")
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .select(
-            *keys,
-            "range_no",
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in weights),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in weights),
+    sizes = tuple(records.agg(*map(F.count_if, classes)).first())
+    slices = map_slices(records, "base", classes, partial(_compare_slice, splits, sizes), _GAPS)
+
+    so_far = Window.partitionBy("data_type", "feature_index").orderBy("slice_no")
+    widest = F.greatest(F.col("start") + F.col("high"), -F.col("start") - F.col("low"))
+    return (
+        slices.withColumn("start", F.sum("net").over(so_far) - F.col("net"))
+        .groupBy("data_type", "feature_index")
+        .agg(
+            F.sum("train_mean").alias("train_mean"),
+            F.sum("split_mean").alias("split_mean"),
+            F.least(F.max(widest), F.lit(1.0)).alias("ks_distance"),
         )
     )
-    in_range = Window.partitionBy(*keys, "range_no").orderBy("value")
-    return ranges.join(offsets, [*keys, "range_no"]).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_range) for name in weights}
-    )
-
-
-def _correlate_column(zeros: np.ndarray, ones: np.ndarray) -> Iterator[tuple]:
-    values = np.concatenate([zeros, ones])
-    _, position, ties = np.unique(values, return_inverse=True, return_counts=True)
-    if len(ties) == 1 or not len(zeros) or not len(ones):
-        yield len(values), None, None
-        return
-
-    def correlation(scores: np.ndarray) -> float:
-        scores = scores - scores.mean()
-        target_spread = len(zeros) * len(ones) / len(values)
-        return scores[len(zeros) :].sum() / np.sqrt(scores @ scores * target_spread)
-
-    yield len(values), correlation(values), correlation((ties.cumsum() - ties / 2)[position])
-
-
-def _correlations_by_tallies(records: DataFrame) -> DataFrame:
-    keys = ["era", "feature_index"]
-    tallies = running_tallies(
-        by_feature(records.select("era", "target", "features"), "features", "value"),
-        keys,
-        {"ties": F.count("*"), "ones": F.sum("target"), "mass": F.sum("value")},
-    )
-    ties, size = F.col("ties"), F.col("ties_total")
 
-    def correlation(centered: Column) -> Column:
-        target_spread = F.sum("ones") * (1 - F.sum("ones") / F.sum(ties))
-        spread = F.sqrt(F.sum(ties * centered * centered) * target_spread)
-        return F.when(F.count("*") > 1, F.try_divide(F.sum(F.col("ones") * centered), spread))
 
-    return tallies.groupBy(*keys).agg(
-        F.sum(ties).alias("record_count"),
-        correlation(F.col("value") - F.col("mass_total") / size).alias("pearson"),
-        correlation(F.col("ties_so_far") - (ties + size) / 2).alias("spearman"),
-    )
+def _score_slice(values: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    """For values and for ranks: their spread about the slice's center, and the lean of the ones."""
+    ones, ties = counts[1], counts.sum(axis=0)
+    size = ties.sum()
+    mean = ties @ values / size
+    centered = values - mean, ties.cumsum() - (ties + size) / 2
+    sums = [total for scores in centered for total in (ties @ scores**2, ones @ scores)]
+    yield len(values), int(size), int(ones.sum()), mean, *sums
 
 
-def _compare_columns(
-    names: Sequence[str], base: np.ndarray, *splits: np.ndarray
+def _compare_slice(
+    splits: Sequence[str], sizes: Sequence[int], values: np.ndarray, counts: np.ndarray
 ) -> Iterator[tuple]:
-    base = np.sort(base)
-    for name, split in zip(names, map(np.sort, splits)):
-        if len(base) and len(split):
-            thresholds = np.concatenate([base, split])
-            shares = [side.searchsorted(thresholds, "right") / len(side) for side in (base, split)]
-            yield name, base.mean(), split.mean(), np.abs(shares[0] - shares[1]).max()
-
-
-def _shifts_by_tallies(
-    records: DataFrame, splits: Sequence[str], classes: Sequence[Column]
-) -> DataFrame:
-    base, *others = sides = [f"side_{number}" for number in range(len(classes))]
-    tallies = running_tallies(
-        by_feature(records.select("data_type", "features"), "features", "value"),
-        ["feature_index"],
-        {side: F.count_if(test) for side, test in zip(sides, classes)},
-    )
-
-    def mean(side: str) -> Column:
-        return F.try_divide(F.sum(F.col(side) * F.col("value")), F.sum(side))
-
-    def share(side: str) -> Column:
-        return F.try_divide(f"{side}_so_far", f"{side}_total")
-
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("data_type"),
-            mean(base).alias("train_mean"),
-            mean(side).alias("split_mean"),
-            F.max(F.abs(share(side) - share(base))).alias("ks_distance"),
-        )
-        for name, side in zip(splits, others)
-    ]
-    compared = tallies.groupBy("feature_index").agg(F.array(*comparisons).alias("comparisons"))
-    shifts = compared.select("feature_index", F.inline("comparisons"))
-    return shifts.where(F.col("ks_distance").isNotNull())
+    """Per split: the slice's part of both means, and how the gap between the sides moves in it."""
+    base_size, *split_sizes = sizes
+    for name, size, own in zip(splits, split_sizes, counts[1:]):
+        if base_size and size:
+            gaps = own.cumsum() / size - counts[0].cumsum() / base_size
+            means = counts[0] @ values / base_size, own @ values / size
+            yield name, *means, gaps[-1], gaps.min(), gaps.max()

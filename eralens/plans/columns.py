@@ -1,10 +1,11 @@
-"""Two plans for statistics that need all values of a feature, chosen by the size of each group.
+"""Plans for statistics that need all values of a feature, or all of them in order.
 
-Where a group's values of one feature fit a known bound, they are shuffled as packed doubles and
-finished in one step. Larger groups take a plan that never brings their values together.
+Values travel as packed doubles, at eight bytes each and not a row each. They are brought together
+only where a count has shown that they fit the limit on column values.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from eralens.plans.joins import as_lookup
 from eralens.plans.limits import COLUMN_VALUES
-from eralens.plans.matrices import map_matrices, reduce_summaries
-from eralens.plans.workspace import settled
+from eralens.plans.matrices import map_matrices, map_summaries, reduce_summaries
+from eralens.plans.workspace import cached, settled
 
 Plan = Callable[[DataFrame], DataFrame]
+Statistic = Callable[..., Iterable[tuple]]
+
+# The borders of a slice rest on this many evenly spaced values, which keeps slices alike in size.
+_MARKS_PER_SLICE = 32
 
 
 def by_group_size(records: DataFrame, key: str, *, bounded: Plan, unbounded: Plan) -> DataFrame:
@@ -24,42 +29,128 @@ def by_group_size(records: DataFrame, key: str, *, bounded: Plan, unbounded: Pla
     oversized = settled(records.groupBy(key).count().where(F.col("count") > limit).select(key))
     if oversized.isEmpty():
         return bounded(records)
-    oversized = as_lookup(oversized)
-    small = bounded(records.join(oversized, key, "left_anti"))
-    return small.unionByName(unbounded(records.join(oversized, key, "left_semi")))
+    oversized = as_lookup(oversized.toDF("_key"))
+    is_listed = F.col(key).eqNullSafe(F.col("_key"))
+    small = bounded(records.join(oversized, is_listed, "left_anti"))
+    return small.unionByName(unbounded(records.join(oversized, is_listed, "left_semi")))
+
+
+def column_pieces(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``feature_index``, the values in a number of binary ``piece`` rows."""
+
+    def pieces(matrix: np.ndarray) -> Iterator[tuple]:
+        return enumerate(column.tobytes() for column in np.ascontiguousarray(matrix.T))
+
+    return map_matrices(records, keys, "features", pieces, "feature_index int, piece binary")
+
+
+def map_columns(records: DataFrame, key: str, statistic: Statistic, columns: str) -> DataFrame:
+    """Call ``statistic`` with all values of each key and feature. The groups must be bounded.
+
+    It yields tuples that fit the DDL string ``columns``.
+    """
+
+    def join_pieces(rows: Iterable[tuple]) -> Iterable[tuple]:
+        return statistic(*_joined(((0, piece) for (piece,) in rows), 1))
+
+    pieces = column_pieces(records, [key])
+    return reduce_summaries(pieces, [key, "feature_index"], join_pieces, columns)
 
 
-def map_columns(
-    records: DataFrame,
-    keys: Sequence[str],
-    statistic: Callable[..., Iterable[tuple]],
-    columns: str,
-    classes: Sequence[Column] = (),
+def map_slices(
+    records: DataFrame, key: str, classes: Sequence[Column], statistic: Statistic, columns: str
 ) -> DataFrame:
-    """Call ``statistic`` with the values of each key and ``feature_index``, for bounded groups.
+    """Sort the values of each key and feature, and call ``statistic`` on bounded slices of them.
 
-    It gets one array, or one for each condition in ``classes``, of which every record must meet
-    one. It yields tuples that fit the DDL string ``columns``.
+    ``slice_no`` rises with the values, and equal values share a slice. ``statistic`` gets a slice's
+    distinct values in order and a matrix of their counts, with a row for each condition in
+    ``classes``; every record must meet one. It yields tuples that fit the DDL string ``columns``.
     """
-    classes = classes or [F.lit(True)]
     class_no = F.coalesce(*(F.when(test, number) for number, test in enumerate(classes)))
-    pieces = map_matrices(
-        records.withColumn("class_no", class_no),
-        [*keys, "class_no"],
-        "features",
-        _column_pieces,
-        "feature_index int, piece binary",
+    class_count, column = len(classes), [key, "feature_index"]
+
+    def in_one_slice(rows: DataFrame) -> DataFrame:
+        return reduce_summaries(
+            column_pieces(rows, [key, "class_no"]).withColumn("slice_no", F.lit(0)),
+            [*column, "slice_no"],
+            lambda pieces: statistic(*_tally(pieces, class_count)),
+            columns,
+        )
+
+    def in_many_slices(rows: DataFrame) -> DataFrame:
+        with cached(_sorted_runs(rows, key, class_count)) as runs:
+            marks = runs.select(*column, "marks")
+            borders = as_lookup(reduce_summaries(marks, column, _borders, "borders binary"))
+            parts = map_summaries(
+                runs.select(*column, "values", "counts").join(borders, column),
+                column,
+                _cut,
+                "slice_no int, values binary, counts binary",
+            )
+            slices = reduce_summaries(
+                parts, [*column, "slice_no"], lambda found: statistic(*_merged(found)), columns
+            )
+            return settled(slices)
+
+    records = records.select(key, class_no.alias("class_no"), "features")
+    return by_group_size(records, key, bounded=in_one_slice, unbounded=in_many_slices)
+
+
+def _sorted_runs(records: DataFrame, key: str, class_count: int) -> DataFrame:
+    """Deal each column out into runs of about the limit, and sort and tally every run.
+
+    Cutting the small pieces of single tasks directly would leave crumbs of a value or two.
+    """
+    limit = COLUMN_VALUES.of(records.sparkSession)
+    sizes = records.groupBy(key).agg(F.ceil(F.count("*") / limit).alias("run_count"))
+    dealt = records.join(as_lookup(sizes), key).withColumn(
+        "run_no", F.pmod(F.spark_partition_id(), "run_count")
+    )
+    return reduce_summaries(
+        column_pieces(dealt, [key, "run_no", "class_no"]),
+        [key, "feature_index", "run_no"],
+        partial(_sort_run, class_count, max(1, limit // _MARKS_PER_SLICE)),
+        "values binary, counts binary, marks binary",
     )
-    class_count = len(classes)
 
-    def join_pieces(numbers: Sequence[int], arrays: Sequence[np.ndarray]) -> Iterable[tuple]:
-        by_class = [[np.empty(0)] for _ in range(class_count)]
-        for number, array in zip(numbers, arrays):
-            by_class[number].append(array)
-        return statistic(*map(np.concatenate, by_class))
 
-    return reduce_summaries(pieces, [*keys, "feature_index"], join_pieces, columns)
+def _joined(pieces: Iterable[tuple], class_count: int) -> Iterator[np.ndarray]:
+    buffers = [bytearray() for _ in range(class_count)]
+    for class_no, piece in pieces:
+        buffers[class_no] += piece.data
+    return map(np.frombuffer, buffers)
+
+
+def _tally(pieces: Iterable[tuple], class_count: int) -> tuple[np.ndarray, np.ndarray]:
+    by_class = [np.unique(values, return_counts=True) for values in _joined(pieces, class_count)]
+    values = np.unique(np.concatenate([own for own, _ in by_class]))
+    counts = np.zeros((class_count, len(values)))
+    for row, (own, own_counts) in zip(counts, by_class):
+        row[values.searchsorted(own)] = own_counts
+    return values, counts
+
+
+def _sort_run(class_count: int, spacing: int, pieces: Iterable[tuple]) -> Iterator[tuple]:
+    values, counts = _tally(pieces, class_count)
+    # A random start lets runs that are shorter than the spacing have their say too.
+    marks = values[np.random.default_rng().integers(spacing) :: spacing]
+    yield values.tobytes(), counts.tobytes(), marks.tobytes()
+
+
+def _borders(runs: Iterable[tuple]) -> Iterator[tuple]:
+    marks = np.sort(np.concatenate([own for (own,) in runs]))
+    yield (np.unique(marks[_MARKS_PER_SLICE::_MARKS_PER_SLICE]).tobytes(),)
+
+
+def _cut(values: np.ndarray, counts: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
+    counts = counts.reshape(-1, len(values))
+    ends = np.r_[0, values.searchsorted(borders), len(values)]
+    for slice_no in np.flatnonzero(np.diff(ends)):
+        part = slice(ends[slice_no], ends[slice_no + 1])
+        yield slice_no, values[part].tobytes(), counts[:, part].tobytes()
 
 
-def _column_pieces(matrix: np.ndarray) -> Iterator[tuple]:
-    return enumerate(column.tobytes() for column in np.ascontiguousarray(matrix.T))
+def _merged(parts: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = zip(*((own, tally.reshape(-1, len(own))) for own, tally in parts))
+    distinct, positions = np.unique(np.concatenate(values), return_inverse=True)
+    return distinct, np.array([np.bincount(positions, row) for row in np.hstack(counts)])

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eralens.plans.merging import BRANCH, with_branch
 from eralens.plans.workspace import cached
 
 # A task holds about this many rows at a time, whatever the size of its partition.
@@ -27,6 +28,7 @@ _FAN_IN = 256
 _BINARY_TYPES = (pa.binary(), pa.large_binary())
 
 Kernel = Callable[[np.ndarray], np.ndarray]
+Combine = Callable[[Iterable[tuple]], Iterable[tuple]]
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -83,9 +85,9 @@ def map_summaries(
 
 
 def reduce_summaries(
-    rows: DataFrame, keys: Sequence[str], combine: Callable[..., Iterable[tuple]], columns: str
+    rows: DataFrame, keys: Sequence[str], combine: Combine, columns: str
 ) -> DataFrame:
-    """Like :func:`map_summaries`, but once per key, with a tuple of values for each column.
+    """Like :func:`map_summaries`, but once per key, with an iterator over the key's rows.
 
     The caller must know that every key's rows are bounded. Spark sorts them into place and can
     spill while it does, so a task holds one key at a time.
@@ -97,7 +99,7 @@ def reduce_summaries(
         combined = (
             (*label, *result)
             for label, group in itertools.groupby(in_order, lambda row: row[:key_count])
-            for result in combine(*list(zip(*group))[key_count:])
+            for result in combine(row[key_count:] for row in group)
         )
         return itertools.batched(combined, _RESULT_ROWS)
 
@@ -106,6 +108,17 @@ def reduce_summaries(
     return _map_to_tuples(gathered, key_count, results, columns)
 
 
+def merge_summaries(
+    rows: DataFrame, keys: Sequence[str], combine: Combine, columns: str
+) -> DataFrame:
+    """:func:`reduce_summaries` in two levels, for partial results from any number of tasks.
+
+    ``combine`` must yield one row of the same form as those it gets.
+    """
+    branches = reduce_summaries(with_branch(rows), [*keys, BRANCH], combine, columns)
+    return reduce_summaries(branches.drop(BRANCH), keys, combine, columns)
+
+
 def pack(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
     """The keys and a binary ``block`` of their vectors, which later passes read at memory speed."""
 
@@ -116,6 +129,11 @@ def pack(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
     return map_matrices(rows, keys, vector, blocks, "block binary")
 
 
+def packed_length(column: str) -> Column:
+    """The number of doubles in a binary column."""
+    return F.shiftright(F.octet_length(column), 3)
+
+
 @contextmanager
 def repeated_sums(
     rows: DataFrame, vector: str, width: int
@@ -138,14 +156,6 @@ def repeated_sums(
         yield total
 
 
-def sum_arrays(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Element-wise sums per key of arrays too long to give every position its own aggregate."""
-    cells = rows.select(*keys, F.posexplode(column).alias("position", "value"))
-    totals = cells.groupBy(*keys, "position").agg(F.sum("value").alias("value"))
-    ordered = F.sort_array(F.collect_list(F.struct("position", "value")))
-    return totals.groupBy(*keys).agg(ordered["value"].alias(column))
-
-
 def _unpacked(block: pa.Scalar) -> np.ndarray:
     """The doubles in a binary value, without a copy. A null value holds none."""
     return np.frombuffer(block.as_buffer()) if block.is_valid else np.empty(0)

@@ -48,7 +48,7 @@ def parsed(lines: str) -> str:
 
 def accepted(lines: str) -> str:
     """The rows of ``lines`` that parse, with the record's fields."""
-    return f"(SELECT * FROM {parsed(lines)} WHERE cause IS NULL)"
+    return f"(WITH parsed AS MATERIALIZED {parsed(lines)} FROM parsed WHERE cause IS NULL)"
 
 
 def cells(records: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eralens.operators import covariance, neighbors, profiles, ranks, robust
+from eralens.operators import clipping, covariance, medians, neighbors, profiles, ranks
 from eralens.queries import sql_parts as sql
 from eralens.queries.inputs import line_records, stored_era_records, stored_finite_records
 from eralens.sources.tables import read_table
@@ -47,7 +47,7 @@ FEATURE_HISTOGRAMS_SQL = f"""
 
 def era_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
     """The exact median and median absolute deviation of every feature per era."""
-    return robust.feature_medians(stored_era_records(spark, tables))
+    return medians.feature_medians(stored_era_records(spark, tables))
 
 
 FEATURE_MEDIANS_SQL = f"""
@@ -59,7 +59,7 @@ FEATURE_MEDIANS_SQL = f"""
 
 def clipped_era_means(spark: SparkSession, tables: str) -> DataFrame:
     """Era means after dropping, again and again, the values beyond three standard deviations."""
-    return robust.clipped_means(stored_era_records(spark, tables))
+    return clipping.clipped_means(stored_era_records(spark, tables))
 
 
 CLIPPED_MEANS_SQL = f"""
@@ -171,7 +171,7 @@ DISTRIBUTION_SHIFTS_SQL = f"""
 
 def feature_target_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Every feature's linear and rank correlation with the target, per era."""
-    return ranks.target_correlations(stored_era_records(spark, tables))
+    return ranks.target_correlations(stored_era_records(spark, tables)).drop("auc")
 
 
 TARGET_CORRELATIONS_SQL = f"""

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from eralens.functions.times import LABEL_ZONE, window_label
 from eralens.operators.formatting import labelled_lines
@@ -66,9 +65,13 @@ def windowed_stream_writer(
 
 def read_written_lines(spark: SparkSession, path: str, *levels: str) -> DataFrame:
     """Read text output back as ``line``, after folder levels given like ``"shard int"``."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    # Output without rows has no folders to find the levels in; ``to`` fills them in.
-    return lines.to(StructType.fromDDL(", ".join([*levels, "line string"])))
+    lines = spark.read.text(path)
+    # Output without rows has no folders in which to find the levels.
+    found = [
+        (F.col(name) if name in lines.columns else F.lit(None)).cast(data_type).alias(name)
+        for name, data_type in map(str.split, levels)
+    ]
+    return lines.select(*found, F.col("value").alias("line"))
 
 
 def read_windowed(spark: SparkSession, path: str, *apart_by: str) -> DataFrame:

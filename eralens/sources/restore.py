@@ -20,7 +20,7 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 100_000
     A file longer than ``piece_lines`` continues under the same name in the next piece folder, so
     that no single task has to write all of it.
     """
-    uri = Location(lines.sparkSession, folder).uri
+    uri = _empty_folder(lines.sparkSession, folder)
 
     def write_piece(key: tuple, piece: pa.Table) -> pa.Table:
         release_id, piece_no, file_path = (part.as_py() for part in key)
@@ -54,7 +54,7 @@ def read_restored_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_archives(archives: DataFrame, folder: str) -> int:
     """Write stored archives as ``<folder>/<archive_id>.zip``; return the file count."""
-    uri = Location(archives.sparkSession, folder).uri
+    uri = _empty_folder(archives.sparkSession, folder)
 
     def write_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_file_system(uri)
@@ -73,3 +73,11 @@ def replay_feed(feed: DataFrame, folder: str, installments: int) -> Iterator[int
     for number, installment in enumerate(split_by_range(feed, arrival, installments), 1):
         installment.write.mode("append").parquet(folder)
         yield number
+
+
+def _empty_folder(spark: SparkSession, folder: str) -> str:
+    """The folder's URI. A retried task replaces its own files, so no others may be there."""
+    location = Location(spark, folder)
+    if location.names():
+        raise FileExistsError(f"{folder} is not empty")
+    return location.uri

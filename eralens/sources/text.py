@@ -1,7 +1,8 @@
 """Lines of the text files that match a pattern.
 
 A pattern is a case-sensitive Hadoop glob such as ``datasets/release_*/*_data.csv``. In addition,
-``folder/**/name`` matches the name at any depth below the folder.
+``folder/**/name`` matches the name at any depth below the folder. As everywhere in Spark, names
+that start with an underscore or a dot are skipped, and so is a byte-order mark that opens a file.
 """
 
 from pyspark.errors import AnalysisException

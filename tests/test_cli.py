@@ -1,3 +1,5 @@
+"""The command line. The malformed line is made up for the test."""
+
 import pytest
 
 from eralens.cli import main

@@ -8,8 +8,8 @@ import pytest
 from eralens.models.clusters import cluster_records
 from eralens.models.geometric_median import geometric_medians
 from eralens.models.regimes import era_regimes
+from eralens.operators.medians import feature_medians
 from eralens.operators.neighbors import assign_withheld_eras, nearest_eras
-from eralens.operators.robust import feature_medians
 from eralens.plans.limits import CENTERS, COLUMN_VALUES
 from eralens.queries import models, statistics
 from eralens.queries import sql_parts as sql

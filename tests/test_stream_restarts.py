@@ -1,4 +1,7 @@
-"""Streams fed in installments, with a restart after each and one micro-batch repeated."""
+"""Streams fed in installments, with a restart after each and one micro-batch repeated.
+
+The malformed lines are made up for the tests.
+"""
 
 import re
 import shutil
