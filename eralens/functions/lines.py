@@ -23,9 +23,10 @@ def trimmed(field: Column) -> Column:
     return F.when(is_bare, field).otherwise(F.btrim(field, F.lit(_PADDING)))
 
 
-def without_empty_tail(line: Column) -> Column:
-    """The line without its trailing empty fields. A field that holds a space is not empty."""
-    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+def without_empty_tail(line: str) -> Column:
+    """A column of lines without their trailing empty fields. One that holds a space stays."""
+    stripped = F.expr(f"trim(TRAILING ',' FROM `{line}`)")
+    return F.when(F.col(line).endswith(","), stripped).otherwise(F.col(line))
 
 
 def are_numbers(fields: Column) -> Column:

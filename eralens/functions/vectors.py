@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from eralens.schema import FEATURE_COUNT
@@ -49,6 +49,11 @@ def vector_sum(column: str, width: int = FEATURE_COUNT) -> Column:
     return F.expr(f"array({sums})")
 
 
+def running_vector_sum(column: str, window: WindowSpec, width: int = FEATURE_COUNT) -> Column:
+    """The element-wise sum of a vector column over a window."""
+    return F.array(*(F.sum(F.get(column, index)).over(window) for index in range(width)))
+
+
 def divided(vector: Column | str, divisor: Column) -> Column:
     """The vector divided by a count, or null if the count is zero."""
     return F.when(divisor != 0, F.transform(vector, lambda value: value / divisor))

@@ -11,6 +11,7 @@ Below the output path:
 The archives themselves are only read. The file system must rename folders, as HDFS does.
 """
 
+import contextlib
 import hashlib
 import io
 import json
@@ -106,7 +107,7 @@ def _install(files: FileSystem, base: str, note: dict, content: bytes) -> bool:
     _extract(files, staged, note, content)
     try:
         if is_wanted():
-            if files.get_file_info(folder).type != FileType.NotFound:
+            with contextlib.suppress(FileNotFoundError):
                 _move(files, folder, f"{base}/replaced/{uuid.uuid4().hex}")
             _move(files, staged, folder)
             return True
@@ -174,6 +175,8 @@ def _recency(note: dict) -> tuple[int, int]:
 
 
 def _move(files: FileSystem, source: str, target: str) -> None:
+    if files.get_file_info(source).type == FileType.NotFound:
+        raise FileNotFoundError(source)
     files.create_dir(posixpath.dirname(target))
     files.move(source, target)
 

@@ -1,18 +1,19 @@
 """Each era's geometric median: the point with the least total distance to its records.
 
 The search takes Weiszfeld steps on slightly smoothed distances, which need no special case when
-the answer is one of the records, and tries several step lengths in each pass. It ends when a lower
-bound from the dual problem proves that the point is within the tolerance.
+the answer is one of the records. Each pass also tries longer steps, and leaps along the recent path
+to get through flat valleys. It ends when a lower bound from the dual problem proves that the point
+is within the tolerance.
 
 A small draw from each era gives the starting point. All records are then read in every pass, in
 packed blocks where they lie, and only sums are shuffled.
 """
 
-import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +25,38 @@ from eralens.plans.matrices import (
     packed_length,
     reduce_summaries,
 )
-from eralens.plans.workspace import cached, settled
+from eralens.plans.workspace import cached, written
 from eralens.schema import FEATURE_COUNT
 
 # About this many records of an era are drawn for its starting point.
 _DRAW_ROWS = 4096
 
-_STEP_LENGTHS = np.array([1.0, 2.0, 8.0, 64.0, 1024.0])
+# Each trial point as multiples of the Weiszfeld step and of the last two moves together.
+_TRIALS = np.array([[1, 0], [2, 0], [16, 0], [1, 1], [1, 4], [1, 32]])
+
 _LEAST_SMOOTHING = 1e-11
 _MAX_STEPS = 1000
+_MAX_PASSES = 200
 
 _SEARCH = (
-    "record_count bigint, center array<double>, mean_distance double, step array<double>, "
-    "proven boolean"
+    "record_count bigint, center array<double>, mean_distance double, proven boolean, "
+    "previous array<double>, step array<double>, drift array<double>"
 )
 
 
 class _Search(NamedTuple):
-    """The best point so far, and the direction in which to try next."""
+    """The best point so far, and the directions in which to try next."""
 
     record_count: int
-    center: np.ndarray
+    center: ArrayLike
     mean_distance: float
-    step: np.ndarray
     proven: bool
+    previous: ArrayLike
+    step: ArrayLike
+    drift: ArrayLike
+
+    def trials(self) -> np.ndarray:
+        return self.center + _TRIALS @ [self.step, self.drift]
 
 
 def geometric_medians(
@@ -55,14 +64,14 @@ def geometric_medians(
 ) -> DataFrame:
     """Per era a ``center`` whose ``mean_distance`` exceeds the least by at most that share."""
     with cached(pack(records, ["era"], "features")) as blocks:
-        searches = settled(_starts(blocks, width, tolerance))
-        for _ in range(_MAX_STEPS):
+        searches = written(_starts(blocks, width, tolerance))
+        for _ in range(_MAX_PASSES):
             unproven = searches.where(~F.col("proven"))
             if unproven.isEmpty():
                 return searches.select("era", "record_count", "center", "mean_distance")
             advanced = _pass(blocks, unproven, tolerance)
-            searches = settled(advanced.unionByName(searches.where("proven")).hint("rebalance"))
-    raise ArithmeticError(f"a geometric median is still unproven after {_MAX_STEPS} passes")
+            searches = written(advanced.unionByName(searches.where("proven")))
+    raise ArithmeticError(f"a geometric median is still unproven after {_MAX_PASSES} passes")
 
 
 def _starts(blocks: DataFrame, width: int, tolerance: float) -> DataFrame:
@@ -88,45 +97,38 @@ def _starts(blocks: DataFrame, width: int, tolerance: float) -> DataFrame:
 
 
 def _pass(blocks: DataFrame, searches: DataFrame, tolerance: float) -> DataFrame:
-    def measure(block: np.ndarray, center: list, mean_distance: float, step: list) -> Iterator:
-        points = block.reshape(-1, len(center))
-        yield (_measure(points, _trials(center, step), mean_distance, tolerance).tobytes(),)
+    def measure(block: np.ndarray, *fields: object) -> Iterator[tuple]:
+        search = _Search(*fields)
+        yield (_measure(block.reshape(-1, len(search.center)), search, tolerance).tobytes(),)
 
     def add(parts: Iterable[tuple]) -> Iterator[tuple]:
         yield (sum(sums for (sums,) in parts).tobytes(),)
 
-    def advance(sums: np.ndarray, center: list, mean_distance: float, step: list) -> Iterator:
-        trials = _trials(center, step)
-        yield _advance(trials, sums.reshape(len(trials), -1), tolerance)
+    def advance(sums: np.ndarray, *fields: object) -> Iterator[_Search]:
+        yield _advance(_Search(*fields), sums.reshape(len(_TRIALS), -1), tolerance)
 
-    positions = as_lookup(searches.select("era", "center", "mean_distance", "step"))
-    parts = map_summaries(blocks.join(positions, "era"), ["era"], measure, "sums binary")
+    searches = as_lookup(searches)
+    parts = map_summaries(blocks.join(searches, "era"), ["era"], measure, "sums binary")
     totals = merge_summaries(parts, ["era"], add, "sums binary")
-    return map_summaries(totals.join(positions, "era"), ["era"], advance, _SEARCH)
+    return map_summaries(totals.join(searches, "era"), ["era"], advance, _SEARCH)
 
 
 def _solve(points: np.ndarray, tolerance: float) -> _Search:
     center = np.median(points, axis=0)
-    mean_distance = np.linalg.norm(points - center, axis=1).mean()
-    search = _Search(len(points), center, mean_distance, np.zeros_like(center), False)
+    mean_distance, still = np.linalg.norm(points - center, axis=1).mean(), np.zeros_like(center)
+    search = _Search(len(points), center, mean_distance, False, center, still, still)
     for _ in range(_MAX_STEPS):
-        trials = _trials(search.center, search.step)
-        sums = _measure(points, trials, search.mean_distance, tolerance)
-        search = _advance(trials, sums, tolerance)
+        search = _advance(search, _measure(points, search, tolerance), tolerance)
         if search.proven:
             break
     return search
 
 
-def _trials(center: np.ndarray, step: np.ndarray) -> np.ndarray:
-    return center + np.outer(_STEP_LENGTHS, step)
-
-
-def _measure(points: np.ndarray, trials: np.ndarray, scale: float, tolerance: float) -> np.ndarray:
+def _measure(points: np.ndarray, search: _Search, tolerance: float) -> np.ndarray:
     """For each trial point, the sums over the records that :func:`_advance` unpacks."""
-    smoothing = max(scale * tolerance / 2, _LEAST_SMOOTHING)
+    smoothing = max(search.mean_distance * tolerance, _LEAST_SMOOTHING)
     rows = []
-    for trial in trials:
+    for trial in search.trials():
         offsets = points - trial
         squares = np.einsum("ij,ij->i", offsets, offsets)
         smoothed = np.sqrt(squares + smoothing**2)
@@ -136,13 +138,18 @@ def _measure(points: np.ndarray, trials: np.ndarray, scale: float, tolerance: fl
     return np.array(rows)
 
 
-def _advance(trials: np.ndarray, sums: np.ndarray, tolerance: float) -> _Search:
+def _advance(search: _Search, sums: np.ndarray, tolerance: float) -> _Search:
     """Move to the best trial point, and test whether any point could be notably better."""
     best = sums[:, 0].argmin()
     if not np.isfinite(sums[best]).all():
         raise OverflowError("the distances between an era's records overflow")
     (count, total, dual_total, weight), pull = sums[best, 1:5], sums[best, 5:]
+    center, step = search.trials()[best], pull / weight
+
     imbalance = np.linalg.norm(pull) / count
     least_possible = (dual_total - imbalance * total) / (1 + imbalance)
-    proven = total <= least_possible * (1 + tolerance) + 10 * _LEAST_SMOOTHING * count
-    return _Search(int(count), trials[best], total / count, pull / weight, bool(proven))
+    is_close = total <= least_possible * (1 + tolerance) + 10 * _LEAST_SMOOTHING * count
+    # Records that differ only in their last digits leave no double to step to.
+    proven = bool(is_close or (np.abs(step) <= np.spacing(np.abs(center))).all())
+    drift = center - search.previous
+    return _Search(int(count), center, total / count, proven, search.center, step, drift)

@@ -10,7 +10,7 @@ from eralens.operators.means import feature_totals, merge_totals, totals_to_mean
 from eralens.operators.neighbors import nearest_centers, squared_distances
 from eralens.plans.limits import CENTERS
 from eralens.plans.matrices import as_matrix
-from eralens.plans.workspace import settled
+from eralens.plans.workspace import settled, written
 from eralens.schema import FEATURE_COUNT
 
 
@@ -25,9 +25,9 @@ def era_regimes(records: DataFrame, count: int = 5, width: int = FEATURE_COUNT)
     members = totals_to_means(eras).withColumn("name", F.col("era"))
     groups = eras.withColumnRenamed("era", "name")
     while groups.count() > max(count, CENTERS.of(records.sparkSession)):
-        merges = settled(_safe_merges(groups, count))
-        members = settled(_renamed(members, merges))
-        groups = settled(merge_totals(_renamed(groups, merges), ["name"], width=width))
+        merges = written(_safe_merges(groups, count))
+        members = written(_renamed(members, merges))
+        groups = written(merge_totals(_renamed(groups, merges), ["name"], width=width))
 
     def finish(table: pa.Table) -> pa.Table:
         return _merge_cheapest_pairs(table, count)

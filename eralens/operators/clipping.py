@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from eralens.plans.columns import by_group_size, map_columns
 from eralens.plans.joins import as_lookup
 from eralens.plans.matrices import map_summaries, merge_summaries, pack
-from eralens.plans.workspace import cached, settled
+from eralens.plans.workspace import cached, written
 from eralens.schema import FEATURE_COUNT
 
 _CLIPPED = "kept_count bigint, dropped_count bigint, mean double"
@@ -91,13 +91,13 @@ def _clip_in_passes(records: DataFrame, deviations: float, passes: int, width: i
         return merge_summaries(parts, ["era"], pool, _KEPT)
 
     with cached(pack(records, ["era"], "features")) as blocks:
-        eras = settled(kept_of(blocks))
+        eras = written(kept_of(blocks))
         for _ in range(passes):
             unfinished = eras.where("NOT is_final").select("era", "kept")
             if unfinished.isEmpty():
                 break
             clipped = kept_of(blocks.join(as_lookup(unfinished), "era"))
-            eras = settled(clipped.unionByName(eras.where("is_final")))
+            eras = written(clipped.unionByName(eras.where("is_final")))
     return map_summaries(eras.drop("is_final"), ["era"], _rows, f"feature_index int, {_CLIPPED}")
 
 

@@ -17,7 +17,7 @@ from eralens.plans.columns import by_group_size, column_pieces, map_columns
 from eralens.plans.joins import as_lookup
 from eralens.plans.limits import COLUMN_VALUES
 from eralens.plans.matrices import map_summaries, packed_length
-from eralens.plans.workspace import cached, settled
+from eralens.plans.workspace import cached, written
 
 _COLUMN = ["era", "feature_index"]
 _MEDIANS = "record_count bigint, median_value double, median_deviation double"
@@ -76,7 +76,7 @@ def _search(pieces: DataFrame, columns: DataFrame) -> DataFrame:
             .select(*fixed, F.col("record_count").alias("size"), "low", "high", "counts", "drawn")
         )
         narrowed = map_summaries(probes, fixed, partial(_narrow, draw_size), _BRACKET)
-        brackets = settled(narrowed.unionByName(brackets.where(~is_open)))
+        brackets = written(narrowed.unionByName(brackets.where(~is_open)))
     return brackets.select(*fixed, "median")
 
 

@@ -90,7 +90,7 @@ def count_errors(parsed: DataFrame) -> DataFrame:
 def _parser(width: int) -> tuple:
     """Three steps of working columns, each built on the one before, and then the results."""
     needed = _FIRST_FEATURE + width
-    line = without_empty_tail(F.coalesce("line_text", F.lit("")))
+    line = F.coalesce(without_empty_tail("line_text"), F.lit(""))
     split = {"_fields": F.split(line, ",", needed + 2)}
 
     count = F.size("_fields")

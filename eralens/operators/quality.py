@@ -76,7 +76,7 @@ def suspicious_lines(parsed: DataFrame, width: int = FEATURE_COUNT) -> DataFrame
     """Accepted lines that would quietly distort the means, once per ``finding``."""
     without_target = len(KEY_FIELDS) + width
     count = F.col("field_count")
-    last_field = trimmed(F.substring_index(without_empty_tail(F.col("line_text")), ",", -1))
+    last_field = trimmed(F.substring_index(without_empty_tail("line_text"), ",", -1))
     findings = {
         "extra_fields": count > without_target + 1,
         # A labelled line that lost a feature still parses, with its target as the last feature.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.functions.records import has_id
-from eralens.functions.vectors import difference, distance, fingerprint
+from eralens.functions.vectors import difference, distance, fingerprint, running_vector_sum
 from eralens.operators.means import feature_means, feature_totals, merge_totals, totals_to_means
 from eralens.plans.joins import as_lookup
 from eralens.schema import FEATURE_COUNT
@@ -129,19 +129,30 @@ def past_era_means(records: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     """Era means as they stood after each release, over every id's newest row up to then.
 
     A row counts from its own release until the next one that has its id. Rows are summed per era
-    and such span first, so only those totals are repeated for the releases within a span.
+    and such span first. What is left of a release at a later one is then a running sum over its
+    spans, so nothing is subtracted and no record is repeated for the releases it lives through.
     """
     records = records.where(has_id()).select("id", "release_id", "row_id", "era", "features")
-    until = F.lead("release_id").over(Window.partitionBy("id").orderBy("release_id"))
-    rows = latest_per_key(records, ["id", "release_id"], ["row_id"]).withColumn("until", until)
-    spans = feature_totals(rows, ["era", F.col("release_id").alias("since"), "until"], width)
-
-    calendar = records.agg(F.collect_set("release_id")).scalar()
-    release = F.col("release_id")
-    in_span = (release >= F.col("since")) & F.coalesce(release < F.col("until"), F.lit(True))
-    spans = spans.withColumn("calendar", calendar)
-    repeated = spans.withColumn("release_id", F.explode("calendar"))
-    return totals_to_means(merge_totals(repeated.where(in_span), [release, "era"], width=width))
+    calendar = as_lookup(
+        records.select("release_id")
+        .distinct()
+        .withColumn("since", F.row_number().over(Window.orderBy("release_id")))
+        .withColumn("end", F.max("since").over(Window.partitionBy()) + 1)
+    )
+    until = F.coalesce(F.lead("since").over(Window.partitionBy("id").orderBy("since")), "end")
+    rows = latest_per_key(records, ["id", "release_id"], ["row_id"]).join(calendar, "release_id")
+    spans = feature_totals(rows.withColumn("until", until), ["era", "since", "until"], width)
+
+    longest_first = Window.partitionBy("era", "since").orderBy(F.desc("until"))
+    first_place = F.coalesce(F.lead("until").over(longest_first), "since")
+    surviving = spans.select(
+        "era",
+        F.sum("record_count").over(longest_first).alias("record_count"),
+        running_vector_sum("sums", longest_first, width).alias("sums"),
+        F.sequence(first_place, F.col("until") - 1).alias("places"),
+    ).withColumn("since", F.explode("places"))
+    dated = surviving.join(calendar, "since")
+    return totals_to_means(merge_totals(dated, ["release_id", "era"], width=width))
 
 
 def _content_per_release(records: DataFrame) -> DataFrame:

@@ -35,6 +35,17 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`settled`, for the state that a loop carries from pass to pass.
+
+    A checkpoint keeps the planner's size estimate, and joins multiply estimates. After twenty
+    passes that number has millions of digits and planning stalls. A table has its true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a ``with`` block. Lost partitions are recomputed."""

@@ -13,7 +13,12 @@ from eralens.plans.workspace import cached
 from eralens.schema import FEATURE_COUNT, RECORD_FIELDS
 from eralens.storage.store import Commit, TableStore
 from eralens.streaming.ingest import drop_redeliveries
-from eralens.streaming.runner import drop_and_count_malformed, start_into_store, start_upserts
+from eralens.streaming.runner import (
+    count_malformed,
+    drop_and_count_malformed,
+    start_into_store,
+    start_upserts,
+)
 
 LATE_MESSAGES = "late_messages"
 
@@ -26,7 +31,7 @@ def follow_era_means(
 ) -> StreamingQuery:
     """The main job as a stream. The state is one row per era, and one per cause of rejection."""
     keys = ["era", "cause"]
-    grouped = parse_lines(lines, width).groupBy(*keys)
+    grouped = count_malformed(parse_lines(lines, width)).groupBy(*keys)
     totals = grouped.agg(*total_columns("features", width), F.count("cause").alias("parse_errors"))
     return start_upserts(totals_to_means(totals), store, _RUNNING_MEANS, keys, every)
 

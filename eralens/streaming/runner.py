@@ -25,10 +25,14 @@ _SMALL_STATE_PARTITIONS = 4
 _SETTINGS_LOCK = threading.Lock()
 
 
+def count_malformed(parsed: DataFrame) -> DataFrame:
+    """Have every progress report of the query count the rejected lines, in all and by cause."""
+    return parsed.observe(PARSE_METRICS, F.count("cause").alias("parse_errors"), *cause_counts())
+
+
 def drop_and_count_malformed(parsed: DataFrame) -> DataFrame:
-    """Keep the accepted lines. The others are counted in every progress report of the query."""
-    counts = [F.count("cause").alias("parse_errors"), *cause_counts()]
-    return accepted(parsed.observe(PARSE_METRICS, *counts))
+    """Keep the accepted lines, and count the others as :func:`count_malformed` does."""
+    return accepted(count_malformed(parsed))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -101,5 +105,6 @@ def finish(query: StreamingQuery) -> int:
     query.awaitTermination()
     reports = (progress.observedMetrics.get(PARSE_METRICS) for progress in query.recentProgress)
     parse_errors = sum(report["parse_errors"] for report in reports if report)
-    log.info("query %s ended and dropped %s malformed lines", query.id, parse_errors)
+    if parse_errors:
+        log.info("query %s met %s malformed lines", query.id, parse_errors)
     return parse_errors

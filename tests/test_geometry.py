@@ -57,6 +57,8 @@ def test_geometric_medians_of_large_and_degenerate_eras(spark):
         "on a record": np.vstack([np.zeros((3000, 3)), chance.normal(1, size=(3100, 3))]),
         "two heaps": np.repeat([[0.0, 0, 0], [1, 2, 3]], [3010, 2990], axis=0),
         "line": np.outer(chance.exponential(size=6001), [1, 1, 0]),
+        "flat valley": np.repeat([[0, 0.02, 0], [0.3, 0.2, 0], [0.9, 0.6, 0]], [1, 2, 3], axis=0),
+        "last digits": np.array([[3.6e8, 0, 0], [3.6e8 + 6e-8, 1e-7, 0]]),
         "all equal": np.full((6000, 3), 0.1),
     }
     result = geometric_medians(records_frame(spark, eras).repartition(3), width=3)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eralens.plans import matrices
 from eralens.plans.joins import as_lookup
 from eralens.plans.limits import BROADCAST_BYTES
-from eralens.plans.workspace import scratch_folder, shared_folder
+from eralens.plans.workspace import scratch_folder, shared_folder, written
 from eralens.queries import cogroups, fields, means, statistics
 from eralens.storage.locations import Location
 from tests.support import physical_plan
@@ -81,3 +81,10 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
     assert first.startswith(Location(spark, shared_folder(spark)).uri + "/")
+
+
+def test_loop_state_does_not_inflate_the_size_estimate(spark):
+    state = spark.range(0, 3, 1, 1)
+    for _ in range(4):
+        state = written(state.join(state, "id"))
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
