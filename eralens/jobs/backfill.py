@@ -5,11 +5,10 @@ lines, are put together under ``<output>/_staging`` and renamed to ``<output>/re
 A release is thus either complete or absent, on file systems that rename folders atomically.
 """
 
-import itertools
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +32,14 @@ def run_backfill(
     input_folder: str,
     output: str,
     *,
-    releases_per_pass: int = 13,
+    pass_bytes: int = 256 << 30,
     width: int = FEATURE_COUNT,
 ) -> list[int]:
     """Process the listed releases that are not finished yet, and return their ids.
 
     A release's data files lie at any depth in ``<input_folder>/release_<id>``. One that has no
-    lines yet stays unfinished, for a later run. Releases share scans, ``releases_per_pass`` at a
-    time, and that is the most work a stop can cost.
+    lines yet stays unfinished, for a later run. A large release is a pass of its own and small
+    ones share a pass of up to ``pass_bytes``, so a stop costs no more work than that.
     """
     spark = releases.sparkSession
     source, target = Location(spark, input_folder), Location(spark, output)
@@ -53,7 +52,7 @@ def run_backfill(
     )
     return [
         release_id
-        for group in itertools.batched(pending, releases_per_pass)
+        for group in _passes(source, pending, pass_bytes)
         for release_id in _run_pass(spark, source, target, group, width)
     ]
 
@@ -74,6 +73,19 @@ def read_backfill(spark: SparkSession, output: str) -> DataFrame:
     return read_release_means(spark, output).join(errors, "release_id")
 
 
+def _passes(source: Location, pending: Iterable[int], pass_bytes: int) -> Iterator[list[int]]:
+    group, group_bytes = [], 0
+    for release_id in pending:
+        byte_count = (source / f"{RELEASE_FOLDER_PREFIX}{release_id}").byte_count()
+        if group and group_bytes + byte_count > pass_bytes:
+            yield group
+            group, group_bytes = [], 0
+        group.append(release_id)
+        group_bytes += byte_count
+    if group:
+        yield group
+
+
 def _run_pass(
     spark: SparkSession, source: Location, target: Location, group: Sequence[int], width: int
 ) -> list[int]:

@@ -30,7 +30,7 @@ def fit_forest(
     On a target of 0 or 1 a regression forest makes the same splits as a classifier, and it yields
     the chance as a plain number.
     """
-    labelled = records.where(has_binary_target())
+    labelled = records.where(has_binary_target()).select("features", "target")
     if labelled.select("target").distinct().count() < 2:
         return None
     forest = RandomForestRegressor(
@@ -43,6 +43,9 @@ def fit_forest(
         featureSubsetStrategy="onethird",
         seed=seed,
     )
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if labelled.rdd.getNumPartitions() < cores:
+        labelled = labelled.repartition(cores)
     return forest.fit(labelled.select(array_to_vector("features").alias("vector"), "target"))
 
 

@@ -43,7 +43,8 @@ LIKELY_ERAS_SQL = f"""
         SELECT era, {sql.ERA_NUMBER} AS era_no, means
         FROM {sql.mean_vectors(sql.ERA_RECORDS, "era")} WHERE era_no IS NOT NULL
     )
-    SELECT row_id, id, known.era AS likely_era, list_distance(features, means) AS distance
+    SELECT row_id, id, known.era AS likely_era,
+           sqrt(list_sum([(features[i] - means[i]) ** 2 FOR i IN range(1, 51)])) AS distance
     FROM (FROM {sql.FINITE_RECORDS} WHERE coalesce(era, '') IN ('', 'eraX')) LEFT JOIN known ON true
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY distance, era_no) = 1
 """

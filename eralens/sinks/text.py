@@ -97,7 +97,8 @@ def _window_files(
         raise ValueError("shards must be at least 1")
     window = F.col("window")
     window_id = F.concat(F.unix_micros(window["start"]), F.lit("_"), F.unix_micros(window["end"]))
-    shard = F.pmod(F.xxhash64("line"), F.lit(shards)).cast("string")
+    # The partition number spreads copies of one line, and is the same when a task is retried.
+    shard = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.lit(shards)).cast("string")
     # An explicit count keeps Spark from merging small partitions into one task with many files.
     task_count = shuffle_partitions(lines.sparkSession)
     return (

@@ -85,7 +85,7 @@ def test_backfill_resumes_without_redoing_finished_releases(spark, tmp_path, mon
     releases = frame(spark, zip(range(1, 6)), "release_id bigint")
 
     def run():
-        return backfill.run_backfill(releases, str(source), output, releases_per_pass=2, width=1)
+        return backfill.run_backfill(releases, str(source), output, pass_bytes=20, width=1)
 
     def stop_at_release_two(location, target, move=Location.move_to):
         if target.uri.endswith("release_id=2"):
