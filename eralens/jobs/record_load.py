@@ -16,7 +16,10 @@ _LOADED = "loaded"
 
 
 def load_files(lines: DataFrame, store: TableStore, width: int = FEATURE_COUNT) -> None:
-    """Store all lines of the given files. A file that was loaded before loses its earlier rows."""
+    """Store all lines of the given files, in the place of any earlier rows from those files.
+
+    Files are known by the ``file_path`` of their lines, so an empty file changes nothing.
+    """
     routed = route_to_tables(parse_lines(lines, width), ["file_path"])
     with store.commit() as commit:
         commit.upsert(_LOADED, routed, ["file_path"], partition_by=["table"])

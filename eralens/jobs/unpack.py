@@ -97,22 +97,25 @@ def _install(files: FileSystem, base: str, note: dict, content: bytes) -> bool:
     """Put a fetch in place unless it is there or outdated. Safe under retried or twin tasks."""
     folder = _folder_of(base, note["archive_path"])
 
-    def is_wanted() -> bool:
-        present = _read_note(files, folder)
+    def is_wanted(present: dict | None) -> bool:
         return not present or _recency(present) < _recency(note)
 
-    if not is_wanted():
+    if not is_wanted(_read_note(files, folder)):
         return False
-    staged = f"{base}/staging/{uuid.uuid4().hex}"
-    _extract(files, staged, note, content)
+    copy_id = uuid.uuid4().hex
+    staged = f"{base}/staging/{copy_id}"
+    _extract(files, staged, {**note, "copy_id": copy_id}, content)
     try:
-        if is_wanted():
-            with contextlib.suppress(FileNotFoundError):
-                _move(files, folder, f"{base}/replaced/{uuid.uuid4().hex}")
+        if is_wanted(present := _read_note(files, folder)):
+            # The old copy has one place to go. So only one twin can move it, and a twin that is
+            # late cannot move the new copy out by mistake.
+            if present:
+                with contextlib.suppress(OSError):
+                    _move(files, folder, f"{base}/replaced/{uuid.UUID(present['copy_id']).hex}")
             _move(files, staged, folder)
             return True
     except OSError:
-        if is_wanted():
+        if is_wanted(_read_note(files, folder)):
             raise
     files.delete_dir(staged)
     return False
@@ -175,8 +178,8 @@ def _recency(note: dict) -> tuple[int, int]:
 
 
 def _move(files: FileSystem, source: str, target: str) -> None:
-    if files.get_file_info(source).type == FileType.NotFound:
-        raise FileNotFoundError(source)
+    if files.get_file_info(target).type != FileType.NotFound:
+        raise FileExistsError(target)
     files.create_dir(posixpath.dirname(target))
     files.move(source, target)
 

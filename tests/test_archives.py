@@ -177,3 +177,12 @@ def test_means_job_reports_damaged_archives_and_dropped_lines(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/rejected").collect() == [
         (1, "a_data.csv", 2, "broken", "too_few_fields", 1)
     ]
+
+
+def test_a_repeated_task_leaves_one_complete_folder(spark, tmp_path):
+    fetch = (1, 1, "a.zip", START, zipped([("deep/a_data.csv", "a,e,t,1")]))
+    twins = frame(spark, [fetch] * 4, SCHEMAS["dataset_archives"])
+    run_unpack(twins, str(tmp_path))
+    files = sorted(path.name for path in (tmp_path / "current").rglob("*") if path.is_file())
+    assert files == ["_FETCH", "a_data.csv"]
+    assert not list((tmp_path / "staging").iterdir())

@@ -128,3 +128,9 @@ def test_loading_a_file_again_replaces_its_rows_in_both_tables(spark, tmp_path):
     assert record_load.stored_quarantine(store).collect() == [
         (" broken b", f"file:{tmp_path}/b.csv", "too_few_fields")
     ]
+
+
+def test_restoring_refuses_a_folder_that_holds_other_files(spark, tmp_path):
+    put(tmp_path / "keep.txt", "earlier content")
+    with pytest.raises(FileExistsError):
+        restore_text_files(frame(spark, [], SCHEMAS["data_lines"]), str(tmp_path))

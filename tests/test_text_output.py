@@ -133,3 +133,9 @@ def test_input_without_interval_windows_is_refused(events, tmp_path, window):
     with pytest.raises(ValueError, match="needs a column 'window'"):
         write_windowed(events.selectExpr(window, "'x' AS line"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_copies_of_one_line_are_spread_over_the_shards(spark, tmp_path):
+    copies = spark.range(0, 120, 1, 12).select(F.window(F.lit(START), "1 day"))
+    write_windowed(copies.withColumn("line", F.lit("the same")), str(tmp_path / "out"))
+    assert len(data_files(tmp_path)) == 3
