@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from eralens.jobs import archive_means, backfill, era_means, record_load, reports, training, upserts
 from eralens.jobs.unpack import run_unpack
+from eralens.queries.catalog import all_queries
 from eralens.schema import FEATURE_COUNT
 from eralens.session import open_session
 from eralens.sources.archives import read_zip_files
 from eralens.sources.tables import stream_files
 from eralens.sources.text import read_lines, stream_lines
+from eralens.storage.locations import require_new_output
 from eralens.storage.store import TableStore
 from eralens.streaming import ingest, means, monitors, records
 from eralens.streaming.reports import write_provisional_reports, write_windowed_records
@@ -101,6 +103,12 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     upserts.refresh_era_means(TableStore(spark, options.output), batch, options.features)
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query and write its result as Parquet."""
+    require_new_output(spark, options.output)
+    all_queries()[options.name](spark, options.input).write.parquet(options.output)
+
+
 def _table_job(job: Callable, spark: SparkSession, options: Options) -> None:
     job(spark.read.parquet(options.input), options.output, options.features)
 
@@ -179,6 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     add("history", _history, typed_records, has_width=False).add_argument("--releases", **calendar)
     add("fit", partial(_table_job, training.run_linear_fit), typed_records)
     add("predict", partial(_table_job, training.run_predictions), typed_records)
+    command = add("query", _query, "folder that holds the stored tables", has_width=False)
+    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
 
     add("stream-era-means", _stream_era_means, text_files)
     add("stream-ingest", partial(_stream_ingest, ingest.ingest_messages, "line_feed"), feed_files)

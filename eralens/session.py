@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Datasets come as many small files; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # Unlike the default encoding, this one lets filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

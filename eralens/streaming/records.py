@@ -6,12 +6,12 @@ micro-batch looks up the keys it touches, and not a second time in Spark's state
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eralens.functions.records import has_id
-from eralens.functions.times import elapsed, micros
+from eralens.functions.times import elapsed, shifted
 from eralens.jobs.upserts import LATEST, upsert_newest
 from eralens.operators.means import totals_to_means
 from eralens.operators.parsing import parse_lines
@@ -67,7 +67,11 @@ def follow_sender_sessions(
             return
         with cached(fragments):
             stored = commit.read(_SESSIONS, matching=fragments.select("sender_id"))
-            stored = stored.withColumn("stored_start", F.col("session_start"))
+            # A fragment ends less than two gaps after it starts.
+            first, last = _time_span(fragments, "session_start")
+            stored = stored.where(
+                (F.col("session_end") > first) & (F.col("session_start") < shifted(last, 2 * gap))
+            ).withColumn("stored_start", F.col("session_start"))
             merged = merge_sessions(
                 fragments.unionByName(stored, allowMissingColumns=True),
                 "sender_id",
@@ -104,17 +108,18 @@ def follow_target_arrivals(
     """
     records = drop_and_count_malformed(parse_lines(feed, width))
     sightings = records.where(has_id() & F.col("event_time").isNotNull())
-    instant, reach = F.unix_micros("event_time"), micros(patience)
+    time = F.col("event_time")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         is_first = not commit.has(_SIGHTINGS)
         asking = answering = fresh = commit.append(_SIGHTINGS, batch.distinct())
         if not is_first:
             # Only messages of the same ids, and near enough in time, can get another match.
-            first, last = value_range(fresh, instant)
+            first, last = _time_span(fresh, "event_time")
             related = commit.read(_SIGHTINGS, matching=fresh.select("id"))
-            asking = related.where(instant.between(first - reach, last)).distinct()
-            answering = related.where(instant.between(first - reach, last + reach))
+            related = related.where(time >= shifted(first, -patience))
+            asking = related.where(time <= last).distinct()
+            answering = related.where(time <= shifted(last, patience))
         commit.upsert(TARGET_MATCHES, _target_matches(asking, answering, patience), ["message_id"])
 
     return start_into_store(
@@ -122,6 +127,12 @@ def follow_target_arrivals(
     )
 
 
+def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The first and last time in a batch as constants, by which Parquet can skip stored rows."""
+    first, last = value_range(rows, F.unix_micros(column))
+    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+
+
 def _target_matches(asking: DataFrame, answering: DataFrame, patience: timedelta) -> DataFrame:
     has_target = F.col("target").isNotNull()
     questions, answers = asking.where(~has_target).drop("target"), answering.where(has_target)

@@ -1,10 +1,7 @@
 """Running SQL definitions in DuckDB, and comparing results."""
 
 import functools
-import importlib
-import inspect
 import math
-import pkgutil
 from datetime import datetime
 
 import duckdb
@@ -14,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eralens import queries
 from eralens.queries.sql_parts import ERA_RECORDS
 from eralens.sources.tables import SCHEMAS
 
@@ -119,16 +115,3 @@ def records_frame(spark, eras, targets=None):
     rows = [(n, f"r{n}", *vector, targets[n]) for n, vector in enumerate(vectors)]
     schema = "row_id bigint, id string, era string, features array<double>, target int"
     return frame(spark, rows, schema)
-
-
-def all_queries():
-    """The public functions of the query modules."""
-    names = {found.name for found in pkgutil.iter_modules(queries.__path__)}
-    names -= {"inputs", "sql_parts"}
-    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in sorted(names)]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]

@@ -39,6 +39,11 @@ def test_unpacked_archives_feed_the_main_job(tmp_path):
     assert written_lines(tmp_path / "out") == ["e,1.0"]
 
 
+def test_a_ready_made_query_is_written_as_a_table(spark, handmade_tables, tmp_path):
+    main(["query", "window_labels", "--input", handmade_tables, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").where("label_shared").count() == 4
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [

@@ -3,13 +3,13 @@
 import pytest
 
 from eralens.queries import files, lines
-from tests.support import all_queries
+from eralens.queries.catalog import all_queries
 
 NEED_A_FILE = {files.era_means_job, files.record_load_job, lines.text_glob_scan}
 
 
 @pytest.mark.parametrize("source", ["empty_tables"])
-@pytest.mark.parametrize("query", all_queries())
+@pytest.mark.parametrize("query", all_queries().values())
 def test_query_on_empty_tables(query_rows, query, source):
     if query in NEED_A_FILE:
         with pytest.raises(FileNotFoundError):

@@ -1,6 +1,7 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -88,3 +89,10 @@ def test_loop_state_does_not_inflate_the_size_estimate(spark):
     for _ in range(4):
         state = written(state.join(state, "id"))
     assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10_000
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

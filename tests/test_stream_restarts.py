@@ -16,6 +16,7 @@ from eralens.operators.means import mean_rows
 from eralens.queries import sql_parts as sql
 from eralens.queries import streams, text
 from eralens.sinks.text import read_windowed
+from eralens.sources.restore import replay_feed
 from eralens.sources.tables import read_table, stream_files
 from eralens.sources.text import stream_lines
 from eralens.storage.store import TableStore
@@ -128,6 +129,22 @@ def test_waiting_records_survive(run_in_installments, assert_matches, store):
     assert_matches(store.read(records.TARGET_MATCHES), streams.TARGET_MATCHES_SQL)
 
 
+def test_batches_in_arrival_order_reach_back_far_enough(spark, sample_tables, tmp_path):
+    landing = str(tmp_path / "landing")
+    assert list(replay_feed(read_table(spark, sample_tables, "line_feed"), landing, 6))[-1] == 6
+    feed = stream_files(spark, landing, "line_feed", batch_bytes=1)
+    sessions, matches = (TableStore(spark, str(tmp_path / name)) for name in ("s", "m"))
+    session_query = records.follow_sender_sessions(feed, sessions)
+    finish(records.follow_target_arrivals(feed, matches))
+    finish(session_query)
+
+    assert sessions.snapshot().stream_batch >= 5
+    expected = sql_rows(sample_tables, streams.SENDER_SESSIONS_SQL)
+    assert_same_rows(records.sender_sessions(sessions), expected)
+    expected = sql_rows(sample_tables, streams.TARGET_MATCHES_SQL)
+    assert_same_rows(matches.read(records.TARGET_MATCHES), expected)
+
+
 def test_no_windowed_line_is_lost_or_repeated(
     spark, handmade_tables, run_in_installments, assert_matches, output
 ):
@@ -182,6 +199,7 @@ def test_a_late_row_joins_two_stored_sessions(spark, store, tmp_path):
 
     assert deliver("early", 10, 50, 80) == [(10, 1), (50, 1), (80, 1)]
     assert deliver("late", 30, 2) == [(23, 4), (80, 1)]
+    assert deliver("just before", -30, -2) == [(10, 6), (80, 1)]
 
 
 def test_era_means_follow_landing_files(spark, store, tmp_path):
