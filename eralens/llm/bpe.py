@@ -17,14 +17,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from eralens.llm.batches import SLICE_BYTES, list_array, packs, text_slices
 from eralens.llm.corpus import texts
-
-# How byte-level tokenizers split a text before merging.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from eralens.llm.pieces import Splitter
 
 # A task forgets what it has worked out for pieces, or for pairs, when it has this many.
 _REMEMBERED = 400_000
@@ -126,8 +123,8 @@ class _Memo(dict):
         return value
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
-    """A function from a text to its ids, as packed 32-bit integers."""
+def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
+    """A function from a piece to its ids, as packed 32-bit integers."""
     sizes = [len(token) for token in vocabulary.token_bytes]
     id_count = len(sizes)
     suffixes = ahocorasick.Automaton()
@@ -136,9 +133,9 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     suffixes.make_automaton()
     compatible = _Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, id_count)))
 
-    def encode_piece(piece: str) -> bytes:
+    def encode_piece(piece: bytes) -> bytes:
         last_tokens, settled = [], -1
-        for end, token in suffixes.iter(piece.encode().decode("latin-1")):
+        for end, token in suffixes.iter(piece.decode("latin-1")):
             if end > settled:
                 before = end - sizes[token]
                 if before < 0 or compatible[last_tokens[before] * id_count + token]:
@@ -151,19 +148,7 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
         ids.reverse()
         return ids.tobytes()
 
-    ids_of, pieces_of = _Memo(encode_piece).__getitem__, regex.compile(_PIECES).findall
-    longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-    specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    def encode_text(text: str) -> bytes:
-        return b"".join(
-            array("i", [vocabulary.special_ids[part]]).tobytes()
-            if number % 2
-            else b"".join(map(ids_of, pieces_of(part, concurrent=False)))
-            for number, part in enumerate(specials.split(text))
-        )
-
-    return encode_text
+    return _Memo(encode_piece).__getitem__
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -172,14 +157,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The string of a special token becomes that token; none is added. A null or empty text has no
     ids. Every row is encoded by itself, so null ids, repeated rows and empty tables pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    splitter = Splitter(vocabulary.special_ids)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, splitter))
 
     def encode_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = _encoder(shared.value)
+        ids_of, split = _piece_encoder(shared.value[0]), shared.value[1].split
         for part in text_slices(parts):
-            packed = [encode_text(text) for text in part["text"].to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            lists = list_array(ids, [len(one) // ids.itemsize for one in packed])
+            pieces, bounds = split(part["text"].to_pylist())
+            pieces = pieces.dictionary_encode()
+            packed = list(map(ids_of, pieces.dictionary.to_numpy(zero_copy_only=False)))
+            _, offsets, ids = pa.array(packed, pa.binary()).take(pieces.indices).buffers()
+            ids = np.frombuffer(ids, np.int32)
+            lists = list_array(ids, np.diff(np.frombuffer(offsets, np.int32)[bounds]) // 4)
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": lists})
 
     return texts(docs).mapInArrow(encode_parts, "doc_id long, ids array<int>")

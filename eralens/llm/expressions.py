@@ -19,6 +19,14 @@ def indexes(items: Column) -> Column:
     return F.transform(items, lambda _, index: index)
 
 
+def sorted_set(items: Column) -> Column:
+    """The distinct items in order. For structs, ``array_distinct`` would compare all pairs."""
+    return let(
+        F.sort_array(items),
+        lambda ordered: F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1))),
+    )
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of integers, as a long."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda done, number: done + number)
