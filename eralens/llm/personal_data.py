@@ -6,13 +6,14 @@ reliabilities, and its verdicts train the classifier that a second pass applies
 """
 
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eralens.llm.corpus import texts, whole_text
+from eralens.llm.corpus import whole_text
 from eralens.llm.expressions import let, located_matches, merged_spans, running, spliced
 from eralens.llm.personal_data_rules import (
     COUNTER_CUES,
@@ -56,8 +57,7 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     At most 10 * 3**6 * 2**4 counts are collected. Without candidates, all labelers count alike.
     """
     patterns = (
-        texts(docs)
-        .select(F.explode(_candidates(F.col("text"))).alias("span"))
+        docs.select(F.explode(_candidates()).alias("span"))
         .groupBy("span.kind", F.array(*_evidence(F.col("span"))).alias("evidence"))
         .count()
         .collect()
@@ -94,8 +94,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
         fields = [span[name].alias(name) for name in ("start", "end", "certain")]
         return F.struct(_kind_name(span).alias("kind"), *fields)
 
-    spans = F.transform(F.sort_array(_accepted(F.col("text"), classifier)), public)
-    return texts(docs).select("doc_id", spans.alias("spans"))
+    spans = F.transform(F.sort_array(_accepted(classifier)), public)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
@@ -108,11 +108,11 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
         bounds = span["byte_start"].alias("start"), span["byte_end"].alias("end")
         return F.struct(*bounds, span["kind"].alias("kind"))
 
-    def masked(text: Column) -> Column:
-        cuts = merged_spans(F.transform(_accepted(text, classifier), in_bytes))
-        return spliced(text, cuts, lambda cut: F.format_string("[%s]", F.upper(_kind_name(cut))))
+    def tag(cut: Column) -> Column:
+        return F.format_string("[%s]", F.upper(_kind_name(cut)))
 
-    text = let(whole_text(), masked).cast("string")
+    cuts = merged_spans(F.transform(_accepted(classifier), in_bytes))
+    text = spliced(whole_text(), cuts, tag).cast("string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
 
 
@@ -120,8 +120,9 @@ def _kind_name(span: Column) -> Column:
     return F.lit([kind.name for kind in KINDS])[span["kind"]]
 
 
-def _candidates(text: Column) -> Column:
-    """The matches of all kinds, each with the verdict on its format and the text before it."""
+@cache
+def _candidates() -> Column:
+    """All matches in ``text``, each with the verdict on its format and the text before it."""
 
     def of_kind(kind: Kind, text: Column, data: Column) -> Column:
         def candidate(match: Column) -> Column:
@@ -146,7 +147,9 @@ def _candidates(text: Column) -> Column:
         ]
         return F.flatten(F.array_compact(F.array(*found)))
 
-    return let(text, lambda own: let(own.cast("binary"), lambda data: of_all_kinds(own, data)))
+    return let(
+        whole_text(), lambda text: let(text.cast("binary"), lambda data: of_all_kinds(text, data))
+    )
 
 
 def _holds_word(text: Column, words: str) -> Column:
@@ -175,7 +178,7 @@ def _evidence(span: Column) -> list[Column]:
     ]
 
 
-def _accepted(text: Column, classifier: SpanClassifier) -> Column:
+def _accepted(classifier: SpanClassifier) -> Column:
     """The certain spans, and those that the classifier accepts outside other spans."""
 
     def marked(span: Column) -> Column:
@@ -192,7 +195,7 @@ def _accepted(text: Column, classifier: SpanClassifier) -> Column:
         )
 
     accepted = F.filter(
-        F.transform(_candidates(text), marked),
+        F.transform(_candidates(), marked),
         lambda span: span["certain"] | classifier.accepts(span),
     )
     return let(
