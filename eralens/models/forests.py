@@ -1,37 +1,77 @@
 """Which features a random forest of the target relies on."""
 
+import math
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.functions.records import has_binary_target
-from eralens.functions.vectors import positions
 from eralens.plans.joins import as_lookup
-from eralens.plans.limits import shuffle_partitions
+from eralens.plans.matrices import as_matrix
 from eralens.schema import FEATURE_COUNT
 
 # Features are swapped within groups of one era that hold at most about this many records.
 _SWAP_GROUP_ROWS = 2000
 
+# Each record takes a feature from this many other records in turn.
+_DONORS = 4
+
+# The bootstrap follows the partitions, so their number depends on the records alone.
+_PARTITION_ROWS, _LEAST_PARTITIONS = 200_000, 4
+
 _LEAST_PROBABILITY = 1e-6
 
+# A split or a leaf in MLlib's listing of a forest, where left subtrees come before right ones.
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+_LOSSES = "era string, feature_index int, count bigint, loss double, rise double, square double"
 _IMPORTANCE = (
     "scope string, era string, feature_index int, record_count bigint, log_loss double, "
-    "loss_increase double, importance_rank int"
+    "loss_increase double, std_error double, is_significant boolean, importance_rank int"
 )
 
 
+class TreeArrays(NamedTuple):
+    """A forest's nodes as arrays, for scoring a matrix at once. A leaf is its own child."""
+
+    roots: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    chances: np.ndarray
+
+    def summed(self, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """For every point, the sum of the chances that the trees with these roots give it."""
+        nodes, rows = np.tile(roots, (len(points), 1)), np.arange(len(points))[:, None]
+        while ((features := self.features[nodes]) >= 0).any():
+            goes_right = points[rows, features] > self.thresholds[nodes]
+            nodes = self.children[nodes, goes_right.view(np.int8)]
+        return self.chances[nodes].sum(axis=1)
+
+    def roots_using(self, feature: int) -> np.ndarray:
+        """The roots of the trees that split on a feature."""
+        return self.roots[np.logical_or.reduceat(self.features == feature, self.roots)]
+
+
 def fit_forest(
     records: DataFrame, trees: int = 24, depth: int = 6, seed: int = 1
 ) -> RandomForestRegressionModel | None:
     """A forest that predicts the chance of target 1, or ``None`` unless both targets occur.
 
     On a target of 0 or 1 a regression forest makes the same splits as a classifier, and it yields
-    the chance as a plain number.
+    the chance as a plain number. Records are dealt and ordered by ``row_id``, so neither their
+    layout nor the size of the cluster changes the forest.
     """
-    labelled = records.where(has_binary_target()).select("features", "target")
-    if labelled.select("target").distinct().count() < 2:
+    labelled = records.where(has_binary_target())
+    counts = [row["count"] for row in labelled.groupBy("target").count().collect()]
+    if len(counts) < 2:
         return None
     forest = RandomForestRegressor(
         featuresCol="vector",
@@ -43,10 +83,25 @@ def fit_forest(
         featureSubsetStrategy="onethird",
         seed=seed,
     )
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if labelled.rdd.getNumPartitions() < cores:
-        labelled = labelled.repartition(cores)
-    return forest.fit(labelled.select(array_to_vector("features").alias("vector"), "target"))
+    partitions = max(math.ceil(sum(counts) / _PARTITION_ROWS), _LEAST_PARTITIONS)
+    dealt = labelled.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    return forest.fit(dealt.select(array_to_vector("features").alias("vector"), "target"))
+
+
+def tree_arrays(forest: RandomForestRegressionModel) -> TreeArrays:
+    """The same forest as arrays."""
+    listing, nodes = _NODE.finditer(forest.toDebugString), []
+
+    def add_subtree(entries: Iterator[re.Match]) -> int:
+        number, (feature, threshold, chance) = len(nodes), next(entries).groups()
+        nodes.append((-1, 0.0, (number, number), float(chance or 0)))
+        if feature:
+            children = add_subtree(entries), add_subtree(entries)
+            nodes[number] = int(feature), float(threshold), children, 0.0
+        return number
+
+    roots = [add_subtree(listing) for _ in range(forest.getNumTrees)]
+    return TreeArrays(np.array(roots), *map(np.array, zip(*nodes)))
 
 
 def permutation_importance(
@@ -54,64 +109,82 @@ def permutation_importance(
 ) -> DataFrame:
     """Rank the features by how much a forest's ``log_loss`` on unseen records grows without them.
 
-    Each feature in turn takes its value from another record of the same era. ``scope`` is ``era``
-    for the rows of one validation era and ``all`` for those over all of them.
+    Each feature in turn takes its value from other records of the same era. ``scope`` is ``era``
+    for the rows of one validation era and ``all`` for those over all of them. ``std_error`` is that
+    of ``loss_increase`` over the records. Only an increase of more than twice that
+    ``is_significant``; the ranks of the other features are noise.
     """
     forest = fit_forest(training)
     if forest is None:
         return training.sparkSession.createDataFrame([], _IMPORTANCE)
-
-    intact = _with_loss(forest, _with_donors(validation.where(has_binary_target())), "intact_loss")
-    index = F.col("feature_index")
-    swapped = intact.withColumn("feature_index", F.explode(positions(width)))
-    swapped = swapped.withColumn(
-        "features",
-        F.concat(
-            F.slice("features", 1, index),
-            F.slice("donor", index + 1, 1),
-            F.slice("features", index + 2, width),
-        ),
-    )
-    eras = (
-        _with_loss(forest, swapped, "loss")
-        .groupBy("era", index)
-        .agg(F.count("*").alias("count"), *(F.sum(c).alias(c) for c in ("intact_loss", "loss")))
-    )
-    scopes = eras.groupingSets([["era", "feature_index"], ["feature_index"]], "era", index).agg(
-        F.when(F.grouping("era") == 1, "all").otherwise("era").alias("scope"),
-        F.sum("count").alias("record_count"),
-        (F.sum("intact_loss") / F.sum("count")).alias("log_loss"),
-        ((F.sum("loss") - F.sum("intact_loss")) / F.sum("count")).alias("loss_increase"),
+    trees = tree_arrays(forest)
+
+    def measure(group: pa.Table) -> pa.Table:
+        return _swap_losses(trees, group, width)
+
+    groups = _swap_groups(validation.where(has_binary_target())).groupBy("era", "group")
+    index, count = F.col("feature_index"), F.sum("count")
+    scatter = F.greatest(F.sum("square") - F.sum("rise") ** 2 / count, F.lit(0.0))
+    scopes = (
+        groups.applyInArrow(measure, _LOSSES)
+        .groupingSets([["era", "feature_index"], ["feature_index"]], "era", index)
+        .agg(
+            F.when(F.grouping("era") == 1, "all").otherwise("era").alias("scope"),
+            count.alias("record_count"),
+            (F.sum("loss") / count).alias("log_loss"),
+            (F.sum("rise") / count).alias("loss_increase"),
+            F.sqrt(F.try_divide(scatter / count, count - 1)).alias("std_error"),
+        )
     )
     in_scope = Window.partitionBy("scope", "era").orderBy(F.desc("loss_increase"), index)
     return scopes.select(
         "scope",
-        "era",
-        index,
-        "record_count",
-        "log_loss",
-        "loss_increase",
+        *scopes.drop("scope").columns,
+        (F.col("loss_increase") > 2 * F.col("std_error")).eqNullSafe(True).alias("is_significant"),
         F.row_number().over(in_scope).alias("importance_rank"),
     )
 
 
-def _with_donors(records: DataFrame) -> DataFrame:
-    """Add ``donor``: the features of the next record in a shuffled ring inside the era."""
+def _swap_groups(records: DataFrame) -> DataFrame:
+    """Deal each era's records into groups, with a ``ticket`` that shuffles them there."""
     # Wrapped in a struct, the null era joins like any other.
     records = records.withColumn("era_key", F.struct("era"))
     group_count = F.ceil(F.count("*") / _SWAP_GROUP_ROWS).alias("group_count")
-    sized = records.join(as_lookup(records.groupBy("era_key").agg(group_count)), "era_key")
-    grouped = sized.withColumn("group", F.pmod(F.hash("row_id"), "group_count"))
-
-    # The rows multiply later, so Spark must not merge partitions that look small now.
-    spread = grouped.repartition(shuffle_partitions(records.sparkSession), "era", "group")
-    ring = Window.partitionBy("era", "group").orderBy(F.xxhash64("row_id"), "row_id")
-    donor = F.coalesce(F.lead("features").over(ring), F.first("features").over(ring))
-    return spread.select("era", "target", "features", donor.alias("donor"))
+    return records.join(as_lookup(records.groupBy("era_key").agg(group_count)), "era_key").select(
+        "era",
+        F.pmod(F.hash("row_id"), "group_count").alias("group"),
+        F.xxhash64("row_id").alias("ticket"),
+        "target",
+        "features",
+    )
 
 
-def _with_loss(forest: RandomForestRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    scored = forest.transform(rows.withColumn("vector", array_to_vector("features")))
-    chance = 1 - F.abs(F.col("prediction") - F.col("target"))
-    loss = -F.log(F.greatest(chance, F.lit(_LEAST_PROBABILITY)))
-    return scored.select(*rows.columns, loss.alias(name))
+def _swap_losses(trees: TreeArrays, group: pa.Table, width: int) -> pa.Table:
+    """Per feature: the group's loss, and the sum and squares of its records' rises in loss."""
+    group = group.sort_by("ticket")
+    points, targets = as_matrix(group["features"]), group["target"].to_numpy()
+
+    def losses(summed: np.ndarray) -> np.ndarray:
+        chances = 1 - np.abs(summed / len(trees.roots) - targets)
+        return -np.log(np.maximum(chances, _LEAST_PROBABILITY))
+
+    intact, swapped = trees.summed(points, trees.roots), points.copy()
+    rises = np.zeros((width, len(points)))
+    for feature in range(width):
+        roots = trees.roots_using(feature)
+        own = trees.summed(points, roots)
+        for donor in range(_DONORS):
+            swapped[:, feature] = np.roll(points[:, feature], 1 + donor % max(len(points) - 1, 1))
+            change = trees.summed(swapped, roots) - own
+            rises[feature] += (losses(intact + change) - losses(intact)) / _DONORS
+        swapped[:, feature] = points[:, feature]
+    return pa.table(
+        {
+            "era": pa.repeat(group["era"][0], width),
+            "feature_index": np.arange(width, dtype=np.int32),
+            "count": np.full(width, len(points)),
+            "loss": np.full(width, losses(intact).sum()),
+            "rise": rises.sum(axis=1),
+            "square": np.square(rises).sum(axis=1),
+        }
+    )

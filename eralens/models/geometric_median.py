@@ -64,7 +64,7 @@ def geometric_medians(
 ) -> DataFrame:
     """Per era a ``center`` whose ``mean_distance`` exceeds the least by at most that share."""
     with cached(pack(records, ["era"], "features")) as blocks:
-        searches = written(_starts(blocks, width, tolerance))
+        searches = written(_starts(records, blocks, width, tolerance))
         for _ in range(_MAX_PASSES):
             unproven = searches.where(~F.col("proven"))
             if unproven.isEmpty():
@@ -74,26 +74,22 @@ def geometric_medians(
     raise ArithmeticError(f"a geometric median is still unproven after {_MAX_PASSES} passes")
 
 
-def _starts(blocks: DataFrame, width: int, tolerance: float) -> DataFrame:
-    """Solve for a draw from each era. Where the draw is the whole era, its proof stands."""
+def _starts(records: DataFrame, blocks: DataFrame, width: int, tolerance: float) -> DataFrame:
+    """Solve for a draw from each era. Where the draw is the whole era, its proof stands.
 
-    def draw(block: np.ndarray, size: int, seed: int) -> Iterator[tuple]:
-        points = block.reshape(-1, width)
-        drawn = points[np.random.default_rng(seed).random(len(points)) * size < _DRAW_ROWS]
-        if len(drawn):
-            yield drawn.tobytes(), size
+    The draw goes by a hash of ``row_id`` and is sorted, so the records' layout does not matter.
+    """
 
     def solve(draws: Iterable[tuple]) -> Iterator[_Search]:
-        drawn, sizes = zip(*draws)
+        sizes, drawn = zip(*draws)
         points = np.concatenate(drawn).reshape(-1, width)
-        search = _solve(points, tolerance)
+        search = _solve(points[np.lexsort(points.T)], tolerance)
         yield search._replace(proven=search.proven and len(points) == sizes[0])
 
     size = (F.sum(packed_length("block")) / width).cast("long").alias("size")
-    sized = blocks.join(as_lookup(blocks.groupBy("era").agg(size)), "era")
-    seeded = sized.withColumn("seed", F.monotonically_increasing_id())
-    draws = map_summaries(seeded, ["era"], draw, "drawn binary, size bigint")
-    return reduce_summaries(draws, ["era"], solve, _SEARCH)
+    sized = records.join(as_lookup(blocks.groupBy("era").agg(size)), "era")
+    drawn = sized.where(F.pmod(F.xxhash64("row_id"), "size") < _DRAW_ROWS)
+    return reduce_summaries(pack(drawn, ["era", "size"], "features"), ["era"], solve, _SEARCH)
 
 
 def _pass(blocks: DataFrame, searches: DataFrame, tolerance: float) -> DataFrame:

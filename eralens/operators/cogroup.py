@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eralens.functions.vectors import positions
+from eralens.plans.workspace import settled
 from eralens.schema import FEATURE_COUNT
 
 _BAG = ("score_key", "feature_index")
@@ -45,17 +46,12 @@ def score_bags(scores: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     An input that lacks the key gives an empty bag. A hot key is spread over its inputs, but each
     bag is one row; :func:`score_tallies` holds the same content without that limit.
     """
-    scores = _usable(scores, width)
-    inputs = F.explode(positions(width)).alias("feature_index")
-    empty_bags = scores.select("score_key").distinct().select("score_key", inputs)
-    return (
-        scores.unionByName(empty_bags, allowMissingColumns=True)
-        .groupBy(*_BAG)
-        .agg(
-            F.sort_array(F.collect_list("score")).alias("scores"),
-            F.count("score").alias("score_count"),
-        )
-    )
+    grouped = _usable(scores, width).groupBy(*_BAG)
+    bags = settled(grouped.agg(F.sort_array(F.collect_list("score")).alias("scores")))
+    lacking = F.array_except(positions(width), F.collect_list("feature_index")).alias("lacking")
+    keys = bags.groupBy("score_key").agg(lacking)
+    empty_bags = keys.select("score_key", F.explode("lacking"), F.array())
+    return bags.union(empty_bags).withColumn("score_count", F.size("scores").cast("bigint"))
 
 
 def score_tallies(scores: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:

@@ -17,7 +17,8 @@ def sample_eras(
 
     Adds the era's ``record_count`` and ``sample_count``. Each record's ticket is a hash of its
     ``row_id`` and the lowest tickets win, so row order does not matter. No era is sorted as a
-    whole: counts per lot of tickets tell which lots win outright and which one is split.
+    whole: counts per lot of tickets tell which lots win outright and which one is split. Only
+    the tickets of that lot are ranked, and no vector is shuffled.
     """
     ticketed = records.withColumn("_ticket", F.xxhash64(F.lit(seed), "row_id")).withColumn(
         "_lot", F.shiftright("_ticket", 64 - _LOT_BITS)
@@ -37,12 +38,17 @@ def sample_eras(
         "era", "record_count", "sample_count", F.col("_lot").alias("_last_lot"), "_still_needed"
     )
 
-    in_lot = Window.partitionBy("era", "_lot").orderBy("_ticket", "row_id")
-    return (
+    draw = F.struct("_ticket", "row_id")
+    last_drawn = (
         ticketed.join(as_lookup(quotas), "era")
-        .where(F.col("_lot") <= F.col("_last_lot"))
-        .withColumn("_place", F.row_number().over(in_lot))
-        .where((F.col("_lot") < F.col("_last_lot")) | (F.col("_place") <= F.col("_still_needed")))
+        .where(F.col("_lot") == F.col("_last_lot"))
+        .withColumn("_place", F.row_number().over(era.orderBy(draw)))
+        .where(F.col("_place") == F.col("_still_needed"))
+        .select("era", "record_count", "sample_count", draw.alias("_last_drawn"))
+    )
+    return (
+        ticketed.join(as_lookup(last_drawn), "era")
+        .where(draw <= F.col("_last_drawn"))
         .select(*records.columns, "record_count", "sample_count")
     )
 

@@ -1,11 +1,10 @@
 """Plans for statistics that need all values of a feature, or all of them in order.
 
-Values travel as packed doubles, at eight bytes each and not a row each. They are brought together
-only where a count has shown that they fit the limit on column values.
+Where a count has shown that a feature's values fit the limit on column values, they are brought
+together as packed doubles. Otherwise Spark counts and range-sorts the distinct values.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,15 +12,12 @@ from pyspark.sql import functions as F
 
 from eralens.plans.joins import as_lookup
 from eralens.plans.limits import COLUMN_VALUES
-from eralens.plans.matrices import map_matrices, map_summaries, reduce_summaries
-from eralens.plans.workspace import cached, settled
+from eralens.plans.matrices import map_matrices, reduce_summaries
+from eralens.plans.workspace import settled
 
 Plan = Callable[[DataFrame], DataFrame]
 Statistic = Callable[..., Iterable[tuple]]
 
-# The borders of a slice rest on this many evenly spaced values, which keeps slices alike in size.
-_MARKS_PER_SLICE = 32
-
 
 def by_group_size(records: DataFrame, key: str, *, bounded: Plan, unbounded: Plan) -> DataFrame:
     """Count each group, apply the plan that suits its size, and unite the results."""
@@ -78,40 +74,21 @@ def map_slices(
         )
 
     def in_many_slices(rows: DataFrame) -> DataFrame:
-        with cached(_sorted_runs(rows, key, class_count)) as runs:
-            marks = runs.select(*column, "marks")
-            borders = as_lookup(reduce_summaries(marks, column, _borders, "borders binary"))
-            parts = map_summaries(
-                runs.select(*column, "values", "counts").join(borders, column),
-                column,
-                _cut,
-                "slice_no int, values binary, counts binary",
-            )
-            slices = reduce_summaries(
-                parts, [*column, "slice_no"], lambda found: statistic(*_merged(found)), columns
-            )
-            return settled(slices)
-
-    records = records.select(key, class_no.alias("class_no"), "features")
-    return by_group_size(records, key, bounded=in_one_slice, unbounded=in_many_slices)
+        cells = rows.select(key, "class_no", F.posexplode("features").alias(column[1], "value"))
+        counts = [F.count_if(F.col("class_no") == number) for number in range(class_count)]
+        tallies = cells.groupBy(*column, "value").agg(F.array(*counts).alias("counts"))
+        # Any stretch of the sorted rows is a slice, numbered by the place of its first row.
+        tally = F.concat(F.array(F.monotonically_increasing_id(), "value"), "counts")
+        ordered = tallies.sort(*column, "value").withColumn("tally", tally)
 
+        def summarize(stretch: np.ndarray) -> Iterator[tuple]:
+            for result in statistic(stretch[:, 1], stretch[:, 2:].T):
+                yield int(stretch[0, 0]), *result
 
-def _sorted_runs(records: DataFrame, key: str, class_count: int) -> DataFrame:
-    """Deal each column out into runs of about the limit, and sort and tally every run.
+        return settled(map_matrices(ordered, column, "tally", summarize, f"slice_no long, {columns}"))
 
-    Cutting the small pieces of single tasks directly would leave crumbs of a value or two.
-    """
-    limit = COLUMN_VALUES.of(records.sparkSession)
-    sizes = records.groupBy(key).agg(F.ceil(F.count("*") / limit).alias("run_count"))
-    dealt = records.join(as_lookup(sizes), key).withColumn(
-        "run_no", F.pmod(F.spark_partition_id(), "run_count")
-    )
-    return reduce_summaries(
-        column_pieces(dealt, [key, "run_no", "class_no"]),
-        [key, "feature_index", "run_no"],
-        partial(_sort_run, class_count, max(1, limit // _MARKS_PER_SLICE)),
-        "values binary, counts binary, marks binary",
-    )
+    records = records.select(key, class_no.alias("class_no"), "features")
+    return by_group_size(records, key, bounded=in_one_slice, unbounded=in_many_slices)
 
 
 def _joined(pieces: Iterable[tuple], class_count: int) -> Iterator[np.ndarray]:
@@ -128,29 +105,3 @@ def _tally(pieces: Iterable[tuple], class_count: int) -> tuple[np.ndarray, np.nd
     for row, (own, own_counts) in zip(counts, by_class):
         row[values.searchsorted(own)] = own_counts
     return values, counts
-
-
-def _sort_run(class_count: int, spacing: int, pieces: Iterable[tuple]) -> Iterator[tuple]:
-    values, counts = _tally(pieces, class_count)
-    # A random start lets runs that are shorter than the spacing have their say too.
-    marks = values[np.random.default_rng().integers(spacing) :: spacing]
-    yield values.tobytes(), counts.tobytes(), marks.tobytes()
-
-
-def _borders(runs: Iterable[tuple]) -> Iterator[tuple]:
-    marks = np.sort(np.concatenate([own for (own,) in runs]))
-    yield (np.unique(marks[_MARKS_PER_SLICE::_MARKS_PER_SLICE]).tobytes(),)
-
-
-def _cut(values: np.ndarray, counts: np.ndarray, borders: np.ndarray) -> Iterator[tuple]:
-    counts = counts.reshape(-1, len(values))
-    ends = np.r_[0, values.searchsorted(borders), len(values)]
-    for slice_no in np.flatnonzero(np.diff(ends)):
-        part = slice(ends[slice_no], ends[slice_no + 1])
-        yield slice_no, values[part].tobytes(), counts[:, part].tobytes()
-
-
-def _merged(parts: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    values, counts = zip(*((own, tally.reshape(-1, len(own))) for own, tally in parts))
-    distinct, positions = np.unique(np.concatenate(values), return_inverse=True)
-    return distinct, np.array([np.bincount(positions, row) for row in np.hstack(counts)])

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other session gives the same results, but may not split a hot key or hold a large state.
+"""
 
 from collections.abc import Mapping
 
@@ -25,9 +28,15 @@ SETTINGS = {
 
 
 def open_session(name: str = "eralens", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one. Master and memory come from ``spark-submit``."""
-    running = SparkSession.getActiveSession()
-    if running is not None:
-        return running
+    """Return the running session, or start one. Master and memory come from ``spark-submit``.
+
+    A running session gets those of the settings that it can still change and has not set itself.
+    """
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    running = SparkSession.getActiveSession()
+    if running is None:
+        return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for key in settings.keys() - running.conf.getAll.keys():
+        if running.conf.isModifiable(key):
+            running.conf.set(key, settings[key])
+    return running

@@ -7,13 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eralens.jobs import summary
+from eralens.jobs.era_means import run_era_means
+from eralens.operators.sampling import sample_eras
 from eralens.plans import matrices
 from eralens.plans.joins import as_lookup
 from eralens.plans.limits import BROADCAST_BYTES
 from eralens.plans.workspace import scratch_folder, shared_folder, written
 from eralens.queries import cogroups, fields, means, statistics
+from eralens.queries.inputs import stored_era_records
 from eralens.storage.locations import Location
-from tests.support import physical_plan
+from tests.support import physical_plan, put
 
 STATIC = {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}
 
@@ -37,6 +41,30 @@ def test_era_means_take_one_scan_one_split_and_one_shuffle_in_generated_code(pla
     assert "ReadSchema: struct<file_path:string,line_text:string>" in plan
 
 
+def test_the_main_job_reads_and_shuffles_its_lines_once(spark, settings, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(rows, settle=summary.settled):
+        plans.append(physical_plan(rows))
+        done = settle(rows)
+        # Any later scan of the input would now fail.
+        (tmp_path / "a_data.csv").unlink()
+        return done
+
+    monkeypatch.setattr(summary, "settled", recorded)
+    put(tmp_path / "a_data.csv", "a,e,t" + ",1" * 50, "short")
+    with settings(STATIC):
+        assert run_era_means(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out") == 1
+    (plan,) = plans
+    parts = ("FileScan", "split(", "Exchange", "Join", "Python", "Arrow")
+    assert [plan.count(part) for part in parts] == [1, 1, 1, 0, 0, 0]
+
+
+def test_sampling_shuffles_no_record(plan_of):
+    plan = plan_of(lambda spark, tables: sample_eras(stored_era_records(spark, tables)))
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_selecting_keys_reads_no_features(plan_of):
     assert "features" not in plan_of(fields.select_key).partition("ReadSchema")[2]
 

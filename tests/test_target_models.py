@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from eralens.jobs.training import load_model, run_linear_fit, run_predictions
 from eralens.models.discriminant import split_shift
-from eralens.models.forests import permutation_importance
+from eralens.models.forests import fit_forest, permutation_importance, tree_arrays
 from eralens.models.logistic import fit_linear, probability, walk_forward
 from eralens.models.ridge import era_weights
 from eralens.queries import models
@@ -175,6 +176,22 @@ def test_importance_finds_features_that_matter_only_together(spark):
         assert all((row["loss_increase"] > 0.1) == (row["feature_index"] in (1, 3)) for row in rows)
 
 
+def test_importance_does_not_depend_on_the_partitions(spark):
+    points = np.random.default_rng(3).random((400, 7))
+    records = records_frame(spark, {"e": points[:, :6]}, (points[:, 0] > points[:, 6]).astype(int))
+    layouts = [records.repartition(count) for count in (1, 4, 8)]
+    first, *others = (rows_of(permutation_importance(rows, rows, width=6)) for rows in layouts)
+    for other in others:
+        assert_same_rows(other, first)
+    assert all(row["std_error"] > 0 for row in first)
+    assert [row["is_significant"] for row in first if row["feature_index"] == 0] == [True, True]
+
+    forest = fit_forest(records)
+    trees, probes = tree_arrays(forest), points[:50, 1:]
+    expected = [forest.predict(Vectors.dense(point)) for point in probes]
+    assert trees.summed(probes, trees.roots) / len(trees.roots) == pytest.approx(expected)
+
+
 def test_importance_rests_on_a_forest_that_beats_guessing(spark, sample_tables):
     validation = sql_rows(sample_tables, f"FROM {LABELLED} WHERE data_type = 'validation'")
     scopes = grouped(models.feature_importance(spark, sample_tables), "scope", "era")
