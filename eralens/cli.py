@@ -9,18 +9,26 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eralens.jobs import archive_means, backfill, era_means, record_load, reports, training, upserts
+from eralens.jobs.repair import run_repair
 from eralens.jobs.unpack import run_unpack
 from eralens.queries.catalog import all_queries
 from eralens.schema import FEATURE_COUNT
 from eralens.session import open_session
+from eralens.sinks.text import WINDOW_SHARDS
 from eralens.sources.archives import read_zip_files
+from eralens.sources.listing import UnreadableFileError
 from eralens.sources.tables import stream_files
-from eralens.sources.text import read_lines, stream_lines
+from eralens.sources.text import stream_lines
 from eralens.storage.locations import require_new_output
 from eralens.storage.store import TableStore
-from eralens.streaming import ingest, means, monitors, records
-from eralens.streaming.reports import write_provisional_reports, write_windowed_records
-from eralens.streaming.runner import finish
+from eralens.streaming import ingest, means, monitors, records, scoring, sessions
+from eralens.streaming.reports import (
+    progress_store,
+    write_provisional_reports,
+    write_session_reports,
+    write_windowed_records,
+)
+from eralens.streaming.runner import finish, malformed_lines
 
 Options = argparse.Namespace
 
@@ -28,7 +36,7 @@ Options = argparse.Namespace
 _FEED_STREAMS = {
     "stream-error-rate": monitors.monitor_parse_errors,
     "stream-daily-means": means.follow_daily_means,
-    "stream-sessions": records.follow_sender_sessions,
+    "stream-sessions": sessions.follow_sender_sessions,
     "stream-latest": records.follow_latest_records,
     "stream-targets": records.follow_target_arrivals,
     "stream-reports": write_provisional_reports,
@@ -42,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("eralens").setLevel(logging.INFO)
     try:
         options.run(open_session(f"eralens {options.command}"), options)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, UnreadableFileError) as error:
         raise SystemExit(f"eralens {options.command}: {error}") from error
 
 
@@ -68,8 +76,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load text files into a record table and a quarantine."""
-    store = TableStore(spark, options.output)
-    record_load.load_files(read_lines(spark, options.input), store, options.features)
+    record_load.run_load(spark, options.input, TableStore(spark, options.output), options.features)
 
 
 def _unpack(spark: SparkSession, options: Options) -> None:
@@ -138,8 +145,19 @@ def _stream_drift(spark: SparkSession, options: Options) -> None:
 def _stream_windows(spark: SparkSession, options: Options) -> None:
     """Write the feed's records as labelled lines, apart for each time window."""
     fields = {name: F.col(name) for name in options.fields}
-    job = partial(write_windowed_records, fields=fields, length=options.window)
+    layout = {"length": options.window, "slide": options.slide, "shards": options.shards}
+    _stream_text(partial(write_windowed_records, fields=fields, **layout), spark, options)
+
+
+def _stream_text(job: Callable, spark: SparkSession, options: Options) -> None:
     _stream_ingest(job, "line_feed", spark, options)
+    print(f"parse errors: {malformed_lines(progress_store(spark, options.output))}")
+
+
+def _stream_scores(spark: SparkSession, options: Options) -> None:
+    """Score the feed with a saved model, and compare it daily with a constant guess."""
+    training_rows = spark.read.parquet(options.training)
+    _stream_into_store(partial(scoring.monitor_model, records=training_rows), spark, options)
 
 
 def _stream_options(options: Options) -> dict:
@@ -186,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, typed_records)
     add("history", _history, typed_records, has_width=False).add_argument("--releases", **calendar)
     add("fit", partial(_table_job, training.run_linear_fit), typed_records)
+    add("select", partial(_table_job, training.run_model_selection), typed_records)
+    add("repair", partial(_table_job, run_repair), typed_records)
     add("predict", partial(_table_job, training.run_predictions), typed_records)
     command = add("query", _query, "folder that holds the stored tables", has_width=False)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
@@ -201,7 +221,12 @@ def _parser() -> argparse.ArgumentParser:
         add(name, partial(_stream_into_store, job), feed_files)
     command = add("stream-drift", _stream_drift, feed_files)
     command.add_argument("--baseline", required=True, help=typed_records)
+    command = add("stream-scores", _stream_scores, feed_files)
+    command.add_argument("--training", required=True, help=typed_records)
+    add("stream-session-reports", partial(_stream_text, write_session_reports), feed_files)
     command = add("stream-windows", _stream_windows, feed_files)
     command.add_argument("--window", default="6 hours", help="length of each window")
+    command.add_argument("--slide", help="time between the starts of overlapping windows")
+    command.add_argument("--shards", type=int, default=WINDOW_SHARDS, help="writers per window")
     command.add_argument("--fields", nargs="+", default=["id", "era", "target"], help="to write")
     return parser

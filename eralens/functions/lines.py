@@ -29,6 +29,11 @@ def without_empty_tail(line: str) -> Column:
     return F.when(F.col(line).endswith(","), stripped).otherwise(F.col(line))
 
 
+def is_number(field: Column) -> Column:
+    """True if the field, padding aside, is a feature value."""
+    return field.rlike(rf"\A{_padded(_NUMBER)}\z")
+
+
 def are_numbers(fields: Column) -> Column:
     """True if every field in the array, padding aside, is a feature value."""
     # One match over the joined fields; a lambda would take the parser out of generated code.

@@ -25,6 +25,12 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(micros(unit)))
 
 
+def as_utc(clock_time: Column) -> Column:
+    """A timestamp without a zone as an instant in UTC. A cast would take the session's zone."""
+    since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
+
+
 def interval_window(start: str, end: str) -> Column:
     """Two timestamp columns as the struct that ``window`` and ``session_window`` produce."""
     return F.struct(F.col(start).alias("start"), F.col(end).alias("end"))

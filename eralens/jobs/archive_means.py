@@ -6,10 +6,9 @@ from eralens.jobs.era_means import read_release_means, write_release_means
 from eralens.jobs.summary import summarize_lines
 from eralens.operators.fetches import check_logged_fetches, damaged_fetches, latest_sound_fetches
 from eralens.operators.parsing import parse_lines
-from eralens.plans.joins import as_lookup
 from eralens.plans.workspace import settled
 from eralens.schema import FEATURE_COUNT
-from eralens.sources.archives import archive_lines, read_fetched_files
+from eralens.sources.archives import read_fetched_files, sound_fetch_lines
 from eralens.storage.locations import require_new_output
 
 
@@ -27,8 +26,8 @@ def run_archive_means(
     checked = settled(check_logged_fetches(fetch_log, files))
     damaged_fetches(checked).write.parquet(f"{output}/damaged")
 
-    chosen = as_lookup(latest_sound_fetches(checked).select("archive_id", "release_id"))
-    lines = archive_lines(files.join(chosen, "archive_id"), keep=["release_id"])
+    chosen = latest_sound_fetches(checked).select("archive_id", "release_id")
+    lines = sound_fetch_lines(chosen, folder)
     origin = ["archive_id", "member", "line_no"]
     summary = summarize_lines(parse_lines(lines, width), ["release_id", "era"], origin, width)
     write_release_means(summary.means, f"{output}/means")

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eralens.jobs.era_means import read_release_means, write_release_means
@@ -33,13 +33,15 @@ def run_backfill(
     output: str,
     *,
     pass_bytes: int = 256 << 30,
+    reported_path: Column | None = None,
     width: int = FEATURE_COUNT,
 ) -> list[int]:
     """Process the listed releases that are not finished yet, and return their ids.
 
     A release's data files lie at any depth in ``<input_folder>/release_<id>``. One that has no
     lines yet stays unfinished, for a later run. A large release is a pass of its own and small
-    ones share a pass of up to ``pass_bytes``, so a stop costs no more work than that.
+    ones share a pass of up to ``pass_bytes``, so a stop costs no more work than that. Rejected
+    lines name their file by ``reported_path``, an expression over ``file_path``, if one is given.
     """
     spark = releases.sparkSession
     source, target = Location(spark, input_folder), Location(spark, output)
@@ -53,7 +55,7 @@ def run_backfill(
     return [
         release_id
         for group in _passes(source, pending, pass_bytes)
-        for release_id in _run_pass(spark, source, target, group, width)
+        for release_id in _run_pass(spark, source, target, group, reported_path, width)
     ]
 
 
@@ -87,7 +89,12 @@ def _passes(source: Location, pending: Iterable[int], pass_bytes: int) -> Iterat
 
 
 def _run_pass(
-    spark: SparkSession, source: Location, target: Location, group: Sequence[int], width: int
+    spark: SparkSession,
+    source: Location,
+    target: Location,
+    group: Sequence[int],
+    reported_path: Column | None,
+    width: int,
 ) -> list[int]:
     folders = f"{source.pattern}/{RELEASE_FOLDER_PREFIX}{{{','.join(map(str, group))}}}"
     try:
@@ -96,6 +103,8 @@ def _run_pass(
         return []
     number = F.regexp_extract(path_below(source), f"^{re.escape(RELEASE_FOLDER_PREFIX)}([^/]+)", 1)
     parsed = parse_lines(lines.withColumn("release_id", number.cast("bigint")), width)
+    if reported_path is not None:
+        parsed = parsed.withColumn("file_path", reported_path)
     summary = summarize_lines(parsed, ["release_id", "era"], ["release_id", "file_path"], width)
 
     staging = (target / "_staging").fresh_child("pass-")

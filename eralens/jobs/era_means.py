@@ -1,6 +1,6 @@
 """The main job: data lines in, one text line of feature means per era out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from eralens.functions.records import group_key
 from eralens.jobs.summary import summarize_lines
@@ -20,17 +20,21 @@ def run_era_means(
     *,
     rejected_output: str | None = None,
     key_name: str = "era",
+    reported_path: Column | None = None,
     width: int = FEATURE_COUNT,
 ) -> int:
     """Write ``era,mean0,mean1,...`` for the files that match; return the number of dropped lines.
 
-    The dropped lines go to ``rejected_output``, by default ``<output>.rejected``.
+    The dropped lines go to ``rejected_output``, by default ``<output>.rejected``. There their
+    files are named by ``reported_path``, an expression over ``file_path``, if one is given.
     """
     require_new_output(spark, output)
     rejected_output = rejected_output or f"{output.rstrip('/')}.rejected"
     require_new_output(spark, rejected_output)
 
     parsed = parse_lines(read_lines(spark, pattern), width).withColumn("key", group_key(key_name))
+    if reported_path is not None:
+        parsed = parsed.withColumn("file_path", reported_path)
     summary = summarize_lines(parsed, ["key"], ["file_path"], width)
     write_lines(vector_lines(summary.means, "key", "means"), output)
     return summary.report_rejected(rejected_output)

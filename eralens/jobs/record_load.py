@@ -4,25 +4,38 @@ The two tables are the partitions ``table=records`` and ``table=quarantine`` of
 line is parsed once, and a file's rows change in both tables at the same moment.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eralens.functions.vectors import is_finite
 from eralens.operators.parsing import QUARANTINE, RECORDS, parse_lines, route_to_tables
 from eralens.schema import FEATURE_COUNT, RECORD_FIELDS
+from eralens.sources.listing import required_files
+from eralens.sources.text import path_table, read_lines
 from eralens.storage.store import TableStore
 
 _LOADED = "loaded"
 
 
-def load_files(lines: DataFrame, store: TableStore, width: int = FEATURE_COUNT) -> None:
-    """Store all lines of the given files, in the place of any earlier rows from those files.
+def run_load(
+    spark: SparkSession, pattern: str, store: TableStore, width: int = FEATURE_COUNT
+) -> None:
+    """Load the files that match. One that has been emptied loses its earlier rows."""
+    paths = path_table(spark, [file.uri for file in required_files(spark, pattern)])
+    load_files(read_lines(spark, pattern), store, width, paths=paths)
 
-    Files are known by the ``file_path`` of their lines, so an empty file changes nothing.
-    """
+
+def load_files(
+    lines: DataFrame,
+    store: TableStore,
+    width: int = FEATURE_COUNT,
+    *,
+    paths: DataFrame | None = None,
+) -> None:
+    """Store lines in the place of all earlier rows from their files and from those in ``paths``."""
     routed = route_to_tables(parse_lines(lines, width), ["file_path"])
     with store.commit() as commit:
-        commit.upsert(_LOADED, routed, ["file_path"], partition_by=["table"])
+        commit.upsert(_LOADED, routed, ["file_path"], remove=paths, partition_by=["table"])
 
 
 def stored_records(store: TableStore) -> DataFrame:

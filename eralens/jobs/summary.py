@@ -4,27 +4,30 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eralens.operators.means import total_columns, totals_to_means
+from eralens.operators.parsing import with_failing_field
 from eralens.plans.workspace import settled
-from eralens.schema import FEATURE_COUNT
+from eralens.schema import CAUSES, FEATURE_COUNT
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LineSummary:
-    """The means of the accepted lines, and the rejected lines with ``cause`` and ``copies``."""
+    """The means of the accepted lines, and the rejected lines with their faults and ``copies``."""
 
     means: DataFrame
     rejected: DataFrame
 
     def report_rejected(self, path: str) -> int:
         """Write the rejected lines as Parquet, log their number by cause and return the total."""
-        self.rejected.write.parquet(path)
-        by_cause = dict(self.rejected.groupBy("cause").sum("copies").collect())
+        counts, cause = Observation(), F.col("cause")
+        sums = [F.sum(F.when(cause == name, F.col("copies"))).alias(name) for name in CAUSES]
+        self.rejected.observe(counts, *sums).write.parquet(path)
+        by_cause = {name: count for name, count in counts.get.items() if count}
         log.info("dropped lines by cause: %s; see %s", by_cause, path)
         return sum(by_cause.values())
 
@@ -43,5 +46,5 @@ def summarize_lines(
     is_rejected = F.col("reject").isNotNull()
     return LineSummary(
         means=totals_to_means(groups.where(~is_rejected).drop("reject", "copies")),
-        rejected=groups.where(is_rejected).select("reject.*", "copies"),
+        rejected=with_failing_field(groups.where(is_rejected).select("reject.*", "copies"), width),
     )

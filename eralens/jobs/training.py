@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eralens.models.logistic import LogisticModel, fit_best, fit_linear, probability
+from eralens.models.selection import cross_validate
 from eralens.operators.projection import by_feature, finite_records
 from eralens.schema import FEATURE_COUNT, SCORED_SPLITS, TRAINING_SPLIT
 from eralens.storage.locations import Location, require_new_output
@@ -15,6 +16,10 @@ _WEIGHTS = (
     "feature_index int, weight double, intercept double, objective double, training_count bigint"
 )
 _PREDICTIONS = "row_id bigint, id string, data_type string, probability double"
+_CANDIDATES = (
+    "penalty double, record_count bigint, cv_log_loss double, chosen boolean, "
+    "weights array<double>, intercept double"
+)
 
 
 def training_records(records: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
@@ -55,6 +60,25 @@ def run_predictions(records: DataFrame, output: str, width: int = FEATURE_COUNT)
     return spark.read.schema(_PREDICTIONS).parquet(f"{output}/predictions")
 
 
+def run_model_selection(records: DataFrame, output: str, width: int = FEATURE_COUNT) -> DataFrame:
+    """Choose a sparsity penalty by cross-validation over whole eras, and save its model.
+
+    Returns the table written to ``<output>/candidates``, where only the winner has weights.
+    """
+    spark = records.sparkSession
+    require_new_output(spark, output)
+    trials = cross_validate(training_records(records, width), width=width)
+    rows = [
+        (penalty, model.training_count, loss, rank == 0)
+        + ((None, None) if rank else (model.weights, model.intercept))
+        for rank, (penalty, loss, model) in enumerate(trials)
+    ]
+    spark.createDataFrame(rows, _CANDIDATES).repartition(1).write.parquet(f"{output}/candidates")
+    if trials:
+        save_model(spark, trials[0].model, output)
+    return spark.read.schema(_CANDIDATES).parquet(f"{output}/candidates")
+
+
 def save_model(spark: SparkSession, model: LogisticModel, folder: str) -> None:
     (Location(spark, folder) / _MODEL_FILE).write_text(model.to_json())
 

@@ -57,10 +57,15 @@ class LogisticModel:
 
 
 class Candidate(NamedTuple):
-    """A model to fit on the records whose fold is less than ``below_fold``."""
+    """A model to fit on the records whose fold is less than ``below_fold`` and not ``left_out``.
+
+    ``sparsity`` is a further penalty, on the sum of ``|w| + w * w`` over the weights.
+    """
 
     below_fold: int = 1
     curved: bool = False
+    left_out: int = -1
+    sparsity: float = 0.0
 
 
 def fit_candidates(
@@ -112,7 +117,7 @@ def fit_best(records: DataFrame, width: int = FEATURE_COUNT) -> LogisticModel |
 
 def margin(model: LogisticModel) -> Column:
     """The model's log odds for the column ``features``."""
-    return _margin_by_fold({0: model}, F.lit(0))
+    return margin_by_fold({0: model}, F.lit(0))
 
 
 def probability(model: LogisticModel) -> Column:
@@ -144,7 +149,7 @@ def walk_forward(records: DataFrame, folds: int = 5, width: int = FEATURE_COUNT)
     sizes = [models[number].training_count if number in models else 0 for number in range(folds)]
     return (
         folded.where(F.col("fold").isin(list(models)))
-        .withColumn("loss", log_loss(_margin_by_fold(models, F.col("fold"))))
+        .withColumn("loss", log_loss(margin_by_fold(models, F.col("fold"))))
         .groupBy("era_no", "fold")
         .agg(
             F.get(F.lit(sizes), F.col("fold")).cast("long").alias("training_count"),
@@ -154,7 +159,9 @@ def walk_forward(records: DataFrame, folds: int = 5, width: int = FEATURE_COUNT)
     )
 
 
-def _margin_by_fold(models: dict[int, LogisticModel], fold: Column) -> Column:
+def margin_by_fold(models: dict[int, LogisticModel], fold: Column) -> Column:
+    """Each record's log odds under the model for its fold."""
+
     @F.arrow_udf("double")
     def score(vectors: pa.Array, folds: pa.Array) -> pa.Array:
         points, margins = as_matrix(vectors), np.full(len(vectors), np.nan)
@@ -176,7 +183,7 @@ def _measure(trials: list[tuple[Candidate, np.ndarray]], block: np.ndarray) -> n
     largest = max(3, *(len(coefficients) for _, coefficients in trials))
     sums = np.zeros((len(trials), 2 + largest, largest))
     for own, (candidate, coefficients) in zip(sums, trials):
-        rows = block[block[:, -1] < candidate.below_fold]
+        rows = block[(block[:, -1] < candidate.below_fold) & (block[:, -1] != candidate.left_out)]
         design, target = _design(rows[:, :-2], candidate.curved), rows[:, -2]
         sign = 1 - 2 * target
         loss = np.logaddexp(0, sign * (design @ coefficients))
@@ -197,7 +204,8 @@ class _NewtonFit:
         self.model: LogisticModel | None = None
         self.finished = False
         self.trial = self._best = np.zeros(1 + width * (1 + candidate.curved))
-        self._penalties = np.r_[0, np.full(len(self.trial) - 1, penalty)]
+        self._penalties = np.r_[0, np.full(len(self.trial) - 1, penalty + candidate.sparsity)]
+        self._costs = np.r_[0, np.full(len(self.trial) - 1, candidate.sparsity)]
         self._width = width
 
     def update(self, sums: np.ndarray) -> None:
@@ -205,7 +213,7 @@ class _NewtonFit:
         if ones in (0, count):
             self.finished = True
             return
-        objective = loss / count + self._penalties @ self.trial**2
+        objective = loss / count + self._penalties @ self.trial**2 + self._costs @ abs(self.trial)
         if self.model and objective > self.model.objective + _ROUNDING_SLACK:
             self.trial = (self.trial + self._best) / 2
             return
@@ -217,8 +225,44 @@ class _NewtonFit:
         )
         gradient = sums[1, :size] / count + 2 * self._penalties * self._best
         hessian = sums[2 : 2 + size, :size] / count + np.diag(2 * self._penalties)
-        # Solving at unit diagonal keeps a feature with huge outliers from swamping the others.
-        scale = np.sqrt(hessian.diagonal())
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        if self.candidate.sparsity:
+            pull = hessian @ self._best - gradient
+            step = self._best - _sparse_minimum(hessian, pull, self._costs, self._best)
+        else:
+            step = _solve(hessian, gradient)
         self.trial = self._best - step
-        self.finished = gradient @ step < _CONVERGED_DECREMENT
+        self.finished = step @ hessian @ step < _CONVERGED_DECREMENT
+
+
+def _solve(hessian: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    # Solving at unit diagonal keeps a feature with huge outliers from swamping the others.
+    scale = np.sqrt(hessian.diagonal())
+    return np.linalg.lstsq(hessian / np.outer(scale, scale), vector / scale)[0] / scale
+
+
+def _sparse_minimum(
+    hessian: np.ndarray, pull: np.ndarray, costs: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """Minimize ``x @ hessian @ x / 2 - pull @ x + costs @ abs(x)``.
+
+    A sweep of coordinate descent picks the signs. The minimum for those signs is then solved for
+    exactly, dropping each weight that reaches zero on the way there.
+    """
+    point = start.copy()
+    for _ in range(_MAX_PASSES):
+        for index, row in enumerate(hessian):
+            own = pull[index] - row @ point + row[index] * point[index]
+            point[index] = np.sign(own) * max(abs(own) - costs[index], 0) / row[index]
+        while True:
+            used, goal = (point != 0) | (costs == 0), np.zeros_like(point)
+            goal[used] = _solve(hessian[np.ix_(used, used)], (pull - costs * np.sign(point))[used])
+            crossing = np.flatnonzero(costs * goal * point < 0)
+            if not len(crossing):
+                break
+            shares = point[crossing] / (point - goal)[crossing]
+            point += shares.min() * (goal - point)
+            point[crossing[shares.argmin()]] = 0
+        point = goal
+        if (abs(pull - hessian @ point) <= costs + _ROUNDING_SLACK)[~used].all():
+            return point
+    raise ArithmeticError("a sparse fit has not settled on its weights")

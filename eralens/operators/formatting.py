@@ -37,6 +37,15 @@ def era_report_fields() -> dict[str, Column]:
     return {"era": F.col("era"), "mean_factor_scores": F.col("means")}
 
 
+def parse_era_report(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by ``era`` and ``means``, for eras without a comma, as parsed ones are."""
+    era_label, means_label = era_report_fields()
+    layout = rf"(?s)\A{era_label}: ([^,]*), {means_label}: \[(.*)\]\z"
+    means = F.split(F.regexp_extract("line", layout, 2), ", ").cast("array<double>")
+    parsed = lines.withColumns({"era": F.regexp_extract("line", layout, 1), "means": means})
+    return parsed.drop("line")
+
+
 def label_windows(rows: DataFrame, prefix: str, zone: str = LABEL_ZONE) -> DataFrame:
     """One row per ``window``, with the names its output would get and whether they collide."""
     window = F.col("window")

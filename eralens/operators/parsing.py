@@ -16,7 +16,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eralens.functions.lines import are_numbers, as_integer, trimmed, without_empty_tail
+from eralens.functions.lines import are_numbers, as_integer, is_number, trimmed, without_empty_tail
 from eralens.functions.vectors import all_finite
 from eralens.schema import (
     BAD_FEATURE,
@@ -54,6 +54,29 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("cause").isNotNull())
 
 
+def with_failing_field(rejects: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
+    """Add the first field that fails in each rejected ``line_text``.
+
+    ``field_no`` counts from 1, ``fault`` is ``missing``, ``not_a_number`` or ``not_an_integer``,
+    and ``field_text`` is the trimmed field, or null if it is missing.
+    """
+    needed, number = _FIRST_FEATURE + width, F.col("field_no")
+    fields = F.split(F.coalesce(without_empty_tail("line_text"), F.lit("")), ",", needed + 2)
+    # A blank line has one empty field, but a line of commas loses them all.
+    count = F.when(F.col("line_text").rlike(r"\A,++\z"), 0).otherwise(F.size("_fields"))
+    passes = F.transform(F.slice("_fields", _FIRST_FEATURE + 1, width), is_number)
+    first_bad = F.nullifzero(F.array_position(passes, False)) + _FIRST_FEATURE
+    first_failing = F.coalesce(first_bad, F.least(count, F.lit(needed)) + 1).cast("int")
+    fault = F.when(number > count, "missing").when(number <= needed, "not_a_number")
+    return (
+        rejects.withColumn("_fields", fields)
+        .withColumn("field_no", first_failing)
+        .withColumn("fault", fault.otherwise("not_an_integer"))
+        .withColumn("field_text", F.when(number <= count, trimmed(F.get("_fields", number - 1))))
+        .drop("_fields")
+    )
+
+
 def records_of(lines: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
     """Parse lines and drop the malformed ones."""
     return accepted(parse_lines(lines, width))

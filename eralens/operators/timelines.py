@@ -1,5 +1,6 @@
 """Sessions and next-event matches along event time, without sorting a key's rows in one task."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,22 +8,34 @@ from pyspark.sql import functions as F
 
 from eralens.functions.times import micros, shifted
 from eralens.operators.means import merge_totals, total_columns
+from eralens.operators.projection import value_range
 from eralens.schema import FEATURE_COUNT
 
 _MATCH_SLOT = timedelta(minutes=1)
 
 
+def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The first and last time in a batch as constants, by which Parquet can skip stored rows."""
+    first, last = value_range(rows, F.unix_micros(column))
+    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+
+
 def session_fragments(
-    records: DataFrame, key: str, time: str, gap: timedelta, width: int = FEATURE_COUNT
+    records: DataFrame,
+    key: str,
+    time: str,
+    gap: timedelta,
+    width: int = FEATURE_COUNT,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Feature totals per key and fixed time slot as long as the gap.
+    """Feature totals per key, value of ``by`` and fixed time slot as long as the gap.
 
     Rows in one slot are less than the gap apart, so they surely share a session. Even the busiest
     key is left with one fragment per slot.
     """
     slot = F.floor(F.unix_micros(time) / micros(gap)).alias("_slot")
     return (
-        records.groupBy(key, slot)
+        records.groupBy(key, slot, *by)
         .agg(
             F.min(time).alias("session_start"),
             shifted(F.max(time), gap).alias("session_end"),
@@ -33,17 +46,28 @@ def session_fragments(
 
 
 def merge_sessions(
-    fragments: DataFrame, key: str, *others: Column, width: int = FEATURE_COUNT
+    fragments: DataFrame,
+    key: str,
+    *others: Column,
+    width: int = FEATURE_COUNT,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge a key's fragments or sessions wherever they overlap. Touching is not overlapping."""
+    """Merge a key's fragments or sessions wherever they overlap. Touching is not overlapping.
+
+    A session has a row for each value of ``by``, and all of them carry the whole session's bounds.
+    """
     in_time = Window.partitionBy(key).orderBy("session_start")
     reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     numbered = fragments.withColumn("_opens", F.col("session_start") >= reach).withColumn(
         "_session_no", F.count_if("_opens").over(in_time)
     )
+    if by:
+        whole = Window.partitionBy(key, "_session_no")
+        bounds = {"session_start": F.min("session_start"), "session_end": F.max("session_end")}
+        numbered = numbered.withColumns({name: one.over(whole) for name, one in bounds.items()})
     return merge_totals(
         numbered,
-        [key, "_session_no"],
+        [key, "_session_no", *by],
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         *others,

@@ -15,6 +15,7 @@ from eralens.queries import (
     means,
     models,
     releases,
+    repairs,
     statistics,
     streams,
     text,
@@ -29,6 +30,7 @@ _MODULES = (
     means,
     cogroups,
     releases,
+    repairs,
     statistics,
     estimates,
     models,

@@ -8,7 +8,7 @@ from eralens.jobs.era_means import read_era_means, run_era_means
 from eralens.jobs.record_load import control_totals, load_files
 from eralens.queries import sql_parts as sql
 from eralens.queries.inputs import new_output, restored_releases
-from eralens.sources.restore import read_restored_lines
+from eralens.sources.restore import path_as_stored, read_restored_lines
 from eralens.sources.tables import read_table
 from eralens.sources.text import data_file_pattern
 from eralens.storage.store import TableStore
@@ -16,8 +16,9 @@ from eralens.storage.store import TableStore
 
 def era_means_job(spark: SparkSession, tables: str) -> DataFrame:
     """The main job: its era lines read back, with the number of lines it dropped."""
-    output = new_output(spark)
-    dropped = run_era_means(spark, data_file_pattern(restored_releases(spark, tables)), output)
+    folder, output = restored_releases(spark, tables), new_output(spark)
+    original = path_as_stored(spark, folder)
+    dropped = run_era_means(spark, data_file_pattern(folder), output, reported_path=original)
     return read_era_means(spark, output).withColumn("parse_errors", F.lit(dropped).cast("bigint"))
 
 
@@ -30,9 +31,9 @@ ERA_MEANS_SQL = f"""
 
 def release_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
     """The main job for every published release: the releases' folders read back."""
-    output = new_output(spark)
+    folder, output = restored_releases(spark, tables), new_output(spark)
     releases = read_table(spark, tables, "dataset_releases")
-    run_backfill(releases, restored_releases(spark, tables), output)
+    run_backfill(releases, folder, output, reported_path=path_as_stored(spark, folder))
     return read_backfill(spark, output)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eralens.operators.parsing import count_errors, parse_lines, rejected
+from eralens.operators.parsing import count_errors, parse_lines, rejected, with_failing_field
 from eralens.operators.quality import file_quality, repeated_ids, suspicious_lines
 from eralens.queries import sql_parts as sql
 from eralens.queries.inputs import data_file_records, line_records, restored_releases
@@ -51,6 +51,27 @@ REJECTED_LINES_SQL = f"""
 """
 
 
+def rejected_field_report(spark: SparkSession, tables: str) -> DataFrame:
+    """For each dropped line, the field that stopped the parser and what stood there."""
+    rejects = with_failing_field(rejected(parse_lines(read_table(spark, tables, "data_lines"))))
+    return rejects.select("line_id", "file_path", "line_no", "field_no", "fault", "field_text")
+
+
+FAILING_FIELDS_SQL = f"""
+    WITH rejects AS (
+        SELECT *, if(regexp_full_match(line_text, ',+'), 0, len(fields)) AS present,
+               3 + list_position([x IS NULL FOR x IN features], true) AS first_bad
+        FROM {sql.parsed("data_lines")} WHERE cause IS NOT NULL
+    )
+    SELECT line_id, file_path, line_no,
+           CAST(coalesce(first_bad, least(present, 53) + 1) AS INTEGER) AS field_no,
+           CASE WHEN first_bad IS NOT NULL THEN 'not_a_number'
+                WHEN cause = 'bad_target' THEN 'not_an_integer' ELSE 'missing' END AS fault,
+           if(field_no <= present, fields[field_no], NULL) AS field_text
+    FROM rejects
+"""
+
+
 def parse_error_count(spark: SparkSession, tables: str) -> DataFrame:
     """One row: how many lines fail to parse, in total and by cause."""
     return count_errors(parse_lines(read_table(spark, tables, "data_lines")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eralens.jobs.training import run_linear_fit, run_predictions
+from eralens.jobs.training import run_linear_fit, run_model_selection, run_predictions
 from eralens.models import regimes
 from eralens.models.clusters import cluster_records
 from eralens.models.discriminant import split_shift
@@ -60,6 +60,11 @@ def target_logistic_model(spark: SparkSession, tables: str) -> DataFrame:
     return run_linear_fit(read_table(spark, tables, "feature_records"), new_output(spark))
 
 
+def model_selection_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Choose how sparse the target model should be, by cross-validation that keeps eras whole."""
+    return run_model_selection(read_table(spark, tables, "feature_records"), new_output(spark))
+
+
 def target_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a model, and write a probability for each validation, test and live record."""
     return run_predictions(read_table(spark, tables, "feature_records"), new_output(spark))

@@ -9,12 +9,12 @@ from eralens.plans.workspace import scratch_folder
 from eralens.queries import sql_parts as sql
 from eralens.queries.inputs import new_output, restored_releases
 from eralens.schema import RECORD_FIELDS
-from eralens.sinks.text import read_windowed
+from eralens.sinks.text import read_windowed, write_labelled
 from eralens.sources.restore import replay_feed
 from eralens.sources.tables import read_table, stream_files, stream_table
 from eralens.sources.text import data_file_pattern, stream_lines
 from eralens.storage.store import TableStore
-from eralens.streaming import ingest, means, monitors, records, reports
+from eralens.streaming import ingest, means, monitors, records, reports, scoring, sessions
 from eralens.streaming.runner import finish
 
 _MESSAGES = "(SELECT DISTINCT * FROM line_feed)"
@@ -96,13 +96,13 @@ TIMELY_DAILY_MEANS_SQL = f"""
 def stream_sender_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each sender's sessions, which end after 30 silent minutes, with their feature means."""
     store = TableStore(spark, new_output(spark))
-    finish(records.follow_sender_sessions(stream_table(spark, tables, "line_feed"), store))
-    return records.sender_sessions(store)
+    finish(sessions.follow_sender_sessions(stream_table(spark, tables, "line_feed"), store))
+    return sessions.sender_sessions(store)
 
 
-SENDER_SESSIONS_SQL = f"""
+_SESSION_RECORDS = f"""(
     WITH spaced AS (
-        SELECT sender_id, event_time, features,
+        SELECT sender_id, event_time, era, features,
                event_time < {sql.hours_after("lag(event_time) OVER in_time", 0.5)} AS continues
         FROM {sql.accepted("line_feed")} WHERE sender_id IS NOT NULL AND event_time IS NOT NULL
         WINDOW in_time AS (PARTITION BY sender_id ORDER BY event_time)
@@ -110,11 +110,29 @@ SENDER_SESSIONS_SQL = f"""
         SELECT *, max(if(continues, NULL, event_time))
                       OVER (PARTITION BY sender_id ORDER BY event_time) AS session_start
         FROM spaced
-    ), bounded AS (
-        SELECT *, {sql.hours_after("max(event_time) OVER whole", 0.5)} AS session_end
-        FROM started WINDOW whole AS (PARTITION BY sender_id, session_start)
     )
-    FROM {sql.mean_vectors("bounded", "sender_id, session_start, session_end")}
+    SELECT *, {sql.hours_after("max(event_time) OVER whole", 0.5)} AS session_end
+    FROM started WINDOW whole AS (PARTITION BY sender_id, session_start)
+)"""
+
+SENDER_SESSIONS_SQL = f"""
+    FROM {sql.mean_vectors(_SESSION_RECORDS, "sender_id, session_start, session_end")}
+"""
+
+
+def session_window_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the era report of every sender session into its own files: those files read back."""
+    output = new_output(spark)
+    finish(reports.write_session_reports(stream_table(spark, tables, "line_feed"), output))
+    return reports.read_session_reports(spark, output)
+
+
+SESSION_REPORTS_SQL = f"""
+    SELECT sender_id, session_start AS window_start, session_end AS window_end,
+           {sql.window_label("session_start", "session_end")} AS window_label,
+           era, means, 0 AS shard,
+           (SELECT count(cause) FROM {sql.parsed("line_feed")}) AS parse_errors
+    FROM {sql.mean_vectors(_SESSION_RECORDS, "sender_id, session_start, session_end, era")}
 """
 
 
@@ -193,6 +211,39 @@ WINDOWED_RECORD_LINES_SQL = f"""
 """
 
 
+def sliding_event_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the events into files for 24-hour windows that start every six: those read back."""
+    output = new_output(spark)
+    events = stream_table(spark, tables, "events")
+    events = events.withColumn("window", F.window("ts", "24 hours", "6 hours"))
+    fields = {name: F.col(name) for name in ("event_id", "user_id", "event_type")}
+    finish(write_labelled(events, output, fields, windowed=True))
+    return read_windowed(spark, output, with_total=True)
+
+
+_EVENT_LINE = sql.labelled_line(event_id="event_id", user_id="user_id", event_type="event_type")
+
+# Leaves out the shard, which is free to choose.
+SLIDING_EVENT_LINES_SQL = f"""
+    SELECT {sql.window_start("ts", 6)} - to_seconds(6 * 3600 * range) AS window_start,
+           {sql.hours_after("window_start", 24)} AS window_end,
+           {sql.window_label("window_start", "window_end")} AS window_label, 3 AS shard_total,
+           {sql.as_read_back(_EVENT_LINE)} AS line
+    FROM events, range(4) WHERE ts IS NOT NULL
+"""
+
+
+def stream_model_monitor(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the feed with a saved model: its daily log loss beside that of a constant guess."""
+    store = TableStore(spark, new_output(spark))
+    training = read_table(spark, tables, "feature_records")
+    try:
+        finish(scoring.monitor_model(stream_table(spark, tables, "line_feed"), store, training))
+    except scoring.UntrainableError:
+        return spark.createDataFrame([], scoring.DAILY_SCORES)
+    return scoring.daily_scores(store)
+
+
 def stream_provisional_reports(
     spark: SparkSession, tables: str, installments: int = 3
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sharded text files without a header: plain, labelled, or apart for each time window.
 
-No writer here replaces existing output. A path that exists is an error.
+No writer here replaces existing output. A path that exists is an error, except to the stream that
+wrote it, which goes on from its progress in ``<path>.checkpoint``.
 """
 
 import posixpath
@@ -8,15 +9,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from eralens.functions.times import LABEL_ZONE, window_label
+from eralens.functions.times import LABEL_ZONE, as_utc, window_label
 from eralens.operators.formatting import labelled_lines
 from eralens.plans.limits import shuffle_partitions
+from eralens.streaming.runner import start
 
 WINDOW_SHARDS = 3
 
 _WINDOW_TYPE = "struct<start:timestamp,end:timestamp>"
+_ZONELESS_WINDOW_TYPE = "struct<start:timestamp_ntz,end:timestamp_ntz>"
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -25,14 +28,29 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_labelled(
-    rows: DataFrame, path: str, fields: Mapping[str, Column], *, windowed: bool = False
-) -> None:
-    """Write rows as ``label: value`` lines; ``windowed`` selects output per time window."""
+    rows: DataFrame,
+    path: str,
+    fields: Mapping[str, Column],
+    *,
+    windowed: bool = False,
+    shards: int = WINDOW_SHARDS,
+    every: str | None = None,
+) -> StreamingQuery | None:
+    """Write a batch or a stream as ``label: value`` lines; a stream's query is returned.
+
+    ``windowed`` selects the layout of :func:`write_windowed`. Each micro-batch of a stream adds its
+    own files, exactly once.
+    """
     lines = labelled_lines(rows, fields)
     if windowed:
-        write_windowed(lines, path)
+        files = _window_files(lines, posixpath.basename(path), shards, LABEL_ZONE, ())
     else:
-        write_lines(lines, path)
+        files = lines.select("line")
+    writer = files.writeStream if rows.isStreaming else files.write
+    writer = writer.format("text").partitionBy(files.columns[:-1]).option("path", path)
+    if rows.isStreaming:
+        return start(writer, f"{path.rstrip('/')}.checkpoint", every)
+    return writer.save()
 
 
 def write_windowed(
@@ -42,25 +60,25 @@ def write_windowed(
     shards: int = WINDOW_SHARDS,
     zone: str = LABEL_ZONE,
     apart_by: Sequence[str] = (),
+    prefix: str | None = None,
 ) -> None:
     """Write the column ``line`` in up to ``shards`` files for each value of the column ``window``.
 
-    The layout is ``window_id=<start>_<end>/window_label=<label>/shard=<n>/part-*``. Labels begin
-    with the last part of ``path``, or with nothing if it ends in a slash. The id, in microseconds,
-    keeps windows apart that share a label. Columns in ``apart_by`` add levels above the shard.
+    The layout is ``window_id=<start>_<end>/window_label=<label>/shard=<n>-of-<shards>/part-*``.
+    Labels begin with ``prefix``: by default the last part of ``path``, or nothing if that ends in a
+    slash. The id keeps windows apart that share a label. Columns in ``apart_by`` add levels above
+    the shard. Bounds without a time zone are taken as UTC.
 
     One task writes each file, so raise ``shards`` for windows of more than a few gigabytes.
     """
-    files = _window_files(lines, path, shards, zone, apart_by)
+    prefix = posixpath.basename(path) if prefix is None else prefix
+    files = _window_files(lines, prefix, shards, zone, apart_by)
     files.write.partitionBy(files.columns[:-1]).text(path)
 
 
-def windowed_stream_writer(
-    lines: DataFrame, path: str, *, shards: int = WINDOW_SHARDS, zone: str = LABEL_ZONE
-) -> DataStreamWriter:
-    """:func:`write_windowed` for a stream. Each micro-batch adds its own files, exactly once."""
-    files = _window_files(lines, path, shards, zone, ())
-    return files.writeStream.format("text").partitionBy(files.columns[:-1]).option("path", path)
+def window_id(window: Column) -> Column:
+    """The bounds of a window in microseconds, as they stand in its folder's name."""
+    return F.concat(F.unix_micros(window["start"]), F.lit("_"), F.unix_micros(window["end"]))
 
 
 def read_written_lines(spark: SparkSession, path: str, *levels: str) -> DataFrame:
@@ -74,39 +92,48 @@ def read_written_lines(spark: SparkSession, path: str, *levels: str) -> DataFram
     return lines.select(*found, F.col("value").alias("line"))
 
 
-def read_windowed(spark: SparkSession, path: str, *apart_by: str) -> DataFrame:
-    """Read per-window output back: the window's bounds and label, the shard and the line."""
-    levels = ["window_id string", "window_label string", *apart_by, "shard int"]
+def read_windowed(
+    spark: SparkSession, path: str, *apart_by: str, with_total: bool = False
+) -> DataFrame:
+    """Read per-window output back: bounds, label, shard, optionally ``shard_total``, and line."""
+    levels = ["window_id string", "window_label string", *apart_by, "shard string"]
     lines = read_written_lines(spark, path, *levels)
     bounds = F.split("window_id", "_").cast("array<bigint>")
+    shard = F.split("shard", "-of-").cast("array<int>")
     return lines.select(
         F.timestamp_micros(bounds[0]).alias("window_start"),
         F.timestamp_micros(bounds[1]).alias("window_end"),
-        *(name for name in lines.columns if name not in ("window_id", "line")),
+        *lines.drop("window_id", "shard", "line").columns,
+        shard[0].alias("shard"),
+        *([shard[1].alias("shard_total")] if with_total else []),
         "line",
     )
 
 
 def _window_files(
-    lines: DataFrame, path: str, shards: int, zone: str, apart_by: Sequence[str]
+    lines: DataFrame, prefix: str, shards: int, zone: str, apart_by: Sequence[str]
 ) -> DataFrame:
     """The folder levels and then the line, with all lines of one file in one partition."""
+    if dict(lines.dtypes).get("window") == _ZONELESS_WINDOW_TYPE:
+        bounds = [as_utc(F.col("window")[name]).alias(name) for name in ("start", "end")]
+        lines = lines.withColumn("window", F.struct(*bounds))
     if dict(lines.dtypes).get("window") != _WINDOW_TYPE:
         raise ValueError(f"per-window output needs a column 'window' of type {_WINDOW_TYPE}")
     if shards < 1:
         raise ValueError("shards must be at least 1")
     window = F.col("window")
-    window_id = F.concat(F.unix_micros(window["start"]), F.lit("_"), F.unix_micros(window["end"]))
+    checked_id = F.coalesce(window_id(window), F.raise_error("a row has no window"))
     # The partition number spreads copies of one line, and is the same when a task is retried.
-    shard = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.lit(shards)).cast("string")
+    number = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.lit(shards))
+    shard = F.concat(number.cast("string"), F.lit(f"-of-{shards}"))
     # An explicit count keeps Spark from merging small partitions into one task with many files.
     task_count = shuffle_partitions(lines.sparkSession)
     return (
         lines.select(window, *apart_by, shard.alias("shard"), "line")
         .repartition(task_count, window, "shard")
         .select(
-            F.coalesce(window_id, F.raise_error("a row has no window")).alias("window_id"),
-            window_label(window, posixpath.basename(path), zone).alias("window_label"),
+            checked_id.alias("window_id"),
+            window_label(window, prefix, zone).alias("window_label"),
             *apart_by,
             "shard",
             "line",

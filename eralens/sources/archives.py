@@ -6,14 +6,14 @@ does not matter.
 """
 
 import io
-import itertools
 import logging
 import lzma
 import posixpath
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from eralens.plans.limits import shuffle_partitions
 from eralens.schema import DATA_FILE_SUFFIX, EXAMPLE_FILE_PREFIX
+from eralens.sources.chunks import CHUNK_COLUMNS, bounded_groups, line_chunks, split_chunks
+from eralens.sources.listing import fixed_folder, load_matching, require_plain, required_files
+from eralens.sources.text import path_below
+from eralens.storage.locations import Location
+from eralens.storage.task_files import open_file_system
 
 log = logging.getLogger(__name__)
 
 NO_CONTENT = "no content"
 
 _READ_SIZE = 1 << 20
-_BATCH_LINES = 10_000
 
-_CONTENTS = "member string, line_no bigint, line_text string, member_count bigint, damage string"
+_CONTENTS = f"member string, {CHUNK_COLUMNS}, member_count bigint, damage string"
 
 # What the zip reader and its decompressors raise on malformed, encrypted or unsupported content.
 _UNREADABLE = (
@@ -47,12 +52,19 @@ _UNREADABLE = (
 
 
 def read_zip_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Zip files as archives. Files of one name count as fetches of one archive, by file date."""
-    files = spark.read.format("binaryFile").load(pattern)
+    """Zip files as archives, named by their path below the pattern's folder and dated as files."""
+    listed = required_files(spark, pattern)
+    require_plain(listed)
+    files = load_matching(spark.read.format("binaryFile"), pattern).select(
+        F.col("path").alias("file_path"), F.unix_millis("modificationTime").alias("ms"), "content"
+    )
+    # Spark's reader leaves out empty files, which must be reported as damaged.
+    if empty := [(file.uri, file.modified_millis(), b"") for file in listed if file.is_empty()]:
+        files = files.union(spark.createDataFrame(empty, files.schema))
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("archive_path"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.xxhash64("file_path", F.timestamp_millis("ms")).alias("archive_id"),
+        path_below(fixed_folder(spark, pattern)).alias("archive_path"),
+        F.timestamp_millis("ms").alias("fetched_at"),
         F.col("content").alias("zip_bytes"),
     )
 
@@ -109,41 +121,65 @@ def archive_contents(archives: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     not an example. Damaged archives give no lines at all and are logged. ``archive_id`` and the
     columns in ``keep`` pass through.
     """
-    archives = archives.select("archive_id", *keep, "zip_bytes")
-    contents = StructType.fromDDL(_CONTENTS)
+
+    def read(archive: dict) -> Iterable[tuple]:
+        if damage := find_damage(archive["zip_bytes"]):
+            log.warning("skipping damaged archive %s: %s", archive["archive_id"], damage)
+            return [(None, None, None, 0, damage)]
+        return _read_sound_archive(io.BytesIO(archive["zip_bytes"]))
+
+    return _map_archives(archives.select("archive_id", *keep, "zip_bytes"), read)
+
+
+def archive_lines(archives: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``archive_id``, ``member``, ``line_no`` and ``line_text`` of the sound archives' data."""
+    return _only_lines(archive_contents(archives, keep))
+
+
+def sound_fetch_lines(fetches: DataFrame, folder: str) -> DataFrame:
+    """:func:`archive_lines` for fetches that have passed the check; their columns pass through.
+
+    Tasks open ``<folder>/<archive_id>.zip`` of just these fetches, and read only the data files.
+    """
+    uri = Location(fetches.sparkSession, folder).uri
+
+    def read(fetch: dict) -> Iterator[tuple]:
+        files, path = open_file_system(f"{uri}/{fetch['archive_id']}.zip")
+        with files.open_input_file(path) as source:
+            yield from _read_sound_archive(source)
+
+    spread = fetches.repartition(shuffle_partitions(fetches.sparkSession), "archive_id")
+    return _only_lines(_map_archives(spread, read))
+
+
+def _only_lines(contents: DataFrame) -> DataFrame:
+    return contents.where(F.col("member").isNotNull()).drop("member_count", "damage")
+
+
+def _map_archives(archives: DataFrame, read: Callable[[dict], Iterable[tuple]]) -> DataFrame:
+    """Each archive's columns but its bytes, beside the lines of the chunks that ``read`` yields."""
+    contents, carried = StructType.fromDDL(_CONTENTS), archives.drop("zip_bytes").schema
     arrow_contents = to_arrow_schema(contents)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried = batch.drop_columns("zip_bytes")
             rows = (
-                (position, *row)
-                for position, content in enumerate(batch["zip_bytes"])
-                for row in _read_archive(batch["archive_id"][position], content.as_py())
+                (*row, position)
+                for position in range(batch.num_rows)
+                for row in read(batch.slice(position, 1).to_pylist()[0])
             )
-            for group in itertools.batched(rows, _BATCH_LINES):
-                positions, *columns = zip(*group)
+            for group in bounded_groups(rows, contents.names.index("line_text")):
+                *columns, positions = zip(*group)
                 found = pa.record_batch(columns, schema=arrow_contents)
-                yield pa.record_batch(
-                    carried.take(list(positions)).columns + found.columns,
-                    names=carried.schema.names + found.schema.names,
-                )
-
-    return archives.mapInArrow(read, StructType(archives.schema.fields[:-1] + contents.fields))
-
+                own = batch.select(carried.names).take(list(positions))
+                yield pa.record_batch(own.columns + found.columns, carried.names + contents.names)
 
-def archive_lines(archives: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``archive_id``, ``member``, ``line_no`` and ``line_text`` of the sound archives' data."""
-    lines = archive_contents(archives, keep).where(F.col("member").isNotNull())
-    return lines.drop("member_count", "damage")
+    return split_chunks(archives.mapInArrow(run, StructType(carried.fields + contents.fields)))
 
 
-def _read_archive(archive_id: pa.Scalar, content: bytes | None) -> Iterator[tuple]:
-    if damage := find_damage(content):
-        log.warning("skipping damaged archive %s: %s", archive_id, damage)
-        yield None, None, None, 0, damage
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _read_sound_archive(source: BinaryIO) -> Iterator[tuple]:
+    """The summary row, and then the chunks of the data files."""
+    with zipfile.ZipFile(source) as archive:
         names = [
             name
             for name in archive.namelist()
@@ -151,7 +187,5 @@ def _read_archive(archive_id: pa.Scalar, content: bytes | None) -> Iterator[tupl
         ]
         yield None, None, None, len(names), None
         for name in names:
-            # Text mode ends lines at LF, CRLF and CR only, and keeps a byte-order mark.
-            with io.TextIOWrapper(archive.open(name), "utf-8", "replace") as member:
-                for line_no, line in enumerate(member, 1):
-                    yield name, line_no, line.removesuffix("\n"), None, None
+            for line_no, chunk in line_chunks(archive.open(name)):
+                yield name, line_no, chunk, None, None

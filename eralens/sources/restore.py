@@ -1,10 +1,9 @@
 """Put what is kept in tables back into the form in which it arrived, to run its jobs again."""
 
-import codecs
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eralens.operators.projection import split_by_range
@@ -25,9 +24,6 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 100_000
     def write_piece(key: tuple, piece: pa.Table) -> pa.Table:
         release_id, piece_no, file_path = (part.as_py() for part in key)
         text = b"\n".join([*piece.sort_by("line_no")["line_text"].to_numpy(), b""])
-        if text.startswith(codecs.BOM_UTF8):
-            # Readers drop one byte-order mark at the start, and this one belongs to the line.
-            text = codecs.BOM_UTF8 + text
         files, root = open_file_system(uri)
         name = f"{RELEASE_FOLDER_PREFIX}{release_id}/{piece_no}/{stored_name(file_path)}"
         write_file(files, f"{root}/{name}", text)
@@ -46,10 +42,12 @@ def restore_text_files(lines: DataFrame, folder: str, piece_lines: int = 100_000
 def read_restored_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the restored data files, with ``file_path`` as it was spelled in the table."""
     lines = read_lines(spark, data_file_pattern(folder))
-    stored = F.split(path_below(Location(spark, folder)), "/", 3)[2]
-    return lines.withColumn("file_path", stored).withColumn(
-        "file_path", original_name(F.col("file_path"))
-    )
+    return lines.withColumn("file_path", path_as_stored(spark, folder))
+
+
+def path_as_stored(spark: SparkSession, folder: str) -> Column:
+    """The ``file_path`` of a restored piece as its file was spelled in the table."""
+    return original_name(F.split(path_below(Location(spark, folder)), "/", 3)[2])
 
 
 def restore_archives(archives: DataFrame, folder: str) -> int:

@@ -1,6 +1,7 @@
 """The stored tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     # The release calendar.
@@ -30,6 +31,8 @@ SCHEMAS = {
     "windowed_scores": (
         "id string, era string, score double, window_start timestamp, window_end timestamp"
     ),
+    # Users' actions, timed by a clock without a zone.
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
 }
 
 # A stream works off a backlog in micro-batches of at most this size.
@@ -41,12 +44,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of files in any format that takes every file that lands, whatever its date."""
+    # By default a stream skips files dated a week before the newest, such as copied backlogs.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="3650000d")
+
+
 def stream_files(
     spark: SparkSession, pattern: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow Parquet files that have the schema of table ``name`` as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return stream_reader(spark, batch_bytes).schema(SCHEMAS[name]).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

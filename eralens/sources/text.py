@@ -1,44 +1,64 @@
-"""Lines of the text files that match a pattern.
+"""Lines of the text files that match a pattern; :mod:`eralens.sources.listing` has its syntax."""
 
-A pattern is a case-sensitive Hadoop glob such as ``datasets/release_*/*_data.csv``. In addition,
-``folder/**/name`` matches the name at any depth below the folder. As everywhere in Spark, names
-that start with an underscore or a dot are skipped, and so is a byte-order mark that opens a file.
-"""
+import codecs
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from eralens.schema import DATA_FILE_SUFFIX
-from eralens.sources.tables import BATCH_BYTES
-from eralens.storage.locations import Location
-from eralens.storage.task_files import percent_decoded
+from eralens.sources.chunks import CHUNK_COLUMNS, bounded_groups, line_chunks, split_chunks
+from eralens.sources.listing import (
+    ListedFile,
+    load_matching,
+    matching_files,
+    require_plain,
+    required_files,
+)
+from eralens.sources.tables import BATCH_BYTES, stream_reader
+from eralens.storage.locations import Location, glob_escaped
+from eralens.storage.task_files import open_file_system, percent_decoded
+
+# How many files are opened at a time to look for a byte-order mark.
+_OPEN_AT_ONCE = 8
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``file_path`` and ``line_text`` for every line, headers and blank lines included.
+    """``file_path`` and the unchanged ``line_text`` of every line of every file that matches.
 
-    A pattern that matches no file raises ``FileNotFoundError``, so that a mistyped path cannot
-    pass for an empty dataset.
+    Spark's text reader skips hidden names, fails on a colon and drops a byte-order mark. Files
+    with one of these are read by tasks instead, each file by one. A pattern that matches no file
+    raises ``FileNotFoundError``.
     """
-    problem = f"no file matches {pattern}"
-    try:
-        lines = _load(spark.read, pattern)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(problem) from error
-        raise
-    if lines.isEmpty() and not lines.inputFiles():
-        raise FileNotFoundError(problem)
-    return lines
+
+    def suits_spark(file: ListedFile) -> bool:
+        return file.is_plain and not file.starts_with(codecs.BOM_UTF8)
+
+    files, usual, unusual = required_files(spark, pattern), [], []
+    with ThreadPoolExecutor(_OPEN_AT_ONCE) as pool:
+        for file, suits in zip(files, pool.map(suits_spark, files)):
+            (usual if suits else unusual).append(file.uri)
+    if not unusual:
+        return _with_paths(load_matching(spark.read.format("text"), pattern))
+    lines = _with_paths(spark.read.text([glob_escaped(uri) for uri in usual]))
+    return lines.unionByName(_read_in_tasks(spark, unusual))
 
 
 def stream_lines(spark: SparkSession, pattern: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Like :func:`read_lines`, for files that keep landing. Each file is read once."""
-    # By default a stream skips files dated a week before the newest, such as copied backlogs.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return _load(reader, pattern)
+    """Like :func:`read_lines`, for files that keep landing. Each file is read once.
+
+    Only Spark's reader can follow a folder. So a leading byte-order mark is dropped, and every start
+    is refused while a matching file has a name that it cannot read.
+    """
+    require_plain(matching_files(spark, pattern))
+    return _with_paths(load_matching(stream_reader(spark, batch_bytes).format("text"), pattern))
+
+
+def path_table(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The given paths as the column ``file_path``."""
+    return spark.createDataFrame(pa.table({"file_path": pa.array(uris, pa.string())}))
 
 
 def data_file_pattern(folder: str) -> str:
@@ -51,13 +71,22 @@ def path_below(folder: Location) -> Column:
     return F.substr("file_path", F.lit(len(folder.uri.rstrip("/")) + 2))
 
 
-def _load(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    folder, any_depth, name = pattern.partition("/**/")
-    if "/" in name:
-        raise ValueError(f"only a file name may follow ** in {pattern}")
-    if any_depth:
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=name)
-    return reader.text(folder).select(
+def _with_paths(text: DataFrame) -> DataFrame:
+    return text.select(
         percent_decoded(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("line_text"),
     )
+
+
+def _read_in_tasks(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    def chunks_of(uri: str) -> Iterator[tuple]:
+        files, path = open_file_system(uri)
+        return ((uri, *chunk) for chunk in line_chunks(files.open_input_stream(path)))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for uri in batch[0].to_pylist() for row in chunks_of(uri))
+        for group in bounded_groups(rows, 2):
+            yield pa.record_batch(list(zip(*group)), ["file_path", "line_no", "line_text"])
+
+    chunks = path_table(spark, uris).mapInArrow(read, f"file_path string, {CHUNK_COLUMNS}")
+    return split_chunks(chunks).drop("line_no")

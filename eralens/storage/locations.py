@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """The glob that matches this path only."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Location:
     """A file or folder on any file system that the session is configured for."""
 
@@ -24,7 +29,7 @@ class Location:
     @property
     def pattern(self) -> str:
         """The glob that matches this location only, whatever characters its name holds."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
+        return glob_escaped(self.uri)
 
     def fresh_child(self, prefix: str) -> Location:
         """A location inside this folder that no other run or attempt will ever use."""

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from eralens.plans.joins import as_lookup
 from eralens.storage.locations import Location
 
-# A keyed table is rewritten as one folder at the latest when it has this many.
-_MAX_KEYED_FOLDERS = 64
+# The newest folders of a table are merged when it has more than this many.
+_MOST_FOLDERS = 16
 
 _COMMIT_NO = "_commit_no"
 _REMOVED = "_removed"
@@ -36,10 +36,17 @@ class _Table:
     partition_by: list[str] = field(default_factory=list)
     folders: dict[str, int] = field(default_factory=dict)
 
-    def is_due_for_rewrite(self) -> bool:
-        """Waiting until the changes outweigh the base keeps the cost per upserted row constant."""
-        base, *changes = list(self.folders.values()) or [0]
-        return sum(changes) > base or len(self.folders) >= _MAX_KEYED_FOLDERS
+    def due_for_merging(self) -> list[str]:
+        """The folders from the oldest one that the later ones outweigh, once there are too many.
+
+        A merge at least doubles the folder that a row is in. So a row is rewritten only a
+        logarithmic number of times, and a large base never for the sake of small changes.
+        """
+        names, sizes = list(self.folders), list(self.folders.values())
+        outweighed = [at for at, size in enumerate(sizes) if sum(sizes[at + 1 :]) > size]
+        if len(names) > _MOST_FOLDERS or (self.keys and len(names) > 2 and 0 in outweighed):
+            return names[min(outweighed, default=-2) :]
+        return []
 
 
 class Snapshot:
@@ -51,6 +58,8 @@ class Snapshot:
         self._number = number
         self._tables = {name: _Table(**table) for name, table in entry["tables"].items()}
         self.stream_batch: int = entry["stream_batch"]
+        # Small values that change together with the tables, such as a count of dropped lines.
+        self.notes: dict = entry.get("notes", {})
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -69,20 +78,24 @@ class Snapshot:
         if not table.folders:
             return self._spark.createDataFrame([], StructType.fromJson(table.schema))
         wanted = None if matching is None else as_lookup(matching.distinct())
+        return self._visible(name, self._newest_rows(name, list(table.folders), wanted))
+
+    def _newest_rows(self, name: str, folders: list[str], wanted: DataFrame | None) -> DataFrame:
+        """The rows and removal marks in these folders that no later one of them replaces."""
+        table = self._tables[name]
 
         def scan(folders: Sequence[str]) -> DataFrame:
             rows = self._scan(name, folders)
             return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
-        _, *changes = folders = list(table.folders)
-        rows = scan(folders)
+        rows, changes = scan(folders), folders[1:]
         if table.keys and changes:
             newest = scan(changes).groupBy(*table.keys).agg(F.max(_COMMIT_NO).alias(_COMMIT_NO))
             newest = as_lookup(newest) if wanted is None else newest
             outdated = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.keys]
             outdated.append(F.col(f"old.{_COMMIT_NO}") < F.col(f"new.{_COMMIT_NO}"))
             rows = rows.alias("old").join(newest.alias("new"), outdated, "left_anti")
-        return self._visible(name, rows)
+        return rows.select(*StructType.fromJson(table.schema).names)
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
@@ -115,7 +128,7 @@ class Commit(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
         self._tables.setdefault(name, _Table())
-        return self._write(name, rows)
+        return self._extend(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
@@ -135,39 +148,39 @@ class Commit(Snapshot):
 
         Only the change is written, and readers merge it with the older folders.
         """
-        layout = {"keys": list(keys), "partition_by": list(partition_by)}
-        rewrite = self._tables.setdefault(name, _Table(**layout)).is_due_for_rewrite()
+        self._tables.setdefault(name, _Table(keys=list(keys), partition_by=list(partition_by)))
         change = self._stamped(rows)
         if remove is not None:
             change = change.unionByName(self._stamped(remove, True), allowMissingColumns=True)
-        written = self._write(name, change)
-        if rewrite:
-            merged = self.read(name)
-            self._tables[name] = _Table(**layout)
-            self._write(name, self._stamped(merged))
+        return self._extend(name, change)
+
+    def _extend(self, name: str, rows: DataFrame) -> DataFrame:
+        written, table = self._write(name, rows), self._tables[name]
+        if due := table.due_for_merging():
+            merged = self._newest_rows(name, due, None)
+            if table.keys and len(due) == len(table.folders):
+                merged = merged.where(~F.col(_REMOVED))
+            for folder in due:
+                del table.folders[folder]
+            self._write(name, merged)
         return written
 
-    def new_folder(self, name: str) -> Location:
-        """Reserve a folder for files in any format. It counts only if the commit completes."""
-        folder = (self._root / name).fresh_child(f"write={self._number}-")
-        self._tables.setdefault(name, _Table()).folders[folder.uri.rpartition("/")[2]] = 0
-        return folder
-
     def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
         return rows.withColumns({_COMMIT_NO: F.lit(self._number), _REMOVED: F.lit(removed)})
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
-        target = self.new_folder(name)
+        target = (self._root / name).fresh_child(f"write={self._number}-")
         rows.write.partitionBy(*table.partition_by).parquet(target.uri)
-        *_, folder = table.folders
+        folder = target.uri.rpartition("/")[2]
         table.folders[folder] = target.byte_count()
         table.schema = rows.schema.jsonValue()
         return self._visible(name, self._scan(name, [folder]))
 
     def log_entry(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        return json.dumps({"stream_batch": self.stream_batch, "tables": tables})
+        progress = {"stream_batch": self.stream_batch, "notes": self.notes}
+        return json.dumps({**progress, "tables": tables})
 
 
 class TableStore:

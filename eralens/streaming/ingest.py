@@ -30,33 +30,19 @@ ARCHIVE_TABLES = (
 )
 
 
-def drop_redeliveries(feed: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Pass each ``message_id`` on once.
-
-    By default the ids are remembered for ever, so a copy may come however late. A ``horizon``
-    such as ``"7 days"`` bounds the state, for a feed that is never that far out of arrival order.
-    """
+def drop_redeliveries(feed: DataFrame) -> DataFrame:
+    """Pass each ``message_id`` on once. Ids are kept for ever, so a copy may come however late."""
     # Spark shuffles every copy to the task that owns the id. Thinning them out where they are
     # read keeps a message that is resent in a loop from flooding that task.
-    thinned = feed.mapInArrow(_first_copies, feed.schema)
-    if horizon is None:
-        return thinned.dropDuplicates(["message_id"])
-    return thinned.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(
-        ["message_id"]
-    )
+    return feed.mapInArrow(_first_copies, feed.schema).dropDuplicates(["message_id"])
 
 
 def ingest_messages(
-    feed: DataFrame,
-    output: str,
-    *,
-    every: str | None = None,
-    horizon: str | None = None,
-    width: int = FEATURE_COUNT,
+    feed: DataFrame, output: str, *, every: str | None = None, width: int = FEATURE_COUNT
 ) -> StreamingQuery:
     """Store each message once, as a record or, with its raw line and cause, in the quarantine."""
     origin = ["message_id", "event_time", "arrival_time"]
-    messages = drop_redeliveries(feed.select(*origin, "line_text"), horizon)
+    messages = drop_redeliveries(feed.select(*origin, "line_text"))
     return _start_tables(route_to_tables(parse_lines(messages, width), origin), output, every)
 
 

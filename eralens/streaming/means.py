@@ -9,16 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eralens.functions.times import shifted
 from eralens.operators.means import merge_totals, total_columns, totals_to_means
 from eralens.operators.parsing import accepted, parse_lines, rejected
-from eralens.plans.workspace import cached
 from eralens.schema import FEATURE_COUNT, RECORD_FIELDS
 from eralens.storage.store import Commit, TableStore
 from eralens.streaming.ingest import drop_redeliveries
-from eralens.streaming.runner import (
-    count_malformed,
-    drop_and_count_malformed,
-    start_into_store,
-    start_upserts,
-)
+from eralens.streaming.runner import start_on_records, start_upserts
 
 LATE_MESSAGES = "late_messages"
 
@@ -31,7 +25,7 @@ def follow_era_means(
 ) -> StreamingQuery:
     """The main job as a stream. The state is one row per era, and one per cause of rejection."""
     keys = ["era", "cause"]
-    grouped = count_malformed(parse_lines(lines, width)).groupBy(*keys)
+    grouped = parse_lines(lines, width).groupBy(*keys)
     totals = grouped.agg(*total_columns("features", width), F.count("cause").alias("parse_errors"))
     return start_upserts(totals_to_means(totals), store, _RUNNING_MEANS, keys, every)
 
@@ -52,7 +46,6 @@ def follow_daily_means(
     *,
     allowance: timedelta = timedelta(hours=1),
     every: str | None = None,
-    horizon: str | None = None,
     width: int = FEATURE_COUNT,
 ) -> StreamingQuery:
     """Era means per UTC day of ``event_time``, counting each message once.
@@ -61,37 +54,30 @@ def follow_daily_means(
     enters no mean. That is judged from the message's own times. A watermark would make it depend
     on what else had arrived, and would discard the late messages.
     """
-    parsed = parse_lines(drop_redeliveries(feed, horizon), width)
-    messages = (
-        drop_and_count_malformed(parsed)
-        .withColumn("day", F.window("event_time", "1 day"))
-        .select(
-            F.col("day.start").alias("window_start"),
-            "message_id",
-            "event_time",
-            "arrival_time",
-            *RECORD_FIELDS,
-            (F.col("arrival_time") > shifted("day.end", allowance)).alias("is_late"),
-        )
-    )
+    parsed = parse_lines(drop_redeliveries(feed), width)
+    columns = ["message_id", "event_time", "arrival_time", *RECORD_FIELDS]
     keys = ["window_start", "era"]
     is_late = F.col("is_late")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            commit.append(LATE_MESSAGES, batch.where(is_late).drop("is_late"))
-            totals = (
-                batch.withColumn("timely", F.when(~is_late, F.col("features")))
-                .groupBy(*keys)
-                .agg(*total_columns("timely", width), F.count_if(is_late).alias("late_count"))
-            )
-            if commit.has(_DAILY_TOTALS):
-                stored = commit.read(_DAILY_TOTALS, matching=batch.select(*keys))
-                late_count = F.sum("late_count").alias("late_count")
-                totals = merge_totals(totals.unionByName(stored), keys, late_count, width=width)
-            commit.upsert(_DAILY_TOTALS, totals, keys)
-
-    return start_into_store(messages, store, apply, every)
+        messages = batch.withColumn("day", F.window("event_time", "1 day")).select(
+            F.col("day.start").alias("window_start"),
+            *columns,
+            (F.col("arrival_time") > shifted("day.end", allowance)).alias("is_late"),
+        )
+        commit.append(LATE_MESSAGES, messages.where(is_late).drop("is_late"))
+        totals = (
+            messages.withColumn("timely", F.when(~is_late, F.col("features")))
+            .groupBy(*keys)
+            .agg(*total_columns("timely", width), F.count_if(is_late).alias("late_count"))
+        )
+        if commit.has(_DAILY_TOTALS):
+            stored = commit.read(_DAILY_TOTALS, matching=messages.select(*keys))
+            late_count = F.sum("late_count").alias("late_count")
+            totals = merge_totals(totals.unionByName(stored), keys, late_count, width=width)
+        commit.upsert(_DAILY_TOTALS, totals, keys)
+
+    return start_on_records(parsed.select(*columns, "cause"), store, apply, every)
 
 
 def daily_era_means(store: TableStore) -> DataFrame:

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eralens.functions.vectors import vector_sum
-from eralens.operators.means import feature_means
+from eralens.operators.means import feature_means, feature_totals
 from eralens.operators.parsing import cause_counts, parse_lines
 from eralens.operators.projection import by_feature, era_records, finite_records
-from eralens.plans.joins import as_lookup
+from eralens.plans.workspace import written
 from eralens.schema import CAUSES, FEATURE_COUNT
-from eralens.storage.store import TableStore
-from eralens.streaming.runner import drop_and_count_malformed, start_upserts
+from eralens.storage.store import Commit, TableStore
+from eralens.streaming.runner import add_totals, start_on_records, start_upserts
 
 HOURLY_ERRORS = "hourly_parse_errors"
 DAILY_DRIFT = "daily_drift"
 
+_DRIFT_TOTALS = "daily_drift_totals"
+
 
 def monitor_parse_errors(
     feed: DataFrame,
@@ -57,22 +59,29 @@ def monitor_drift(
     """Publish, per UTC day and feature, the feed's mean beside the one its eras would predict.
 
     The expectation comes from the era means of the ``baseline`` records. Because it follows the
-    day's mix of eras, a change in that mix is not taken for drift.
+    day's mix of eras, a change in that mix is not taken for drift. Records are summed by day and
+    era first, so only totals meet the baseline.
     """
     era_means = feature_means(era_records(baseline, width), width=width).select("era", "means")
-    records = finite_records(drop_and_count_malformed(parse_lines(feed, width)), width)
-    days = (
-        records.join(as_lookup(era_means), "era")
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(
-            F.count("*").alias("record_count"),
-            vector_sum("features", width).alias("observed"),
-            vector_sum("means", width).alias("expected"),
-        )
-    )
+    era_means, count = written(era_means), F.col("record_count")
+    sums = [F.sum(count).alias("record_count")]
+    sums += [vector_sum(name, width).alias(name) for name in ("sums", "expected")]
+
+    def apply(batch: DataFrame, commit: Commit) -> None:
+        keys = [F.window("event_time", "1 day"), "era"]
+        eras = feature_totals(finite_records(batch, width), keys, width).join(era_means, "era")
+        eras = eras.withColumn("expected", F.transform("means", lambda mean: mean * count))
+        days = add_totals(commit, _DRIFT_TOTALS, eras.groupBy("window").agg(*sums), ["window"], sums)
+        commit.upsert(DAILY_DRIFT, _compared(days, threshold), ["day_start"])
+
+    parsed = parse_lines(feed, width).select("event_time", "era", "features", "cause")
+    return start_on_records(parsed, store, apply, every)
+
+
+def _compared(days: DataFrame, threshold: float) -> DataFrame:
     observed = F.col("observed") / F.col("record_count")
     expected = F.col("expected")[F.col("feature_index")] / F.col("record_count")
-    comparison = by_feature(days, "observed", "observed").select(
+    return by_feature(days, "sums", "observed").select(
         F.col("window.start").alias("day_start"),
         "feature_index",
         "record_count",
@@ -80,4 +89,3 @@ def monitor_drift(
         expected.alias("expected_mean"),
         (F.abs(observed - expected) > threshold).alias("drifted"),
     )
-    return start_upserts(comparison, store, DAILY_DRIFT, ["day_start"], every)

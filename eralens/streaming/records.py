@@ -1,4 +1,4 @@
-"""Streams that keep a row per session, record or message, however late its data comes.
+"""Streams that keep a row per record or message, however late its data comes.
 
 Their state is as large as their result. It therefore lives in the stored tables, where each
 micro-batch looks up the keys it touches, and not a second time in Spark's state store.
@@ -6,25 +6,21 @@ micro-batch looks up the keys it touches, and not a second time in Spark's state
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eralens.functions.records import has_id
 from eralens.functions.times import elapsed, shifted
 from eralens.jobs.upserts import LATEST, upsert_newest
-from eralens.operators.means import totals_to_means
 from eralens.operators.parsing import parse_lines
-from eralens.operators.projection import value_range
-from eralens.operators.timelines import match_next, merge_sessions, session_fragments
-from eralens.plans.workspace import cached
+from eralens.operators.timelines import match_next, time_span
 from eralens.schema import FEATURE_COUNT, RECORD_FIELDS
 from eralens.storage.store import Commit, TableStore
-from eralens.streaming.runner import drop_and_count_malformed, start_into_store
+from eralens.streaming.runner import start_on_records
 
 TARGET_MATCHES = "target_matches"
 
-_SESSIONS = "sessions"
 _SIGHTINGS = "sightings"
 
 
@@ -32,65 +28,12 @@ def follow_latest_records(
     feed: DataFrame, store: TableStore, *, every: str | None = None, width: int = FEATURE_COUNT
 ) -> StreamingQuery:
     """Keep each id's message with the greatest ``event_time``, then the greatest ``message_id``."""
-    records = drop_and_count_malformed(parse_lines(feed, width)).where(has_id())
+    parsed = parse_lines(feed, width).select("message_id", "event_time", *RECORD_FIELDS, "cause")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch):
-            upsert_newest(commit, LATEST, batch, ["event_time", "message_id"])
+        upsert_newest(commit, LATEST, batch.where(has_id()), ["event_time", "message_id"])
 
-    return start_into_store(
-        records.select("message_id", "event_time", *RECORD_FIELDS), store, apply, every
-    )
-
-
-def follow_sender_sessions(
-    feed: DataFrame,
-    store: TableStore,
-    *,
-    gap: timedelta = timedelta(minutes=30),
-    every: str | None = None,
-    width: int = FEATURE_COUNT,
-) -> StreamingQuery:
-    """Group each sender's records into sessions that end after a silence of ``gap``.
-
-    Spark's own session windows would have to drop late rows or rewrite all sessions every time.
-    Here a late row extends or joins stored sessions, and only those are rewritten.
-    """
-    records = drop_and_count_malformed(parse_lines(feed, width))
-    records = records.select("sender_id", "event_time", "features").dropna()
-    keys = ["sender_id", "session_start"]
-
-    def apply(batch: DataFrame, commit: Commit) -> None:
-        fragments = session_fragments(batch, "sender_id", "event_time", gap, width)
-        if not commit.has(_SESSIONS):
-            commit.upsert(_SESSIONS, merge_sessions(fragments, "sender_id", width=width), keys)
-            return
-        with cached(fragments):
-            stored = commit.read(_SESSIONS, matching=fragments.select("sender_id"))
-            # A fragment ends less than two gaps after it starts.
-            first, last = _time_span(fragments, "session_start")
-            stored = stored.where(
-                (F.col("session_end") > first) & (F.col("session_start") < shifted(last, 2 * gap))
-            ).withColumn("stored_start", F.col("session_start"))
-            merged = merge_sessions(
-                fragments.unionByName(stored, allowMissingColumns=True),
-                "sender_id",
-                F.collect_list("stored_start").alias("absorbed"),
-                F.bool_or(F.col("stored_start").isNull()).alias("grew"),
-                width=width,
-            )
-            with cached(merged.where("grew").drop("grew")) as changed:
-                absorbed = changed.select("sender_id", F.explode("absorbed").alias("session_start"))
-                commit.upsert(_SESSIONS, changed.drop("absorbed"), keys, remove=absorbed)
-
-    return start_into_store(records, store, apply, every)
-
-
-def sender_sessions(store: TableStore) -> DataFrame:
-    """Every session, open ones too, with its bounds, ``record_count`` and ``means``."""
-    return totals_to_means(store.read(_SESSIONS)).select(
-        "sender_id", "session_start", "session_end", "record_count", "means"
-    )
+    return start_on_records(parsed, store, apply, every)
 
 
 def follow_target_arrivals(
@@ -106,31 +49,23 @@ def follow_target_arrivals(
     A message that is still waiting is stored with nulls. Its row is revised when a match arrives,
     and again if a late message turns out to be an earlier match.
     """
-    records = drop_and_count_malformed(parse_lines(feed, width))
-    sightings = records.where(has_id() & F.col("event_time").isNotNull())
+    parsed = parse_lines(feed, width).select("id", "event_time", "message_id", "target", "cause")
     time = F.col("event_time")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         is_first = not commit.has(_SIGHTINGS)
-        asking = answering = fresh = commit.append(_SIGHTINGS, batch.distinct())
+        sightings = batch.where(has_id() & time.isNotNull()).distinct()
+        asking = answering = fresh = commit.append(_SIGHTINGS, sightings)
         if not is_first:
             # Only messages of the same ids, and near enough in time, can get another match.
-            first, last = _time_span(fresh, "event_time")
+            first, last = time_span(fresh, "event_time")
             related = commit.read(_SIGHTINGS, matching=fresh.select("id"))
             related = related.where(time >= shifted(first, -patience))
             asking = related.where(time <= last).distinct()
             answering = related.where(time <= shifted(last, patience))
         commit.upsert(TARGET_MATCHES, _target_matches(asking, answering, patience), ["message_id"])
 
-    return start_into_store(
-        sightings.select("id", "event_time", "message_id", "target"), store, apply, every
-    )
-
-
-def _time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The first and last time in a batch as constants, by which Parquet can skip stored rows."""
-    first, last = value_range(rows, F.unix_micros(column))
-    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+    return start_on_records(parsed, store, apply, every)
 
 
 def _target_matches(asking: DataFrame, answering: DataFrame, patience: timedelta) -> DataFrame:

@@ -1,24 +1,62 @@
-"""Streams that write text files per time window."""
+"""Streams that write text files per time window.
 
+A micro-batch writes its files aside, commits their place to a table store along with its count of
+malformed lines, and renames them to ``<output>/batch=<n>``. So the output only ever holds complete
+batches, each once, on file systems that rename folders atomically.
+"""
+
+import posixpath
+import uuid
 from collections.abc import Mapping
-from functools import reduce
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eralens.operators.formatting import era_report_fields, labelled_lines
-from eralens.operators.means import total_columns, totals_to_means
+from eralens.functions.times import interval_window
+from eralens.functions.vectors import vector_sum
+from eralens.operators.formatting import era_report_fields, labelled_lines, parse_era_report
+from eralens.operators.means import feature_totals, totals_to_means
 from eralens.operators.parsing import parse_lines
+from eralens.operators.timelines import time_span
 from eralens.schema import FEATURE_COUNT
-from eralens.sinks.text import WINDOW_SHARDS, read_windowed, windowed_stream_writer, write_windowed
-from eralens.storage.store import Commit, TableStore
-from eralens.streaming.runner import drop_and_count_malformed, small_state, start, start_into_store
+from eralens.sinks.text import WINDOW_SHARDS, read_windowed, window_id, write_windowed
+from eralens.storage.locations import Location
+from eralens.storage.store import Commit, Snapshot, TableStore
+from eralens.streaming.runner import add_totals, malformed_lines, start_on_records
+from eralens.streaming.sessions import SESSION_GAP, update_sessions
 
-_WINDOW_MEANS = "window_means"
+_WINDOW_TOTALS = "window_totals"
 _FIRINGS = "firings"
-_REPORTS = "reports"
-_PREFIX = "out"
+_SUPERSEDED = "superseded_sessions"
+_REPORTS = "reports/out"
+_STAGED = "staged"
+
+
+def progress_store(spark: SparkSession, output: str) -> TableStore:
+    """The store ``<output>.checkpoint``, with the progress and error count of a text stream."""
+    return TableStore(spark, f"{output.rstrip('/')}.checkpoint")
+
+
+class _BatchFiles:
+    """The per-window files of a stream's micro-batches."""
+
+    def __init__(self, spark: SparkSession, store: TableStore, output: str):
+        self._staging, self._prefix = store.root / "_staging", posixpath.basename(output)
+        self.output = Location(spark, output)
+        if store.snapshot().stream_batch < 0 and self.output.names():
+            raise FileExistsError(f"{output} holds files that this stream did not write")
+        self.output.make_folder()
+
+    def stage(self, commit: Commit, lines: DataFrame, **layout: object) -> None:
+        name = commit.notes[_STAGED] = uuid.uuid4().hex
+        write_windowed(lines, (self._staging / name).uri, prefix=self._prefix, **layout)
+
+    def publish(self, snapshot: Snapshot) -> None:
+        staged = self._staging / snapshot.notes[_STAGED]
+        if staged.exists():
+            staged.move_to(self.output / f"batch={snapshot.stream_batch}")
 
 
 def write_windowed_records(
@@ -27,18 +65,85 @@ def write_windowed_records(
     fields: Mapping[str, Column],
     length: str,
     *,
+    slide: str | None = None,
     shards: int = WINDOW_SHARDS,
     every: str | None = None,
     width: int = FEATURE_COUNT,
 ) -> StreamingQuery:
-    """Write each record as a labelled line into the files of its tumbling event-time window.
+    """Write each record as a labelled line into the files of its event-time windows.
+
+    Windows tumble, or start every ``slide``. There is no state, so no line is too late.
+    """
+    store = progress_store(feed.sparkSession, output)
+    files = _BatchFiles(feed.sparkSession, store, output)
+    # Windowing drops rows without a time and may repeat the others, but an error counts once.
+    is_sound, epoch = F.col("cause").isNull(), F.timestamp_seconds(F.lit(0))
+    windowed = (
+        parse_lines(feed, width)
+        .withColumn("_time", F.when(is_sound, F.col("event_time")).otherwise(epoch))
+        .withColumn("window", F.window("_time", length, slide))
+        .where(is_sound | (F.col("window.start") == epoch))
+    )
+
+    def write(batch: DataFrame, commit: Commit) -> None:
+        files.stage(commit, batch, shards=shards)
+
+    lines = labelled_lines(windowed, fields).select("window", "line", "cause")
+    return start_on_records(lines, store, write, every, files.publish)
+
+
+def write_session_reports(
+    feed: DataFrame,
+    output: str,
+    *,
+    gap: timedelta = SESSION_GAP,
+    shards: int = 1,
+    every: str | None = None,
+    width: int = FEATURE_COUNT,
+) -> StreamingQuery:
+    """Write the era report of every sender's session, open ones too, into files of its own.
 
-    There is no state, so no line is too late. Progress is kept in ``<output>.checkpoint``.
+    When a session is extended or merged, its files move to ``<output>.checkpoint/replaced``. A
+    report has only a line per era, so one shard is enough for any session.
     """
-    records = drop_and_count_malformed(parse_lines(feed, width))
-    lines = labelled_lines(records.withColumn("window", F.window("event_time", length)), fields)
-    writer = windowed_stream_writer(lines, output, shards=shards)
-    return start(writer, f"{output.rstrip('/')}.checkpoint", every)
+    store = progress_store(feed.sparkSession, output)
+    files, replaced = _BatchFiles(feed.sparkSession, store, output), store.root / "replaced"
+    replaced.make_folder()
+    window = interval_window("session_start", "session_end")
+
+    def write(batch: DataFrame, commit: Commit) -> None:
+        changed = update_sessions(commit, batch, gap, width, ["era"])
+        absorbed = changed.select("sender_id", F.inline("absorbed")).distinct()
+        commit.replace(_SUPERSEDED, absorbed.withColumn("window_id", window_id(window)))
+        reports = totals_to_means(changed).withColumn("window", window)
+        lines = labelled_lines(reports, era_report_fields())
+        files.stage(commit, lines, shards=shards, apart_by=["sender_id"])
+
+    def publish(snapshot: Snapshot) -> None:
+        for old in snapshot.read(_SUPERSEDED).toLocalIterator():
+            folder = files.output / f"batch={old.batch}/window_id={old.window_id}"
+            for label in folder.names():
+                if (own := folder / f"{label}/sender_id={old.sender_id}").exists():
+                    own.move_to(replaced / f"{old.sender_id}_{old.window_id}_{old.batch}")
+        files.publish(snapshot)
+
+    parsed = parse_lines(feed, width).select("sender_id", "event_time", "era", "features", "cause")
+    return start_on_records(parsed, store, write, every, publish)
+
+
+def read_session_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The written means per sender, session and era, with the whole job's ``parse_errors``."""
+    parse_errors = F.lit(malformed_lines(progress_store(spark, output))).cast("bigint")
+    return parse_era_report(read_windowed(spark, output, "sender_id bigint")).select(
+        "sender_id",
+        "window_start",
+        "window_end",
+        "window_label",
+        "era",
+        "means",
+        "shard",
+        parse_errors.alias("parse_errors"),
+    )
 
 
 def write_provisional_reports(
@@ -54,21 +159,20 @@ def write_provisional_reports(
     Firings are numbered from 1 within their window and each has its own files, so a reader can
     always tell what an earlier report said. Every line says how many records it rests on.
     """
-    totals = (
-        drop_and_count_malformed(parse_lines(feed, width))
-        .groupBy(F.window("event_time", length), "era")
-        .agg(*total_columns("features", width), F.max("arrival_time").alias("last_arrival"))
-    )
+    files = _BatchFiles(feed.sparkSession, store, (store.root / _REPORTS).uri)
     fields = {"era": F.col("era"), "record_count": F.col("record_count"), **era_report_fields()}
+    sums = [F.sum("record_count").alias("record_count"), vector_sum("sums", width).alias("sums")]
 
     def fire(batch: DataFrame, commit: Commit) -> None:
-        changed = commit.upsert(_WINDOW_MEANS, batch, ["window", "era"])
-        firings = commit.append(_FIRINGS, _next_firings(changed, commit))
-        lines = labelled_lines(commit.read(_WINDOW_MEANS).join(firings, "window"), fields)
-        write_windowed(lines, f"{commit.new_folder(_REPORTS).uri}/{_PREFIX}", apart_by=["firing"])
+        totals = feature_totals(batch, [F.window("event_time", length), "era"], width)
+        changed = add_totals(commit, _WINDOW_TOTALS, totals, ["window", "era"], sums)
+        _, last_arrival = time_span(batch.dropna(subset="event_time"), "arrival_time")
+        firings = commit.append(_FIRINGS, _next_firings(changed, commit, last_arrival))
+        reports = totals_to_means(commit.read(_WINDOW_TOTALS)).join(firings, "window")
+        files.stage(commit, labelled_lines(reports, fields), apart_by=["firing"])
 
-    with small_state(feed.sparkSession):
-        return start_into_store(totals_to_means(totals), store, fire, every)
+    parsed = parse_lines(feed, width).select("event_time", "arrival_time", "era", "features", "cause")
+    return start_on_records(parsed, store, fire, every, files.publish)
 
 
 def read_provisional_reports(store: TableStore) -> DataFrame:
@@ -76,25 +180,20 @@ def read_provisional_reports(store: TableStore) -> DataFrame:
 
     ``is_early`` marks firings from before the window closed, ``is_latest`` each window's newest.
     """
-    snapshot = store.snapshot()
     firing = F.col("firing")
-    firings = snapshot.read(_FIRINGS).select(
+    firings = store.read(_FIRINGS).select(
         F.col("window.start").alias("window_start"),
         firing,
         "fired_at",
         (F.col("fired_at") < F.col("window.end")).alias("is_early"),
         (firing == F.max(firing).over(Window.partitionBy("window"))).alias("is_latest"),
     )
-    batches = (
-        read_windowed(firings.sparkSession, f"{folder.pattern}/{_PREFIX}", "firing int")
-        for folder in snapshot.folders(_REPORTS)
-    )
-    return reduce(DataFrame.unionByName, batches).join(firings, ["window_start", "firing"])
+    lines = read_windowed(firings.sparkSession, (store.root / _REPORTS).pattern, "firing int")
+    return lines.join(firings, ["window_start", "firing"])
 
 
-def _next_firings(changed: DataFrame, commit: Commit) -> DataFrame:
-    """Number a firing for each changed window, and date it by the batch's last arrival."""
-    clock = changed.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+def _next_firings(changed: DataFrame, commit: Commit, clock: Column) -> DataFrame:
+    """Number a firing for each changed window."""
     windows = changed.select("window", F.lit(0).alias("firing"))
     if commit.has(_FIRINGS):
         windows = windows.union(commit.read(_FIRINGS).select("window", "firing"))
@@ -102,9 +201,5 @@ def _next_firings(changed: DataFrame, commit: Commit) -> DataFrame:
         windows.groupBy("window")
         .agg((F.max("firing") + 1).alias("next"), (F.min("firing") == 0).alias("has_changed"))
         .where("has_changed")
-        .select(
-            "window",
-            F.col("next").alias("firing"),
-            F.timestamp_micros(F.lit(clock).cast("bigint")).alias("fired_at"),
-        )
+        .select("window", F.col("next").alias("firing"), clock.alias("fired_at"))
     )

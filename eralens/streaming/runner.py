@@ -5,34 +5,21 @@ Every job takes ``every``. With an interval such as ``"1 minute"`` it runs until
 """
 
 import logging
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eralens.operators.parsing import accepted, cause_counts
-from eralens.plans.limits import SHUFFLE_PARTITIONS, shuffle_partitions
-from eralens.storage.store import Commit, TableStore
+from eralens.operators.parsing import accepted, rejected
+from eralens.plans.workspace import cached
+from eralens.storage.store import Commit, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-PARSE_METRICS = "parsing"
+Apply = Callable[[DataFrame, Commit], object]
+Publish = Callable[[Snapshot], object]
 
-_SMALL_STATE_PARTITIONS = 4
-_SETTINGS_LOCK = threading.Lock()
-
-
-def count_malformed(parsed: DataFrame) -> DataFrame:
-    """Have every progress report of the query count the rejected lines, in all and by cause."""
-    return parsed.observe(PARSE_METRICS, F.count("cause").alias("parse_errors"), *cause_counts())
-
-
-def drop_and_count_malformed(parsed: DataFrame) -> DataFrame:
-    """Keep the accepted lines, and count the others as :func:`count_malformed` does."""
-    return accepted(count_malformed(parsed))
+_PARSE_ERRORS = "parse_errors"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -44,23 +31,26 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 def start_into_store(
     stream: DataFrame,
     store: TableStore,
-    apply: Callable[[DataFrame, Commit], object],
+    apply: Apply,
     every: str | None,
+    publish: Publish | None = None,
 ) -> StreamingQuery:
-    """Make one commit per micro-batch of new or updated rows.
+    """Make one commit per micro-batch of new or updated rows, and then ``publish`` it.
 
     A commit records its batch number. When Spark repeats a batch after a stop, a commit that was
-    already complete is not made again.
+    already complete is not made again. It is published again, so that step must be repeatable.
     """
 
     def commit_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.snapshot().stream_batch:
             # Spark saves the state of a batch only if all of its rows are consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with store.commit() as commit:
-            apply(batch, commit)
-            commit.stream_batch = batch_no
+        else:
+            with store.commit() as commit:
+                commit.stream_batch = batch_no
+                apply(batch, commit)
+        if publish:
+            publish(store.snapshot())
 
     checkpoint = store.root / "_stream"
     if store.snapshot().stream_batch >= 0 and not checkpoint.exists():
@@ -70,6 +60,33 @@ def start_into_store(
     )
 
 
+def start_on_records(
+    parsed: DataFrame,
+    store: TableStore,
+    apply: Apply,
+    every: str | None,
+    publish: Publish | None = None,
+) -> StreamingQuery:
+    """:func:`start_into_store` for parsed lines. ``apply`` gets the accepted ones, cached.
+
+    The others are counted in the same commit, so :func:`malformed_lines` is exact at all times.
+    """
+
+    def count_and_apply(batch: DataFrame, commit: Commit) -> None:
+        with cached(batch):
+            dropped = rejected(batch).count()
+            log.info("batch %s drops %s malformed lines", commit.stream_batch, dropped)
+            commit.notes[_PARSE_ERRORS] = commit.notes.get(_PARSE_ERRORS, 0) + dropped
+            apply(accepted(batch).drop("cause"), commit)
+
+    return start_into_store(parsed, store, count_and_apply, every, publish)
+
+
+def malformed_lines(store: TableStore) -> int:
+    """How many lines the store's stream has dropped, over all its batches and restarts."""
+    return store.snapshot().notes.get(_PARSE_ERRORS, 0)
+
+
 def start_upserts(
     stream: DataFrame, store: TableStore, table: str, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
@@ -77,34 +94,25 @@ def start_upserts(
     if not store.snapshot().has(table):
         with store.commit() as commit:
             commit.declare(table, stream.schema, keys)
-    with small_state(stream.sparkSession):
-        return start_into_store(
-            stream, store, lambda batch, commit: commit.upsert(table, batch, keys), every
-        )
+    return start_into_store(
+        stream, store, lambda batch, commit: commit.upsert(table, batch, keys), every
+    )
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give a query that is started in this block only a few state partitions.
+def add_totals(
+    commit: Commit, table: str, totals: DataFrame, keys: Sequence[str], sums: Sequence[Column]
+) -> DataFrame:
+    """Add a batch's totals to the stored ones with the aggregates ``sums``; return those changed."""
+    if not commit.has(table):
+        return commit.upsert(table, totals, keys)
+    with cached(totals):
+        both = totals.unionByName(commit.read(table, matching=totals.select(*keys)))
+        return commit.upsert(table, both.groupBy(*keys).agg(*sums), keys)
 
-    Spark takes their number from the session when a query first starts, and every one of them
-    writes files in every micro-batch. A number that suits the batch jobs is far too many for a
-    state of one row per era or hour.
-    """
-    with _SETTINGS_LOCK:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, _SMALL_STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
-
-def finish(query: StreamingQuery) -> int:
-    """Wait for a query to end; return the malformed lines in the progress reports Spark keeps."""
-    query.awaitTermination()
-    reports = (progress.observedMetrics.get(PARSE_METRICS) for progress in query.recentProgress)
-    parse_errors = sum(report["parse_errors"] for report in reports if report)
-    if parse_errors:
-        log.info("query %s met %s malformed lines", query.id, parse_errors)
-    return parse_errors
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query to end, and stop it if the wait is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

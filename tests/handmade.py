@@ -52,6 +52,7 @@ _SCHEMAS = {
         "window_start": _TIME,
         "window_end": _TIME,
     },
+    "events": {"event_id": _LONG, "ts": pa.timestamp("us"), "user_id": _LONG, "event_type": _TEXT},
 }
 
 HEADER = ",".join(["id,era,data_type", *(f"feature{n}" for n in range(1, 51)), "target"])
@@ -95,6 +96,7 @@ def write_handmade_tables(folder):
         "line_feed": _feed(chance),
         "keyed_scores": _scores(chance),
         "windowed_scores": _windowed_scores(chance),
+        "events": _events(chance),
     }
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir()
@@ -300,3 +302,11 @@ def _windowed_scores(chance):
         (chance.choice(ids), chance.choice(["era1", None]), chance.choice(scores), *window)
         for window in windows * 8
     ]
+
+
+def _events(chance):
+    # The first time does not exist on Europe's clocks, and the second exists twice.
+    times = [datetime(2024, 3, 31, 2, 30), datetime(2024, 10, 27, 2, 30), datetime(2024, 11, 3, 6)]
+    times += [datetime(2024, 11, 3, 5, 59, 59, 999_999), datetime(1969, 12, 31, 23), None]
+    kinds = ["view", "", None, "two\nlines"]
+    return [(1, time, chance.choice([7, None]), chance.choice(kinds)) for time in times * 4]

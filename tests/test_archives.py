@@ -12,6 +12,8 @@ from eralens.jobs.archive_means import run_archive_means
 from eralens.jobs.unpack import run_unpack
 from eralens.queries import archives, streams
 from eralens.queries import sql_parts as sql
+from eralens.sources.archives import archive_lines
+from eralens.sources.chunks import CHUNK_CHARACTERS
 from eralens.sources.tables import SCHEMAS
 from tests.handmade import START, write_empty_tables, write_table, zipped
 from tests.support import assert_same_rows, frame, grouped, put, sql_rows, written_lines
@@ -175,7 +177,7 @@ def test_means_job_reports_damaged_archives_and_dropped_lines(spark, tmp_path):
     damaged = spark.read.parquet(f"{tmp_path}/out/damaged").collect()
     assert sorted(row.archive_id for row in damaged) == [2, 3, 4]
     assert spark.read.parquet(f"{tmp_path}/out/rejected").collect() == [
-        (1, "a_data.csv", 2, "broken", "too_few_fields", 1)
+        (1, "a_data.csv", 2, "broken", "too_few_fields", 1, 2, "missing", None)
     ]
 
 
@@ -186,3 +188,15 @@ def test_a_repeated_task_leaves_one_complete_folder(spark, tmp_path):
     files = sorted(path.name for path in (tmp_path / "current").rglob("*") if path.is_file())
     assert files == ["_FETCH", "a_data.csv"]
     assert not list((tmp_path / "staging").iterdir())
+
+
+def test_line_endings_and_wide_characters_on_chunk_borders(spark):
+    heads = {f"{gap}_data.csv": "x" * (CHUNK_CHARACTERS - gap) + "é" for gap in range(5)}
+    content = zipped([(name, f"{head}\r\n\rlast") for name, head in heads.items()])
+    fetch = frame(spark, [(1, 1, "a.zip", START, content)], SCHEMAS["dataset_archives"])
+    expected = [
+        (1, name, number, line)
+        for name, head in heads.items()
+        for number, line in enumerate([head, "", "last"], 1)
+    ]
+    assert sorted(archive_lines(fetch).collect()) == expected

@@ -18,6 +18,31 @@ def test_main_job(tmp_path, capsys):
     assert written_lines(tmp_path / "out") == ["train,1.5"]
 
 
+def test_files_that_spark_would_skip_or_alter_are_read_unchanged(tmp_path):
+    names = ["_data.csv", ".d_data.csv", "_old/x_data.csv", "10:30_data.csv", "plain [1]_data.csv"]
+    ids = {name: name for name in names} | {"marked_data.csv": "\N{BOM}first"}
+    for name, record_id in ids.items():
+        put(tmp_path / "in" / name, f"{record_id},e,t,1")
+    options = ["--input", f"{tmp_path}/in/**/*_data.csv", "--features", "1", "--output"]
+    main(["era-means", "--key", "id", *options, f"{tmp_path}/out"])
+    assert written_lines(tmp_path / "out") == sorted(f"{one},1.0" for one in ids.values())
+    with pytest.raises(SystemExit, match="rename these files.*_old/x_data.csv"):
+        main(["stream-era-means", *options, f"{tmp_path}/stream"])
+    with pytest.raises(SystemExit, match="10:30_data.csv"):
+        main(["era-means", "--input", f"{tmp_path}/in/*.csv", "--output", f"{tmp_path}/flat"])
+
+
+def test_unpacking_reports_empty_files_and_keeps_equal_names_apart(spark, tmp_path):
+    for folder in ("r1", "r 2"):
+        put(tmp_path / "in" / folder / "empty.zip")
+        (tmp_path / "in" / folder / "set.zip").write_bytes(zipped([("a_data.csv", folder)]))
+    main(["unpack", "--input", f"{tmp_path}/in/*/*.zip", "--output", f"{tmp_path}/out"])
+    for folder in ("r1", "r 2"):
+        assert (tmp_path / f"out/current/{folder}%2Fset.zip/a_data.csv").read_text() == folder
+    damaged = spark.read.parquet(f"{tmp_path}/out/damaged").collect()
+    assert sorted(row.archive_path for row in damaged) == ["r 2/empty.zip", "r1/empty.zip"]
+
+
 def test_no_start_without_an_output_path(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["era-means", "--input", "anything"])
@@ -53,7 +78,7 @@ def test_a_ready_made_query_is_written_as_a_table(spark, handmade_tables, tmp_pa
         ("stream-error-rate --input {feed}", "hourly_parse_errors"),
         ("stream-drift --input {feed} --baseline {records}", "daily_drift"),
         ("era-report --input {records}", None),
-        ("stream-windows --input {feed} --fields id features", None),
+        ("stream-windows --input {feed} --fields id features --shards 1", None),
     ],
 )
 def test_jobs_on_tables(spark, handmade_tables, tmp_path, command, table):

@@ -60,9 +60,9 @@ def test_main_job_writes_means_and_reports_each_dropped_line(spark, tmp_path):
     assert written_lines(tmp_path / "out") == [",NaN,2.5E-4", "e1,0.5,1.5"]
     report = spark.read.parquet(f"{tmp_path}/out.rejected").collect()
     assert sorted((row.file_path[-10:], *row[1:]) for row in report) == [
-        ("a_data.csv", "", "too_few_fields", 1),
-        ("a_data.csv", "id,era,data_type,f,g", "bad_feature", 1),
-        ("b_data.csv", "c,e1,t,9,9,1.0", "bad_target", 2),
+        ("a_data.csv", "", "too_few_fields", 1, 2, "missing", None),
+        ("a_data.csv", "id,era,data_type,f,g", "bad_feature", 1, 4, "not_a_number", "f"),
+        ("b_data.csv", "c,e1,t,9,9,1.0", "bad_target", 2, 6, "not_an_integer", "1.0"),
     ]
 
 
@@ -114,7 +114,7 @@ def test_loading_a_file_again_replaces_its_rows_in_both_tables(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
 
     def load(pattern):
-        record_load.load_files(read_lines(spark, f"{tmp_path}/{pattern}"), store, width=1)
+        record_load.run_load(spark, f"{tmp_path}/{pattern}", store, width=1)
         return sorted(row[1:] for row in record_load.control_totals(store).collect())
 
     put(tmp_path / "a.csv", "a1,e,t,1,0", "a2,e,t,Infinity", "broken a")
@@ -129,6 +129,9 @@ def test_loading_a_file_again_replaces_its_rows_in_both_tables(spark, tmp_path):
         (" broken b", f"file:{tmp_path}/b.csv", "too_few_fields")
     ]
 
+    put(tmp_path / "b.csv")
+    assert load("b.csv") == [(1, 0, 0, 3.0)]
+
 
 def test_restoring_refuses_a_folder_that_holds_other_files(spark, tmp_path):
     put(tmp_path / "keep.txt", "earlier content")

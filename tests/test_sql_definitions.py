@@ -10,6 +10,7 @@ from eralens.queries import (
     means,
     models,
     releases,
+    repairs,
     statistics,
     streams,
     text,
@@ -77,11 +78,15 @@ DEFINITIONS = {
     streams.stream_latest_records: streams.LATEST_MESSAGES_SQL,
     streams.stream_baseline_drift: streams.DAILY_DRIFT_SQL,
     streams.stream_target_arrival: streams.TARGET_MATCHES_SQL,
+    streams.session_window_report: streams.SESSION_REPORTS_SQL,
+    repairs.record_repair_job: repairs.REPAIRED_RECORDS_SQL,
+    lines.rejected_field_report: lines.FAILING_FIELDS_SQL,
 }
 
 SHARDED_DEFINITIONS = {
     text.windowed_text_sink: text.WINDOWED_SCORE_LINES_SQL,
     streams.windowed_stream_sink: streams.WINDOWED_RECORD_LINES_SQL,
+    streams.sliding_event_sink: streams.SLIDING_EVENT_LINES_SQL,
 }
 
 pytestmark = pytest.mark.parametrize("source", ["handmade_tables", "sample_tables"])

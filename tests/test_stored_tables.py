@@ -67,6 +67,25 @@ def test_changes_are_folded_into_the_base_once_they_outweigh_it(store, pairs):
     assert contents(store.read("t")) == [("a", 2), ("b", 1), ("c", 3)]
 
 
+def test_small_commits_leave_the_base_alone_and_few_folders(spark, store, pairs):
+    base = spark.range(0, 100_000, 1, 1).selectExpr("string(id) AS key", "hash(id) AS value")
+    with store.commit() as commit:
+        commit.upsert("t", base, ["key"])
+    (first,) = store.snapshot().folders("t")
+    for number in range(70):
+        with store.commit() as commit:
+            gone = pairs((str(number), 0)).select("key")
+            commit.upsert("t", pairs(("newest", number)), ["key"], remove=gone)
+            if number < 20:
+                commit.append("log", pairs(("entry", number)))
+    snapshot = store.snapshot()
+    assert snapshot.folders("t")[0].uri == first.uri
+    assert max(len(snapshot.folders(name)) for name in ("t", "log")) <= 16
+    assert store.read("t").count() == 100_000 - 70 + 1
+    assert contents(store.read("t").where("key = 'newest'")) == [("newest", 69)]
+    assert sorted(row.value for row in store.read("log").collect()) == list(range(20))
+
+
 def test_a_table_that_was_never_written_is_named_in_the_error(store):
     with pytest.raises(LookupError, match="no table named 'means'"):
         store.read("means")

@@ -3,15 +3,20 @@
 The malformed lines are made up for the tests.
 """
 
+import os
 import re
 import shutil
+import time
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eralens.jobs.training import training_records
 from eralens.jobs.upserts import LATEST
+from eralens.models.logistic import fit_linear
 from eralens.operators.means import mean_rows
 from eralens.queries import sql_parts as sql
 from eralens.queries import streams, text
@@ -20,8 +25,8 @@ from eralens.sources.restore import replay_feed
 from eralens.sources.tables import read_table, stream_files
 from eralens.sources.text import stream_lines
 from eralens.storage.store import TableStore
-from eralens.streaming import ingest, means, monitors, records, reports
-from eralens.streaming.runner import finish
+from eralens.streaming import ingest, means, monitors, records, reports, scoring, sessions
+from eralens.streaming.runner import finish, malformed_lines
 from tests.handmade import START, write_table
 from tests.support import assert_same_rows, grouped, put, rows_of, sql_rows
 
@@ -44,23 +49,28 @@ def store(spark, output):
 
 
 @pytest.fixture
-def run_in_installments(spark, handmade_tables, tmp_path):
-    """Run a job once for each file of a table; return the malformed lines that each run counted."""
+def run_in_installments(spark, settings, handmade_tables, tmp_path):
+    """Run a job once for each file of a table. Each file is dated 30 days before the last one."""
 
     def run(start, table="line_feed"):
         landing = tmp_path / "landing"
         landing.mkdir()
-        counts = []
         for number, part in enumerate(sorted(Path(handmade_tables, f"{table}.parquet").iterdir())):
             if number == 2:
                 forget_last_batch(tmp_path)
-            shutil.copy(part, landing)
-            counts.append(finish(start(stream_files(spark, str(landing), table))))
-        return counts
+            date = time.time() - timedelta(days=30 * number).total_seconds()
+            os.utime(shutil.copy(part, landing), (date, date))
+            with settings({"spark.sql.streaming.numRecentProgressUpdates": 2}):
+                finish(start(stream_files(spark, str(landing), table)))
 
     return run
 
 
+@pytest.fixture
+def malformed_in_feed(handmade_tables):
+    return sql_rows(handmade_tables, f"SELECT count(cause) n FROM {sql.parsed('line_feed')}")[0]["n"]
+
+
 @pytest.fixture
 def assert_matches(handmade_tables):
     def check(result, statement):
@@ -80,12 +90,6 @@ def test_each_message_is_stored_once(spark, run_in_installments, assert_matches,
     )
 
 
-def test_a_long_horizon_drops_the_same_copies(spark, run_in_installments, assert_matches, output):
-    run_in_installments(lambda feed: ingest.ingest_messages(feed, output, horizon="30 days"))
-    stored = ingest.read_ingested(spark, output, ingest.MESSAGE_TABLES)
-    assert_matches(stored, streams.INGESTED_MESSAGES_SQL)
-
-
 def test_each_archive_is_loaded_once(spark, handmade_tables, run_in_installments, output):
     run_in_installments(lambda rows: ingest.ingest_archives(rows, output), "dataset_archives")
     report = ingest.archive_load_report(ingest.read_ingested(spark, output, ingest.ARCHIVE_TABLES))
@@ -114,14 +118,56 @@ def test_daily_means_and_late_messages_survive(run_in_installments, assert_match
     )
 
 
-def test_no_older_version_comes_back(run_in_installments, assert_matches, store):
+def test_no_older_version_comes_back(run_in_installments, assert_matches, store, malformed_in_feed):
     run_in_installments(lambda feed: records.follow_latest_records(feed, store))
     assert_matches(store.read(LATEST), streams.LATEST_MESSAGES_SQL)
+    assert malformed_lines(store) == malformed_in_feed
+
+
+def test_no_report_of_a_replaced_session_is_left(spark, run_in_installments, assert_matches, output):
+    run_in_installments(lambda feed: reports.write_session_reports(feed, output))
+    assert_matches(reports.read_session_reports(spark, output), streams.SESSION_REPORTS_SQL)
+    assert any(Path(f"{output}.checkpoint/replaced").iterdir())
+
+
+def test_the_saved_model_scores_each_message_once(spark, handmade_tables, run_in_installments, store):
+    stored = read_table(spark, handmade_tables, "feature_records")
+    training = iter([stored, stored.limit(0), stored.limit(0)])
+    run_in_installments(lambda feed: scoring.monitor_model(feed, store, next(training)))
+
+    model = fit_linear(training_records(stored))
+    share = training_records(stored).where("target in (0, 1)").agg(F.avg("target")).first()[0]
+    messages = f"""SELECT DISTINCT message_id, features, target, {sql.window_start("arrival_time", 24)} d
+                   FROM {sql.accepted("line_feed")} WHERE {sql.FINITE}"""
+
+    def scores(day, rows):
+        odds = np.array([row["features"] for row in rows]) @ model.weights + model.intercept
+        known = [(x, row["target"]) for x, row in zip(odds, rows) if row["target"] in (0, 1)]
+        losses = [(np.logaddexp(0, x * (1 - 2 * y)), -np.log(abs(1 - y - share))) for x, y in known]
+        loss, guessing = np.mean(losses, axis=0).tolist() if known else (None, None)
+        chance = float(np.exp(-np.logaddexp(0, -odds)).mean())
+        return dict(zip(result.columns, (day, len(rows), chance, len(known), loss, guessing)))
+
+    result, days = scoring.daily_scores(store), grouped(sql_rows(handmade_tables, messages), "d")
+    assert_same_rows(result, [scores(day, rows) for day, rows in days.items()])
+    assert store.read(scoring.SCORED_MESSAGES).count() == sum(map(len, days.values()))
+
+
+def test_a_target_is_awaited_for_exactly_72_hours(spark, store, tmp_path):
+    limit = START + timedelta(hours=72)
+    messages = [(START, "a,e,t,1"), (limit, "a,e,t,1,0"), (START, "b,e,t,1")]
+    messages.append((limit + timedelta(microseconds=1), "b,e,t,1,1"))
+    rows = [(number, 1, sent, sent, line) for number, (sent, line) in enumerate(messages)]
+    write_table(tmp_path / "feed.parquet", "line_feed", rows)
+    feed = stream_files(spark, f"{tmp_path}/*.parquet", "line_feed")
+    finish(records.follow_target_arrivals(feed, store, width=1))
+    matches = sorted(store.read(records.TARGET_MATCHES).collect())
+    assert matches == [(0, "a", 1, 0, 72 * 3_600_000), (2, "b", None, None, None)]
 
 
 def test_sessions_survive(run_in_installments, assert_matches, store):
-    run_in_installments(lambda feed: records.follow_sender_sessions(feed, store))
-    assert_matches(records.sender_sessions(store), streams.SENDER_SESSIONS_SQL)
+    run_in_installments(lambda feed: sessions.follow_sender_sessions(feed, store))
+    assert_matches(sessions.sender_sessions(store), streams.SENDER_SESSIONS_SQL)
 
 
 def test_waiting_records_survive(run_in_installments, assert_matches, store):
@@ -133,29 +179,27 @@ def test_batches_in_arrival_order_reach_back_far_enough(spark, sample_tables, tm
     landing = str(tmp_path / "landing")
     assert list(replay_feed(read_table(spark, sample_tables, "line_feed"), landing, 6))[-1] == 6
     feed = stream_files(spark, landing, "line_feed", batch_bytes=1)
-    sessions, matches = (TableStore(spark, str(tmp_path / name)) for name in ("s", "m"))
-    session_query = records.follow_sender_sessions(feed, sessions)
+    spans, matches = (TableStore(spark, str(tmp_path / name)) for name in ("s", "m"))
+    session_query = sessions.follow_sender_sessions(feed, spans)
     finish(records.follow_target_arrivals(feed, matches))
     finish(session_query)
 
-    assert sessions.snapshot().stream_batch >= 5
+    assert spans.snapshot().stream_batch >= 5
     expected = sql_rows(sample_tables, streams.SENDER_SESSIONS_SQL)
-    assert_same_rows(records.sender_sessions(sessions), expected)
+    assert_same_rows(sessions.sender_sessions(spans), expected)
     expected = sql_rows(sample_tables, streams.TARGET_MATCHES_SQL)
     assert_same_rows(matches.read(records.TARGET_MATCHES), expected)
 
 
 def test_no_windowed_line_is_lost_or_repeated(
-    spark, handmade_tables, run_in_installments, assert_matches, output
+    spark, run_in_installments, assert_matches, output, malformed_in_feed
 ):
     fields = {name: F.col(name) for name in ("id", "era", "target")}
-    counts = run_in_installments(
+    run_in_installments(
         lambda feed: reports.write_windowed_records(feed, output, fields, "6 hours")
     )
     assert_matches(read_windowed(spark, output), streams.WINDOWED_RECORD_LINES_SQL)
-    malformed = f"SELECT count(cause) AS n FROM {sql.parsed('line_feed')}"
-    (counted,) = sql_rows(handmade_tables, malformed)
-    assert sum(counts) == counted["n"]
+    assert malformed_lines(reports.progress_store(spark, output)) == malformed_in_feed
 
 
 def latest_reports(firings):
@@ -193,9 +237,9 @@ def test_a_late_row_joins_two_stored_sessions(spark, store, tmp_path):
         rows = [(m, 1, START + timedelta(minutes=m), START, f"a,e,t,{m}") for m in minutes]
         write_table(tmp_path / f"{name}.parquet", "line_feed", rows)
         feed = stream_files(spark, f"{tmp_path}/*.parquet", "line_feed")
-        finish(records.follow_sender_sessions(feed, store, width=1))
-        sessions = records.sender_sessions(store).collect()
-        return sorted((row.means[0], row.record_count) for row in sessions)
+        finish(sessions.follow_sender_sessions(feed, store, width=1))
+        stored = sessions.sender_sessions(store).collect()
+        return sorted((row.means[0], row.record_count) for row in stored)
 
     assert deliver("early", 10, 50, 80) == [(10, 1), (50, 1), (80, 1)]
     assert deliver("late", 30, 2) == [(23, 4), (80, 1)]

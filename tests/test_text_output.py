@@ -124,7 +124,7 @@ def test_a_window_has_one_file_per_shard_under_its_label(events, tmp_path, endin
     write_labelled(rows, f"{tmp_path}/out{ending}", {"n": F.col("number")}, windowed=True)
     label = f"window_label={prefix}-2024-11-01 17:00:00.000-2024-11-02 17:00:00.000"
     folders = sorted(unquote("/".join(path.parts[-3:-1])) for path in data_files(tmp_path))
-    assert folders == [f"{label}/shard={shard}" for shard in range(3)]
+    assert folders == [f"{label}/shard={shard}-of-3" for shard in range(3)]
     assert not list(tmp_path.rglob("_temporary"))
 
 
@@ -139,3 +139,24 @@ def test_copies_of_one_line_are_spread_over_the_shards(spark, tmp_path):
     copies = spark.range(0, 120, 1, 12).select(F.window(F.lit(START), "1 day"))
     write_windowed(copies.withColumn("line", F.lit("the same")), str(tmp_path / "out"))
     assert len(data_files(tmp_path)) == 3
+
+
+@pytest.mark.parametrize("kind", ["plain", "session"])
+def test_the_labelled_sink_takes_a_stream(spark, events, tmp_path, kind):
+    far_later = events.limit(1).withColumn("time", F.lit(START + timedelta(days=9)))
+    events.union(far_later).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(events.schema).parquet(str(tmp_path / "in"))
+
+    def write(rows, name):
+        if kind == "session":
+            window = F.session_window("time", "16 minutes").alias("window")
+            rows = rows.groupBy(window, F.col("number") < 0).agg(F.sum("number").alias("number"))
+        fields = {"n": F.col("number")}
+        return write_labelled(rows, f"{tmp_path}/{name}/out", fields, windowed=kind == "session")
+
+    write(stream.withWatermark("time", "1 day"), "stream").awaitTermination()
+    # The session of the last row is still open, so the stream holds it back.
+    write(events if kind == "session" else events.union(far_later), "batch")
+    written = [spark.read.text(f"{tmp_path}/{name}/out").drop("shard") for name in ("stream", "batch")]
+    assert not written[0].isEmpty()
+    assert_same_rows(*written)
