@@ -17,7 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eralens.llm.batches import SLICE_BYTES, list_array, packs, text_slices
 from eralens.llm.corpus import texts
@@ -26,6 +26,10 @@ from eralens.llm.pieces import Splitter
 # A task forgets what it has worked out for pieces, or for pairs, when it has this many.
 _REMEMBERED = 400_000
 
+_DECODED = "doc_id long, ids array<int>, text string"
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -157,8 +161,29 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The string of a special token becomes that token; none is added. A null or empty text has no
     ids. Every row is encoded by itself, so null ids, repeated rows and empty tables pass through.
     """
+    step = _encoding(docs.sparkSession, vocabulary)
+    return texts(docs).mapInArrow(step, "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
+
+    Null and unknown ids are skipped, a null list is an empty text, and bytes that are not UTF-8
+    become U+FFFD.
+    """
+    rows = encoded.select(encoded["doc_id"].cast("long"), encoded["ids"].cast("array<int>"))
+    return rows.mapInArrow(_decoding(rows.sparkSession, vocabulary), _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode` after :func:`encode`, with one Python worker per task in place of two."""
+    to_ids, to_text = (step(docs.sparkSession, vocabulary) for step in (_encoding, _decoding))
+    return texts(docs).mapInArrow(lambda parts: to_text(to_ids(parts)), _DECODED)
+
+
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Step:
     splitter = Splitter(vocabulary.special_ids)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, splitter))
+    shared = spark.sparkContext.broadcast((vocabulary, splitter))
 
     def encode_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, split = _piece_encoder(shared.value[0]), shared.value[1].split
@@ -171,16 +196,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             lists = list_array(ids, np.diff(np.frombuffer(offsets, np.int32)[bounds]) // 4)
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": lists})
 
-    return texts(docs).mapInArrow(encode_parts, "doc_id long, ids array<int>")
+    return encode_parts
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
-
-    Null and unknown ids are skipped, a null list is an empty text, and bytes that are not UTF-8
-    become U+FFFD.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
+def _decoding(spark: SparkSession, vocabulary: Vocabulary) -> Step:
+    shared = spark.sparkContext.broadcast(vocabulary.token_bytes)
 
     def decode_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, unknown = pa.array([*shared.value, b""], pa.binary()), len(shared.value)
@@ -194,5 +214,4 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 decoded = [data.decode(errors="replace") for data in joined]
                 yield rows.append_column("text", pa.array(decoded, pa.string()))
 
-    rows = encoded.select(encoded["doc_id"].cast("long"), encoded["ids"].cast("array<int>"))
-    return rows.mapInArrow(decode_parts, "doc_id long, ids array<int>, text string")
+    return decode_parts

@@ -96,8 +96,7 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, tables), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(read_corpus_table(spark, tables), bpe.load_vocabulary())
     return decoded.select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
