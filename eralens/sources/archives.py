@@ -13,7 +13,6 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -126,7 +125,7 @@ def archive_contents(archives: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         if damage := find_damage(archive["zip_bytes"]):
             log.warning("skipping damaged archive %s: %s", archive["archive_id"], damage)
             return [(None, None, None, 0, damage)]
-        return _read_sound_archive(io.BytesIO(archive["zip_bytes"]))
+        return _read_sound_archive(archive["zip_bytes"])
 
     return _map_archives(archives.select("archive_id", *keep, "zip_bytes"), read)
 
@@ -139,14 +138,14 @@ def archive_lines(archives: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def sound_fetch_lines(fetches: DataFrame, folder: str) -> DataFrame:
     """:func:`archive_lines` for fetches that have passed the check; their columns pass through.
 
-    Tasks open ``<folder>/<archive_id>.zip`` of just these fetches, and read only the data files.
+    Tasks open ``<folder>/<archive_id>.zip`` of just these fetches, and inflate only the data files.
     """
     uri = Location(fetches.sparkSession, folder).uri
 
     def read(fetch: dict) -> Iterator[tuple]:
         files, path = open_file_system(f"{uri}/{fetch['archive_id']}.zip")
         with files.open_input_file(path) as source:
-            yield from _read_sound_archive(source)
+            return _read_sound_archive(source.read())
 
     spread = fetches.repartition(shuffle_partitions(fetches.sparkSession), "archive_id")
     return _only_lines(_map_archives(spread, read))
@@ -177,9 +176,9 @@ def _map_archives(archives: DataFrame, read: Callable[[dict], Iterable[tuple]])
     return split_chunks(archives.mapInArrow(run, StructType(carried.fields + contents.fields)))
 
 
-def _read_sound_archive(source: BinaryIO) -> Iterator[tuple]:
+def _read_sound_archive(content: bytes) -> Iterator[tuple]:
     """The summary row, and then the chunks of the data files."""
-    with zipfile.ZipFile(source) as archive:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
         names = [
             name
             for name in archive.namelist()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from eralens.jobs.training import load_model, run_linear_fit, run_predictions
+from eralens.jobs.training import load_model, run_linear_fit, run_model_selection, run_predictions
 from eralens.models.discriminant import split_shift
 from eralens.models.forests import fit_forest, permutation_importance, tree_arrays
 from eralens.models.logistic import fit_linear, probability, walk_forward
@@ -163,6 +163,39 @@ def test_era_weights_survive_a_record_that_is_huge_in_every_feature(spark):
     assert_same_rows(result, ridge_rows("e", points, targets), tolerance=1e-8)
 
 
+def sparse_fit(points, targets, penalty):
+    """Proximal gradient descent with momentum."""
+    rows = design(points)
+    coefficients = before = np.zeros(rows.shape[1])
+    for _ in range(3000):
+        ahead, before = coefficients + 0.95 * (coefficients - before), coefficients
+        coefficients = ahead - (1 / (1 + np.exp(-rows @ ahead)) - targets) @ rows / len(rows)
+        weights = coefficients[:-1]
+        weights[:] = np.sign(weights) * np.maximum(abs(weights) - penalty, 0) / (1 + 2 * penalty)
+    return coefficients
+
+
+def test_model_selection_equals_plain_cross_validation(spark, tmp_path):
+    chance = np.random.default_rng(5)
+    points = chance.normal(size=(140, 6)) * [1, 1, 1, 1, 0.1, 0] + chance.normal(size=(140, 1)) / 9
+    targets = (points[:, 0] - points[:, 1] + 2 * chance.normal(size=140) > 0).astype(int)
+    eras = dict(zip(["B", "a", "era10", "era2", "z", "é", "😀"], np.split(points, 7)))
+    records = records_frame(spark, eras, targets).withColumn("data_type", F.lit("train"))
+    rows = run_model_selection(records, str(tmp_path / "out"), width=6).collect()
+
+    folds = np.arange(140) // 20 % 5 == np.arange(5)[:, None]
+    for row in rows:
+        fits = [sparse_fit(points[~out], targets[~out], row.penalty) for out in folds]
+        losses = [out.mean() * log_loss(points[out], targets[out], w) for out, w in zip(folds, fits)]
+        assert (row.record_count, row.cv_log_loss) == (140, pytest.approx(sum(losses), abs=1e-5))
+    best = min(rows, key=lambda row: row.cv_log_loss)
+    assert [row for row in rows if row.chosen or row.weights] == [best] and len(rows) == 5
+    expected = sparse_fit(points, targets, best.penalty)
+    assert [*best.weights, best.intercept] == pytest.approx(expected, abs=1e-4)
+    assert 0.0 in best.weights
+    assert load_model(spark, str(tmp_path / "out")).weights == best.weights
+
+
 def test_importance_finds_features_that_matter_only_together(spark):
     points = np.random.default_rng(7).random((3000, 5))
     targets = ((points[:, 1] > 0.5) ^ (points[:, 3] > 0.4)).astype(int)
