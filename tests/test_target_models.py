@@ -178,6 +178,8 @@ def sparse_fit(points, targets, penalty):
 def test_model_selection_equals_plain_cross_validation(spark, tmp_path):
     chance = np.random.default_rng(5)
     points = chance.normal(size=(140, 6)) * [1, 1, 1, 1, 0.1, 0] + chance.normal(size=(140, 1)) / 9
+    # This feature is too faint to be worth any of the penalties.
+    points[:, 5] /= 1000
     targets = (points[:, 0] - points[:, 1] + 2 * chance.normal(size=140) > 0).astype(int)
     eras = dict(zip(["B", "a", "era10", "era2", "z", "é", "😀"], np.split(points, 7)))
     records = records_frame(spark, eras, targets).withColumn("data_type", F.lit("train"))
