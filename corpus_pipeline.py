@@ -50,8 +50,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, the decoded ``text`` and ``n_tokens`` of every row; null is empty."""
-    vocabulary = bpe.load_vocabulary()
-    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    tokens = bpe.encode_and_decode(docs, bpe.load_vocabulary())
     return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
