@@ -16,6 +16,14 @@ from eralens.llm.language import fit_language_model, keep_identified
 from eralens.llm.personal_data import fit_span_classifier, mask_personal_data
 from eralens.plans.workspace import written
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size: executors keep their batch buffers between stages."""
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, set ``lang``, and drop those without a clear language.
@@ -23,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go. A null ``lang`` is filled in, unless no row has one;
     then no language is known and every row goes. Repeated rows are all kept.
     """
+    _use_small_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_identified(docs, fit_language_model(docs))
 
@@ -32,11 +41,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null id counts as the greatest. Null and blank texts are duplicates of nothing, and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text holds an item of ``benchmark``. Nulls and clean repeats stay."""
+    _use_small_batches(spark)
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
 
@@ -50,6 +61,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, the decoded ``text`` and ``n_tokens`` of every row; null is empty."""
+    _use_small_batches(spark)
     tokens = bpe.encode_and_decode(docs, bpe.load_vocabulary())
     return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
