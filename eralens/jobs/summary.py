@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eralens.operators.means import total_columns, totals_to_means
-from eralens.operators.parsing import with_failing_field
-from eralens.plans.workspace import settled
+from eralens.operators.parsing import QUARANTINE, RECORDS, with_failing_field
+from eralens.plans.workspace import written
 from eralens.schema import CAUSES, FEATURE_COUNT
 
 log = logging.getLogger(__name__)
@@ -39,12 +39,15 @@ def summarize_lines(
 
     Rejected lines travel through the aggregation as groups of their own, with the ``origin``
     columns that say where they stood. The input is therefore neither cached nor parsed twice.
+    The result is written in two parts, so that the few means are read without the many rejects.
     """
     reject = F.when(F.col("cause").isNotNull(), F.struct(*origin, "line_text", "cause"))
     grouped = parsed.groupBy(*keys, reject.alias("reject"))
-    groups = settled(grouped.agg(*total_columns("features", width), F.count("*").alias("copies")))
-    is_rejected = F.col("reject").isNotNull()
+    groups = grouped.agg(*total_columns("features", width), F.count("*").alias("copies"))
+    part = F.when(F.col("reject").isNull(), RECORDS).otherwise(QUARANTINE)
+    groups = written(groups.withColumn("part", part), "part")
+    is_rejected = F.col("part") == QUARANTINE
     return LineSummary(
-        means=totals_to_means(groups.where(~is_rejected).drop("reject", "copies")),
+        means=totals_to_means(groups.where(~is_rejected).drop("reject", "copies", "part")),
         rejected=with_failing_field(groups.where(is_rejected).select("reject.*", "copies"), width),
     )

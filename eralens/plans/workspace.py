@@ -35,14 +35,15 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`settled`, for the state that a loop carries from pass to pass.
 
     A checkpoint keeps the planner's size estimate, and joins multiply estimates. After twenty
     passes that number has millions of digits and planning stalls. A table has its true size.
+    A filter on the column ``partition_by`` reads only its own part of the table.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eralens.jobs import summary
 from eralens.jobs.era_means import run_era_means
+from eralens.operators.parsing import parse_lines
 from eralens.operators.sampling import sample_eras
 from eralens.plans import matrices
 from eralens.plans.joins import as_lookup
@@ -17,7 +19,7 @@ from eralens.plans.workspace import scratch_folder, shared_folder, written
 from eralens.queries import cogroups, fields, means, statistics
 from eralens.queries.inputs import stored_era_records
 from eralens.storage.locations import Location
-from tests.support import physical_plan, put
+from tests.support import frame, physical_plan, put
 
 STATIC = {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}
 
@@ -44,14 +46,14 @@ def test_era_means_take_one_scan_one_split_and_one_shuffle_in_generated_code(pla
 def test_the_main_job_reads_and_shuffles_its_lines_once(spark, settings, tmp_path, monkeypatch):
     plans = []
 
-    def recorded(rows, settle=summary.settled):
+    def recorded(rows, partition_by, write=summary.written):
         plans.append(physical_plan(rows))
-        done = settle(rows)
+        done = write(rows, partition_by)
         # Any later scan of the input would now fail.
         (tmp_path / "a_data.csv").unlink()
         return done
 
-    monkeypatch.setattr(summary, "settled", recorded)
+    monkeypatch.setattr(summary, "written", recorded)
     put(tmp_path / "a_data.csv", "a,e,t" + ",1" * 50, "short")
     with settings(STATIC):
         assert run_era_means(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out") == 1
@@ -60,6 +62,15 @@ def test_the_main_job_reads_and_shuffles_its_lines_once(spark, settings, tmp_pat
     assert [plan.count(part) for part in parts] == [1, 1, 1, 0, 0, 0]
 
 
+def test_the_means_are_read_without_the_rejected_lines(spark):
+    lines = frame(spark, [("a,e,t,1",), ("b,e,t,2",), ("short",)], "line_text string")
+    result = summary.summarize_lines(parse_lines(lines, 1), ["era"], [], 1)
+    (rejects,) = [uri for uri in result.rejected.inputFiles() if "quarantine" in uri]
+    # This damage is made up for the test: opening the file would now fail.
+    Path(rejects.removeprefix("file://")).write_bytes(b"not Parquet")
+    assert result.means.collect() == [("e", 2, [1.5])]
+
+
 def test_sampling_shuffles_no_record(plan_of):
     plan = plan_of(lambda spark, tables: sample_eras(stored_era_records(spark, tables)))
     assert "Exchange hashpartitioning" not in plan
