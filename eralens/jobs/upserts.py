@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eralens.functions.records import has_id
 from eralens.operators.projection import by_feature, era_records
 from eralens.operators.versions import latest_per_key, newer_than, record_versions
+from eralens.plans.workspace import written
 from eralens.schema import FEATURE_COUNT
 from eralens.storage.store import Commit, TableStore
 
@@ -27,13 +28,9 @@ _RECORD_VERSION = ("release_id", "row_id")
 _BAND_BITS = 10
 
 
-def upsert_newest(commit: Commit, table: str, rows: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Insert the new ids and update those with a greater version; return the rows that won."""
-    winners = latest_per_key(rows, ["id"], version)
-    if commit.has(table):
-        stored = commit.read(table, matching=rows.select("id"))
-        winners = newer_than(winners, stored, "id", version)
-    return commit.upsert(table, winners, ["id"])
+def upsert_newest(commit: Commit, table: str, rows: DataFrame, version: Sequence[str]) -> None:
+    """Insert the new ids and update those with a greater version, at the cost of the batch alone."""
+    commit.add_versions(table, latest_per_key(rows, ["id"], version), ["id"], version)
 
 
 def merge_latest(store: TableStore, batch: DataFrame) -> None:
@@ -53,10 +50,15 @@ def refresh_era_means(store: TableStore, batch: DataFrame, width: int = FEATURE_
     rows = rows.select("id", *_RECORD_VERSION, "era", "features")
     before = store.snapshot()
     with store.commit() as commit:
-        winners = upsert_newest(commit, COUNTED, rows, _RECORD_VERSION)
+        winners = latest_per_key(rows, ["id"], _RECORD_VERSION)
+        if before.has(COUNTED):
+            # The one scan of the stored records serves both to pick winners and to take losers out.
+            known = written(before.read(COUNTED, matching=rows.select("id")))
+            winners = newer_than(winners, known, "id", _RECORD_VERSION)
+        winners = commit.upsert(COUNTED, winners, ["id"])
         changes = _contributions(winners, +1)
-        if before.has(ERA_MEANS):
-            replaced = before.read(COUNTED, matching=winners.select("id"))
+        if before.has(COUNTED):
+            replaced = known.join(winners, "id", "left_semi")
             stored = before.read(ERA_MEANS).select("era", "feature_index", F.inline("bands"))
             changes = changes.unionByName(_contributions(replaced, -1)).unionByName(stored)
         commit.replace(ERA_MEANS, _banded_means(changes))

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,11 @@ class _Table:
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     folders: dict[str, int] = field(default_factory=dict)
+    version: list[str] = field(default_factory=list)
+
+    def rank(self) -> Column:
+        """What decides among a key's rows: the last commit, or the first with the top version."""
+        return F.struct(*self.version, -F.col(_COMMIT_NO)) if self.version else F.col(_COMMIT_NO)
 
     def due_for_merging(self) -> list[str]:
         """The folders from the oldest one that the later ones outweigh, once there are too many.
@@ -68,33 +73,49 @@ class Snapshot:
         """The folders that make up a table, oldest first."""
         return [self._root / f"{name}/{folder}" for folder in self._table(name).folders]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str, matching: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
         """The rows of a table, or only those that agree with a row of ``matching``.
 
         ``matching`` is applied at the scan, so looking up a batch does not shuffle the table. Its
-        columns must be keys or follow from the keys.
+        columns must be keys or follow from the keys. ``within`` picks the partitions to scan. Where
+        it holds for a row, it must also hold for any row that replaces or removes that one.
         """
         table = self._table(name)
         if not table.folders:
             return self._spark.createDataFrame([], StructType.fromJson(table.schema))
         wanted = None if matching is None else as_lookup(matching.distinct())
-        return self._visible(name, self._newest_rows(name, list(table.folders), wanted))
+        return self._visible(name, self._newest_rows(name, list(table.folders), wanted, within))
 
-    def _newest_rows(self, name: str, folders: list[str], wanted: DataFrame | None) -> DataFrame:
-        """The rows and removal marks in these folders that no later one of them replaces."""
+    def _newest_rows(
+        self,
+        name: str,
+        folders: list[str],
+        wanted: DataFrame | None = None,
+        within: Column | None = None,
+    ) -> DataFrame:
+        """The rows and removal marks in these folders that no other one of them outranks."""
         table = self._tables[name]
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.keys]
 
         def scan(folders: Sequence[str]) -> DataFrame:
             rows = self._scan(name, folders)
+            rows = rows if within is None else rows.where(within)
             return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
+        def small_side(keys: DataFrame) -> DataFrame:
+            return (as_lookup(keys) if wanted is None else keys).alias("new")
+
         rows, changes = scan(folders), folders[1:]
         if table.keys and changes:
-            newest = scan(changes).groupBy(*table.keys).agg(F.max(_COMMIT_NO).alias(_COMMIT_NO))
-            newest = as_lookup(newest) if wanted is None else newest
-            outdated = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.keys]
-            outdated.append(F.col(f"old.{_COMMIT_NO}") < F.col(f"new.{_COMMIT_NO}"))
-            rows = rows.alias("old").join(newest.alias("new"), outdated, "left_anti")
+            rows, rivals = rows.alias("old"), scan(changes)
+            if table.version:
+                # A change that came late can lose to a row of the oldest folder.
+                changed = small_side(rivals.select(*table.keys).distinct())
+                rivals = scan(folders).alias("old").join(changed, same_key, "left_semi")
+            best = small_side(rivals.groupBy(*table.keys).agg(F.max(table.rank()).alias("_best")))
+            rows = rows.join(best, [*same_key, table.rank() < F.col("_best")], "left_anti")
         return rows.select(*StructType.fromJson(table.schema).names)
 
     def _table(self, name: str) -> _Table:
@@ -125,9 +146,9 @@ class Commit(Snapshot):
         """Start a keyed table, so that it can be read before it has rows."""
         self._tables[name] = _Table(schema.jsonValue(), list(keys))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table."""
-        self._tables.setdefault(name, _Table())
+        self._tables.setdefault(name, _Table(partition_by=list(partition_by)))
         return self._extend(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -154,10 +175,20 @@ class Commit(Snapshot):
             change = change.unionByName(self._stamped(remove, True), allowMissingColumns=True)
         return self._extend(name, change)
 
+    def add_versions(
+        self, name: str, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
+    ) -> DataFrame:
+        """Add one row per key to a table that shows each key's greatest ``version`` columns.
+
+        No stored row is looked up. Readers and merges pick the winners, with null ranking lowest.
+        """
+        self._tables.setdefault(name, _Table(keys=list(keys))).version = list(version)
+        return self._extend(name, self._stamped(rows))
+
     def _extend(self, name: str, rows: DataFrame) -> DataFrame:
         written, table = self._write(name, rows), self._tables[name]
         if due := table.due_for_merging():
-            merged = self._newest_rows(name, due, None)
+            merged = self._newest_rows(name, due)
             if table.keys and len(due) == len(table.folders):
                 merged = merged.where(~F.col(_REMOVED))
             for folder in due:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,44 @@ def test_small_commits_leave_the_base_alone_and_few_folders(spark, store, pairs)
     assert sorted(row.value for row in store.read("log").collect()) == list(range(20))
 
 
+def test_the_greatest_version_wins_wherever_it_is_stored(spark, store):
+    batches = [
+        [("a", 5, "first"), ("b", None, "undated"), ("c", 1, "alone"), (None, 2, "kept")],
+        [("a", 4, "late"), ("b", 0, "dated"), (None, 1, "late")],
+        [("a", 5, "tied"), ("b", None, "late"), ("d", None, "new")],
+    ]
+    expected = {}
+    for rows in batches * 2:
+        with store.commit() as commit:
+            batch = frame(spark, rows, "key string, version int, note string").coalesce(1)
+            commit.add_versions("t", batch, ["key"], ["version"])
+        for row in rows:
+            rivals = expected.get(row[0], row), row
+            expected[row[0]] = max(rivals, key=lambda one: -1 if one[1] is None else one[1])
+        assert contents(store.read("t")) == sorted(expected.values(), key=repr)
+        only_a = frame(spark, [("a",)], "key string")
+        assert contents(store.snapshot().read("t", matching=only_a)) == [("a", 5, "first")]
+    assert len(store.snapshot().folders("t")) < 6
+
+
+def test_merging_a_batch_reads_no_stored_row(spark, store):
+    def merge(*rows):
+        records = [(*row, "e1", "train", [0.5], None) for row in rows]
+        upserts.merge_latest(store, frame(spark, records, SCHEMAS["feature_records"]))
+
+    merge((1, 2, "a"), (2, 1, "b"))
+    home = Path(store.root.uri.removeprefix("file:"))
+    stored = {path: path.read_bytes() for path in home.rglob("*.parquet")}
+    assert stored
+    # This damage is made up for the test: opening a stored file would now fail.
+    for path in stored:
+        path.write_bytes(b"not Parquet")
+    merge((3, 1, "a"), (4, 2, "b"))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert contents(store.read(upserts.LATEST).select("id", "row_id")) == [("a", 1), ("b", 4)]
+
+
 def test_a_table_that_was_never_written_is_named_in_the_error(store):
     with pytest.raises(LookupError, match="no table named 'means'"):
         store.read("means")
