@@ -25,6 +25,11 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(micros(unit)))
 
 
+def day_number(instant: Column | str) -> Column:
+    """The instant's day in UTC, counted from 1970."""
+    return F.floor(F.unix_seconds(instant) / timedelta(days=1).total_seconds())
+
+
 def as_utc(clock_time: Column) -> Column:
     """A timestamp without a zone as an instant in UTC. A cast would take the session's zone."""
     since_epoch = clock_time - F.lit("1970-01-01").cast("timestamp_ntz")

@@ -1,7 +1,7 @@
 """Streams that keep a row per record or message, however late its data comes.
 
-Their state is as large as their result. It therefore lives in the stored tables, where each
-micro-batch looks up the keys it touches, and not a second time in Spark's state store.
+Their state is as large as their result. It therefore lives in the stored tables, and not a second
+time in Spark's state store. A micro-batch looks at none of it, or only at the days near its own.
 """
 
 from datetime import timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eralens.functions.records import has_id
-from eralens.functions.times import elapsed, shifted
+from eralens.functions.times import day_number, elapsed, shifted
 from eralens.jobs.upserts import LATEST, upsert_newest
 from eralens.operators.parsing import parse_lines
 from eralens.operators.timelines import match_next, time_span
@@ -55,14 +55,17 @@ def follow_target_arrivals(
     def apply(batch: DataFrame, commit: Commit) -> None:
         is_first = not commit.has(_SIGHTINGS)
         sightings = batch.where(has_id() & time.isNotNull()).distinct()
-        asking = answering = fresh = commit.append(_SIGHTINGS, sightings)
+        sightings = sightings.withColumn("day", day_number(time))
+        fresh = commit.append(_SIGHTINGS, sightings, partition_by=["day"]).drop("day")
+        asking = answering = fresh
         if not is_first:
             # Only messages of the same ids, and near enough in time, can get another match.
             first, last = time_span(fresh, "event_time")
-            related = commit.read(_SIGHTINGS, matching=fresh.select("id"))
-            related = related.where(time >= shifted(first, -patience))
-            asking = related.where(time <= last).distinct()
-            answering = related.where(time <= shifted(last, patience))
+            reach = shifted(first, -patience), shifted(last, patience)
+            days = F.col("day").between(*map(day_number, reach))
+            related = commit.read(_SIGHTINGS, matching=fresh.select("id"), within=days)
+            answering = related.where(time.between(*reach)).drop("day")
+            asking = answering.where(time <= last).distinct()
         commit.upsert(TARGET_MATCHES, _target_matches(asking, answering, patience), ["message_id"])
 
     return start_on_records(parsed, store, apply, every)

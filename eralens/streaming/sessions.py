@@ -1,7 +1,8 @@
 """Sender sessions that late messages can still extend or join.
 
 Spark's own session windows would have to drop late rows or rewrite all sessions every time. Here
-the sessions are a stored table, and a micro-batch rewrites only those that it touches.
+the sessions are a stored table, and a micro-batch rewrites only those that it touches. They are
+partitioned by the day on which they end, so it does not read the days before its first message.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eralens.functions.times import shifted
+from eralens.functions.times import day_number, shifted
 from eralens.operators.means import totals_to_means
 from eralens.operators.parsing import parse_lines
 from eralens.operators.timelines import merge_sessions, session_fragments, time_span
@@ -24,6 +25,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 _SESSIONS = "sessions"
 _KEYS = ["sender_id", "session_start"]
+_END_DAY = "end_day"
 _VERSION = "struct<session_start:timestamp,session_end:timestamp,batch:bigint>"
 
 
@@ -72,18 +74,30 @@ def update_sessions(
         )
         merged = merged.withColumn("batch", F.lit(commit.stream_batch).cast("bigint"))
         if not commit.has(_SESSIONS):
-            return commit.upsert(_SESSIONS, merged.drop("grew"), _KEYS)
+            return _store_sessions(commit, merged.drop("grew"))
         merged = merged.withColumn("grew", F.bool_or("grew").over(Window.partitionBy(_KEYS)))
         with cached(merged.where("grew").drop("grew")) as changed:
-            absorbed = changed.select("sender_id", F.inline("absorbed")).select(_KEYS)
-            return commit.upsert(_SESSIONS, changed, _KEYS, remove=absorbed)
+            absorbed = changed.select("sender_id", F.inline("absorbed"))
+            return _store_sessions(commit, changed, absorbed)
+
+
+def _store_sessions(
+    commit: Commit, sessions: DataFrame, absorbed: DataFrame | None = None
+) -> DataFrame:
+    """Sessions only grow, so neither a replacement nor a removal lands in an earlier day."""
+    day = day_number("session_end").alias(_END_DAY)
+    gone = None if absorbed is None else absorbed.select(*_KEYS, day)
+    dated = sessions.select("*", day)
+    stored = commit.upsert(_SESSIONS, dated, _KEYS, remove=gone, partition_by=[_END_DAY])
+    return stored.drop(_END_DAY)
 
 
 def _within_reach(commit: Commit, fragments: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that fragments may touch. One ends less than two gaps after it starts."""
     first, last = time_span(fragments, "session_start")
+    days = F.col(_END_DAY) >= day_number(first)
     return (
-        commit.read(_SESSIONS, matching=fragments.select("sender_id"))
+        commit.read(_SESSIONS, matching=fragments.select("sender_id"), within=days)
         .where((F.col("session_end") > first) & (F.col("session_start") < shifted(last, 2 * gap)))
         .withColumn("version", F.struct("session_start", "session_end", "batch"))
     )
