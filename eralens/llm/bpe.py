@@ -136,8 +136,11 @@ def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
         suffixes.add_word(vocabulary.token_bytes[token].decode("latin-1"), token)
     suffixes.make_automaton()
     compatible = _Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, id_count)))
+    specials = {text.encode(): token for text, token in vocabulary.special_ids.items()}
 
     def encode_piece(piece: bytes) -> bytes:
+        if piece in specials:
+            return array("i", [specials[piece]]).tobytes()
         last_tokens, settled = [], -1
         for end, token in suffixes.iter(piece.decode("latin-1")):
             if end > settled:

@@ -37,6 +37,14 @@ def test_ids_equal_the_tokenizers_library_and_decode_back(spark, library, vocabu
     assert_rows(result, [(doc_id, ids_by(library, text), text or "") for doc_id, text in rows])
 
 
+def test_only_the_whole_string_of_a_special_token_becomes_it(spark, library, vocabulary):
+    end = "<|endoftext|>"
+    rows = list(enumerate([end, end * 2, f"a {end} b", f"<{end}>", end[:5], end[5:], end.upper()]))
+    assert ids_by(library, end) == [vocabulary.special_ids[end]]
+    result = bpe.encode_and_decode(table(spark, rows), vocabulary)
+    assert_rows(result, [(doc_id, ids_by(library, text), text) for doc_id, text in rows])
+
+
 def test_sample_documents(spark, sample_tables, sample_rows, library):
     def digests(doc_id, text):
         ids = ids_by(library, text)
