@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from eralens.llm.batches import SLICE_BYTES, list_array, packs, text_slices
+from eralens.llm.broadcasts import broadcast_fields
 from eralens.llm.corpus import texts
-from eralens.llm.pieces import Splitter
+from eralens.llm.pieces import Splitter, character_classes
 
 # A task forgets what it has worked out for pieces, or for pairs, when it has this many.
 _REMEMBERED = 400_000
@@ -185,11 +186,12 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Step:
-    splitter = Splitter(vocabulary.special_ids)
-    shared = spark.sparkContext.broadcast((vocabulary, splitter))
+    shared = broadcast_fields(spark, vocabulary)
+    classes = spark.sparkContext.broadcast(character_classes())
 
     def encode_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, split = _piece_encoder(shared.value[0]), shared.value[1].split
+        ids_of = _piece_encoder(shared())
+        split = Splitter(shared().special_ids, classes.value).split
         for part in text_slices(parts):
             pieces, bounds = split(part["text"].to_pylist())
             pieces = pieces.dictionary_encode()

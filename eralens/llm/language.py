@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eralens.llm.batches import SLICE_BYTES, list_array, offsets_of, packs, ranges, run_starts
+from eralens.llm.broadcasts import broadcast_fields
 from eralens.llm.characters import folded_points, folding_table, major_categories
 from eralens.llm.corpus import whole_text
 from eralens.plans.workspace import written
@@ -106,11 +107,11 @@ def fit_language_model(examples: DataFrame) -> LanguageModel:
     Rows whose language is null or ``und``, and texts without letters, teach nothing. Repeated rows
     count again. Only counts of a fixed size per language leave the cluster.
     """
-    alphabet = examples.sparkSession.sparkContext.broadcast(_alphabet())
+    alphabet = broadcast_fields(examples.sparkSession, _alphabet())
     counts = written(
         examples.select(F.col("lang").cast("string"), whole_text().alias("text"))
         .where(F.col("lang") != UNDETERMINED)
-        .mapInArrow(lambda parts: _tally(parts, alphabet.value), "lang string, slot long, n long")
+        .mapInArrow(lambda parts: _tally(parts, alphabet()), "lang string, slot long, n long")
         .groupBy("lang", "slot")
         .agg(F.sum("n").alias("n"))
     )
@@ -233,14 +234,14 @@ def _prediction(spark: SparkSession, model: LanguageModel, penalty: float) -> Co
     result = f"struct<lang_pred:string,score:double,spans:{spans}>"
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(result)
-    shared = spark.sparkContext.broadcast((model, _alphabet()))
+    shared_model, alphabet = broadcast_fields(spark, model), broadcast_fields(spark, _alphabet())
     pack_bytes = _LATTICE_CELLS // max(len(model.languages), 4)
 
     def predict(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy() + 1
-        order = np.argsort(sizes)
+        order, tables = np.argsort(sizes), (shared_model(), alphabet())
         parts = [
-            _identify(texts.take(order[start:stop]).to_pylist(), *shared.value, penalty)
+            _identify(texts.take(order[start:stop]).to_pylist(), *tables, penalty)
             for start, stop in packs(sizes[order], pack_bytes)
         ]
         return pa.concat_arrays(parts).take(np.argsort(order))

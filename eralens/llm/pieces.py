@@ -22,7 +22,7 @@ _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
 
 @cache
-def _character_classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """By Arrow's Unicode tables, which are of the same version as the ``tokenizers`` library's."""
     points = np.r_[0:0xD800, 0xE000:0x40000]
     characters = pa.array(map(chr, points.tolist()))
@@ -38,8 +38,8 @@ def _character_classes() -> np.ndarray:
 class Splitter:
     """Splits texts into pieces. The string of a special token is a piece wherever it stands."""
 
-    def __init__(self, specials: Iterable[str]):
-        self._classes = _character_classes()
+    def __init__(self, specials: Iterable[str], classes: np.ndarray):
+        self._classes = classes
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 

@@ -7,3 +7,9 @@ def sample_rows(sample_tables):
     """The id and text of every sample document."""
     documents = pq.read_table(f"{sample_tables}/documents.parquet")
     return list(zip(documents["doc_id"].to_pylist(), documents["text"].to_pylist()))
+
+
+@pytest.fixture(autouse=True)
+def workers_without_the_package(spark, monkeypatch):
+    """Keep the working folder off the workers' import path, as it is on a cluster."""
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")
