@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn from the labelled documents, set ``lang``, and drop those without a clear language.
 
     Null texts and texts without letters go. A null ``lang`` is filled in, unless no row has one;
-    then no language is known and every row goes. Repeated rows are all kept.
+    then no language is known and all other rows stay as they are. Repeated rows are all kept.
     """
     _use_small_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)

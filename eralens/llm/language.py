@@ -268,7 +268,12 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, least_score: float = 0.5, switch_penalty: float = 30.0
 ) -> DataFrame:
-    """The rows that get a language with ``least_score`` or more, with that language as ``lang``."""
+    """The rows that get a language with ``least_score`` or more, with that language as ``lang``.
+
+    A model without languages has no grounds to reject words: all rows with a letter stay unchanged.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     prediction = _prediction(docs.sparkSession, model, switch_penalty)
     return (
         docs.select(F.struct("*").alias("row"), prediction.alias("found"))

@@ -68,6 +68,14 @@ def test_unidentified_rows_go_and_the_others_get_their_language(spark, model):
     assert_rows(kept.select("doc_id", "text", "lang"), [(1, text, "cy")])
 
 
+def test_a_corpus_without_labels_loses_only_its_rows_without_letters(spark):
+    worded = [(1, "some words", None), (None, "ελληνικά", None)]
+    docs = table(spark, [*worded, (2, None, None), (3, "12 + 3", None)], LABELLED)
+    kept = keep_identified(docs, fit_language_model(docs))
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text", "lang"), worded)
+
+
 def test_empty_tables_and_tables_without_words(spark, model):
     assert identify_languages(table(spark, []), model).count() == 0
     untrained = fit_language_model(table(spark, [], LABELLED))
