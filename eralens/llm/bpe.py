@@ -9,6 +9,7 @@ suffixes of each prefix, and the time is linear even for a word of megabytes.
 import json
 import math
 import os
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,8 +25,8 @@ from eralens.llm.broadcasts import broadcast_fields
 from eralens.llm.corpus import texts
 from eralens.llm.pieces import Splitter, character_classes
 
-# A task forgets what it has worked out for pieces, or for pairs, when it has this many.
-_REMEMBERED = 400_000
+# A task forgets what it has worked out for pieces, or for pairs, when that takes this much room.
+_REMEMBERED_BYTES = 36 << 20
 
 _DECODED = "doc_id long, ids array<int>, text string"
 
@@ -115,16 +116,18 @@ def _byte_alphabet() -> dict[str, int]:
     }
 
 
-class _Memo(dict):
-    """The results of a function by argument, in bounded memory."""
+class Memo(dict):
+    """The results of a function by argument, in bounded memory however long the arguments are."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, most_bytes: int = _REMEMBERED_BYTES):
+        self._compute, self._most_bytes, self._bytes = compute, most_bytes, 0
 
     def __missing__(self, key):
-        if len(self) >= _REMEMBERED:
+        if self._bytes >= self._most_bytes:
             self.clear()
+            self._bytes = 0
         value = self[key] = self._compute(key)
+        self._bytes += sys.getsizeof(key) + sys.getsizeof(value)
         return value
 
 
@@ -136,7 +139,7 @@ def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
     for token in vocabulary.origins:
         suffixes.add_word(vocabulary.token_bytes[token].decode("latin-1"), token)
     suffixes.make_automaton()
-    compatible = _Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, id_count)))
+    compatible = Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, id_count)))
     specials = {text.encode(): token for text, token in vocabulary.special_ids.items()}
 
     def encode_piece(piece: bytes) -> bytes:
@@ -156,7 +159,7 @@ def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
         ids.reverse()
         return ids.tobytes()
 
-    return _Memo(encode_piece).__getitem__
+    return Memo(encode_piece).__getitem__
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -68,3 +68,11 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_empty_table(spark, vocabulary):
     assert bpe.decode(bpe.encode(table(spark, []), vocabulary), vocabulary).count() == 0
+
+
+def test_long_pieces_do_not_pile_up_in_a_task():
+    memo = bpe.Memo(bytes.upper, most_bytes=100_000)
+    for number in range(100):
+        piece = b"acgt" * 2500 + b"a" * number
+        assert memo[piece] is memo[piece] == piece.upper()
+        assert sum(len(key) + len(value) for key, value in memo.items()) < 100_000 + 2 * len(piece)
