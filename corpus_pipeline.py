@@ -5,6 +5,9 @@ tables. All but the last return the columns of ``documents``; other columns are
 table passes through every stage, and texts of any length count in full.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from eralens.llm.decontamination import drop_contaminated
 from eralens.llm.jaccard import drop_near_duplicates
 from eralens.llm.language import fit_language_model, keep_identified
 from eralens.llm.personal_data import fit_span_classifier, mask_personal_data
-from eralens.plans.workspace import written
+from eralens.plans.workspace import scratch_folder
+from eralens.session import open_session
+from eralens.storage.locations import Location
+from eralens.storage.store import TableStore
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -77,7 +83,44 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet to the shared folder."""
+    return run_into(spark, sf_dir, TableStore(spark, scratch_folder(spark)))
+
+
+def run_into(spark: SparkSession, sf_dir: str, store: TableStore) -> DataFrame:
+    """Keep each stage's result as a table of its name, and return the last.
+
+    A run that was stopped goes on after its last complete stage. The input must not change in
+    between, and a store that was started from another folder is refused.
+    """
+    source = Location(spark, sf_dir).uri
+    if (earlier := store.snapshot().notes.get("source", source)) != source:
+        raise ValueError(f"{store.root.uri} holds the results for {earlier}")
+    session_has_size = _BATCH_SETTING in spark.conf.getAll
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    try:
+        for name, stage in STAGES:
+            if not store.snapshot().has(name):
+                with store.commit() as commit:
+                    commit.notes["source"] = source
+                    commit.replace(name, stage(spark, docs, sf_dir))
+            docs = store.read(name)
+    finally:
+        if not session_has_size:
+            spark.conf.unset(_BATCH_SETTING)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="holds documents and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="gets one table per stage")
+    options, spark = parser.parse_args(arguments), open_session("corpus pipeline")
+    store = TableStore(spark, options.output)
+    run_into(spark, options.input, store)
+    for name, _ in STAGES:
+        print(name, store.read(name).count())
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from eralens.llm.corpus import DOCUMENT_COLUMNS
+from eralens.storage.store import TableStore
 from tests.llm.support import ODD_ROWS, assert_rows, edited, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -26,11 +27,37 @@ def test_every_stage_takes_effect(spark, folder):
     rows = [(1, clean), (1, clean), (2, " ".join(edited(clean.split(), 0, 1))), (None, long)]
     rows += [(3, "12 34"), (4, None), (5, f"{other} {ITEM}"), (6, f"{other} a@b.cd")]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    settings_before = spark.conf.getAll
     result = corpus_pipeline.run(spark, folder)
+    assert spark.conf.getAll == settings_before
     assert_rows(result.select("doc_id", "text"), [(1, clean), (None, long), (6, f"{other} [EMAIL]")])
     assert all(row.n_tokens == len(row.ids) > 0 for row in result.collect())
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", dropping(1)), ("two", dropping(2))])
+    arguments = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == [1, 2, 2]
+    assert capsys.readouterr().out == "one 2\ntwo 1\n"
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, f"{tmp_path}/other", TableStore(spark, f"{tmp_path}/out"))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_odd_and_empty_input(spark, folder, name, stage):
     result = stage(spark, documents(spark, ODD_ROWS), folder)
