@@ -29,6 +29,12 @@ COLUMN_VALUES = Limit("spark.eralens.columnValues", 4_000_000)
 # The most mean vectors that one process compares at a time.
 CENTERS = Limit("spark.eralens.centers", 1024)
 
+# The most input files that the application opens itself to look for a byte-order mark.
+OPENED_FILES = Limit("spark.eralens.openedFiles", 1000)
+
+# About the most bytes in one piece of a text file that Spark's own reader cannot take.
+RANGE_BYTES = Limit("spark.eralens.rangeBytes", 128 << 20)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""

@@ -1,15 +1,34 @@
 """Lines from byte streams inside tasks. Python cuts whole chunks, and the JVM splits them."""
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARACTERS = 1 << 20
 CHUNK_COLUMNS = "line_no bigint, line_text string"
 
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
+_SEARCH_BYTES = 1 << 16
+
+
+def lines_starting_in(file: pa.NativeFile, start: int, stop: int) -> BinaryIO:
+    """The whole lines that start in a range of bytes. Adjacent ranges share no line and miss none."""
+    start, stop = _next_line_start(file, start), _next_line_start(file, stop)
+    return file.get_stream(start, stop - start)
+
+
+def _next_line_start(file: pa.NativeFile, position: int) -> int:
+    while 0 < position < file.size():
+        if ending := _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, position - 1)):
+            return position - 1 + ending.end()
+        position += _SEARCH_BYTES
+    return min(position, file.size())
+
 
 def line_chunks(stream: BinaryIO) -> Iterator[tuple[int, str]]:
     """Runs of whole lines, joined by LF, each with the number of its first line.

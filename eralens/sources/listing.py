@@ -30,8 +30,11 @@ class ListedFile:
         # Spark skips hidden names, and Hadoop takes what stands before a colon for a scheme.
         self.is_plain = not (in_hidden_folder or _is_hidden(name) or ":" in name)
 
+    def byte_count(self) -> int:
+        return self._status.getLen()
+
     def is_empty(self) -> bool:
-        return self._status.getLen() == 0
+        return self.byte_count() == 0
 
     def modified_millis(self) -> int:
         return self._status.getModificationTime()

@@ -3,13 +3,21 @@
 import codecs
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eralens.plans.limits import OPENED_FILES, RANGE_BYTES
 from eralens.schema import DATA_FILE_SUFFIX
-from eralens.sources.chunks import CHUNK_COLUMNS, bounded_groups, line_chunks, split_chunks
+from eralens.sources.chunks import (
+    CHUNK_COLUMNS,
+    bounded_groups,
+    line_chunks,
+    lines_starting_in,
+    split_chunks,
+)
 from eralens.sources.listing import (
     ListedFile,
     load_matching,
@@ -19,30 +27,29 @@ from eralens.sources.listing import (
 )
 from eralens.sources.tables import BATCH_BYTES, stream_reader
 from eralens.storage.locations import Location, glob_escaped
-from eralens.storage.task_files import open_file_system, percent_decoded
+from eralens.storage.task_files import open_file_system, percent_decoded, tasks_can_open
 
 # How many files are opened at a time to look for a byte-order mark.
 _OPEN_AT_ONCE = 8
 
+# The endings of the files that Arrow decompresses. These can only be read from their start.
+_COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_path`` and the unchanged ``line_text`` of every line of every file that matches.
 
     Spark's text reader skips hidden names, fails on a colon and drops a byte-order mark. Files
-    with one of these are read by tasks instead, each file by one. A pattern that matches no file
-    raises ``FileNotFoundError``.
+    with one of these are read through Arrow instead, large ones by several tasks. A pattern that
+    matches no file raises ``FileNotFoundError``.
     """
-
-    def suits_spark(file: ListedFile) -> bool:
-        return file.is_plain and not file.starts_with(codecs.BOM_UTF8)
-
     files, usual, unusual = required_files(spark, pattern), [], []
-    with ThreadPoolExecutor(_OPEN_AT_ONCE) as pool:
-        for file, suits in zip(files, pool.map(suits_spark, files)):
-            (usual if suits else unusual).append(file.uri)
+    marked = _marked_uris(spark, [file for file in files if file.is_plain])
+    for file in files:
+        (usual if file.is_plain and file.uri not in marked else unusual).append(file)
     if not unusual:
         return _with_paths(load_matching(spark.read.format("text"), pattern))
-    lines = _with_paths(spark.read.text([glob_escaped(uri) for uri in usual]))
+    lines = _with_paths(spark.read.text([glob_escaped(file.uri) for file in usual]))
     return lines.unionByName(_read_in_tasks(spark, unusual))
 
 
@@ -78,15 +85,49 @@ def _with_paths(text: DataFrame) -> DataFrame:
     )
 
 
-def _read_in_tasks(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    def chunks_of(uri: str) -> Iterator[tuple]:
+def _marked_uris(spark: SparkSession, listed: Sequence[ListedFile]) -> set[str]:
+    """The files that begin with a byte-order mark. Many files are opened across the cluster."""
+    mark, uris = codecs.BOM_UTF8, [file.uri for file in listed]
+    if len(uris) <= OPENED_FILES.of(spark) or not tasks_can_open(uris[0]):
+        with ThreadPoolExecutor(_OPEN_AT_ONCE) as pool:
+            return set(compress(uris, pool.map(lambda file: file.starts_with(mark), listed)))
+
+    def is_marked(uri: str) -> bool:
+        files, path = open_file_system(uri)
+        with files.open_input_file(path) as file:
+            return file.read(len(mark)) == mark
+
+    def keep_marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(is_marked, batch[0].to_pylist()), pa.bool_()))
+
+    marked = path_table(spark, uris).mapInArrow(keep_marked, "file_path string")
+    return {row.file_path for row in marked.collect()}
+
+
+def _read_in_tasks(spark: SparkSession, listed: Sequence[ListedFile]) -> DataFrame:
+    step = RANGE_BYTES.of(spark)
+
+    def chunks_of(uri: str, start: int) -> Iterator[tuple[int, str]]:
         files, path = open_file_system(uri)
-        return ((uri, *chunk) for chunk in line_chunks(files.open_input_stream(path)))
+        if uri.endswith(_COMPRESSED):
+            yield from line_chunks(files.open_input_stream(path))
+        else:
+            with files.open_input_file(path) as file:
+                yield from line_chunks(lines_starting_in(file, start, start + step))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for uri in batch[0].to_pylist() for row in chunks_of(uri))
+        parts = (part for batch in batches for part in batch.to_pylist())
+        rows = ((part["uri"], *chunk) for part in parts for chunk in chunks_of(**part))
         for group in bounded_groups(rows, 2):
             yield pa.record_batch(list(zip(*group)), ["file_path", "line_no", "line_text"])
 
-    chunks = path_table(spark, uris).mapInArrow(read, f"file_path string, {CHUNK_COLUMNS}")
+    ranges = [
+        {"uri": file.uri, "start": start}
+        for file in listed
+        for start in range(0, file.byte_count(), step)
+        if start == 0 or not file.uri.endswith(_COMPRESSED)
+    ]
+    table = pa.Table.from_pylist(ranges, pa.schema({"uri": pa.string(), "start": pa.int64()}))
+    chunks = spark.createDataFrame(table).mapInArrow(read, f"file_path string, {CHUNK_COLUMNS}")
     return split_chunks(chunks).drop("line_no")

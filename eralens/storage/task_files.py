@@ -26,6 +26,15 @@ def open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return files, root.rstrip("/") + path
 
 
+def tasks_can_open(uri: str) -> bool:
+    """Whether Arrow, and not just the session, can reach this existing file."""
+    try:
+        files, path = open_file_system(uri)
+        return files.get_file_info(path).is_file
+    except (OSError, pyarrow.ArrowException):
+        return False
+
+
 def write_file(files: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
     """Write under a hidden name and then rename, so that a lost task leaves no partial file."""
     folder = posixpath.dirname(path)
