@@ -5,7 +5,8 @@ each such size is fingerprinted at every word of every document, and looked up w
 radius. Around each hit, the weighted share of the item's shingles is then computed exactly.
 
 A verbatim item is always found, whatever its case, spacing and punctuation. An edited one is found
-if one of its windows stays within the radius.
+if one of its windows stays within the radius. Since a cut or a rewritten sentence can take all of
+those out of it, each end of an item also gets a window of up to half its size.
 """
 
 import math
@@ -36,6 +37,10 @@ BENCHMARK_WORDS = Limit("spark.eralens.llm.benchmarkWords", 200_000)
 _LEAST_ITEM_WORDS = 32
 _STRIP_WORDS = 1 << 14
 
+# An end gets no window of its own if that would be a mere phrase, or hold little of the item's
+# weight, as an instruction does that many items begin with.
+_LEAST_END_SIZE, _LEAST_END_SHARE = 7, 0.1
+
 _MATCH_COLUMNS = "doc_id long, row_key binary, item_id long, start long, end long, similarity double"
 
 
@@ -184,11 +189,27 @@ class _Item:
         self.item_id, self.words = row["item_id"], np.array(row["words"], np.int64).view(np.uint64)
         self._shingle_words = shingle_words
         self._counts, self._holders = Counter(self._shingles(self.words)), dict(row["common"] or ())
-        self._weight = sum(n / self._holders.get(one, 1) for one, n in self._counts.items())
+        self._weight = self._weight_of(self.words)
 
     def _shingles(self, words: np.ndarray) -> list[int]:
         return batches.gram_hashes(words, self._shingle_words).view(np.int64).tolist()
 
+    def _weight_of(self, words: np.ndarray) -> float:
+        return sum(1 / self._holders.get(one, 1) for one in self._shingles(words))
+
+    def window_offsets(self) -> dict[int, set[int]]:
+        """Where the windows to index start, by their size in pairs of words."""
+        pairs, offsets = len(self.words) - 1, defaultdict(set)
+        size = max(size for size in WINDOW_SIZES if size <= pairs)
+        last = pairs - size
+        offsets[size] |= {*range(0, last, size // 2 + 1), last // 2, last}
+        half = max((size for size in WINDOW_SIZES if 2 * size <= pairs), default=0)
+        for start in (0, pairs - half):
+            share = self._weight_of(self.words[start : start + half + 1]) / self._weight
+            if half >= _LEAST_END_SIZE and share >= _LEAST_END_SHARE:
+                offsets[half].add(start)
+        return offsets
+
     def best_window(self, words: np.ndarray) -> tuple[float, int]:
         """The similarity and start of the first most similar window of the item's size."""
         shingles, size = self._shingles(words), self._counts.total()
@@ -217,11 +238,10 @@ class _ItemIndex:
             if len(item.words) < matching.shingle_words:
                 self._short_items[item.words.tobytes()].append(item.item_id)
                 continue
-            size = max(size for size in WINDOW_SIZES if size < len(item.words))
-            prints = BitCounts(batches.gram_hashes(item.words, 2)).fingerprints(size).view(np.int64)
-            last = len(prints) - 1
-            for offset in {*range(0, last, size // 2 + 1), last // 2, last}:
-                windows[size].append((prints[offset], number, offset))
+            counts = BitCounts(batches.gram_hashes(item.words, 2))
+            for size, offsets in item.window_offsets().items():
+                prints = counts.fingerprints(size).view(np.int64)
+                windows[size] += [(prints[offset], number, offset) for offset in offsets]
         self._by_size = {}
         for size, entries in windows.items():
             prints, numbers, offsets = np.array(entries).T.copy()

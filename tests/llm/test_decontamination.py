@@ -59,7 +59,21 @@ def test_edited_items_against_all_windows(spark):
     exact = [best_similarity(text, items[number]) for number, text in rows]
     assert all(row.doc_id == row.item_id and row.similarity >= 0.8 for row in found)
     assert [row.similarity for row in found] == pytest.approx([exact[row.doc_id] for row in found])
-    assert len(found) >= 0.9 * sum(similarity >= 0.8 for similarity in exact)
+    assert len(found) == sum(similarity >= 0.8 for similarity in exact)
+
+
+def test_items_that_lose_a_fifth_of_their_shingles_in_one_place(spark):
+    def damaged(number, item):
+        spare, at = (len(item) - 4) // 5, 5 + number % (len(item) // 2)
+        head, tail = item[:at], item[at + spare - 4 :]
+        rewritten = head + prose(f"new {number}", spare - 4) + tail
+        return (item[spare:], item[:-spare], head + tail, rewritten)[number % 4]
+
+    items = [prose(f"item {number}", 30 + number % 91) for number in range(600)]
+    rows = [(n, surrounded(damaged(n, item), n)) for n, item in enumerate(items)]
+    benchmark = table(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    found = benchmark_matches(table(spark, rows), benchmark).select("doc_id", "item_id")
+    assert_rows(found, [(number, number) for number in range(len(items))])
 
 
 def test_odd_rows_and_items(spark):
