@@ -76,3 +76,14 @@ def test_sightings_beyond_the_patience_are_not_opened(deliver, store, tmp_path):
     while_unreadable(far_off, lambda: deliver(job, (4, 9 * DAY, "a,e,t,1,1")))
     matches = store.read(records.TARGET_MATCHES).select("message_id", "target_message_id")
     assert sorted(matches.collect()) == [(1, None), (2, 4)]
+
+
+def test_a_target_counts_from_the_same_instant_to_exactly_72_hours_later(deliver, store):
+    millisecond = 1 / 60_000
+    waits = [-millisecond, 0, 3 * DAY, 3 * DAY + millisecond]
+    asking = [(number, 0, f"id{number},e,t,1") for number in range(len(waits))]
+    answering = [(10 + number, wait, f"id{number},e,t,1,1") for number, wait in enumerate(waits)]
+    deliver(records.follow_target_arrivals, *asking)
+    deliver(records.follow_target_arrivals, *answering)
+    matches = store.read(records.TARGET_MATCHES).select("message_id", "wait_ms")
+    assert sorted(matches.collect()) == [(0, None), (1, 0), (2, 259_200_000), (3, None)]
