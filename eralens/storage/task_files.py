@@ -27,10 +27,10 @@ def open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def tasks_can_open(uri: str) -> bool:
-    """Whether Arrow, and not just the session, can reach this existing file."""
+    """Whether Arrow, and not just the session, can reach this existing file or folder."""
     try:
         files, path = open_file_system(uri)
-        return files.get_file_info(path).is_file
+        return files.get_file_info(path).type != pyarrow.fs.FileType.NotFound
     except (OSError, pyarrow.ArrowException):
         return False
 

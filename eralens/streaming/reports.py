@@ -21,9 +21,11 @@ from eralens.operators.means import feature_totals, totals_to_means
 from eralens.operators.parsing import parse_lines
 from eralens.operators.timelines import time_span
 from eralens.schema import FEATURE_COUNT
+from eralens.sinks.keyed_files import holds_keyed_files, move_keyed, read_keyed, write_keyed
 from eralens.sinks.text import WINDOW_SHARDS, read_windowed, window_id, write_windowed
 from eralens.storage.locations import Location
 from eralens.storage.store import Commit, Snapshot, TableStore
+from eralens.storage.task_files import tasks_can_open
 from eralens.streaming.runner import add_totals, malformed_lines, start_on_records
 from eralens.streaming.sessions import SESSION_GAP, update_sessions
 
@@ -32,6 +34,7 @@ _FIRINGS = "firings"
 _SUPERSEDED = "superseded_sessions"
 _REPORTS = "reports/out"
 _STAGED = "staged"
+_KEYED_FILES = "keyed_files"
 
 
 def progress_store(spark: SparkSession, output: str) -> TableStore:
@@ -50,14 +53,20 @@ class _BatchFiles:
         self.output.make_folder()
 
     def stage(self, commit: Commit, lines: DataFrame, **layout: object) -> None:
-        name = commit.notes[_STAGED] = uuid.uuid4().hex
-        write_windowed(lines, (self._staging / name).uri, prefix=self._prefix, **layout)
+        write_windowed(lines, self._new_folder(commit).uri, prefix=self._prefix, **layout)
+
+    def stage_keyed(self, commit: Commit, lines: DataFrame, key: str, shards: int) -> None:
+        write_keyed(lines, self._new_folder(commit), key, self._prefix, shards)
 
     def publish(self, snapshot: Snapshot) -> None:
         staged = self._staging / snapshot.notes[_STAGED]
         if staged.exists():
             staged.move_to(self.output / f"batch={snapshot.stream_batch}")
 
+    def _new_folder(self, commit: Commit) -> Location:
+        name = commit.notes[_STAGED] = uuid.uuid4().hex
+        return self._staging / name
+
 
 def write_windowed_records(
     feed: DataFrame,
@@ -105,6 +114,9 @@ def write_session_reports(
 
     When a session is extended or merged, its files move to ``<output>.checkpoint/replaced``. A
     report has only a line per era, so one shard is enough for any session.
+
+    A new output gets the layout of :func:`write_keyed` if tasks can open its file system, and else
+    the much slower one of :func:`write_windowed`. It keeps that layout over all restarts.
     """
     store = progress_store(feed.sparkSession, output)
     files, replaced = _BatchFiles(feed.sparkSession, store, output), store.root / "replaced"
@@ -112,19 +124,25 @@ def write_session_reports(
     window = interval_window("session_start", "session_end")
 
     def write(batch: DataFrame, commit: Commit) -> None:
+        if not commit.has(_SUPERSEDED):
+            commit.notes[_KEYED_FILES] = tasks_can_open(files.output.uri)
         changed = update_sessions(commit, batch, gap, width, ["era"])
         absorbed = changed.select("sender_id", F.inline("absorbed")).distinct()
         commit.replace(_SUPERSEDED, absorbed.withColumn("window_id", window_id(window)))
         reports = totals_to_means(changed).withColumn("window", window)
         lines = labelled_lines(reports, era_report_fields())
-        files.stage(commit, lines, shards=shards, apart_by=["sender_id"])
+        if commit.notes.get(_KEYED_FILES):
+            files.stage_keyed(commit, lines, "sender_id", shards)
+        else:
+            files.stage(commit, lines, shards=shards, apart_by=["sender_id"])
 
     def publish(snapshot: Snapshot) -> None:
-        for old in snapshot.read(_SUPERSEDED).toLocalIterator():
-            folder = files.output / f"batch={old.batch}/window_id={old.window_id}"
-            for label in folder.names():
-                if (own := folder / f"{label}/sender_id={old.sender_id}").exists():
-                    own.move_to(replaced / f"{old.sender_id}_{old.window_id}_{old.batch}")
+        superseded = snapshot.read(_SUPERSEDED)
+        if snapshot.notes.get(_KEYED_FILES):
+            places = {"window": window, "folder": F.format_string("batch=%d", "batch")}
+            move_keyed(superseded.withColumns(places), files.output, replaced, "sender_id")
+        else:
+            _move_session_folders(superseded, files.output, replaced)
         files.publish(snapshot)
 
     parsed = parse_lines(feed, width).select("sender_id", "event_time", "era", "features", "cause")
@@ -134,7 +152,11 @@ def write_session_reports(
 def read_session_reports(spark: SparkSession, output: str) -> DataFrame:
     """The written means per sender, session and era, with the whole job's ``parse_errors``."""
     parse_errors = F.lit(malformed_lines(progress_store(spark, output))).cast("bigint")
-    return parse_era_report(read_windowed(spark, output, "sender_id bigint")).select(
+    if holds_keyed_files(spark, output):
+        lines = read_keyed(spark, output, "sender_id")
+    else:
+        lines = read_windowed(spark, output, "sender_id bigint")
+    return parse_era_report(lines).select(
         "sender_id",
         "window_start",
         "window_end",
@@ -192,6 +214,14 @@ def read_provisional_reports(store: TableStore) -> DataFrame:
     return lines.join(firings, ["window_start", "firing"])
 
 
+def _move_session_folders(sessions: DataFrame, output: Location, target: Location) -> None:
+    for old in sessions.toLocalIterator():
+        folder = output / f"batch={old.batch}/window_id={old.window_id}"
+        for label in folder.names():
+            if (own := folder / f"{label}/sender_id={old.sender_id}").exists():
+                own.move_to(target / f"{old.sender_id}_{old.window_id}_{old.batch}")
+
+
 def _next_firings(changed: DataFrame, commit: Commit, clock: Column) -> DataFrame:
     """Number a firing for each changed window."""
     windows = changed.select("window", F.lit(0).alias("firing"))
