@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from eralens.plans.joins import as_lookup
 from eralens.plans.matrices import (
+    cached_blocks,
     map_summaries,
     merge_summaries,
     pack,
     packed_length,
     reduce_summaries,
 )
-from eralens.plans.workspace import cached, written
+from eralens.plans.workspace import written
 from eralens.schema import FEATURE_COUNT
 
 # About this many records of an era are drawn for its starting point.
@@ -63,7 +64,7 @@ def geometric_medians(
     records: DataFrame, tolerance: float = 1e-4, width: int = FEATURE_COUNT
 ) -> DataFrame:
     """Per era a ``center`` whose ``mean_distance`` exceeds the least by at most that share."""
-    with cached(pack(records, ["era"], "features")) as blocks:
+    with cached_blocks(records, ["era"], "features") as blocks:
         searches = written(_starts(records, blocks, width, tolerance))
         for _ in range(_MAX_PASSES):
             unproven = searches.where(~F.col("proven"))

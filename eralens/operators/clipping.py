@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from eralens.plans.columns import by_group_size, map_columns
 from eralens.plans.joins import as_lookup
-from eralens.plans.matrices import map_summaries, merge_summaries, pack
-from eralens.plans.workspace import cached, written
+from eralens.plans.matrices import cached_blocks, map_summaries, merge_summaries
+from eralens.plans.workspace import written
 from eralens.schema import FEATURE_COUNT
 
 _CLIPPED = "kept_count bigint, dropped_count bigint, mean double"
@@ -90,7 +90,7 @@ def _clip_in_passes(records: DataFrame, deviations: float, passes: int, width: i
         parts = map_summaries(blocks, ["era"], describe, _KEPT)
         return merge_summaries(parts, ["era"], pool, _KEPT)
 
-    with cached(pack(records, ["era"], "features")) as blocks:
+    with cached_blocks(records, ["era"], "features") as blocks:
         eras = written(kept_of(blocks))
         for _ in range(passes):
             unfinished = eras.where("NOT is_final").select("era", "kept")

@@ -20,6 +20,9 @@ _CHUNK_ROWS = 65_536
 # Rows per packed block: few enough that an iteration over one block stays in the CPU cache.
 _BLOCK_ROWS = 4096
 
+# Spark counts a block as one row, so its usual batch would bring tens of blocks to Python at once.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 _RESULT_ROWS = 1024
 
 # At most this many partial sums are collected; more are first added up on the cluster.
@@ -44,6 +47,7 @@ def map_matrices(
     vector: str,
     summarize: Callable[[np.ndarray], Iterable[tuple]],
     columns: str,
+    chunk_rows: int = _CHUNK_ROWS,
 ) -> DataFrame:
     """Summarize the vectors of each key, one bounded chunk at a time and without a shuffle.
 
@@ -52,7 +56,7 @@ def map_matrices(
     """
 
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        for table in _chunks(batches):
+        for table in _chunks(batches, chunk_rows):
             matrix = as_matrix(table[vector])
             yield [
                 (*label, *result)
@@ -126,7 +130,27 @@ def pack(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
         for start in range(0, len(matrix), _BLOCK_ROWS):
             yield (matrix[start : start + _BLOCK_ROWS].tobytes(),)
 
-    return map_matrices(rows, keys, vector, blocks, "block binary")
+    # Without keys to gather rows for, a chunk need not be larger than a block.
+    chunk_rows = _CHUNK_ROWS if keys else _BLOCK_ROWS
+    return map_matrices(rows, keys, vector, blocks, "block binary", chunk_rows)
+
+
+@contextmanager
+def cached_blocks(rows: DataFrame, keys: Sequence[str], vector: str) -> Iterator[DataFrame]:
+    """Cache the result of :func:`pack` for passes that hold only a few blocks at a time.
+
+    Arrow batches are small inside the ``with`` block, unless the session has chosen a size.
+    """
+    settings = rows.sparkSession.conf
+    session_has_size = settings.get(_BATCH_SETTING, None) is not None
+    if not session_has_size:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        with cached(pack(rows, keys, vector)) as blocks:
+            yield blocks
+    finally:
+        if not session_has_size:
+            settings.unset(_BATCH_SETTING)
 
 
 def packed_length(column: str) -> Column:
@@ -143,7 +167,7 @@ def repeated_sums(
     A pass applies a kernel to every block on the cluster and returns the sum of the results. Only
     arrays of the kernel's fixed size leave the tasks.
     """
-    with cached(pack(rows, [], vector)) as blocks:
+    with cached_blocks(rows, [], vector) as blocks:
         task_count = blocks.rdd.getNumPartitions()
 
         def total(kernel: Kernel) -> np.ndarray:
@@ -173,13 +197,13 @@ def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*columns)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
     """Join Arrow batches into larger, still bounded tables, so each key has more rows in one."""
     held, row_count = [], 0
     for batch in batches:
         held.append(batch)
         row_count += batch.num_rows
-        if row_count >= _CHUNK_ROWS:
+        if row_count >= chunk_rows:
             yield pa.Table.from_batches(held)
             held, row_count = [], 0
     if row_count:

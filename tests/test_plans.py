@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from eralens.storage.locations import Location
 from tests.support import frame, physical_plan, put
 
 STATIC = {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -117,6 +119,33 @@ def test_partial_sums_of_many_tasks_are_added_up_on_the_cluster(spark, monkeypat
         np.testing.assert_array_equal(total(lambda block: block.sum(axis=0)), [100, 4950])
 
 
+def test_a_pass_holds_a_few_blocks_of_a_large_partition(spark, monkeypatch):
+    sizes = []
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def recorded(blocks, kernel, add=matrices._sum_per_task):
+        sizes.extend(row.size for row in blocks.mapInArrow(batch_sizes, "size long").collect())
+        return add(blocks, kernel)
+
+    monkeypatch.setattr(matrices, "_sum_per_task", recorded)
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("array_repeat(1D, 50) AS vector")
+    with matrices.repeated_sums(rows, "vector", 50) as total:
+        np.testing.assert_array_equal(total(lambda block: block.sum(axis=0)), [100_000] * 50)
+    assert max(sizes) < 8 << 20 < sum(sizes)
+
+
+@pytest.mark.parametrize("own", [{}, {BATCH_BYTES: "1000"}])
+def test_passes_leave_the_batch_size_of_the_session_as_it_was(spark, settings, own):
+    rows = spark.range(3).selectExpr("array(double(id)) AS vector")
+    with settings(own):
+        before = spark.conf.get(BATCH_BYTES, None)
+        with pytest.raises(ArithmeticError), matrices.cached_blocks(rows, [], "vector"):
+            raise ArithmeticError
+        assert spark.conf.get(BATCH_BYTES, None) == before
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
