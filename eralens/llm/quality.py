@@ -15,11 +15,12 @@ from eralens.llm.corpus import texts
 from eralens.llm.expressions import indexes, let, total
 from eralens.plans.joins import as_lookup
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Java's named classes are ASCII only and take one lookup, while listed ranges are tried in turn.
+_WORD = r"\S+"
 _SYMBOL = "[#*$%&|<>]"
 
 # The model keeps case, and sees runs of punctuation as tokens: both tell junk from prose.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = r"[\p{Alnum}\P{ASCII}]+|\p{Punct}+"
 
 # Ratios are whole millionths of a nat, so that their sums do not depend on the order of adding.
 _UNITS_PER_NAT = 1_000_000
@@ -52,9 +53,7 @@ def fit_likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1
     """
     ids = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("mark", F.lit(True))
     counts = (
-        texts(docs)
-        .join(as_lookup(ids), "doc_id", "left")
-        .select("mark", F.explode(_gram_buckets(F.col("text"), buckets)).alias("bucket"))
+        _gram_rows(texts(docs).join(as_lookup(ids), "doc_id", "left"), buckets)
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("mark").alias("target"))
         .collect()
@@ -120,6 +119,12 @@ def _repeated_words(words: Column) -> Column:
     def run_at(start: Column) -> Column:
         return F.slice(words, start + 1, _REPEAT_WORDS)
 
+    def run_hashes(hashes: Column) -> Column:
+        def of_run(last: Column, start: Column) -> Column:
+            return F.xxhash64(*(hashes[start + step] for step in range(_REPEAT_WORDS - 1)), last)
+
+        return F.transform(F.slice(hashes, _REPEAT_WORDS, F.size(hashes)), of_run)
+
     def repeated_starts(runs: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
             return run["text"].isin(F.get(runs, at - 1)["text"], F.get(runs, at + 1)["text"])
@@ -131,7 +136,7 @@ def _repeated_words(words: Column) -> Column:
         return total(F.transform(starts, lambda own, at: F.least(most, own - F.get(starts, at - 1))))
 
     starts = indexes(F.slice(words, _REPEAT_WORDS, F.size(words)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(run_at(start)))
+    hashes = let(F.transform(words, lambda word: F.hash(word)), run_hashes)
     runs = F.transform(
         starts, lambda at: F.struct(F.concat_ws(" ", run_at(at)).alias("text"), at.alias("start"))
     )
@@ -139,6 +144,25 @@ def _repeated_words(words: Column) -> Column:
     return F.when(let(hashes, _surplus) > 0, exact).otherwise(0)
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _gram_rows(marked: DataFrame, buckets: int) -> DataFrame:
+    """:func:`_gram_buckets` as rows of ``mark`` and ``bucket``, without lambdas, so it compiles."""
+    tokens = F.col("token")
+    pairs = F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens)).alias("next"))
+    single = F.hash("token")
+    pair = F.when(F.col("next").isNotNull(), F.hash(single, F.hash("next")))
+    return (
+        marked.select("mark", _tokens(F.col("text")).alias("token"))
+        .select("mark", F.inline(pairs))
+        .select("mark", F.stack(F.lit(2), single, pair).alias("gram"))
+        .dropna(subset="gram")
+        .select("mark", F.pmod("gram", F.lit(buckets)).alias("bucket"))
+    )
+
+
 def _gram_buckets(text: Column, buckets: int) -> Column:
     """The bucket of every token and of every two tokens in a row."""
 
@@ -151,8 +175,7 @@ def _gram_buckets(text: Column, buckets: int) -> Column:
         )
         return F.concat(F.transform(hashes, bucket), pairs)
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), of_hashes)
+    return let(F.transform(_tokens(text), lambda token: F.hash(token)), of_hashes)
 
 
 def _score(text: Column, ratios: list[int]) -> Column:

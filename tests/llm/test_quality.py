@@ -6,11 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from eralens.llm import quality
 from eralens.llm.corpus import read_corpus_table
 from eralens.llm.quality import QualityRules, fit_likelihood_ratios, judge_quality
 from eralens.llm.queries import quality_verdicts
 from tests.llm.support import ODD_ROWS, assert_rows, prose, table
+from tests.support import physical_plan
 
 
 def measures(doc_id, text):
@@ -64,6 +67,23 @@ def test_scores_equal_the_ratio_of_unhashed_counts(spark):
         assert row.kept == (row.doc_id % 4 > 0)
 
 
+def test_fitting_counts_the_grams_of_scoring_in_generated_code(spark):
+    docs = table(spark, [*enumerate(["", "one", "one two", "a, b!? é a"])])
+    docs = docs.withColumn("mark", F.col("doc_id"))
+    counted = quality._gram_rows(docs, 97)
+    scored = docs.select("mark", F.explode(quality._gram_buckets(F.col("text"), 97)))
+    assert "lambdafunction" not in physical_plan(counted)
+    assert sorted(counted.collect()) == sorted(scored.collect())
+
+
+def test_only_ascii_characters_end_words_and_tokens(spark):
+    text = "a".join(map(chr, [*range(0x3100), 0xFEFF, 0x1F600]))
+    words = F.regexp_extract_all("text", F.lit(quality._WORD), 0)
+    found = table(spark, [(1, text)]).select(words, quality._tokens(F.col("text"))).first()
+    assert found[0] == re.findall(r"[^\x20\x09-\x0D]+", text)
+    assert found[1] == re.findall(r"[^\x00-/:-@\[-`{-\x7F]+|[!-/:-@\[-`{-~]+", text)
+
+
 def test_held_out_accuracy(spark, sample_tables):
     docs = read_corpus_table(spark, sample_tables)
     labels = read_corpus_table(spark, sample_tables, "labels")
