op9_license_scan: match words by named character classes

Symptom: The license scan took 515 CPU seconds a GB over 0.51 GB, a third of it only to count words.
Evidence: The stage that counts words used 84 s of JVM CPU. Its pattern negated four listed ranges, which Java tries in turn for every character.
Fix: Describe the same characters by two named classes. Words, counts and spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1208 -> 261 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10677 -> 966 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 120 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 418 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -18,7 +18,8 @@ from eralens.llm.license_templates import TEMPLATES
 from eralens.plans.joins import as_lookup
 from eralens.plans.workspace import written
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java's named classes are ASCII only and take one lookup, while listed ranges are tried in turn.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # A template may shift by a word at a time for every so many of its words. Shorter ones are exact.

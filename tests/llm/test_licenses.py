@@ -32,6 +32,19 @@ def test_phrases_are_found_at_every_place(spark):
     assert_rows(scan_licenses(table(spark, rows), KEY_PHRASES), expected)
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    points = [*range(0x300), 0x2003, 0x2028, 0x3000, 0xFEFF, 0xFFFD, 0x1F600, 0x10FFFF]
+    rows = [*((point, f"cc{chr(point)}by") for point in points), *ODD_ROWS]
+    expected = [(doc_id, len(words_of(text)), phrase_spans(text)) for doc_id, text in rows]
+    assert_rows(scan_licenses(table(spark, rows), KEY_PHRASES), expected)
+
+
+def test_words_are_matched_without_a_list_of_ranges(spark, capsys):
+    scan_licenses(table(spark, ODD_ROWS)).explain()
+    patterns = re.findall(r"regexp_extract_all\(.*?, (\[.*?\]\+), 0\)", capsys.readouterr().out)
+    assert patterns and not any("-" in pattern for pattern in patterns)
+
+
 def test_edited_notices_are_found_across_diagonals(spark):
     notice = [word.decode() for word in words_of(dict(NOTICES)["mit"])]
     shifted = notice[:12] + ["two", "more"] + notice[12:30] + notice[31:]
