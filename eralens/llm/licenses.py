op9_license_scan: drop grams that cannot match before folding and hashing

Symptom: Finding votes took 147 s of JVM CPU over 0.51 GB, five times as much as splitting the same text into words.
Evidence: Every character went through translate, and every word's gram was built in an interpreted lambda, hashed and looked up once per gram size, to leave 27,434 rows.
Fix: Build grams in generated code and keep those whose first word begins a gram of some template. Only these are folded, hashed and joined. Votes are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1208 -> 261 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10677 -> 966 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 120 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 418 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eralens.llm.corpus import keyed_texts
-from eralens.llm.expressions import let
 from eralens.llm.license_templates import TEMPLATES
 from eralens.plans.joins import as_lookup
 from eralens.plans.workspace import written
@@ -61,42 +60,53 @@ def scan_licenses(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
+    return F.regexp_extract_all("text", F.lit(_WORD), 0)
 
 
-def _grams(words: Column, gram_words: int) -> Column:
-    """The next ``gram_words`` words from every place, as a struct; null beyond the end."""
-    fields = ",".join(f"word{shift}:string" for shift in range(gram_words))
+def _folded(word: Column) -> Column:
+    """A word with A-Z in lower case. ``lower`` is faster, but would fold other letters as well."""
+    is_ascii = F.length(word) == F.octet_length(word)
+    translated = F.translate(word, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(word)).otherwise(translated)
 
-    def zipped(own: Column) -> Column:
-        shifted = [F.slice(own, shift + 1, F.size(own)) for shift in range(gram_words)]
-        return F.arrays_zip(*(part.alias(f"word{at}") for at, part in enumerate(shifted)))
 
-    return let(words, zipped).cast(f"array<struct<{fields}>>")
+def _grams(gram_words: int) -> Column:
+    """The next ``gram_words`` of ``words`` from every place, as a struct; null beyond the end."""
+    shifted = [F.slice("words", shift + 1, F.size("words")) for shift in range(gram_words)]
+    return F.arrays_zip(*(part.alias(f"word{at}") for at, part in enumerate(shifted)))
 
 
 def _votes(rows: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
     """Every place in a row and in a template that hold the same gram, by hash and then by words."""
+    fields = [f"word{shift}" for shift in range(gram_words)]
+
+    def folded_gram(column: str) -> Column:
+        return F.struct(*(_folded(F.col(column)[field]).alias(field) for field in fields))
 
     def gram_hash(column: str, size: int) -> Column:
-        return F.xxhash64(*(f"{column}.word{shift}" for shift in range(size)))
+        return F.xxhash64(*(F.col(column)[field] for field in fields[:size]))
 
-    sizes = [row.size for row in wordings.select("size").distinct().collect()] or [gram_words]
-    hashes = [F.when(F.col("size") == size, gram_hash("expected", size)) for size in sizes]
     places = (
         wordings.select(
             "template",
             "size",
             F.size("words").alias("length"),
-            F.posexplode(_grams(F.col("words"), gram_words)).alias("offset", "expected"),
+            F.posexplode(_grams(gram_words)).alias("offset", "expected"),
         )
         .where(F.col("offset") + F.col("size") <= F.col("length"))
-        .withColumn("hash", F.coalesce(*hashes))
+        .withColumn("expected", folded_gram("expected"))
     )
+    sizes, first_words = places.agg(F.collect_set("size"), F.collect_set("expected.word0")).first()
+    sizes = sizes or [gram_words]
+    hashes = [F.when(F.col("size") == size, gram_hash("expected", size)) for size in sizes]
     votes = (
-        rows.select("row_key", F.posexplode(_grams(_words(), gram_words)).alias("place", "gram"))
+        rows.select("row_key", _words().alias("words"))
+        .select("row_key", F.posexplode(_grams(gram_words)).alias("place", "gram"))
+        # Most words begin no gram of any template, and need not be hashed or looked up.
+        .where(_folded(F.col("gram.word0")).isin(first_words))
+        .withColumn("gram", folded_gram("gram"))
         .withColumn("hash", F.explode(F.array(*(gram_hash("gram", size) for size in sizes))))
-        .join(as_lookup(places), "hash")
+        .join(as_lookup(places.withColumn("hash", F.coalesce(*hashes))), "hash")
     )
     for shift in range(gram_words):
         same = F.col(f"gram.word{shift}") == F.col(f"expected.word{shift}")

@@ -1,18 +1,23 @@
 import random
 import re
 
+import pytest
+
+from eralens.llm import licenses
 from eralens.llm.license_templates import KEY_PHRASES, NOTICES
 from eralens.llm.licenses import scan_licenses
 from eralens.llm.queries import license_labels
+from eralens.plans.limits import BROADCAST_BYTES
 from tests.llm.support import ODD_ROWS, assert_rows, prose, table
+from tests.support import physical_plan
 
 
 def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def phrase_spans(text):
-    words, phrases = words_of(text), [(label, words_of(phrase)) for label, phrase in KEY_PHRASES]
+def phrase_spans(text, templates=KEY_PHRASES):
+    words, phrases = words_of(text), [(label, words_of(phrase)) for label, phrase in templates]
     return [
         (start, start + len(phrase), number, label, 1.0)
         for start in range(len(words))
@@ -21,6 +26,23 @@ def phrase_spans(text):
     ]
 
 
+@pytest.fixture
+def scan_plans(spark, monkeypatch):
+    """The plans of a scan's intermediate results and of its result, as one text."""
+    plans = []
+
+    def recording(keep):
+        def recorded(rows):
+            plans.append(physical_plan(rows))
+            return keep(rows)
+
+        return recorded
+
+    monkeypatch.setattr(licenses, "written", recording(licenses.written))
+    result = scan_licenses(table(spark, ODD_ROWS))
+    return "\n".join([*plans, physical_plan(result)])
+
+
 def test_phrases_are_found_at_every_place(spark):
     chance = random.Random(0)
     parts = ["cc ", "CC-", "by_", "BY ", "é", "general public\n", "License ", "all rights ", "x"]
@@ -45,6 +67,29 @@ def test_words_are_matched_without_a_list_of_ranges(spark, capsys):
     assert patterns and not any("-" in pattern for pattern in patterns)
 
 
+def test_grams_are_filtered_by_their_first_word_in_generated_code(scan_plans):
+    assert re.search(r"Filter .* INSET ", scan_plans)
+    tokenizing = [line for line in scan_plans.splitlines() if "regexp_extract_all" in line]
+    assert tokenizing and not any("translate" in line or "lambda" in line for line in tokenizing)
+
+
+@pytest.mark.parametrize(("gram_words", "broadcast_bytes"), [(3, 1 << 20), (4, 0)])
+def test_only_ascii_capitals_are_folded(spark, settings, gram_words, broadcast_bytes):
+    # The wordings are made up for the test. U+212A is the Kelvin sign, whose lower case is "k".
+    templates = [("one", "Künstler"), ("two", "ÉTAT Libre"), ("three", "Keep It Öffentlich")]
+    texts = ["KüNSTLER", "KÜNSTLER", "x État LIBRE", "état libre", "kEEP IT ÖFFENTLICH künstler"]
+    texts += ["\u212aeep it Öffentlich", "keep İt Öffentlich", "keep it öffentlich", "keep it"]
+    rows = [*enumerate(texts), *ODD_ROWS, *[(None, texts[2]), (902, texts[4])] * 2]
+    expected = [(key, len(words_of(text)), phrase_spans(text, templates)) for key, text in rows]
+    with settings({BROADCAST_BYTES.setting: str(broadcast_bytes)}):
+        assert_rows(scan_licenses(table(spark, rows), templates, gram_words), expected)
+
+
+def test_templates_without_words_match_nothing(spark):
+    expected = [(doc_id, len(words_of(text)), []) for doc_id, text in ODD_ROWS]
+    assert_rows(scan_licenses(table(spark, ODD_ROWS), [("blank", " - ")]), expected)
+
+
 def test_edited_notices_are_found_across_diagonals(spark):
     notice = [word.decode() for word in words_of(dict(NOTICES)["mit"])]
     shifted = notice[:12] + ["two", "more"] + notice[12:30] + notice[31:]
