op9_license_scan: read and split each text once

Symptom: Over a third of the remaining CPU went into a second pass that only counted words.
Evidence: The job read 523,243 rows for 256,410 documents. The counting stage took 14 s of JVM CPU beside 24 s for the votes.
Fix: The pass that finds the votes also gives each row's end, which is its number of words. Both are checkpointed without text and in the scan's partitions, so a task groups the same votes as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1208 -> 261 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10677 -> 966 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 120 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 418 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eralens.llm.corpus import keyed_texts
 from eralens.llm.license_templates import TEMPLATES
 from eralens.plans.joins import as_lookup
-from eralens.plans.workspace import written
+from eralens.plans.workspace import settled, written
 
 # Java's named classes are ASCII only and take one lookup, while listed ranges are tried in turn.
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
@@ -47,13 +47,15 @@ def scan_licenses(
     )
     wordings = wordings.select("template", _words().alias("words")).where(F.size("words") > 0)
     wordings = wordings.withColumn("size", F.least(F.size("words"), F.lit(gram_words)))
-    spans = _verified(_merged_diagonals(_votes(rows, wordings, gram_words)), least_coverage)
+    # A checkpoint keeps the scan's partitions, so no task has to group more than one split's votes.
+    scanned = settled(_votes_and_ends(rows, wordings, gram_words))
+    votes, ends = scanned.where(~F.col("is_end")), scanned.where("is_end")
+    spans = _verified(_merged_diagonals(votes), least_coverage)
     label = F.lit([label for label, _ in templates])[F.col("template")]
     span = F.struct("start", "end", "template", label.alias("label"), "coverage")
     found = spans.groupBy("row_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
     return (
-        rows.select("doc_id", "row_key", n_words.alias("n_words"))
+        ends.select("doc_id", "row_key", F.col("place").cast("long").alias("n_words"))
         .join(written(found), "row_key", "left")
         .select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
     )
@@ -76,8 +78,12 @@ def _grams(gram_words: int) -> Column:
     return F.arrays_zip(*(part.alias(f"word{at}") for at, part in enumerate(shifted)))
 
 
-def _votes(rows: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
-    """Every place in a row and in a template that hold the same gram, by hash and then by words."""
+def _votes_and_ends(rows: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
+    """Every place in a row and in a template that hold the same gram, by hash and then by words.
+
+    Each row also gives the place after its last word, marked ``is_end``. That place is its number
+    of words, so the text need not be read and split again to count them.
+    """
     fields = [f"word{shift}" for shift in range(gram_words)]
 
     def folded_gram(column: str) -> Column:
@@ -99,19 +105,22 @@ def _votes(rows: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
     sizes, first_words = places.agg(F.collect_set("size"), F.collect_set("expected.word0")).first()
     sizes = sizes or [gram_words]
     hashes = [F.when(F.col("size") == size, gram_hash("expected", size)) for size in sizes]
+    gram_hashes = F.array(*(gram_hash("gram", size) for size in sizes))
+    is_end = F.col("is_end")
     votes = (
-        rows.select("row_key", _words().alias("words"))
-        .select("row_key", F.posexplode(_grams(gram_words)).alias("place", "gram"))
+        rows.select("doc_id", "row_key", F.array_append(_words(), F.lit(None)).alias("words"))
+        .select("doc_id", "row_key", F.posexplode(_grams(gram_words)).alias("place", "gram"))
+        .withColumn("is_end", F.isnull("gram.word0"))
         # Most words begin no gram of any template, and need not be hashed or looked up.
-        .where(_folded(F.col("gram.word0")).isin(first_words))
+        .where(is_end | _folded(F.col("gram.word0")).isin(first_words))
         .withColumn("gram", folded_gram("gram"))
-        .withColumn("hash", F.explode(F.array(*(gram_hash("gram", size) for size in sizes))))
-        .join(as_lookup(places.withColumn("hash", F.coalesce(*hashes))), "hash")
+        .withColumn("hash", F.explode_outer(F.when(~is_end, gram_hashes)))
+        .join(as_lookup(places.withColumn("hash", F.coalesce(*hashes))), "hash", "left")
     )
     for shift in range(gram_words):
         same = F.col(f"gram.word{shift}") == F.col(f"expected.word{shift}")
-        votes = votes.where((F.col("size") <= shift) | same)
-    return votes
+        votes = votes.where(is_end | (F.col("size") <= shift) | same)
+    return votes.drop("hash", "gram", "expected")
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:

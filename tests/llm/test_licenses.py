@@ -8,6 +8,7 @@ from eralens.llm.license_templates import KEY_PHRASES, NOTICES
 from eralens.llm.licenses import scan_licenses
 from eralens.llm.queries import license_labels
 from eralens.plans.limits import BROADCAST_BYTES
+from eralens.plans.workspace import settled, written
 from tests.llm.support import ODD_ROWS, assert_rows, prose, table
 from tests.support import physical_plan
 
@@ -38,7 +39,8 @@ def scan_plans(spark, monkeypatch):
 
         return recorded
 
-    monkeypatch.setattr(licenses, "written", recording(licenses.written))
+    for keep in (settled, written):
+        monkeypatch.setattr(licenses, keep.__name__, recording(keep), raising=False)
     result = scan_licenses(table(spark, ODD_ROWS))
     return "\n".join([*plans, physical_plan(result)])
 
@@ -61,9 +63,8 @@ def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
     assert_rows(scan_licenses(table(spark, rows), KEY_PHRASES), expected)
 
 
-def test_words_are_matched_without_a_list_of_ranges(spark, capsys):
-    scan_licenses(table(spark, ODD_ROWS)).explain()
-    patterns = re.findall(r"regexp_extract_all\(.*?, (\[.*?\]\+), 0\)", capsys.readouterr().out)
+def test_words_are_matched_without_a_list_of_ranges(scan_plans):
+    patterns = re.findall(r"regexp_extract_all\(.*?, (\[.*?\]\+), 0\)", scan_plans)
     assert patterns and not any("-" in pattern for pattern in patterns)
 
 
@@ -73,6 +74,10 @@ def test_grams_are_filtered_by_their_first_word_in_generated_code(scan_plans):
     assert tokenizing and not any("translate" in line or "lambda" in line for line in tokenizing)
 
 
+def test_texts_are_split_into_words_once(scan_plans):
+    assert scan_plans.count("regexp_extract_all") == 1
+
+
 @pytest.mark.parametrize(("gram_words", "broadcast_bytes"), [(3, 1 << 20), (4, 0)])
 def test_only_ascii_capitals_are_folded(spark, settings, gram_words, broadcast_bytes):
     # The wordings are made up for the test. U+212A is the Kelvin sign, whose lower case is "k".
